@@ -1,0 +1,78 @@
+"""What a stream carries from one micro-batch to the next, as a table beside its checkpoint.
+
+``applyInPandasWithState`` would hand all of a busy user's rows to one Python worker. A table can
+instead be unioned with the next batch and go through the batch operators, which split such users.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tillwatch.session import concurrently
+from tillwatch.sources.files import Files
+from tillwatch.sources.folders import Sink
+from tillwatch.sources.versions import KeyedTable, VersionedTable
+from tillwatch.streaming.runner import MicroBatch, Schedule, start
+
+
+class Memory:
+    """A table versioned by batch number, so that a retried batch sees what it saw before."""
+
+    def __init__(self, table: VersionedTable) -> None:
+        self.table = table
+        self._first_batch: int | None = None
+
+    def recall(self, batch: MicroBatch) -> tuple[DataFrame | None, Mapping[str, Any]]:
+        """The rows and notes that earlier batches left; no rows on the very first batch."""
+        if not self.table.exists(batch.spark, batch.number):
+            return None, {}
+        self._forget_superseded(batch)
+        as_of = (batch.spark, batch.number)
+        return self.table.read(*as_of), self.table.notes(*as_of)
+
+    def _forget_superseded(self, batch: MicroBatch) -> None:
+        """Remove versions that no retry can need, but only those that this run wrote itself."""
+        if self._first_batch is None:
+            self._first_batch = batch.number
+            return
+        files = Files(batch.spark, self.table.path)
+        for folder, number in self.table.superseded(batch.spark, batch.number).items():
+            if number > self._first_batch:
+                files.remove(folder)
+
+
+def start_with_profiles(
+    stream: DataFrame,
+    keys: Sequence[str],
+    advance: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    sink: Sink,
+    schedule: Schedule,
+) -> StreamingQuery:
+    """Run a stream that keeps one profile row per key.
+
+    ``advance`` gets a batch's rows together with the profiles of their keys, told apart by
+    ``is_new``. It returns the rows to append and those keys' new profiles.
+    """
+    profiles = KeyedTable(f"{schedule.checkpoint}/profiles", keys)
+    memory = Memory(profiles)
+
+    def handle(batch: MicroBatch) -> None:
+        rows = batch.rows.selectExpr("*", "true AS is_new")
+        known, _ = memory.recall(batch)
+        if known is not None:
+            touched = profiles.join(known, batch.rows.select(*keys).distinct(), "left_semi")
+            earlier = touched.selectExpr("*", "false AS is_new")
+            rows = rows.unionByName(earlier, allowMissingColumns=True)
+        output, updated = advance(rows)
+        writes = [
+            partial(sink.append, output, batch.key),
+            partial(profiles.upsert, updated, batch.number),
+        ]
+        concurrently(batch.spark, writes)
+
+    return start(stream, handle, schedule)
