@@ -68,6 +68,10 @@ class Field:
         """The value if it is a string, else null."""
         return f"IF({self.is_string}, {self.text}, NULL)"
 
+    def exact_number(self, precision: int, scale: int) -> str:
+        """The value if it is a number that fits a decimal type unrounded, else null."""
+        return f"IF({self.is_number}, {exact_decimal(self.text, precision, scale)}, NULL)"
+
     @property
     def strings(self) -> str:
         """The value if it is an array of nothing but strings, else null."""

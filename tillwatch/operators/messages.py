@@ -14,7 +14,6 @@ from tillwatch.contracts import ALERT_TOPIC, PAYLOAD_FIELDS, SHARED_FIELDS, TOPI
 from tillwatch.functions.sql import all_of, derive
 from tillwatch.functions.strict_json import (
     Field,
-    exact_decimal,
     iso_timestamp,
     json_options,
     with_exact_digits,
@@ -69,8 +68,8 @@ def decode_alerts(messages: DataFrame) -> DataFrame:
         **{name: Field(name).string for name in _ALERT_TEXTS},
         **{name: iso_timestamp(Field(name).text) for name in _ALERT_TIMES},
         **{name: Field(name).strings for name in EVIDENCE},
-        txn_count=f"try_cast({exact_decimal(Field('txn_count').text, 10, 0)} AS int)",
-        total_amount=exact_decimal(Field("total_amount").text, 18, 2),
+        txn_count=f"try_cast({Field('txn_count').exact_number(10, 0)} AS int)",
+        total_amount=Field("total_amount").exact_number(18, 2),
     )
     rules = {
         "bad_field": all_of(

@@ -44,9 +44,12 @@ FEATURE_WINDOWS_SQL = """WINDOW
     ten_minutes AS (PARTITION BY user_id ORDER BY us RANGE 600000000 PRECEDING),
     one_hour AS (PARTITION BY user_id ORDER BY us RANGE 3600000000 PRECEDING)"""
 
+# In exact integers, because ``stddev_samp`` loses digits on large amounts that lie close together.
 ZSCORE_SQL = """
-CAST(amount * count(amount) OVER earlier - sum(amount) OVER earlier AS DOUBLE)
-    / count(amount) OVER earlier / nullif(stddev_samp(amount) OVER earlier, 0)"""
+({x} * {n} - sum({x}) OVER earlier) / nullif(sqrt(
+    ({n} * sum({x} * {x}) OVER earlier - sum({x}) OVER earlier * sum({x}) OVER earlier)
+    * {n} / nullif({n} - 1, 0)), 0)
+""".format(x="CAST(amount * 100.0 AS HUGEINT)", n="count(amount) OVER earlier")
 
 
 def rolling_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

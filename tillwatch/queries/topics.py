@@ -9,7 +9,7 @@ from tillwatch.functions.sql import is_one_of
 from tillwatch.operators.audits import offset_gaps
 from tillwatch.plans import gold, silver
 from tillwatch.queries.ingestion import AMOUNT_OF_TEXT_SQL, INSTANT_OF_TEXT_SQL
-from tillwatch.schemas import ALERT_KEY, EVIDENCE, GOLD, MESSAGES, POSITION, SILVER
+from tillwatch.schemas import ALERT_KEY, BRONZE, EVIDENCE, GOLD, POSITION, SILVER
 from tillwatch.sources.datasets import load, load_stream
 from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import scratch_folder
@@ -66,7 +66,7 @@ def land_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = load_stream(spark, data_dir, "transaction_messages")
     schedule = Schedule(lake.checkpoint("bronze_writer"), drain=True)
     ingestion.start_bronze_writer(messages, lake.bronze, schedule).awaitTermination()
-    return lake.bronze.read(spark, {**MESSAGES, "arrival_date": "date"}).selectExpr(
+    return lake.bronze.read(spark, BRONZE).selectExpr(
         *POSITION,
         "arrival_date",
         "length(msg_key) AS key_bytes",

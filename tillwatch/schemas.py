@@ -45,6 +45,7 @@ POSITION = {
     "broker_ts": "timestamp",
 }
 MESSAGES = {**POSITION, "msg_key": "binary", "msg_value": "binary"}
+BRONZE = {**MESSAGES, "arrival_date": "date"}
 QUARANTINED_MESSAGES = {**POSITION, "reason": "string"}
 QUARANTINED_REQUESTS = {
     "request_id": "bigint",

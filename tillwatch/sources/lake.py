@@ -14,35 +14,47 @@ GOLD_NAME = "gold.fraud_alerts"
 
 @dataclass(frozen=True)
 class Lake:
-    """Everything lives under ``root``, unless ``brokers`` or an Iceberg ``catalog`` is named."""
+    """Everything lives under ``root`` unless told otherwise.
+
+    ``brokers`` moves the topics to Kafka, ``catalog`` moves Silver and Gold to Iceberg, and the
+    paths point at Parquet data that already exists somewhere else.
+    """
 
     root: str
     brokers: str | None = None
     catalog: str | None = None
+    topics_path: str | None = None
+    silver_path: str | None = None
+    gold_path: str | None = None
 
     @property
     def topics(self) -> Topics:
-        return KafkaTopics(self.brokers) if self.brokers else FolderTopics(f"{self.root}/topics")
+        if self.brokers:
+            return KafkaTopics(self.brokers)
+        return FolderTopics(self.topics_path or self.path("topics"))
 
     @property
     def bronze(self) -> Folder:
-        return Folder(f"{self.root}/bronze", partition_by="arrival_date")
+        return Folder(self.path("bronze"), partition_by="arrival_date")
 
     @property
     def silver(self) -> Table:
-        return self._table(SILVER_NAME)
+        return self._table(SILVER_NAME, self.silver_path)
 
     @property
     def gold(self) -> Table:
-        return self._table(GOLD_NAME)
+        return self._table(GOLD_NAME, self.gold_path)
 
     def quarantine(self, job: str) -> Folder:
-        return Folder(f"{self.root}/quarantine/{job}")
+        return Folder(self.path(f"quarantine/{job}"))
 
     def checkpoint(self, job: str) -> str:
-        return f"{self.root}/checkpoints/{job}"
+        return self.path(f"checkpoints/{job}")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
 
-    def _table(self, name: str) -> Table:
-        if self.catalog:
+    def _table(self, name: str, path: str | None) -> Table:
+        if self.catalog and not path:
             return CatalogTable(f"{self.catalog}.{name}")
-        return Folder(f"{self.root}/{name.replace('.', '/')}")
+        return Folder(path or self.path(name.replace(".", "/")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -40,10 +41,12 @@ class Chain:
         quarantine, schedule = self.lake.quarantine("silver_writer"), self.schedule("silver_writer")
         return start_silver_writer(messages, self.lake.silver, quarantine, schedule)
 
-    def detector(self, rule: VelocityRule = VelocityRule()) -> StreamingQuery:
+    def detector(
+        self, rule: VelocityRule = VelocityRule(), max_clock_skew: timedelta | None = None
+    ) -> StreamingQuery:
         silver = self.lake.silver.read_stream(self.spark, SILVER)
-        alerts = AlertPublisher(self.lake.topics)
-        return start_velocity_detector(silver, alerts, self.schedule("detector"), rule)
+        alerts, schedule = AlertPublisher(self.lake.topics), self.schedule("detector")
+        return start_velocity_detector(silver, alerts, schedule, rule, max_clock_skew=max_clock_skew)
 
     def gold_writer(self) -> StreamingQuery:
         messages = self.lake.topics.read_stream(self.spark, [ALERT_TOPIC])
