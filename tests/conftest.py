@@ -27,9 +27,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark):
-    """A session in which a key with a few dozen rows already counts as busy."""
+    """A session that plans as for huge tables: nothing is small, and 21 rows make a key busy."""
     session = spark.newSession()
     session.conf.set(BUSY_ROWS_SETTING, "20")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 

@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 from tests.support import at
+from tillwatch.schemas import SAMPLES
 
 CITIES = [
     {"city": "Jakarta", "lat": -6.2, "lon": 106.85},
@@ -19,6 +20,7 @@ CITIES = [
     {"city": "Nowhere", "lat": 1.0, "lon": None},
 ]
 SOURCES = ["bca", "mandiri", "gopay", "ovo", "visa"]
+USERS = ["pool"] * 6 + ["ann1", "bob2", "cy33", "", "ANN1", "é", "😀", "ｚ"]
 MIB = 1 << 20
 
 
@@ -108,7 +110,7 @@ def _silver(dice: random.Random) -> list[dict]:
         time = _time(dice)
         row = {
             "transaction_id": dice.choice([f"t-{dice.randrange(450)}"] * 20 + [""]),
-            "user_id": dice.choice(["pool"] * 6 + ["ann1", "bob2", "cy33", "", "ANN1", "é", "😀", "ｚ"]),
+            "user_id": dice.choice(USERS),
             "amount": Decimal(dice.choice(["0", "-5.25", "0.10", "70", "10000000", "10000000.01"])),
             "transaction_timestamp": time,
             "location_city": dice.choice([city["city"] for city in CITIES] + ["jakarta", ""]),
@@ -183,7 +185,8 @@ def _payload(dice: random.Random, source: str) -> dict | str | None:
         + [{"source": ...}, {"source": "other"}, {"user_id": 7}, {"Amount": None, "x": {"y": 1}}]
     )
     body = payload(**{**fields, **changes})
-    return dice.choice([body] * 30 + [None, "", "[]", json.dumps(body)[:40], json.dumps(body) + "}"])
+    text = json.dumps(body)
+    return dice.choice([body] * 30 + [None, "", "[]", text[:40], text + "}"])
 
 
 def _requests(dice: random.Random) -> list[dict]:
@@ -220,7 +223,7 @@ def _alert_messages(dice: random.Random) -> list[dict]:
 
 
 def _samples(dice: random.Random) -> list[dict]:
-    rows = []
+    rows, buckets = [], "ingestion_duration_seconds_bucket"
     for instance in ("a", "b"):
         time, sick, counters = at(), True, {}
         for _ in range(260):
@@ -233,7 +236,7 @@ def _samples(dice: random.Random) -> list[dict]:
                 ("ingestion_requests_total", "job=gateway,source=bca"): traffic,
                 ("ingestion_errors_total", "job=gateway,source=bca"): traffic / (5 if sick else 20),
                 **{
-                    ("ingestion_duration_seconds_bucket", f"job=gateway,le={bound}"): traffic * share
+                    (buckets, f"job=gateway,le={bound}"): traffic * share
                     for bound, share in (
                         ("0.5", 0.5),
                         ("2.5", 0.75 if sick else 1),
@@ -260,7 +263,7 @@ def _samples(dice: random.Random) -> list[dict]:
                 value = dice.choice([float(value)] * 150 + [math.nan, math.inf, -math.inf, None])
                 if value is not None:
                     series = f"instance={instance},{labels}"
-                    rows.append({"metric": metric, "labels": series, "ts": time, "sample_value": value})
+                    rows.append(dict(zip(SAMPLES, (metric, series, time, value))))
     return rows
 
 

@@ -91,7 +91,8 @@ def test_a_crash_between_write_and_commit_loses_and_repeats_nothing(spark, tmp_p
     run()
 
     stored = lake.silver.read(spark, SILVER)
-    assert tuples(stored, "transaction_id", "isnull(ingested_at)") == [("t-1", False), ("t-2", False)]
+    assert tuples(stored, "transaction_id") == [("t-1",), ("t-2",)]
+    assert stored.where("ingested_at IS NULL").isEmpty()
     set_aside = quarantine.read(spark, QUARANTINED_MESSAGES)
     assert tuples(set_aside, "offset_no", "reason") == [(1, "malformed_body")]
 

@@ -47,7 +47,8 @@ def test_settings_change_spans_and_zone_and_the_date_line_is_no_obstacle(spark):
         transaction("u", 20, location_city="Eastedge"),
         transaction("u", 40, location_city="Westedge", source="ovo"),
     ]
-    settings = features.FeatureSettings(timedelta(minutes=20), timedelta(minutes=19), "Asia/Kolkata")
+    spans = (timedelta(minutes=20), timedelta(minutes=19))
+    settings = features.FeatureSettings(*spans, zone="Asia/Kolkata")
     table = features.fraud_features(
         frame(spark, schemas.SILVER, rows), frame(spark, schemas.CITIES, CITIES), settings
     )
@@ -74,9 +75,10 @@ def test_slicing_every_key_and_every_run_of_copies_changes_nothing(
     assert tuples(sliced) == tuples(whole)
 
 
-def test_a_busy_user_is_spread_over_tasks(slicing_spark):
-    session = slicing_spark.newSession()
+def test_a_busy_user_is_spread_over_tasks(spark):
+    session = spark.newSession()
     session.conf.set(timelines.BUSY_ROWS_SETTING, "100")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(6000).selectExpr("IF(id % 3 = 0, -1, id) AS user", "id * 1000000 AS time")
     counted = timelines.over_timelines(rows, ["user"], "time", lambda t: t.earlier_totals(n="1"))

@@ -118,5 +118,6 @@ def test_a_model_is_promoted_only_when_it_is_better(spark, odd_examples, tmp_pat
     informed = retrain(labels)
     assert informed["promoted"] and informed["challenger_auc"] > 0.9 > informed["serving_auc"]
     assert not retrain(labels.where("NOT is_fraud"))["promoted"]
-    scored = classifier.with_score(odd_examples.join(labels, "transaction_id"), registry.serving(spark))
+    labelled = odd_examples.join(labels, "transaction_id")
+    scored = classifier.with_score(labelled, registry.serving(spark))
     assert classifier.area_under_roc(scored) > 0.9

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from datetime import date, timedelta
 
 import pytest
@@ -23,7 +22,8 @@ ROWS = {"id": "bigint", "noise": "string"}
 
 def noise(spark, start, count):
     """Rows of about 65 bytes that hardly compress, in one file."""
-    return spark.range(start, start + count, 1, 1).selectExpr("id", "sha2(string(id), 256) AS noise")
+    ids = spark.range(start, start + count, numPartitions=1)
+    return ids.selectExpr("id", "sha2(string(id), 256) AS noise")
 
 
 def test_the_refresh_reaches_the_alert_checks_only_past_the_table_checks(spark, tmp_path):
@@ -81,7 +81,7 @@ def test_merging_the_same_messages_again_changes_nothing(spark, tmp_path):
 
 def test_merging_the_same_alerts_again_inserts_nothing(spark, tmp_path):
     times = dict.fromkeys(("window_start", "window_end", "detected_at"), START.isoformat())
-    alert = json.dumps({"user_id": "a", "alert_type": "x", "txn_count": 6, "total_amount": 1} | times)
+    alert = {"user_id": "a", "alert_type": "x", "txn_count": 6, "total_amount": 1} | times
     messages = frame(spark, MESSAGES, [message(0, alert), message(1, alert)])
     table, quarantine = Folder(f"{tmp_path}/gold"), Folder(f"{tmp_path}/quarantine")
     assert [gold.merge_alerts(messages, table, quarantine).count() for _ in range(2)] == [1, 0]
@@ -119,7 +119,8 @@ def test_maintenance_rewrites_only_badly_sized_files(spark, tmp_path):
     )
     snapshots = frame(spark, SNAPSHOTS, history)
     for files_before in (5, 4):
-        report = maintenance.maintain_tables({"silver": table}, snapshots, str(tmp_path), at(), sizes)
+        tables = {"silver": table}
+        report = maintenance.maintain_tables(tables, snapshots, str(tmp_path), at(), sizes)
         assert tuples(report) == [("silver", files_before, 4, 2, 1)]
 
     live = dict(tuples(table.listing(spark).live()))

@@ -58,11 +58,13 @@ STATEMENTS = {
     quality.duplicate_transaction_ids: quality.DUPLICATE_IDS_SQL,
     quality.dedupe_transactions: quality.FIRST_ARRIVALS_SQL,
     quality.late_arrival_audit: quality.LATE_ARRIVALS_SQL,
+    quality.detection_delay_audit: quality.DETECTION_DELAYS_SQL,
     fraud.window_activity: fraud.WINDOW_ACTIVITY_SQL,
     fraud.velocity_alerts: fraud.VELOCITY_ALERTS_SQL,
     fraud.fraud_detection_stream: fraud.CLOSED_VELOCITY_ALERTS_SQL,
     fraud.velocity_late_data_stream: fraud.MONTHLY_BATCH_ALERTS_SQL,
     fraud.velocity_threshold_backtest: fraud.THRESHOLD_BACKTEST_SQL,
+    fraud.high_amount_alerts: fraud.HIGH_AMOUNT_ALERTS_SQL,
     fraud.high_amount_alerts_stream: fraud.HIGH_AMOUNT_ALERTS_SQL,
     fraud.geo_alerts: fraud.GEO_ALERTS_SQL,
     fraud.geo_alerts_stream: fraud.TRAVEL_ALERTS_SQL,
@@ -95,13 +97,17 @@ STATEMENTS = {
     maintenance.reclaimable_files: maintenance.RECLAIMABLE_FILES_SQL,
     traffic.heavy_hitter_users: traffic.HEAVY_HITTERS_SQL,
 }
-ORDERED_PER_KEY = (
+PLANNED_BY_SIZE = (
     features.rolling_velocity,
     features.amount_zscore_stream,
     features.fraud_feature_table,
     fraud.geo_alerts,
     fraud.geo_alerts_stream,
     casework.post_alert_activity,
+    casework.linked_user_groups,
+    quality.duplicate_transaction_ids,
+    quality.dedupe_transactions,
+    quality.late_arrival_audit,
     health.evaluate_health_rules,
     health.health_notifications_stream,
     maintenance.reclaimable_files,
@@ -136,7 +142,7 @@ CORE = (
     health.evaluate_health_rules,
     maintenance.reclaimable_files,
 )
-CASES = {"odd": STATEMENTS, "busy": ORDERED_PER_KEY, "empty": WITH_STEPS, "sample": CORE}
+CASES = {"odd": STATEMENTS, "busy": PLANNED_BY_SIZE, "empty": WITH_STEPS, "sample": CORE}
 
 
 @pytest.fixture(scope="module")

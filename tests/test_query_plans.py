@@ -21,7 +21,8 @@ def shuffles(rows) -> int:
 
 def test_validation_parses_once_in_the_jvm_and_never_shuffles(spark, odd_dir):
     decoded = messages.decode_transactions(load(spark, odd_dir, "transaction_messages"))
-    for rows in (ingestion.validate_payloads(spark, odd_dir), messages.sound_rows(decoded, "amount")):
+    verdicts = ingestion.validate_payloads(spark, odd_dir)
+    for rows in (verdicts, messages.sound_rows(decoded, "amount")):
         assert plan_of(rows).count("parseJson") == 1
         assert "Python" not in plan_of(rows)
         assert shuffles(rows) == 0
@@ -40,7 +41,8 @@ def test_all_features_and_all_windows_take_one_shuffle_each(spark, odd_dir):
 
 
 def test_scans_read_only_what_is_needed(spark, odd_dir, capsys):
-    marts.source_dimension(marts.stage_transactions(load_silver(spark, odd_dir))).explain("formatted")
+    staging = marts.stage_transactions(load_silver(spark, odd_dir))
+    marts.source_dimension(staging).explain("formatted")
     assert "struct<transaction_timestamp:timestamp,source:string>" in capsys.readouterr().out
     health.job_down_alerts(spark, odd_dir).explain("formatted")
     assert "EqualTo(metric,up)" in capsys.readouterr().out

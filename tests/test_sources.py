@@ -72,7 +72,7 @@ def test_kafka_options_and_columns(spark):
     sent = frame(spark, MESSAGES, [message(0, "x")])
     produced = to_kafka(sent.selectExpr("*", "7 AS request_id"))
     assert records(produced)[0]["headers"] == [{"key": "request_id", "value": b"7"}]
-    consumed = produced.selectExpr("*", "0 AS `partition`", "0L AS `offset`", "now() AS `timestamp`")
+    consumed = produced.selectExpr("*", "0 AS partition", "0L AS offset", "now() AS timestamp")
     assert dict(from_kafka(consumed).dtypes) == MESSAGES
 
 
@@ -92,7 +92,8 @@ def test_feeds_merge_by_name_under_their_declared_schemas(spark, tmp_path):
     for source, line in lines.items():
         (tmp_path / source).write_text(line)
     merged = merge_feeds(spark, {source: f"{tmp_path}/{source}" for source in lines})
-    shown = ("no_rekening", "card_last_four", "double(amount)", "unix_micros(transaction_timestamp)")
+    micros = "unix_micros(transaction_timestamp)"
+    shown = ("no_rekening", "card_last_four", "double(amount)", micros)
     assert tuples(merged, *shown) == [(None, "0042", 1.5, 1), ("007", None, None, 0)]
     with pytest.raises(ValueError, match="Unknown source"):
         feed_schema("BCA")

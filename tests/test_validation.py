@@ -10,12 +10,14 @@ import pytest
 
 from tests import plain_rules
 from tests.odd_tables import message, payload, request
-from tests.support import at, frame, records, tuples
+from tests.support import at, frame, records, tuples, write_tables
 from tillwatch.contracts import PAYLOAD_FIELDS
 from tillwatch.operators import messages, validation
+from tillwatch.queries.topics import unsound_message_audit
 from tillwatch.schemas import GOLD, MESSAGES, REQUESTS, SILVER
 
-NUMBERS = """0 -0 -0.00 12 12.5 12.50 12.500 12.505 0.01 0.001 -0.01 007 +1 1. .5 1,000 1e2 1E+2 1e-2
+NUMBERS = """
+    0 -0 -0.00 12 12.5 12.50 12.500 12.505 0.01 0.001 -0.01 007 +1 1. .5 1,000 1e2 1E+2 1e-2
     1e-3 100e-4 1200e-4 1.5e 0e999999 1e999999 1e-999999999 9999999999999999.99 9999999999999999.995
     10000000000000000 1e16 1e15 1234567890123456.78e0 1.0000000000000000000000000000000000000001
     1.0000000000000000000000000000000000000000 0.005 -0.005 2.675 NaN Infinity 0x10 ١٢ 1d""".split()
@@ -25,7 +27,8 @@ TIMES = """2024-01-01T07:00:00+07:00 2024-02-29T23:59:59.999999-23:59 2023-02-29
     2024-01-01T00:00:00+0700 2024-01-01T00:00:00+07:60 2024-13-01T00:00:00 0000-01-01T00:00:00
     0001-01-01T00:00:00 0001-01-01T00:00:00+01:00 9999-12-31T23:59:59 9999-12-31T23:59:59-01:00
     1582-10-10T00:00:00 1969-12-31T23:59:59.5Z 2024-03-10T02:30:00""".split()
-EPOCHS = "0 1704067200 20000000000 20000000001 9999999999999 10000000000000 -1 1704067200.0 1e9".split()
+EPOCHS = """
+    0 1704067200 20000000000 20000000001 9999999999999 10000000000000 -1 1704067200.0 1e9""".split()
 VALUES = ["null", "true", "7", '""', '"x"', "[]", "{}", '" abcd\\u00a0"', '"\\u001fabcd"', '"ABCD"']
 
 
@@ -50,7 +53,7 @@ def bodies() -> list[tuple[str, str | None]]:
     texts += [json.dumps(payload(**{name: ...})) for name in payload()]
     texts += [with_raw(name, value) for name in PAYLOAD_FIELDS for value in VALUES]
     texts += [with_raw("merchant_category", value, schema_version="2.0") for value in VALUES]
-    texts += [json.dumps(payload(location_city=f"{space}A B{space}")) for space in plain_rules.SPACES]
+    texts += [json.dumps(payload(location_city=f"{pad}A B{pad}")) for pad in plain_rules.SPACES]
     texts += [json.dumps(payload(source="ovo", amount="x", user_id="X", transaction_timestamp=""))]
     dice = random.Random(3)
     for _ in range(300):
@@ -123,13 +126,27 @@ def test_alert_messages_are_judged_by_form_only(spark):
 
 def test_alerts_survive_their_topic_to_the_microsecond(spark):
     times = dict.fromkeys(("window_start", "window_end", "detected_at"), at(microseconds=1))
-    alert = {"user_id": "", "txn_count": 6, "cities": [], "sources": ["é"], "alert_type": "velocity"}
+    alert = {"user_id": "", "txn_count": 6, "cities": [], "sources": ["é"], "alert_type": "any"}
     alerts = frame(spark, GOLD, [alert | times | {"total_amount": Decimal("9999999999999999.99")}])
     published = messages.encode_alerts(alerts)
     assert records(messages.decode_alerts(published).select(*GOLD)) == records(alerts)
     assert records(messages.read_back_alerts(published)) == records(alerts)
 
 
+def test_unsound_messages_are_counted_by_reason(spark, tmp_path):
+    values = [payload(), None, b"\xff", "{", payload(amount=1), payload(amount="-1")]
+    transactions = [message(offset, value) for offset, value in enumerate(values)]
+    data_dir = write_tables(
+        tmp_path,
+        transaction_messages=[*transactions, message(0, None, "transactions.stray")],
+        alert_messages=[message(0, "{}", "fraud.alerts")],
+    )
+    assert tuples(unsound_message_audit(spark, data_dir).drop("arrival_date")) == [
+        ("fraud.alerts", 1, 1, 0, 0, 1, 0, 0),
+        ("transactions.bca", 6, 5, 2, 1, 1, 1, 0),
+    ]
+
+
 def test_silver_has_every_contract_field():
     assert set(SILVER) == {*PAYLOAD_FIELDS, "ingested_at"}
     assert list(SILVER)[-2:] == ["ingested_at", "merchant_category"]

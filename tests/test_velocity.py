@@ -32,7 +32,8 @@ def test_the_limit_and_the_window_edges(spark):
 def test_other_windows_agree_with_sparks_own(spark, odd_dir):
     silver = load_silver(spark, odd_dir).where(ATTRIBUTED)
     rule = VelocityRule(timedelta(minutes=21), timedelta(minutes=7), max_transactions=2)
-    windows = silver.groupBy("user_id", F.window("transaction_timestamp", "21 minutes", "7 minutes"))
+    sliding = F.window("transaction_timestamp", "21 minutes", "7 minutes")
+    windows = silver.groupBy("user_id", sliding)
     expected = tuples(windows.count().where("count > 2"), "user_id", "window.*", "count")
     found = velocity_alerts(silver, rule)
     assert tuples(found, "user_id", "window_start", "window_end", "txn_count") == expected
@@ -94,9 +95,10 @@ def test_repeats_are_recognized_after_a_restart(spark, tmp_path):
     topic, alerts = Folder(f"{tmp_path}/topic"), Folder(f"{tmp_path}/alerts")
 
     def arrive(*payloads):
-        topic.append(frame(spark, MESSAGES, (message(0, fields) for fields in payloads)).coalesce(1))
+        topic.append(frame(spark, MESSAGES, (message(0, each) for each in payloads)).coalesce(1))
         stream = deduped_velocity(topic.read_stream(spark, MESSAGES))
-        start_appending(stream, alerts, Schedule(f"{tmp_path}/stream", drain=True)).awaitTermination()
+        schedule = Schedule(f"{tmp_path}/stream", drain=True)
+        start_appending(stream, alerts, schedule).awaitTermination()
 
     arrive(*(payload(transaction_id=name) for name in "abcdef"))
     respelled = payload(transaction_id="a", transaction_timestamp="2026-01-15 17:00:00+07:00")

@@ -231,7 +231,8 @@ def retrain(spark: SparkSession, options: Options) -> None:
 def query(spark: SparkSession, options: Options) -> None:
     """Run one of the ready-made queries on a data folder."""
     module, _, name = options.query.rpartition(".")
-    result = getattr(importlib.import_module(f"tillwatch.queries.{module}"), name)(spark, options.data)
+    function = getattr(importlib.import_module(f"tillwatch.queries.{module}"), name)
+    result = function(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:

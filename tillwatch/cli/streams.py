@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.cli.options import RULE, STREAM, Jobs, Options, lake_of, read_input, rule_of, token_key
+from tillwatch.cli.options import (
+    RULE,
+    STREAM,
+    Jobs,
+    Options,
+    lake_of,
+    read_input,
+    rule_of,
+    token_key,
+)
 from tillwatch.contracts import TRANSACTION_TOPICS
 from tillwatch.schemas import CITIES, REQUESTS, SAMPLES, SILVER
 from tillwatch.sources.folders import Folder
@@ -85,7 +94,8 @@ def gold_writer(spark: SparkSession, options: Options) -> None:
 def deduped_detector(spark: SparkSession, options: Options) -> None:
     """Store velocity alerts straight from the topics, counting resubmissions once."""
     alerts = deduped_velocity(_messages(spark, options), rule_of(options))
-    start_appending(alerts, _output(options, "deduped_alerts"), _schedule(options)).awaitTermination()
+    table = _output(options, "deduped_alerts")
+    start_appending(alerts, table, _schedule(options)).awaitTermination()
 
 
 @jobs.taking(*STREAM, "--amount-limit")
@@ -109,8 +119,8 @@ def travel_detector(spark: SparkSession, options: Options) -> None:
 @jobs.taking(*STREAM)
 def amount_scorer(spark: SparkSession, options: Options) -> None:
     """Score each arriving amount against the user's earlier ones."""
-    scores = _output(options, "amount_scores")
-    fraud.start_amount_scorer(_silver(spark, options), scores, _schedule(options)).awaitTermination()
+    silver, scores = _silver(spark, options), _output(options, "amount_scores")
+    fraud.start_amount_scorer(silver, scores, _schedule(options)).awaitTermination()
 
 
 @jobs.taking(*STREAM, "--scorer")
@@ -131,4 +141,5 @@ def user_summary(spark: SparkSession, options: Options) -> None:
 def notifier(spark: SparkSession, options: Options) -> None:
     """Announce when a critical health rule starts and stops firing."""
     samples = Folder(options.samples).read_stream(spark, SAMPLES)
-    start_notifier(samples, _output(options, "notifications"), _schedule(options)).awaitTermination()
+    notifications = _output(options, "notifications")
+    start_notifier(samples, notifications, _schedule(options)).awaitTermination()

@@ -32,11 +32,10 @@ def _wide(value: str) -> str:
     return f"CAST({value} AS decimal(19,0))"
 
 
-def with_moments(rows: DataFrame) -> DataFrame:
-    """Add what each row's ``amount`` contributes to the ``MOMENTS``; a null adds nothing."""
-    parts = ("bigint(amount IS NOT NULL)", *map(_wide, ("_cents", *_square("_cents"))))
-    in_cents = derive(rows, _cents=cents("amount"))
-    return derive(in_cents, **dict(zip(MOMENTS, parts))).drop("_cents")
+def contributions() -> dict[str, str]:
+    """What a row's ``amount`` adds to each of the ``MOMENTS``; a null adds nothing."""
+    value = cents("amount")
+    return dict(zip(MOMENTS, ["bigint(amount IS NOT NULL)", *map(_wide, (value, *_square(value)))]))
 
 
 def with_zscore(rows: DataFrame) -> DataFrame:
@@ -45,13 +44,12 @@ def with_zscore(rows: DataFrame) -> DataFrame:
     The score is null without an amount, with fewer than two in the history, or when those are
     all equal. Squares are recentred on the mean's whole cents before anything becomes a double.
     """
+    count = _wide("amount_count")
     centred = derive(
-        rows,
-        _centre="cents_sum div nullif(amount_count, 0)",
-        _excess="bigint(try_mod(cents_sum, amount_count))",
+        derive(rows, _centre="IF(amount_count > 0, cents_sum div amount_count, NULL)"),
+        _excess=f"bigint(cents_sum - {count} * _centre)",
     )
     high, low = _square("_centre")
-    count = _wide("amount_count")
     recentred = derive(
         centred,
         _high=f"squares_high - {count} * {high}",

@@ -1,6 +1,6 @@
 """Strict reading of flat JSON objects.
 
-``from_json`` rounds ``"1.005"``, reads ``"1,000"`` as a number and takes numbers for strings.
+``from_json`` reads ``"1.005"`` as 1.01 and ``"1,000"`` as 1000, and takes numbers for strings.
 Parsing to ``VARIANT`` instead keeps apart a missing field, a null and a value of the wrong type.
 """
 
@@ -81,7 +81,7 @@ class Field:
 
 
 def with_object(rows: DataFrame, text: str, shape: str) -> DataFrame:
-    """Add ``_object``: ``text`` as ``shape``, or null unless it is one object with no name twice."""
+    """Add ``_object``: ``text`` as ``shape``; null unless it is one object with no name twice."""
     # The parser ignores whatever follows the first value. Placing the text in an array ahead of
     # its own hash exposes that: the hash comes second only if the text is exactly one value.
     wrapped = derive(rows, _pair=f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
@@ -120,29 +120,29 @@ def exact_decimal(text: str, precision: int, scale: int) -> str:
     mantissa = rf"regexp_extract({text}, r'([\d.]+)')"
     digits = f"length(TRIM(TRAILING '0' FROM replace({mantissa}, '.', '')))"
     whole_digits = f"length(substring_index({mantissa}, '.', 1))"
-    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.+)') AS double), 0)"
+    exponent = rf"double(regexp_extract({text} || 'e0', r'[eE]([+-]?\d+)'))"
     return rf"""CASE
         WHEN {text} RLIKE r'{_WHOLE_PART}(\.(?=\d)\d{{0,{scale}}})?\z' THEN {value}
         WHEN {text} IS NULL OR {text} NOT RLIKE r'{_NUMBER}' THEN NULL
         WHEN {digits} = 0 THEN 0BD
-        WHEN {digits} - {whole_digits} - {exponent} BETWEEN -{precision} AND {scale} THEN {value}
+        WHEN {digits} - {whole_digits} - {exponent} <= {scale} THEN {value}
     END"""
 
 
 def iso_timestamp(text: str) -> str:
-    """The instant of an ISO 8601 date and time, UTC unless it has an offset; else null."""
-    has_offset = f"substring({text}, -6, 1) IN ('+', '-')"
+    """The instant of an ISO 8601 date and time, UTC unless it has an offset; else null.
+
+    The offset is applied by hand because Spark's cast knows none beyond 18 hours.
+    """
+    sign = f"substring({text}, -6, 1)"
+    has_offset = f"{sign} IN ('+', '-')"
     wall_clock = f"IF({has_offset}, left({text}, length({text}) - 6), replace({text}, 'Z', ''))"
-    sign = f"IF(substring({text}, -6, 1) = '-', -1, 1)"
-    minutes = f"int(substring({text}, -5, 2)) * 60 + int(right({text}, 2))"
-    offset = f"IF({has_offset}, {sign} * ({minutes}) * {micros(MINUTE)}L, 0)"
+    minutes = f"int(substring({text}, -6, 3)) * 60 + int({sign} || substring({text}, -2))"
+    offset = f"IF({has_offset}, ({minutes}) * {micros(MINUTE)}L, 0)"
     moment = f"timestamp_micros(unix_micros(try_cast({wall_clock} || 'Z' AS timestamp)) - {offset})"
-    return f"""CASE
-        WHEN {text} IS NULL OR {text} NOT RLIKE r'{_ISO_TIME}' THEN NULL
-        WHEN left({text}, 4) IN ('0001', '9999')
-            AND {moment} NOT BETWEEN {instant(datetime.min)} AND {instant(datetime.max)} THEN NULL
-        ELSE {moment}
-    END"""
+    in_calendar = f"moment >= {instant(datetime.min)} AND moment <= {instant(datetime.max)}"
+    checked = f"get(filter(array({moment}), moment -> {in_calendar}), 0)"
+    return f"IF({text} RLIKE r'{_ISO_TIME}', {checked}, NULL)"
 
 
 def epoch_timestamp(text: str) -> str:

@@ -43,10 +43,12 @@ def anomaly_scores(silver: DataFrame, cities: DataFrame, one_in: int = 100) -> D
 def _learn_surprises(rows: DataFrame) -> dict[str, list[float]]:
     """For each column, the surprise of each level. The model is ``_LEVELS`` numbers a column."""
     cells = rows.selectExpr(f"posexplode(array({', '.join(rows.columns)})) AS (signal, level)")
-    counts = Counter({cell[:2]: cell[2] for cell in cells.groupBy(*cells.columns).count().collect()})
+    histogram = cells.groupBy("signal", "level").count().collect()
+    counts = Counter({(signal, level): count for signal, level, count in histogram})
     surprises = {}
     for signal, name in enumerate(rows.columns):
         at_level = [counts[signal, level] for level in range(_LEVELS)]
-        as_rare = [sum(at_level[level:]) for level in range(_LEVELS)] if name in _TAILS else at_level
+        at_least = [sum(at_level[level:]) for level in range(_LEVELS)]
+        as_rare = at_least if name in _TAILS else at_level
         surprises[name] = [math.log((sum(at_level) + 1) / (count + 1)) for count in as_rare]
     return surprises

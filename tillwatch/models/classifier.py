@@ -7,12 +7,10 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.sql import derive
 from tillwatch.functions.time import instant
 from tillwatch.models.behaviour import CONTEXT, HABIT_SIGNALS, RECENT_SIGNALS, behaviour
 from tillwatch.operators.casework import final_verdicts
@@ -67,9 +65,18 @@ def with_score(rows: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """How well ``score`` ranks the rows that have ``is_fraud``; None unless both verdicts occur."""
-    judged = derive(scored.where("is_fraud IS NOT NULL"), label="double(is_fraud)")
-    judged = materialize(judged.select("score", "label"))
-    if judged.select("label").distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(judged)
+    """How well ``score`` ranks the rows that have ``is_fraud``; None unless both verdicts occur.
+
+    Rows are counted in steps of 0.01 in the log-odds, a few thousand at most, instead of sorted.
+    """
+    steps = (
+        scored.groupBy(*named(step="floor(100 * ln((score + 1e-9) / (1 - score + 1e-9)))"))
+        .agg(*named(fraud="count_if(is_fraud)", honest="count_if(NOT is_fraud)"))
+        .collect()
+    )
+    ordered_pairs = all_fraud = honest_below = 0
+    for _, fraud, honest in sorted(steps):
+        ordered_pairs += fraud * (honest_below + honest / 2)
+        all_fraud += fraud
+        honest_below += honest
+    return ordered_pairs / (all_fraud * honest_below) if all_fraud and honest_below else None

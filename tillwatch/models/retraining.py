@@ -92,7 +92,8 @@ def retrain(
     promoted = serving is None or (challenger_auc or 0) > (serving_auc or 0)
 
     sizes = known.selectExpr(f"count_if(NOT {is_recent})", f"count_if({is_recent})").first()
-    outcome = small_table(spark, DECISION, [(*sizes, penalty, challenger_auc, serving_auc, promoted)])
+    figures = (*sizes, penalty, challenger_auc, serving_auc, promoted)
+    outcome = small_table(spark, DECISION, [figures])
     decision = derive(outcome, trained_at=instant(now)).selectExpr("trained_at", *DECISION)
     return registry.record(decision, challenger if promoted else None, split)
 

@@ -1,4 +1,4 @@
-"""Audits of what the streaming jobs pass over in silence: lost records and late rows."""
+"""Audits of what the streaming jobs pass over in silence: lost, unsound and late records."""
 
 from __future__ import annotations
 
@@ -7,9 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import derive, named
-from tillwatch.functions.time import elapsed, floor_div, micros, micros_between, utc_day
+from tillwatch.functions.time import SECOND, elapsed, floor_div, micros, micros_between, utc_day
+from tillwatch.operators.messages import REASONS
 from tillwatch.operators.velocity import VelocityRule
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import join_side
+
+# A healthy detector needs its allowed lateness and at most one five-minute batch.
+DETECTION_BUDGET = VelocityRule.allowed_lateness + timedelta(minutes=5)
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -61,13 +65,14 @@ def late_arrivals(
     A row is late if it lies more than the allowance behind the newest event time of all earlier
     batches. Rows whose clock runs ahead don't move that time.
     """
+    lead = micros_between("ingested_at", "transaction_timestamp")
     rows = derive(
         silver.where("transaction_timestamp IS NOT NULL"),
-        ahead=f"{micros_between('ingested_at', 'transaction_timestamp')} > {micros(max_clock_skew)}",
+        ahead=f"{lead} > {micros(max_clock_skew)}",
     )
     behind = micros_between("transaction_timestamp", "newest_before")
     return (
-        rows.join(materialize(_newest_before_each_batch(rows)), "ingested_at")
+        rows.join(join_side(_newest_before_each_batch(rows)), "ingested_at")
         .groupBy(*named(ingested_date=utc_day("ingested_at")), "source")
         .agg(
             *named(
@@ -92,3 +97,23 @@ def _newest_before_each_batch(rows: DataFrame) -> DataFrame:
     return batches.join(days, "day").selectExpr(
         "ingested_at", f"greatest(earlier_days, {same_day}) AS newest_before"
     )
+
+
+def unsound_messages(decoded: DataFrame) -> DataFrame:
+    """Per arrival day and topic, how many decoded records were set aside for each reason."""
+    reasons = {reason: f"count_if(reason = '{reason}')" for reason in REASONS}
+    days = decoded.groupBy(*named(arrival_date=utc_day("broker_ts")), "topic")
+    return days.agg(*named(record_count="count(*)", unsound_count="count(reason)", **reasons))
+
+
+def detection_delays(gold: DataFrame, budget: timedelta = DETECTION_BUDGET) -> DataFrame:
+    """Per detection day and alert type, how long after its window's end an alert was raised."""
+    timed = derive(gold, delay=micros_between("window_end", "detected_at")).dropna(subset="delay")
+    return timed.groupBy(*named(alert_date=utc_day("detected_at")), "alert_type").agg(
+        *named(
+            alert_count="count(*)",
+            over_budget=f"count_if(delay > {micros(budget)})",
+            avg_delay_seconds=f"avg(delay) / {micros(SECOND)}",
+            max_delay_seconds=f"max(delay) / {micros(SECOND)}",
+        )
+    )

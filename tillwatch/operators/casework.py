@@ -14,13 +14,15 @@ from tillwatch.operators.ranking import with_rank
 from tillwatch.operators.timelines import Timeline, over_timelines
 from tillwatch.operators.velocity import ATTRIBUTED
 from tillwatch.schemas import ALERT_KEY
+from tillwatch.sources.scratch import join_side
 
 
 def final_verdicts(labels: DataFrame) -> DataFrame:
     """One ``is_fraud`` per transaction id: the latest label, with fraud winning a tie."""
     # Time and verdict packed in one bigint keep this a hash aggregation; a struct would sort.
     latest = "max(unix_micros(labeled_at) * 2 + int(is_fraud))"
-    return labels.groupBy("transaction_id").agg(*named(is_fraud=f"pmod({latest}, 2) = 1"))
+    verdicts = labels.groupBy("transaction_id").agg(*named(is_fraud=f"pmod({latest}, 2) = 1"))
+    return join_side(verdicts)
 
 
 def alert_episodes(gold: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Finding and removing resubmitted transactions.
 
-Repeats are rare and Silver is wide. So the repeated ids are found first, from that one column,
-and only their rows are grouped in full.
+Repeats are rare and Silver is wide, so the repeated ids are found first, from that one column. If
+they are few enough to broadcast, only their rows are shuffled. Otherwise all rows are, once, after
+each task has collapsed its own copies.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import derive, named
 from tillwatch.operators.ranking import first_per_key
+from tillwatch.session import is_small
 from tillwatch.sources.scratch import materialize
 
 FIRST_ARRIVED = ", ".join(
@@ -19,10 +21,7 @@ FIRST_ARRIVED = ", ".join(
 
 
 def repeated_ids(silver: DataFrame) -> DataFrame:
-    """The ids that occur more than once, and their ``copies``.
-
-    They are stored at once, so that a join broadcasts them only if they turn out to be few.
-    """
+    """The ids that occur more than once and their ``copies``, stored so their size is known."""
     counts = silver.groupBy("transaction_id").agg(*named(copies="count(*)"))
     return materialize(counts.where("transaction_id IS NOT NULL AND copies > 1"))
 
@@ -30,8 +29,11 @@ def repeated_ids(silver: DataFrame) -> DataFrame:
 def duplicate_transaction_ids(silver: DataFrame) -> DataFrame:
     """Each repeated id with its number of different rows; 1 means a plain resubmission."""
     content = [name for name in silver.columns if name != "ingested_at"]
+    repeated = repeated_ids(silver)
+    if is_small(repeated):
+        silver = silver.join(repeated, "transaction_id", "left_semi")
     return (
-        silver.join(repeated_ids(silver), "transaction_id", "left_semi")
+        silver.where("transaction_id IS NOT NULL")
         .groupBy(*content)
         .agg(*named(copies="count(*)", first="min(ingested_at)", last="max(ingested_at)"))
         .groupBy("transaction_id")
@@ -45,12 +47,16 @@ def duplicate_transaction_ids(silver: DataFrame) -> DataFrame:
                 last_ingested_at="max(last)",
             )
         )
+        .where("row_count > 1")
     )
 
 
 def dedupe_transactions(silver: DataFrame, order: str = FIRST_ARRIVED) -> DataFrame:
     """The first whole row of each non-null id by ``order``, with the id's number of ``copies``."""
-    repeated = repeated_ids(silver)
-    singles = silver.where("transaction_id IS NOT NULL").join(repeated, "transaction_id", "anti")
-    winners = first_per_key(silver.join(repeated, "transaction_id"), ["transaction_id"], order)
-    return derive(singles, copies="1L").unionByName(winners)
+    key = ["transaction_id"]
+    rows, repeated = silver.where("transaction_id IS NOT NULL"), repeated_ids(silver)
+    if is_small(repeated):
+        singles = derive(rows.join(repeated, key, "left_anti"), copies="1L")
+        return singles.unionByName(first_per_key(rows.join(repeated, key), key, order))
+    winners = first_per_key(rows, key, order).join(repeated, key, "left")
+    return derive(winners, copies="coalesce(copies, 1)")

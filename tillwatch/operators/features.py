@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.geo import great_circle_km
-from tillwatch.functions.moments import MOMENTS, with_moments, with_zscore
+from tillwatch.functions.moments import contributions, with_zscore
 from tillwatch.functions.money import TOTAL
 from tillwatch.functions.sql import derive
 from tillwatch.functions.time import HOUR, elapsed, local_hour, micros
@@ -46,11 +46,6 @@ def with_previous(timeline: Timeline, ties: Sequence[str] = TIE_ORDER) -> Timeli
     return timeline.greatest_before(ties, previous=row)
 
 
-def with_earlier_moments(timeline: Timeline) -> Timeline:
-    """Replace each row's own ``MOMENTS`` by those of the strictly earlier rows."""
-    return timeline.earlier_totals(**{name: name for name in MOMENTS})
-
-
 def places(cities: DataFrame) -> DataFrame:
     """The cities that have both coordinates, as ``city`` and ``place``."""
     located = cities.where("lat IS NOT NULL AND lon IS NOT NULL")
@@ -82,7 +77,10 @@ def rolling_velocity(silver: DataFrame, span: timedelta = timedelta(minutes=10))
 
 def amount_zscore(silver: DataFrame) -> DataFrame:
     """How far each amount lies from the user's strictly earlier amounts."""
-    history = per_user(with_moments(silver.selectExpr(*IDENTITY, "amount")), with_earlier_moments)
+    history = per_user(
+        silver.selectExpr(*IDENTITY, "amount"),
+        lambda timeline: timeline.earlier_totals(**contributions()),
+    )
     return with_zscore(history).selectExpr(
         *IDENTITY, "amount", "coalesce(amount_count, 0) AS prior_count", "prior_mean", "zscore"
     )
@@ -107,7 +105,8 @@ def geo_displacement(silver: DataFrame, cities: DataFrame) -> DataFrame:
 
 def hour_rarity(silver: DataFrame, zone: str = FeatureSettings.zone) -> DataFrame:
     """The share of the user's strictly earlier transactions made in the same hour of day."""
-    hours = derive(silver.selectExpr(*IDENTITY), local_hour=local_hour("transaction_timestamp", zone))
+    hour = local_hour("transaction_timestamp", zone)
+    hours = derive(silver.selectExpr(*IDENTITY), local_hour=hour)
     return _with_hour_share(per_user(hours, _with_hour_counts))
 
 
@@ -130,10 +129,11 @@ def with_features(
     def compute(timeline: Timeline) -> Timeline:
         timeline = timeline.trailing_totals(micros(settings.velocity_span), count_10m="1")
         timeline = timeline.trailing_distinct(micros(settings.source_span), "source", "sources_1h")
-        return with_previous(with_earlier_moments(_with_hour_counts(extend(timeline))))
+        timeline = _with_hour_counts(extend(timeline))
+        return with_previous(timeline).earlier_totals(**contributions())
 
     hour = local_hour("transaction_timestamp", settings.zone)
-    rows = with_moments(derive(silver.selectExpr(*ALERT_INPUTS), local_hour=hour))
+    rows = derive(silver.selectExpr(*ALERT_INPUTS), local_hour=hour)
     return with_distance(with_zscore(_with_hour_share(per_user(rows, compute))), cities)
 
 
@@ -147,8 +147,8 @@ def fraud_features(
 
 
 def _with_hour_counts(timeline: Timeline) -> Timeline:
-    counted = timeline.earlier_totals(prior_count="1")
-    return counted.earlier_totals(["local_hour"], same_hour_count="1")
+    counted = timeline.earlier_totals(["local_hour"], same_hour_count="1")
+    return counted.earlier_totals(prior_count="1")
 
 
 def _with_hour_share(rows: DataFrame) -> DataFrame:

@@ -64,12 +64,13 @@ def geo_alerts(
         silver.selectExpr(*ALERT_INPUTS),
         lambda timeline: with_previous(timeline, (*TIE_ORDER, "source")),
     )
+    total = narrowed("coalesce(previous.amount + amount, previous.amount, amount)")
     return impossible_journeys(steps, cities, max_speed_kmh).selectExpr(
         "user_id",
         *JOURNEY,
         "distance_km",
         "2 AS txn_count",
-        f"{narrowed('coalesce(previous.amount + amount, previous.amount, amount)')} AS total_amount",
+        f"{total} AS total_amount",
         "array_compact(array(from_id, to_id)) AS transaction_ids",
         "array_compact(array(previous.source, source)) AS sources",
         "array(from_city, to_city) AS cities",

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import derive, named
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import join_side, materialize
 
 # How many edges a task may hold in memory at a time.
 EDGES_PER_TASK = 1_000_000
@@ -55,7 +55,7 @@ def nearest_seeds(
         edges = edges.join(flags, end, "left")
     placed = materialize(derive(edges.join(roots, "node", "left"), root="coalesce(root, node)"))
 
-    seeded = (
+    seeded = join_side(
         placed.groupBy("root")
         .agg(*named(size="count(*)", seeded="any(node_is_seed OR other_is_seed)"))
         .where("seeded")
@@ -82,13 +82,13 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour."""
-    least = links.groupBy(*named(root="node")).agg(*named(least="min(root)"))
+    least = join_side(links.groupBy(*named(root="node")).agg(*named(least="min(root)")))
     return links.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    least = links.groupBy("node").agg(*named(least="min(root)"))
+    least = join_side(links.groupBy("node").agg(*named(least="min(root)")))
     moved = ("IF(root = least, node, root) AS node", "least AS root")
     return links.join(least, "node").selectExpr(*moved)
 
@@ -145,7 +145,8 @@ def _search(edges: pa.Table) -> pa.Table:
     for end, other in (("node", "other"), ("other", "node")):
         for node, neighbour in zip(edges[end].to_pylist(), edges[other].to_pylist()):
             neighbours[node].append(neighbour)
-        frontier.update((seed, seed) for seed in edges[end].filter(edges[f"{end}_is_seed"]).to_pylist())
+        starts = edges[end].filter(edges[f"{end}_is_seed"]).to_pylist()
+        frontier.update((seed, seed) for seed in starts)
 
     seeds, distances = {}, []
     while frontier:

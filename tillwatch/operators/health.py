@@ -17,6 +17,8 @@ from tillwatch.functions.sql import derive, literal, lookup, named
 from tillwatch.functions.time import DAY, HOUR, SECOND, micros, micros_between
 from tillwatch.operators.metrics import error_shares, finite_samples, has_label, latency_quantiles
 from tillwatch.operators.timelines import Timeline, over_timelines
+from tillwatch.session import is_small
+from tillwatch.sources.scratch import materialize
 
 # The limits beyond which a point breaches.
 MAX_ERROR_SHARE = 0.05
@@ -169,8 +171,10 @@ def has_held(rules: Sequence[HealthRule], since: str, until: str) -> str:
 def firing_periods(samples: DataFrame, rules: Sequence[HealthRule] = RULES) -> DataFrame:
     """One row per run that fired: when it began, when it fired and when it was last seen."""
     severity = lookup("alert", {rule.alert: rule.severity for rule in rules})
+    points = rule_points(samples, rules)
+    # Looking for busy series reads the points again, and some are costly to derive.
     return (
-        with_runs(rule_points(samples, rules))
+        with_runs(points if is_small(points) else materialize(points))
         .where(has_held(rules, "pending_since", "ts"))
         .groupBy("alert", *named(severity=severity), "series", "pending_since")
         .agg(*named(fired_at="min(ts)", last_seen_at="max(ts)"))

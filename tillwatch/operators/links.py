@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import derive, named
 from tillwatch.operators.graph import EDGES_PER_TASK, connected_components, nearest_seeds
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import join_side, materialize
 
 # The length keeps ("ab", "c") apart from ("a", "bc"). Null where a row names no account.
 _ACCOUNT = "concat(length(source), ':', source, nullif(no_rekening, ''))"
@@ -19,7 +19,7 @@ _ACCOUNT = "concat(length(source), ':', source, nullif(no_rekening, ''))"
 def linked_user_groups(silver: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each user's group, named after its least user, with the group's users and accounts."""
     holdings = materialize(_holdings(silver))
-    accounts = (
+    accounts = join_side(
         holdings.where("account IS NOT NULL").groupBy("account").agg(*named(first="min(user_id)"))
     )
     links = holdings.join(accounts, "account").where("user_id <> first").select("user_id", "first")
@@ -36,7 +36,7 @@ def linked_user_groups(silver: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     groups = members.groupBy("group_id").agg(
         *named(group_users="count(*)", group_accounts="sum(accounts)")
     )
-    return members.join(groups, "group_id").select("user_id", *groups.columns)
+    return members.join(join_side(groups), "group_id").select("user_id", *groups.columns)
 
 
 def fraud_proximity(
@@ -48,8 +48,8 @@ def fraud_proximity(
     """
     fraud = silver.join(verdicts.where("is_fraud"), "transaction_id", "left_semi")
     confirmed = materialize(fraud.where("user_id <> ''").select("user_id").distinct())
-    holdings = _holdings(silver).where("account IS NOT NULL")
-    shared = holdings.groupBy("account").count().where("count > 1")
+    holdings = materialize(_holdings(silver).where("account IS NOT NULL"))
+    shared = join_side(holdings.groupBy("account").count().where("count > 1"))
     edges = holdings.join(shared, "account").selectExpr("'u' || user_id", "'a' || account")
     reached = nearest_seeds(edges, confirmed.selectExpr("'u' || user_id"), edges_per_task)
     others = reached.where("distance > 0 AND node LIKE 'u%'").selectExpr(

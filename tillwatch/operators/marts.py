@@ -26,7 +26,8 @@ REFRESH_TIME = timedelta(hours=2)
 
 def stage_transactions(silver: DataFrame) -> DataFrame:
     """The 19 columns that every transaction model reads, in their declared types."""
-    return silver.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in STAGING.items()))
+    columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in STAGING.items())
+    return silver.selectExpr(*columns)
 
 
 def monthly_cashflow(staging: DataFrame) -> DataFrame:

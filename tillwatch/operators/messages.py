@@ -22,6 +22,8 @@ from tillwatch.functions.strict_json import (
 from tillwatch.operators.validation import is_well_typed, with_payload
 from tillwatch.schemas import EVIDENCE, GOLD, ddl
 
+REASONS = ("not_text", "malformed_body", "bad_field", "bad_amount", "bad_timestamp")
+
 _ALERT_TEXTS = ("user_id", "alert_type")
 _ALERT_TIMES = ("window_start", "window_end", "detected_at")
 

@@ -41,5 +41,6 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
             "sum(size) OVER () AS ranked",
         )
     )
-    ranked = derive(numbered.join(offsets.hint("broadcast"), "_partition"), rank="_serial + _offset")
+    placed = numbered.join(offsets.hint("broadcast"), "_partition")
+    ranked = derive(placed, rank="_serial + _offset")
     return ranked.drop("_partition", "_serial", "_offset")

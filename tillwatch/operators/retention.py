@@ -34,13 +34,14 @@ def compaction_plan(
 ) -> DataFrame:
     """Per group, what there is to rewrite and into how many files. A lone small file stays."""
     candidates = f"FILTER (WHERE {sizes.is_candidate})"
+    oversized = f"max(size_bytes) > {sizes.largest}"
     totals = live_files.groupBy(*groups).agg(
         *named(
             live_files="count(*)",
             candidate_files=f"count(*) {candidates}",
             candidate_bytes=f"coalesce(sum(size_bytes) {candidates}, 0)",
             candidate_records=f"coalesce(sum(record_count) {candidates}, 0)",
-            needs_rewrite=f"count(*) {candidates} > 1 OR count_if(size_bytes > {sizes.largest}) > 0",
+            needs_rewrite=f"(count(*) {candidates} > 1 OR {oversized}) IS TRUE",
         )
     )
     files = f"greatest(1, (candidate_bytes + {sizes.target - 1}) div {sizes.target})"

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import derive, is_one_of, named
 from tillwatch.functions.time import MINUTE, floor_div, micros
+from tillwatch.session import is_small
 from tillwatch.sources.scratch import materialize
 
 # A key with at most this many rows is never sliced.
@@ -148,13 +149,14 @@ def over_timelines(
 ) -> DataFrame:
     """Add the columns that ``compute`` derives along each key's timeline.
 
-    ``at`` is a bigint expression that is never null. Runs one job at once to find the busy keys.
+    ``at`` is a bigint expression that is never null. Unless the whole input is small, this counts
+    the rows of each key at once, to find the busy ones.
     """
 
     def whole(calm: DataFrame) -> DataFrame:
         return compute(Timeline(derive(calm.repartition(*keys), _at=at), keys)).rows.drop("_at")
 
-    is_busy = _busy_condition(rows, keys)
+    is_busy = None if is_small(rows) else _busy_condition(rows, keys)
     if is_busy is None:
         return whole(rows)
     origin = derive(materialize(_fold_copies(rows.where(is_busy))), _at=at)
@@ -163,7 +165,7 @@ def over_timelines(
 
 
 def _busy_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A test for the keys that would overload a task, or None if there are none."""
+    """A test for the keys with more than one task's share of the rows; None if there are none."""
     settings = rows.sparkSession.conf
     floor = int(settings.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
     key_hash = f"xxhash64({', '.join(keys)})"
@@ -171,8 +173,8 @@ def _busy_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
     largest = sizes.where(f"size > {floor}").orderBy(F.desc("size")).take(MAX_LISTED_KEYS + 1)
     if not largest:
         return None
-    half_a_task = rows.count() // (2 * int(settings.get("spark.sql.shuffle.partitions")))
-    busy = [row.key for row in largest if row.size > min(half_a_task, MAX_UNSLICED_ROWS)]
+    fair_share = rows.count() // int(settings.get("spark.sql.shuffle.partitions"))
+    busy = [row.key for row in largest if row.size > min(fair_share, MAX_UNSLICED_ROWS)]
     if len(busy) > MAX_LISTED_KEYS:
         return "true"
     return f"({is_one_of(key_hash, busy)})" if busy else None

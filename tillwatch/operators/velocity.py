@@ -66,11 +66,11 @@ def velocity_alerts(silver: DataFrame, rule: VelocityRule = VelocityRule()) -> D
     """
     rows = derive(silver.where(ATTRIBUTED).selectExpr(*ALERT_INPUTS), step=rule.step)
     blocks = derive(_to_blocks(rows, rule), size="count(*) OVER (PARTITION BY user_id, block)")
-    evidence = "struct(transaction_timestamp, transaction_id, source, location_city)"
+    evidence = "collect_list(struct(transaction_timestamp, transaction_id, source, location_city))"
     steps = (
         blocks.where(f"size > {rule.max_transactions}")
         .groupBy("user_id", "block", "step")
-        .agg(*named(n="count(*)", total="sum(amount)", seen=f"sort_array(collect_list({evidence}))"))
+        .agg(*named(n="count(*)", total="sum(amount)", seen=f"sort_array({evidence})"))
     )
     windows = (
         _to_windows(steps, rule)

@@ -30,8 +30,9 @@ CONTROL_COLUMNS = {
 
 def publish_staging(silver: DataFrame, view: str = STAGING_VIEW) -> DataFrame:
     """Register staging as a view of the session, which stores no copy."""
-    marts.stage_transactions(silver).createOrReplaceTempView(view)
-    return silver.sparkSession.table(view)
+    staging = marts.stage_transactions(silver)
+    staging.createOrReplaceTempView(view)
+    return staging
 
 
 def mart_models(staging: DataFrame, gold: DataFrame) -> dict[str, DataFrame]:
@@ -74,7 +75,8 @@ def refresh_reporting(silver: DataFrame, gold: DataFrame, root: str) -> DataFram
     report = [(1, name, "built", count) for name, count in zip(models, counts)]
 
     tables, stopped = {"silver": silver, "gold": gold, **models}, False
-    for step, name, checks in ((2, "table_checks", TABLE_CHECKS), (3, "alert_checks", ALERT_CHECKS)):
+    suites = {"table_checks": TABLE_CHECKS, "alert_checks": ALERT_CHECKS}
+    for step, (name, checks) in enumerate(suites.items(), start=2):
         if stopped:
             report.append((step, name, "skipped", None))
             continue

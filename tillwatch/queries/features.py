@@ -81,7 +81,8 @@ def amount_zscore_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each amount on arrival, over three batches; return the stored scores."""
     root = scratch_folder(spark, "amounts")
     scores, schedule = Folder(f"{root}/scores"), Schedule(f"{root}/stream", drain=True)
-    silver = load_silver(spark, data_dir).select("transaction_id", "user_id", "ingested_at", "amount")
+    used = ("transaction_id", "user_id", "ingested_at", "amount")
+    silver = load_silver(spark, data_dir).selectExpr(*used)
     batch = in_parts(silver, "ingested_at")
     replay(silver, batch, lambda stream: start_amount_scorer(stream, scores, schedule))
     return scores.read(spark, AMOUNT_SCORES)

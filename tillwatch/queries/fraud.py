@@ -142,6 +142,11 @@ FROM range(1, 11) limits(t) LEFT JOIN judged ON true GROUP BY t
 """
 
 
+def high_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for every stored transaction above ten million."""
+    return fraud_rules.high_amount_alerts(load_silver(spark, data_dir))
+
+
 def high_amount_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream Silver through the high-amount rule; return the alerts it published."""
     lake = Lake(scratch_folder(spark, "detector"))
@@ -208,7 +213,8 @@ journeys AS (
     FROM accepted WINDOW w AS (PARTITION BY user_id ORDER BY n)
 )
 SELECT j.*, {DISTANCE_SQL} AS distance_km, 'geo_anomaly' AS alert_type
-FROM journeys j JOIN city_locations a ON a.city = from_city JOIN city_locations b ON b.city = to_city
+FROM journeys j
+JOIN city_locations a ON a.city = from_city JOIN city_locations b ON b.city = to_city
 WHERE distance_km > 900 * (epoch_us(window_end) - epoch_us(window_start)) / 3.6e9
 """
 

@@ -44,7 +44,8 @@ def expire_snapshots(spark: SparkSession, data_dir: str, now: datetime = SAMPLE_
 
 SNAPSHOT_EXPIRY_SQL = """
 SELECT snapshot_id, table_name, committed_at, CASE
-    WHEN row_number() OVER (PARTITION BY table_name ORDER BY committed_at DESC, snapshot_id DESC) = 1
+    WHEN 1 = row_number() OVER (
+        PARTITION BY table_name ORDER BY committed_at DESC, snapshot_id DESC)
         THEN 'current'
     WHEN committed_at < TIMESTAMPTZ '2026-03-25 03:00:00+00' THEN 'expire' ELSE 'keep' END AS action
 FROM table_snapshots

@@ -148,8 +148,9 @@ GROUP BY transaction_id HAVING count(*) > 1
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first-arrived row of every id in full, and return its main columns."""
     kept = duplicates.dedupe_transactions(load_silver(spark, data_dir))
-    shown = ("transaction_id", "user_id", "amount", "transaction_timestamp", "source", "ingested_at")
-    return VersionedTable(scratch_folder(spark, "deduped")).replace(kept).select(*shown, "copies")
+    stored = VersionedTable(scratch_folder(spark, "deduped")).replace(kept)
+    shown = ("transaction_id", "user_id", "amount", "transaction_timestamp", "source")
+    return stored.selectExpr(*shown, "ingested_at", "copies")
 
 
 FIRST_ARRIVALS_SQL = """
@@ -183,3 +184,17 @@ SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingested_date, source,
        max(epoch_us(ingested_at) - epoch_us(ts)) / 1e6 AS max_delay_seconds
 FROM marked GROUP BY ALL
 """
+
+
+def detection_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and alert type, how long alerts took to be raised and how many took too long."""
+    return audits.detection_delays(load_gold(spark, data_dir))
+
+
+DETECTION_DELAYS_SQL = """
+SELECT CAST(detected_at AT TIME ZONE 'UTC' AS DATE) AS alert_date, alert_type,
+       count(*) AS alert_count, count(*) FILTER (delay > 20 * 60) AS over_budget,
+       avg(delay) AS avg_delay_seconds, max(delay) AS max_delay_seconds
+FROM (SELECT *, (epoch_us(detected_at) - epoch_us(window_end)) / 1e6 AS delay FROM gold_alerts)
+WHERE delay IS NOT NULL GROUP BY ALL
+"""

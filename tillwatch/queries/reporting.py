@@ -79,7 +79,8 @@ def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the same mart by upserts, from Silver streamed in three batches."""
     root = scratch_folder(spark, "summary")
-    table, schedule = KeyedTable(f"{root}/mart", ["user_id"]), Schedule(f"{root}/stream", drain=True)
+    table = KeyedTable(f"{root}/mart", ["user_id"])
+    schedule = Schedule(f"{root}/stream", drain=True)
     used = ("user_id", "amount", "transaction_timestamp", "source", "location_city", "ingested_at")
     silver = load_silver(spark, data_dir).selectExpr(*used)
     batch = in_parts(silver, "ingested_at")
@@ -162,7 +163,7 @@ DAILY_CASHFLOW_SQL = f"""
 SELECT date_day, source_category, dayofweek(date_day) IN (0, 6) AS is_weekend,
        count(*) AS transaction_count, count(DISTINCT user_id) AS active_users,
        CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS total_amount,
-       CAST(sum(coalesce(sum(amount), 0)) OVER (PARTITION BY source_category, month ORDER BY date_day)
+       CAST(sum(total_amount) OVER (PARTITION BY source_category, month ORDER BY date_day)
            AS DECIMAL(28, 2)) AS month_to_date_amount
 FROM {DATED_SILVER_SQL} WHERE date_day IS NOT NULL GROUP BY date_day, month, source_category
 """

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.contracts import ALERT_TOPIC, PAYLOAD_FIELDS, TRANSACTION_TOPICS
 from tillwatch.functions.sql import is_one_of
-from tillwatch.operators.audits import offset_gaps
+from tillwatch.operators.audits import offset_gaps, unsound_messages
+from tillwatch.operators.messages import decode_alerts, decode_transactions
 from tillwatch.plans import gold, silver
 from tillwatch.queries.ingestion import AMOUNT_OF_TEXT_SQL, INSTANT_OF_TEXT_SQL
 from tillwatch.schemas import ALERT_KEY, BRONZE, EVIDENCE, GOLD, POSITION, SILVER
@@ -247,6 +248,15 @@ QUALIFY row_number() OVER (PARTITION BY user_id, alert_type, window_start, windo
 """
 
 
+def unsound_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and topic, the records that the table writers set aside, by reason."""
+    transactions = decode_transactions(load(spark, data_dir, "transaction_messages"))
+    alerts = decode_alerts(load(spark, data_dir, "alert_messages"))
+    return unsound_messages(transactions.where(_TRANSACTIONS)).union(
+        unsound_messages(alerts.where(_ALERTS))
+    )
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of broker records that were lost from either message table."""
     transactions, alerts = (

@@ -13,24 +13,42 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 # No result depends on these settings; they only make the jobs cheaper.
-SETTINGS = {
+STATIC_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, and the payload rules generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The default INT96 timestamps carry no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+    # Streaming state grows with the users, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     name: str = "tillwatch", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the library's ``SETTINGS``, overridden by the caller's."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session in which ``SQL_DEFAULTS`` fill in whatever the caller and the cluster left open."""
+    builder = SparkSession.builder.appName(name).config(map={**STATIC_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in SQL_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within the broadcast threshold. Runs no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 @contextmanager

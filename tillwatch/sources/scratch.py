@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.session import is_small
 from tillwatch.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,10 +26,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared scratch folder and read them back.
 
-    This cuts the lineage, survives the loss of executors, and tells the planner the true size,
-    so Spark broadcasts the result only if it is under its broadcast threshold.
+    This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def join_side(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join with rows that may have a hot key.
+
+    A small one is broadcast as it is. Any other is stored first, because Spark splits a skewed
+    join only between plain shuffles, not when one side still has an aggregation to finish.
+    """
+    return aggregate if is_small(aggregate) else materialize(aggregate)

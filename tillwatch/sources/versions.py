@@ -135,8 +135,10 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
         """Replace the partitions that have rows, and empty any other listed in ``partitions``."""
-        number = _next_number(self._versions(rows.sparkSession))
-        publish_partitions(rows, self.path, f"version={number:09d}", self.column, partitions)
+        versions = self._versions(rows.sparkSession)
+        stale = {value_of(parent_of(folder)) for folder in versions} & set(map(str, partitions))
+        name = f"version={_next_number(versions):09d}"
+        publish_partitions(rows, self.path, name, self.column, stale)
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """The newest version of every partition; ``schema`` includes the partition column."""

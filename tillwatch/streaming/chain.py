@@ -46,7 +46,9 @@ class Chain:
     ) -> StreamingQuery:
         silver = self.lake.silver.read_stream(self.spark, SILVER)
         alerts, schedule = AlertPublisher(self.lake.topics), self.schedule("detector")
-        return start_velocity_detector(silver, alerts, schedule, rule, max_clock_skew=max_clock_skew)
+        return start_velocity_detector(
+            silver, alerts, schedule, rule, max_clock_skew=max_clock_skew
+        )
 
     def gold_writer(self) -> StreamingQuery:
         messages = self.lake.topics.read_stream(self.spark, [ALERT_TOPIC])

@@ -73,7 +73,9 @@ def cut_over(
     concurrently(spark, steps)
 
 
-def _rotate_messages(decoded: DataFrame, old: TokenKey, new: TokenKey) -> tuple[DataFrame, DataFrame]:
+def _rotate_messages(
+    decoded: DataFrame, old: TokenKey, new: TokenKey
+) -> tuple[DataFrame, DataFrame]:
     identifiers = [name for name in IDENTIFIER_FIELDS if name in decoded.columns]
     rotated, refused = rotate_columns(decoded.where("reason IS NULL"), old, new, identifiers)
     unsound = decoded.where("reason IS NOT NULL").selectExpr(*QUARANTINED_MESSAGES)

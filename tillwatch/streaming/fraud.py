@@ -1,4 +1,4 @@
-"""Streams that judge each transaction as it arrives.
+"""Streams that assess each transaction as it arrives.
 
 The stateful ones expect batches in ``ingested_at`` order that never split one ``ingested_at``,
 which is how the Silver writer's appends arrive.
@@ -12,9 +12,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.moments import MOMENTS, with_moments, with_zscore
-from tillwatch.functions.sql import named
-from tillwatch.operators.features import places, with_earlier_moments
+from tillwatch.functions.moments import MOMENTS, contributions, with_zscore
+from tillwatch.functions.sql import derive, named
+from tillwatch.operators.features import places
 from tillwatch.operators.fraud_rules import (
     HIGH_AMOUNT,
     JOURNEY,
@@ -101,12 +101,16 @@ def start_amount_scorer(silver: DataFrame, scores: Sink, schedule: Schedule) ->
     """
 
     def advance(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        history = over_timelines(rows, ["user_id"], _ARRIVAL, with_earlier_moments).where("is_new")
-        scored = with_zscore(history).selectExpr(
+        own = {name: name for name in MOMENTS}
+        history = over_timelines(
+            rows, ["user_id"], _ARRIVAL, lambda timeline: timeline.earlier_totals(**own)
+        )
+        scored = with_zscore(history.where("is_new")).selectExpr(
             *_SCORED, "coalesce(amount_count, 0) AS prior_count", "zscore"
         )
         sums = {name: f"sum({name})" for name in MOMENTS}
         return scored, rows.groupBy("user_id").agg(*named(ingested_at="max(ingested_at)", **sums))
 
     amounts = silver.where("user_id IS NOT NULL AND amount IS NOT NULL").selectExpr(*_SCORED)
-    return start_with_profiles(with_moments(amounts), ["user_id"], advance, scores, schedule)
+    moments = derive(amounts, **contributions())
+    return start_with_profiles(moments, ["user_id"], advance, scores, schedule)

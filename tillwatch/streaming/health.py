@@ -30,7 +30,7 @@ def start_notifier(
 ) -> StreamingQuery:
     """Append ``firing`` when a run reaches its hold and ``resolved`` at the next point outside it.
 
-    Batches must come in ``ts`` order, and each rule must judge single samples. All that is kept
+    Batches must come in ``ts`` order, and each rule must test single samples. All that is kept
     of a series is its last point and the start of that point's run.
     """
 

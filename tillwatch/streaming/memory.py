@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.session import concurrently
+from tillwatch.session import cached, concurrently
 from tillwatch.sources.files import Files
 from tillwatch.sources.folders import Sink
 from tillwatch.sources.versions import KeyedTable, VersionedTable
@@ -68,11 +68,12 @@ def start_with_profiles(
             touched = profiles.join(known, batch.rows.select(*keys).distinct(), "left_semi")
             earlier = touched.selectExpr("*", "false AS is_new")
             rows = rows.unionByName(earlier, allowMissingColumns=True)
-        output, updated = advance(rows)
-        writes = [
-            partial(sink.append, output, batch.key),
-            partial(profiles.upsert, updated, batch.number),
-        ]
-        concurrently(batch.spark, writes)
+        with cached(rows):
+            output, updated = advance(rows)
+            writes = [
+                partial(sink.append, output, batch.key),
+                partial(profiles.upsert, updated, batch.number),
+            ]
+            concurrently(batch.spark, writes)
 
     return start(stream, handle, schedule)

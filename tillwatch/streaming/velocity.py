@@ -114,12 +114,13 @@ def deduped_velocity(messages: DataFrame, rule: VelocityRule = VelocityRule()) -
     window, slide, lateness = (
         f"{micros(span)} microseconds" for span in (rule.window, rule.slide, rule.allowed_lateness)
     )
+    transaction = "struct(unix_micros(transaction_timestamp), transaction_id)"
     return (
         sound_rows(decode_transactions(messages), *identity)
         .withWatermark("transaction_timestamp", lateness)
         .dropDuplicates(identity)
         .groupBy("user_id", F.window("transaction_timestamp", window, slide))
-        .agg(*named(seen="collect_list(struct(unix_micros(transaction_timestamp), transaction_id))"))
+        .agg(*named(seen=f"collect_list({transaction})"))
         .where(f"size(seen) > {rule.max_transactions}")
         .selectExpr(
             "user_id",
