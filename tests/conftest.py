@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
+    # Tests run many plans on few rows, where the optimizing compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.schemas import Schema
 from tillwatch.sources.datasets import TABLES
+from tillwatch.sources.folders import Folder
 
 START = datetime(2026, 1, 15, 10, tzinfo=timezone.utc)
 
@@ -32,6 +34,20 @@ _ARROW_TYPES = {
 }
 
 
+@dataclass
+class CrashingOnce:
+    """A sink whose first write succeeds and then takes the job down."""
+
+    table: Folder
+    crashes: list = field(default_factory=lambda: [RuntimeError("simulated crash")])
+
+    def append(self, rows, key=None):
+        written = self.table.append(rows, key)
+        if self.crashes:
+            raise self.crashes.pop()
+        return written
+
+
 def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 

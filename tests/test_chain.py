@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass, field
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +10,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests import plain_rules
 from tests.odd_tables import message, payload, request
-from tests.support import assert_same_rows, at, frame, read_table, records, sample_dir, tuples
+from tests.support import (
+    CrashingOnce,
+    assert_same_rows,
+    at,
+    frame,
+    read_table,
+    records,
+    sample_dir,
+    tuples,
+)
 from tillwatch.contracts import PAYLOAD_FIELDS
 from tillwatch.queries import ingestion
 from tillwatch.queries.ingestion import NEXT_SAMPLE_KEY, SAMPLE_KEY
@@ -59,19 +67,6 @@ def test_odd_requests_reach_gold(spark, odd_dir):
     assert set(tuples(mart, "alert_type", "window_duration_minutes")) == {("velocity", 10)}
 
 
-@dataclass
-class CrashingOnce:
-    """A sink whose first write succeeds and then takes the job down."""
-
-    table: Folder
-    crashes: list = field(default_factory=lambda: [RuntimeError("simulated crash")])
-
-    def append(self, rows, key=None):
-        self.table.append(rows, key)
-        if self.crashes:
-            raise self.crashes.pop()
-
-
 def test_a_crash_between_write_and_commit_loses_and_repeats_nothing(spark, tmp_path):
     lake, inbox = Lake(f"{tmp_path}/lake"), Folder(f"{tmp_path}/inbox")
     silver, quarantine = CrashingOnce(lake.silver), lake.quarantine("silver_writer")

@@ -154,6 +154,14 @@ def test_compaction_disturbs_neither_writers_nor_streams(spark, tmp_path):
         assert tuples(rows.read(spark, ROWS), "id") == [(0,), (1,), (2,)]
 
 
+def test_compaction_refuses_a_table_whose_folders_hold_values(spark, tmp_path):
+    table = Folder(f"{tmp_path}/site=a/table")
+    assert maintenance.compact(spark, table, at()) == (0, 0)
+    noise(spark, 0, 2).write.partitionBy("id").parquet(table.path)
+    with pytest.raises(ValueError, match="partitioned"):
+        maintenance.compact(spark, table, at())
+
+
 def test_catalog_tables_are_maintained_by_their_own_procedures(spark):
     rewrite, expire = maintenance.catalog_statements(CatalogTable("main.gold.alerts"), at())
     assert rewrite.startswith("CALL main.system.rewrite_data_files(table => 'main.gold.alerts'")

@@ -9,9 +9,10 @@ from tillwatch.contracts import TRANSACTION_TOPICS
 from tillwatch.schemas import MESSAGES, small_table
 from tillwatch.sources.catalog import CatalogTable
 from tillwatch.sources.feeds import feed_schema, merge_feeds
+from tillwatch.sources.files import Files
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.lake import Lake
-from tillwatch.sources.scratch import scratch_folder
+from tillwatch.sources.scratch import scratch_folder, scratch_scope
 from tillwatch.sources.topics import FolderTopics, KafkaTopics, from_kafka, to_kafka
 from tillwatch.sources.versions import KeyedTable, VersionedTable
 from tillwatch.streaming.runner import Schedule, start_appending
@@ -99,6 +100,9 @@ def test_feeds_merge_by_name_under_their_declared_schemas(spark, tmp_path):
         feed_schema("BCA")
 
 
-def test_scratch_lives_in_the_shared_folder(spark):
+def test_scratch_lives_in_the_shared_folder_until_its_scope_ends(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert scratch_folder(spark, "test").startswith(shared)
+    with scratch_scope(spark):
+        brief = scratch_folder(spark, "test")
+    lasting, files = scratch_folder(spark, "test"), Files(spark, shared)
+    assert lasting.startswith(shared) and files.exists(lasting) and not files.exists(brief)

@@ -8,11 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.odd_tables import message, payload, transaction
-from tests.support import at, frame, tuples
+from tests.support import CrashingOnce, at, frame, tuples
+from tillwatch.functions.time import instant
 from tillwatch.operators.velocity import ATTRIBUTED, VelocityRule, velocity_alerts
 from tillwatch.schemas import GOLD, MESSAGES, SILVER
 from tillwatch.sources.datasets import load_silver
 from tillwatch.sources.folders import Folder
+from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import Schedule, start_appending
 from tillwatch.streaming.velocity import LATE_REPORT, deduped_velocity, start_velocity_detector
 
@@ -75,6 +77,30 @@ def test_late_rows_count_only_in_open_windows_across_restarts(spark, tmp_path):
     assert tuples(late.read(spark, LATE_REPORT)) == [(0, 8, 0, 0), (1, 8, 7, 6)]
 
 
+def test_the_detector_treats_late_rows_as_sparks_watermark_does(spark, odd_dir, tmp_path):
+    ours, sparks = Folder(f"{tmp_path}/ours"), Folder(f"{tmp_path}/sparks")
+
+    def both(stream):
+        counts = (
+            stream.withWatermark("transaction_timestamp", "15 minutes")
+            .groupBy("user_id", F.window("transaction_timestamp", "10 minutes", "1 minute"))
+            .count()
+            .where("count > 5")
+            .selectExpr("user_id", "window.end AS window_end", "int(count) AS txn_count")
+        )
+        start_appending(counts, sparks, Schedule(f"{tmp_path}/a", drain=True)).awaitTermination()
+        return start_velocity_detector(stream, ours, Schedule(f"{tmp_path}/b", drain=True))
+
+    span = f"transaction_timestamp BETWEEN {instant(at(-20))} AND {instant(at(61))}"
+    silver = load_silver(spark, odd_dir).where(f"{ATTRIBUTED} AND {span}")
+    held_back = f"transaction_timestamp > {instant(at(21))} OR source <=> 'visa'"
+    replay(silver, f"int({held_back})", both)
+    shown = ("user_id", "window_end", "txn_count")
+    emitted = tuples(ours.read(spark, GOLD), *shown)
+    assert emitted == tuples(sparks.read(spark, GOLD), *shown)
+    assert set(emitted) - set(tuples(velocity_alerts(silver), *shown))
+
+
 def test_a_running_detector_forgets_closed_windows(spark, tmp_path):
     silver, alerts = Folder(f"{tmp_path}/silver"), Folder(f"{tmp_path}/alerts")
     schedule = Schedule(f"{tmp_path}/stream", interval="100 milliseconds")
@@ -91,16 +117,18 @@ def test_a_running_detector_forgets_closed_windows(spark, tmp_path):
     assert alerts.read(spark, GOLD).count() == 40
 
 
-def test_repeats_are_recognized_after_a_restart(spark, tmp_path):
+def test_repeats_are_recognized_after_a_crash(spark, tmp_path):
     topic, alerts = Folder(f"{tmp_path}/topic"), Folder(f"{tmp_path}/alerts")
+    sink = CrashingOnce(alerts)
 
     def arrive(*payloads):
         topic.append(frame(spark, MESSAGES, (message(0, each) for each in payloads)).coalesce(1))
         stream = deduped_velocity(topic.read_stream(spark, MESSAGES))
         schedule = Schedule(f"{tmp_path}/stream", drain=True)
-        start_appending(stream, alerts, schedule).awaitTermination()
+        start_appending(stream, sink, schedule).awaitTermination()
 
-    arrive(*(payload(transaction_id=name) for name in "abcdef"))
+    with pytest.raises(PySparkException, match="simulated crash"):
+        arrive(*(payload(transaction_id=name) for name in "abcdef"))
     respelled = payload(transaction_id="a", transaction_timestamp="2026-01-15 17:00:00+07:00")
     arrive(respelled, payload(transaction_timestamp="2026-01-15T11:00:00Z"))
     assert tuples(alerts.read(spark, GOLD), "transaction_ids") == [(list("abcdef"),)] * 10

@@ -62,11 +62,12 @@ def _show(report: DataFrame, failure: str = "false") -> bool:
     return report.where(failure).isEmpty()
 
 
-@jobs.taking(*LAKE, "--requests")
+@jobs.taking(*LAKE, "--requests", "--write-key")
 def ingest(spark: SparkSession, options: Options) -> None:
     """Validate and tokenize a table of requests, and publish them to their topics."""
     lake, requests = lake_of(options), read_input(spark, options.requests, schemas.REQUESTS)
-    ingestion.ingest_requests(requests, token_key(), lake.topics, lake.quarantine("gateway"))
+    quarantine = lake.quarantine("gateway")
+    ingestion.ingest_requests(requests, token_key(), lake.topics, quarantine, options.write_key)
 
 
 @jobs.taking(*LAKE)

@@ -56,6 +56,7 @@ OPTIONS = {
     "--source-span": _minutes(FeatureSettings.source_span, "trailing span of distinct sources"),
     "--zone": {"default": FeatureSettings.zone, "help": "time zone of the hour of day"},
     "--requests": _required("Parquet table of gateway requests"),
+    "--write-key": {"help": "a name for this load; a rerun under the same name adds nothing"},
     "--cities": _required("Parquet table of city, lat and lon"),
     "--labels": _required("Parquet table of fraud verdicts"),
     "--samples": _required("Parquet table of monitoring samples"),

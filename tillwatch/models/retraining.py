@@ -28,6 +28,7 @@ DECISION = {
     "serving_auc": "double",
     "promoted": "boolean",
 }
+_EVENT_TIME = "unix_micros(transaction_timestamp)"
 
 
 @dataclass(frozen=True)
@@ -72,17 +73,15 @@ def retrain(
 ) -> DataFrame:
     """Tune a challenger on the verdicts known by ``now`` and return the stored decision.
 
-    The newest ``holdout_share`` of the judged transactions is kept out of training. Challenger and
-    serving model are compared on those, leaving out any that the serving model may have learned
-    from. The first challenger is always promoted.
+    The newest ``holdout_share`` of the labelled transactions is kept out of training. Challenger
+    and serving model are compared on those, leaving out any that the serving model may have
+    learned from. The first challenger is always promoted.
     """
     spark = examples.sparkSession
     past = examples.where(f"transaction_timestamp < {instant(now)}")
     known = materialize(with_verdicts(past, labels, now))
-    at = "unix_micros(transaction_timestamp)"
-    newest = f"percentile_approx({at}, {1 - holdout_share})"
-    (split,) = known.selectExpr(f"greatest({newest}, {registry.trained_through(spark)})").first()
-    is_recent = f"{at} > {split}"
+    split = max(_start_of_newest(known, holdout_share), registry.trained_through(spark))
+    is_recent = f"{_EVENT_TIME} > {split}"
     training, held_out = known.where(f"NOT {is_recent}"), known.where(is_recent)
 
     penalty = _best_penalty(training, penalties)
@@ -98,9 +97,16 @@ def retrain(
     return registry.record(decision, challenger if promoted else None, split)
 
 
+def _start_of_newest(rows: DataFrame, share: float) -> int:
+    """The event time, in epoch microseconds, after which about ``share`` of the rows lie."""
+    return rows.selectExpr(f"percentile_approx({_EVENT_TIME}, {1 - share})").first()[0] or 0
+
+
 def _best_penalty(training: DataFrame, penalties: Sequence[float]) -> float:
-    """The penalty that ranks a fixed quarter of the ids best after learning from the rest."""
-    validates = "pmod(xxhash64(transaction_id), 4) = 0"
+    """The penalty that ranks the newest quarter of the rows best after learning from the rest."""
+    if len(penalties) == 1:
+        return penalties[0]
+    validates = f"{_EVENT_TIME} > {_start_of_newest(training, 0.25)}"
 
     def quality(penalty: float) -> float:
         model = train(training.where(f"NOT {validates}"), penalty=penalty)

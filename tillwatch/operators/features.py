@@ -107,7 +107,9 @@ def hour_rarity(silver: DataFrame, zone: str = FeatureSettings.zone) -> DataFram
     """The share of the user's strictly earlier transactions made in the same hour of day."""
     hour = local_hour("transaction_timestamp", zone)
     hours = derive(silver.selectExpr(*IDENTITY), local_hour=hour)
-    return _with_hour_share(per_user(hours, _with_hour_counts))
+    return _with_hour_share(per_user(hours, _with_hour_counts)).selectExpr(
+        *hours.columns, "prior_count", "same_hour_count", "hour_share"
+    )
 
 
 def cross_source_activity(silver: DataFrame, span: timedelta = timedelta(hours=1)) -> DataFrame:

@@ -46,22 +46,52 @@ def monthly_cashflow(staging: DataFrame) -> DataFrame:
 def user_summary(staging: DataFrame) -> DataFrame:
     """Each user's volume, first and last activity, and variety of sources, cities and days.
 
-    Distinct counts shuffle on user and value together, so a busy user is spread over many tasks.
+    Rows are first grouped by user and source, by user and city, and by user and stretch of 64
+    days, whose active days are the bits of one number. That spreads a busy user over many tasks
+    and shuffles less than three ``count(DISTINCT)`` would.
     """
-    return staging.groupBy("user_id").agg(
+    day = f"unix_date({EVENT_DAY})"
+    traits = ("source", "location_city", "stretch")
+    parts = (
+        derive(staging, stretch=f"shiftright({day}, 6)", day_bit=f"shiftleft(1L, {day} & 63)")
+        .groupingSets([["user_id", trait] for trait in traits], "user_id", *traits)
+        .agg(
+            *named(
+                by_stretch="grouping(stretch) = 0",
+                transactions="count(*)",
+                amounts="count(amount)",
+                volume="sum(amount)",
+                first="min(transaction_timestamp)",
+                last="max(transaction_timestamp)",
+                days="bit_count(bit_or(day_bit))",
+            )
+        )
+    )
+
+    def total(column: str) -> str:
+        return f"sum({column}) FILTER (WHERE by_stretch)"
+
+    return parts.groupBy("user_id").agg(
         *named(
-            total_transactions="count(*)",
-            source_count="count(DISTINCT source)",
-            total_amount="sum(amount)",
-            avg_amount=mean("amount"),
-            first_transaction_at="min(transaction_timestamp)",
-            last_transaction_at="max(transaction_timestamp)",
-            unique_cities="count(DISTINCT location_city)",
-            active_days=f"count(DISTINCT {EVENT_DAY})",
+            total_transactions=total("transactions"),
+            source_count="count(source)",
+            total_amount=f"CAST({total('volume')} AS {TOTAL})",
+            avg_amount=f"try_divide(double({total('volume')}), {total('amounts')})",
+            first_transaction_at="min(first)",
+            last_transaction_at="max(last)",
+            unique_cities="count(location_city)",
+            active_days=f"coalesce({total('days')}, 0)",
         )
     )
 
 
+def user_source_counts(staging: DataFrame) -> DataFrame:
+    """Only the first two figures of :func:`user_summary`, at a fraction of its cost."""
+    return staging.groupBy("user_id").agg(
+        *named(total_transactions="count(*)", source_count="count(DISTINCT source)")
+    )
+
+
 def user_dimension(summary: DataFrame) -> DataFrame:
     """The user dimension, a projection of :func:`user_summary`."""
     return summary.selectExpr(

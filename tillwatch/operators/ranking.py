@@ -22,8 +22,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``rank``, from 1 without gaps by a total order, and ``ranked``, the number of rows.
 
-    The rows are range-sorted and numbered within each partition; only the partitions' sizes, one
-    row each, meet in a single task to become offsets.
+    The rows are range-sorted and numbered within each partition. Only the partitions' sizes, one
+    number each, are brought together to become offsets.
     """
     numbered = materialize(
         derive(
@@ -32,15 +32,11 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
             _serial="monotonically_increasing_id()",
         )
     )
-    offsets = (
-        numbered.groupBy("_partition")
-        .agg(*named(size="count(*)", first="min(_serial)"))
-        .selectExpr(
-            "_partition",
-            "sum(size) OVER (ORDER BY _partition) - size - first + 1 AS _offset",
-            "sum(size) OVER () AS ranked",
-        )
-    )
-    placed = numbered.join(offsets.hint("broadcast"), "_partition")
-    ranked = derive(placed, rank="_serial + _offset")
-    return ranked.drop("_partition", "_serial", "_offset")
+    sizes = numbered.groupBy("_partition").agg(*named(size="count(*)", first="min(_serial)"))
+    offsets, total = {0: 0}, 0
+    for partition, size, first in sorted(sizes.collect()):
+        offsets[partition] = total + 1 - first
+        total += size
+    by_partition = ", ".join(f"{offsets.get(n, 0)}L" for n in range(max(offsets) + 1))
+    rank = f"_serial + array({by_partition})[_partition]"
+    return derive(numbered, rank=rank, ranked=f"{total}L").drop("_partition", "_serial")

@@ -26,8 +26,6 @@ def compact(
 
     Writers, streams and reports can carry on meanwhile, and an interruption changes nothing.
     """
-    if table.partition_by:
-        raise ValueError("Only unpartitioned tables can be compacted")
     counts = []
     while True:
         listing = table.listing(spark)

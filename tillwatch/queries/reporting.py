@@ -245,7 +245,7 @@ TOP_USERS_SQL = f"{USER_SUMMARY_SQL} ORDER BY total_amount DESC, user_id LIMIT 1
 
 def users_by_source_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users use each number of sources, and how active they are."""
-    return reports.users_by_source_count(marts.user_summary(_staging(spark, data_dir)))
+    return reports.users_by_source_count(marts.user_source_counts(_staging(spark, data_dir)))
 
 
 USERS_BY_SOURCE_COUNT_SQL = f"""

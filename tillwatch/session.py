@@ -15,6 +15,8 @@ T = TypeVar("T")
 # No result depends on these settings; they only make the jobs cheaper.
 STATIC_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream repeats more generated classes in each batch than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 SQL_DEFAULTS = {

@@ -28,12 +28,12 @@ class CatalogTable:
         self._create(spark, schema)
         return spark.readStream.table(self.name).selectExpr(*schema)
 
-    def append(self, rows: DataFrame, key: str | None = None) -> None:
+    def append(self, rows: DataFrame, key: str | None = None) -> bool:
         self._create(rows.sparkSession, dict(rows.dtypes))
-        if key is None:
-            rows.writeTo(self.name).append()
-        elif not self._holds(rows.sparkSession, key):
-            rows.writeTo(self.name).option(f"snapshot-property.{_WRITE_KEY}", key).append()
+        if key and self._holds(rows.sparkSession, key):
+            return False
+        rows.writeTo(self.name).option(f"snapshot-property.{_WRITE_KEY}", key or "").append()
+        return True
 
     def _holds(self, spark: SparkSession, key: str) -> bool:
         snapshots = spark.table(f"{self.name}.snapshots")

@@ -56,6 +56,7 @@ class Files:
     def remove(self, folder: str) -> None:
         """Remove a folder. Only for folders that the calling job created in this same run."""
         self._system.delete(self._path(folder), True)
+        self._system.cancelDeleteOnExit(self._path(folder))
 
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a uniquely named folder that is removed when the application ends."""
@@ -94,19 +95,21 @@ def staging_folder(root: str) -> str:
     return f"{root}/_staging/{uuid.uuid4().hex}"
 
 
-def publish(rows: DataFrame, root: str, name: str, notes: Mapping[str, Any] | None = None) -> None:
-    """Make rows appear as the folder ``root/name`` all at once, unless it is already there.
+def publish(rows: DataFrame, root: str, name: str, notes: Mapping[str, Any] | None = None) -> bool:
+    """Make rows appear as the folder ``root/name`` all at once; False if it is already there.
 
     They are written out of sight and then renamed, so the file system must rename folders
     atomically, as Spark's own streaming checkpoints require.
     """
     files = Files(rows.sparkSession, root)
-    if not files.exists(f"{root}/{name}"):
-        staging = staging_folder(root)
-        rows.write.parquet(staging)
-        if notes is not None:
-            files.write_notes(staging, notes)
-        files.move(staging, f"{root}/{name}")
+    if files.exists(f"{root}/{name}"):
+        return False
+    staging = staging_folder(root)
+    rows.write.parquet(staging)
+    if notes is not None:
+        files.write_notes(staging, notes)
+    files.move(staging, f"{root}/{name}")
+    return True
 
 
 def publish_partitions(

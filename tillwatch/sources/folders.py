@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from tillwatch.schemas import Schema, ddl, empty
 from tillwatch.sources.files import Files, publish, publish_partitions, staging_folder
 
 COMPACTED = "_compacted"
+_COLUMN_FOLDER = re.compile(r"/(?!batch|run=)[^/]+=")
 _REPLACED_LIST = "_replaced/files"
 _REPLACED = {"file_path": "string", "size_bytes": "bigint", "replaced_at": "timestamp"}
 
@@ -23,8 +25,8 @@ _REPLACED = {"file_path": "string", "size_bytes": "bigint", "replaced_at": "time
 class Sink(Protocol):
     """Anything that rows can be appended to."""
 
-    def append(self, rows: DataFrame, key: str | None = None) -> None:
-        """Add rows. ``key`` names the write, so that a retry can be recognized."""
+    def append(self, rows: DataFrame, key: str | None = None) -> bool:
+        """Add rows; False if ``key`` names an earlier write and they were not even read."""
 
 
 class Table(Sink, Protocol):
@@ -49,12 +51,12 @@ class Folder:
     path: str
     partition_by: str | None = None
 
-    def append(self, rows: DataFrame, key: str | None = None) -> None:
+    def append(self, rows: DataFrame, key: str | None = None) -> bool:
         name = f"batch={key or uuid.uuid4()}"
-        if self.partition_by:
-            publish_partitions(rows, self.path, name, self.partition_by)
-        else:
-            publish(rows, self.path, name)
+        if not self.partition_by:
+            return publish(rows, self.path, name)
+        publish_partitions(rows, self.path, name, self.partition_by)
+        return True
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         if not Files(spark, self.path).exists(self.path):
@@ -103,20 +105,31 @@ class Listing:
 
     def live(self) -> DataFrame:
         """The path and size of the files that together hold each row once."""
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        if not Files(self.spark, self.path).exists(self.path):
+            return self.replaced().drop("replaced_at")
+        reader = self.spark.read.option("recursiveFileLookup", True)
         stored = reader.load([self.path, *self.runs], format="binaryFile")
         sizes = stored.selectExpr("path AS file_path", "length AS size_bytes")
         return sizes.join(self.replaced(), "file_path", "left_anti")
 
     def rewrite(self, files: DataFrame, count: int, now: datetime) -> None:
         """Replace live files by ``count`` new ones. Fails if another run got there first."""
-        staging = staging_folder(self.path)
-        rows = self.spark.read.option("mergeSchema", True).parquet(*_paths(files))
+        paths, staging = _paths(files), staging_folder(self.path)
+        self._require_own_layout(paths)
+        rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
         rows.repartition(count).write.parquet(staging)
         derive(files, replaced_at=instant(now)).write.parquet(f"{staging}/{_REPLACED_LIST}")
         run = f"{self.path}/{COMPACTED}/run={len(self.runs):09d}"
         Files(self.spark, self.path).move(staging, run)
 
+    def _require_own_layout(self, paths: Sequence[str]) -> None:
+        """Refuse folders whose names hold column values, or whose rows a commit log selects."""
+        files = Files(self.spark, self.path)
+        (root,) = files.matching(self.path)
+        partitioned = any(_COLUMN_FOLDER.search(path, len(root)) for path in paths)
+        if partitioned or files.exists(f"{self.path}/_spark_metadata"):
+            raise ValueError(f"Cannot compact {self.path}: it is partitioned or a Spark file sink")
+
 
 def _paths(files: DataFrame) -> list[str]:
     """File names only, which Spark holds for any scan as well."""

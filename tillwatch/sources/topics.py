@@ -44,7 +44,7 @@ class FolderTopics:
     def read_stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         return self.folder.read_stream(spark, MESSAGES).where(is_one_of("topic", topics))
 
-    def append(self, rows: DataFrame, key: str | None = None) -> None:
+    def append(self, rows: DataFrame, key: str | None = None) -> bool:
         # Each append is a partition of its own, so positions are unique without coordination.
         key = key or str(uuid.uuid4())
         records = derive(
@@ -53,7 +53,7 @@ class FolderTopics:
             offset_no="monotonically_increasing_id()",
             broker_ts="current_timestamp()",
         )
-        self.folder.append(records, key)
+        return self.folder.append(records, key)
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,10 @@ class KafkaTopics:
         reader = spark.readStream.format("kafka").options(**self.subscription(topics))
         return from_kafka(reader.load())
 
-    def append(self, rows: DataFrame, key: str | None = None) -> None:
+    def append(self, rows: DataFrame, key: str | None = None) -> bool:
         options = {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", **self.options}
         to_kafka(rows).write.format("kafka").options(**options).save()
+        return True
 
     def subscription(self, topics: Sequence[str]) -> dict[str, str]:
         """Reader options: start at the earliest record and carry on past lost offsets."""

@@ -52,8 +52,8 @@ class AlertPublisher:
 
     topics: Sink
 
-    def append(self, rows: DataFrame, key: str | None = None) -> None:
-        self.topics.append(encode_alerts(rows), key)
+    def append(self, rows: DataFrame, key: str | None = None) -> bool:
+        return self.topics.append(encode_alerts(rows), key)
 
 
 def start_high_amount_detector(

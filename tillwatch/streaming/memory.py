@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.session import cached, concurrently
 from tillwatch.sources.files import Files
 from tillwatch.sources.folders import Sink
+from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.versions import KeyedTable, VersionedTable
 from tillwatch.streaming.runner import MicroBatch, Schedule, start
 
@@ -68,7 +69,7 @@ def start_with_profiles(
             touched = profiles.join(known, batch.rows.select(*keys).distinct(), "left_semi")
             earlier = touched.selectExpr("*", "false AS is_new")
             rows = rows.unionByName(earlier, allowMissingColumns=True)
-        with cached(rows):
+        with cached(rows), scratch_scope(batch.spark):
             output, updated = advance(rows)
             writes = [
                 partial(sink.append, output, batch.key),

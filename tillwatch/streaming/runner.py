@@ -57,4 +57,10 @@ def start(
 
 def start_appending(stream: DataFrame, sink: Sink, schedule: Schedule) -> StreamingQuery:
     """Append every row of a stream to a sink."""
-    return start(stream, lambda batch: sink.append(batch.rows, batch.key), schedule)
+
+    def handle(batch: MicroBatch) -> None:
+        if not sink.append(batch.rows, batch.key):
+            # A retried batch must still run, or a stateful stream would not commit its state.
+            batch.rows.write.format("noop").mode("append").save()
+
+    return start(stream, handle, schedule)
