@@ -103,6 +103,7 @@ PLANNED_BY_SIZE = (
     features.fraud_feature_table,
     fraud.geo_alerts,
     fraud.geo_alerts_stream,
+    casework.alert_episodes,
     casework.post_alert_activity,
     casework.linked_user_groups,
     quality.duplicate_transaction_ids,

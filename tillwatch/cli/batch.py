@@ -96,7 +96,7 @@ def check_alerts(spark: SparkSession, options: Options) -> bool:
 @jobs.taking(*LAKE)
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Rebuild the marts and the six dashboard reports."""
-    root = lake_of(options).path("models")
+    root = lake_of(options).path("dashboard")
     _show(reporting.publish_dashboard(_silver(spark, options), _gold(spark, options), root))
 
 

@@ -47,6 +47,7 @@ OPTIONS = {
     "--slide": _minutes(VelocityRule.slide, "time between window starts"),
     "--lateness": _minutes(VelocityRule.allowed_lateness, "how long a window waits for late rows"),
     "--max-transactions": {"type": int, "default": VelocityRule.max_transactions},
+    "--no-evidence": {"action": "store_true", "help": "leave the evidence lists of alerts null"},
     "--max-clock-skew": _minutes(None, "event times further ahead don't move the watermark"),
     "--amount-limit": {"type": Decimal, "default": HIGH_AMOUNT, "help": "alert above this amount"},
     "--max-speed": {"type": float, "default": MAX_SPEED_KMH, "help": "alert above this many km/h"},
@@ -75,7 +76,7 @@ OPTIONS = {
 }
 LAKE = ("--lake", "--brokers", "--catalog", "--topics", "--silver", "--gold")
 STREAM = (*LAKE, "--drain", "--interval")
-RULE = ("--window", "--slide", "--lateness", "--max-transactions")
+RULE = ("--window", "--slide", "--lateness", "--max-transactions", "--no-evidence")
 
 
 class Jobs:
@@ -106,7 +107,8 @@ def lake_of(options: Options) -> Lake:
 
 
 def rule_of(options: Options) -> VelocityRule:
-    return VelocityRule(options.window, options.slide, options.max_transactions, options.lateness)
+    limits = (options.window, options.slide, options.max_transactions, options.lateness)
+    return VelocityRule(*limits, evidence=not options.no_evidence)
 
 
 def clock_of(options: Options) -> datetime:

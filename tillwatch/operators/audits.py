@@ -7,7 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import derive, named
-from tillwatch.functions.time import SECOND, elapsed, floor_div, micros, micros_between, utc_day
+from tillwatch.functions.time import (
+    HOUR,
+    SECOND,
+    elapsed,
+    floor_div,
+    micros,
+    micros_between,
+    period_of,
+    utc_day,
+)
 from tillwatch.operators.messages import REASONS
 from tillwatch.operators.velocity import VelocityRule
 from tillwatch.sources.scratch import join_side
@@ -86,16 +95,16 @@ def late_arrivals(
 
 
 def _newest_before_each_batch(rows: DataFrame) -> DataFrame:
-    """A running maximum in two levels: within each day, then over one row per calendar day."""
-    batches = rows.groupBy("ingested_at", *named(day=utc_day("ingested_at"))).agg(
+    """A running maximum in two levels: within each hour, then over one row per hour."""
+    batches = rows.groupBy("ingested_at", *named(hour=period_of("ingested_at", HOUR))).agg(
         *named(newest="max(transaction_timestamp) FILTER (WHERE NOT ahead)")
     )
-    days = batches.groupBy("day").agg(
-        *named(earlier_days=f"max(max(newest)) OVER (ORDER BY day {_EARLIER})")
+    hours = batches.groupBy("hour").agg(
+        *named(earlier_hours=f"max(max(newest)) OVER (ORDER BY hour {_EARLIER})")
     )
-    same_day = f"max(newest) OVER (PARTITION BY day ORDER BY ingested_at {_EARLIER})"
-    return batches.join(days, "day").selectExpr(
-        "ingested_at", f"greatest(earlier_days, {same_day}) AS newest_before"
+    same_hour = f"max(newest) OVER (PARTITION BY hour ORDER BY ingested_at {_EARLIER})"
+    return batches.join(hours, "hour").selectExpr(
+        "ingested_at", f"greatest(earlier_hours, {same_hour}) AS newest_before"
     )
 
 

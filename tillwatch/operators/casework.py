@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.money import or_zero
 from tillwatch.functions.sql import derive, named
-from tillwatch.functions.time import micros, utc_day
+from tillwatch.functions.time import HOUR, micros, utc_day
 from tillwatch.operators.ranking import with_rank
 from tillwatch.operators.timelines import Timeline, over_timelines
 from tillwatch.operators.velocity import ATTRIBUTED
@@ -26,21 +26,20 @@ def final_verdicts(labels: DataFrame) -> DataFrame:
 
 
 def alert_episodes(gold: DataFrame) -> DataFrame:
-    """One case per run of a user's overlapping velocity windows; touching is not overlapping.
-
-    Only distinct windows are ordered per user, and the calendar bounds their number.
-    """
+    """One case per run of a user's overlapping velocity windows; touching is not overlapping."""
     window = ["user_id", "window_start", "window_end"]
     alerts = gold.where(
         "alert_type = 'velocity' AND user_id IS NOT NULL AND window_start < window_end"
     )
-    ordered = "PARTITION BY user_id ORDER BY window_start, window_end"
-    reach = f"max(window_end) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    openings = derive(
-        alerts.select(*window).distinct(),
-        opening=f"IF(window_start < {reach}, NULL, window_start)",
-    )
-    episodes = derive(openings, episode_start=f"max(opening) OVER ({ordered})")
+    opening = "IF(window_start < reach, NULL, window_start)"
+
+    def trace(timeline: Timeline) -> Timeline:
+        reached = timeline.greatest_before(["window_end"], reach="window_end").settled()
+        return reached.greatest_before(["window_end"], opened=opening)
+
+    windows = alerts.selectExpr(*window).distinct()
+    traced = over_timelines(windows, ["user_id"], "unix_micros(window_start)", trace, micros(HOUR))
+    episodes = traced.selectExpr(*window, f"coalesce({opening}, opened) AS episode_start")
     return (
         alerts.join(episodes, window)
         .selectExpr("* EXCEPT (transaction_ids)", "explode_outer(transaction_ids) AS cited")

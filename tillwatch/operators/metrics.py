@@ -17,7 +17,6 @@ ERRORS = "ingestion_errors_total"
 LATENCY_BUCKETS = "ingestion_duration_seconds_bucket"
 RATE_SPAN = timedelta(minutes=5)
 
-_SPANS_PER_SLICE = 72
 _BUCKET_LABEL = r"(?:^|,)le=(\+Inf|[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)(?:,|\z)"
 
 
@@ -38,27 +37,41 @@ def with_increase(points: DataFrame, counter: str, span: timedelta = RATE_SPAN)
     """Add each counter's ``increase`` and ``resets`` over the trailing span, and its ``seconds``.
 
     The column ``counter`` tells apart the counters of one series. The span excludes its start, a
-    drop counts as the new value, and nothing is extrapolated. A long series is cut into slices
-    that repeat the span before them; the result stays partitioned by ``series`` and ``slice``.
+    drop counts as the new value, and nothing is extrapolated.
+
+    Time is cut into slices one span long, so a sample's span is the head of its own slice and the
+    tail of the one before. Both are running totals, which keeps a dense series linear without
+    subtracting doubles. The result stays partitioned by ``series`` and ``slice``.
     """
-    width, reach = _SPANS_PER_SLICE * micros(span), micros(span) - 1
-    own_slice, last_slice = floor_div("at", width), floor_div(f"at + {reach}", width)
-    sliced = (
-        points.selectExpr("series", counter, "ts", "unix_micros(ts) AS at", "value")
-        .distinct()
-        .selectExpr("*", f"explode(sequence({own_slice}, {last_slice})) AS slice")
-        .repartition("series", "slice")
-    )
-    ordered = f"PARTITION BY series, slice, {counter} ORDER BY at"
-    # Each sample carries the step to its successor, so the frame stops short of the current one.
-    earlier = f"OVER ({ordered} RANGE BETWEEN {reach} PRECEDING AND 1 PRECEDING)"
+    width = micros(span)
+    samples = points.selectExpr("series", counter, "ts", "unix_micros(ts) AS at", "value")
+    sliced = derive(
+        samples.distinct().selectExpr("*", "explode(array(false, true)) AS carried"),
+        slice=f"{floor_div('at', width)} + int(carried)",
+        offset=f"pmod(at, {width})",
+    ).repartition("series", "slice")
+
+    # Each sample holds the step to its successor, so the frames stop short of the current one.
+    group = f"PARTITION BY series, slice, {counter}"
+    frame = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    step = "IF(following < value, following, following - value)"
+
+    def head_and_tail(function: str, value: str) -> tuple[str, str]:
+        return (
+            f"{function}(IF(carried, NULL, {value})) OVER ({group} ORDER BY offset {frame})",
+            f"{function}(IF(carried, {value}, NULL)) OVER ({group} ORDER BY offset DESC {frame})",
+        )
+
+    def total(value: str) -> str:
+        return " + ".join(f"coalesce({part}, 0)" for part in head_and_tail("sum", value))
+
     spans = derive(
-        derive(sliced, following=f"lead(value) OVER ({ordered})"),
-        increase=f"coalesce(sum(IF(following < value, following, following - value)) {earlier}, 0)",
-        resets=f"count_if(following < value) {earlier}",
-        seconds=f"(at - min(at) {earlier}) / {micros(SECOND)}",
+        derive(sliced, following=f"lead(value) OVER ({group} ORDER BY at)"),
+        increase=total(step),
+        resets=total("int(following < value)"),
+        seconds=f"(at - least({', '.join(head_and_tail('min', 'at'))})) / {micros(SECOND)}",
     )
-    return spans.where(f"slice = {own_slice}").drop("at", "following")
+    return spans.where("NOT carried").drop("at", "offset", "carried", "following")
 
 
 def counter_rates(

@@ -149,14 +149,14 @@ def over_timelines(
 ) -> DataFrame:
     """Add the columns that ``compute`` derives along each key's timeline.
 
-    ``at`` is a bigint expression that is never null. Unless the whole input is small, this counts
+    ``at`` is a bigint expression that is never null. Unless the whole input is tiny, this counts
     the rows of each key at once, to find the busy ones.
     """
 
     def whole(calm: DataFrame) -> DataFrame:
         return compute(Timeline(derive(calm.repartition(*keys), _at=at), keys)).rows.drop("_at")
 
-    is_busy = None if is_small(rows) else _busy_condition(rows, keys)
+    is_busy = None if is_small(rows, share=0.2) else _busy_condition(rows, keys)
     if is_busy is None:
         return whole(rows)
     origin = derive(materialize(_fold_copies(rows.where(is_busy))), _at=at)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.money import TOTAL, narrowed
 from tillwatch.functions.sql import derive, named
 from tillwatch.functions.time import floor_div, period_of, period_start
+from tillwatch.schemas import EVIDENCE
 
 # Rows that can be placed on a user's timeline.
 ATTRIBUTED = "user_id IS NOT NULL AND transaction_timestamp IS NOT NULL"
@@ -37,12 +38,16 @@ class VelocityRule:
 
     Windows are aligned to the epoch and exclude their end. A stream closes a window once event
     time has passed its end by ``allowed_lateness``.
+
+    An alert's ``evidence`` lists every row of its window and must fit in one row. Without it the
+    lists are null, rows are counted before the shuffle, and no burst is too large.
     """
 
     window: timedelta = timedelta(minutes=10)
     slide: timedelta = timedelta(minutes=1)
     max_transactions: int = 5
     allowed_lateness: timedelta = timedelta(minutes=15)
+    evidence: bool = True
 
     def __post_init__(self) -> None:
         if not timedelta(0) < self.slide <= self.window or self.window % self.slide:
@@ -65,35 +70,15 @@ def velocity_alerts(silver: DataFrame, rule: VelocityRule = VelocityRule()) -> D
     Windows overlap, so one short burst raises up to ten alerts.
     """
     rows = derive(silver.where(ATTRIBUTED).selectExpr(*ALERT_INPUTS), step=rule.step)
-    blocks = derive(_to_blocks(rows, rule), size="count(*) OVER (PARTITION BY user_id, block)")
-    evidence = "collect_list(struct(transaction_timestamp, transaction_id, source, location_city))"
-    steps = (
-        blocks.where(f"size > {rule.max_transactions}")
-        .groupBy("user_id", "block", "step")
-        .agg(*named(n="count(*)", total="sum(amount)", seen=f"sort_array({evidence})"))
-    )
-    windows = (
-        _to_windows(steps, rule)
-        .groupBy("user_id", "block", "start")
-        .agg(
-            *named(
-                n="sum(n)",
-                total="sum(total)",
-                seen="flatten(sort_array(collect_list(struct(step, seen))).seen)",
-            )
-        )
-    )
+    windows = _listed_windows(rows, rule) if rule.evidence else _counted_windows(rows, rule)
+    lists = {
+        name: f"array_compact(seen.{column})" if rule.evidence else "CAST(NULL AS array<string>)"
+        for name, column in zip(EVIDENCE, ("transaction_id", "source", "location_city"))
+    }
     return windows.where(f"n > {rule.max_transactions}").select(
         "user_id",
-        *named(
-            **_bounds(rule),
-            txn_count="int(n)",
-            total_amount=narrowed("total"),
-            transaction_ids="array_compact(seen.transaction_id)",
-            sources="array_compact(seen.source)",
-            cities="array_compact(seen.location_city)",
-            alert_type="'velocity'",
-        ),
+        *named(**_bounds(rule), txn_count="int(n)", total_amount=narrowed("total")),
+        *named(**lists, alert_type="'velocity'"),
     )
 
 
@@ -172,6 +157,32 @@ def threshold_backtest(
     )
 
 
+def _listed_windows(rows: DataFrame, rule: VelocityRule) -> DataFrame:
+    """Count ``n``, ``total`` and the rows ``seen`` of each window that may be over the limit."""
+    seen = "collect_list(struct(transaction_timestamp, transaction_id, source, location_city))"
+    steps = (
+        _crowded_blocks(rows, rule, weight="1")
+        .groupBy("user_id", "block", "step")
+        .agg(*named(n="count(*)", total="sum(amount)", seen=f"sort_array({seen})"))
+    )
+    in_order = "flatten(sort_array(collect_list(struct(step, seen))).seen)"
+    windows = _to_windows(steps, rule).groupBy("user_id", "block", "start")
+    return windows.agg(*named(n="sum(n)", total="sum(total)", seen=in_order))
+
+
+def _counted_windows(rows: DataFrame, rule: VelocityRule) -> DataFrame:
+    """Only ``n`` and ``total`` of the same windows."""
+    steps = rows.groupBy("user_id", "step").agg(*named(n="count(*)", total="sum(amount)"))
+    windows = _to_windows(_crowded_blocks(steps, rule, weight="n"), rule)
+    return windows.groupBy("user_id", "block", "start").agg(*named(n="sum(n)", total="sum(total)"))
+
+
+def _crowded_blocks(rows: DataFrame, rule: VelocityRule, weight: str) -> DataFrame:
+    """Most blocks hold too few transactions for any window to alert; they end here."""
+    size = f"sum({weight}) OVER (PARTITION BY user_id, block)"
+    return derive(_to_blocks(rows, rule), size=size).where(f"size > {rule.max_transactions}")
+
+
 def _to_blocks(rows: DataFrame, rule: VelocityRule) -> DataFrame:
     """Send each row to the blocks in which one of its windows starts."""
     width = _WINDOW_LENGTHS_PER_BLOCK * rule.steps

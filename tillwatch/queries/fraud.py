@@ -90,10 +90,11 @@ def velocity_late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector once per ingestion month, so late rows meet closed windows."""
     lake = Lake(scratch_folder(spark, "detector"))
     schedule, late = Schedule(lake.checkpoint("detector"), drain=True), Folder(f"{lake.root}/late")
+    rule = velocity.VelocityRule(evidence=False)
     replay(
         _arrivals(spark, data_dir),
         utc_month("ingested_at"),
-        lambda stream: start_velocity_detector(stream, lake.gold, schedule, late_report=late),
+        lambda stream: start_velocity_detector(stream, lake.gold, schedule, rule, late),
     )
     return lake.gold.read(spark, GOLD).drop(*EVIDENCE, "detected_at")
 

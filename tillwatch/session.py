@@ -47,10 +47,10 @@ def build_session(
     return spark
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within the broadcast threshold. Runs no job."""
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether the planner's size estimate is within a share of the broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= share * limit
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """Parquet tables that are replaced or updated by adding a numbered folder.
 
-Nothing is overwritten, so readers and interrupted jobs always see a complete table.
+Nothing is overwritten, so readers and interrupted jobs always see a complete table. Of two
+jobs that write one table at the same time, the slower fails.
 """
 
 from __future__ import annotations
@@ -69,10 +70,11 @@ class VersionedTable:
         self, kind: str, rows: DataFrame, number: int | None, notes: Mapping[str, Any] | None = None
     ) -> DataFrame:
         spark = rows.sparkSession
-        if number is None:
-            number = _next_number(self._folders(spark, "*"))
-        name, schema = f"{kind}={number:09d}", ddl(dict(rows.dtypes))
-        publish(rows, self.path, name, {**(notes or {}), "schema": schema})
+        chosen = _next_number(self._folders(spark, "*")) if number is None else number
+        name, schema = f"{kind}={chosen:09d}", ddl(dict(rows.dtypes))
+        written = publish(rows, self.path, name, {**(notes or {}), "schema": schema})
+        if number is None and not written:
+            raise FileExistsError(f"Another job is writing {self.path}")
         return spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
     def _load(self, spark: SparkSession, folder: str) -> DataFrame:

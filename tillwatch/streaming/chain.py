@@ -13,6 +13,7 @@ from tillwatch.contracts import ALERT_TOPIC, TRANSACTION_TOPICS
 from tillwatch.functions.cipher import TokenKey
 from tillwatch.operators.velocity import VelocityRule
 from tillwatch.schemas import SILVER
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.lake import Lake
 from tillwatch.streaming.fraud import AlertPublisher
 from tillwatch.streaming.ingestion import start_gateway, start_gold_writer, start_silver_writer
@@ -46,9 +47,8 @@ class Chain:
     ) -> StreamingQuery:
         silver = self.lake.silver.read_stream(self.spark, SILVER)
         alerts, schedule = AlertPublisher(self.lake.topics), self.schedule("detector")
-        return start_velocity_detector(
-            silver, alerts, schedule, rule, max_clock_skew=max_clock_skew
-        )
+        late = Folder(self.lake.path("late_rows"))
+        return start_velocity_detector(silver, alerts, schedule, rule, late, max_clock_skew)
 
     def gold_writer(self) -> StreamingQuery:
         messages = self.lake.topics.read_stream(self.spark, [ALERT_TOPIC])

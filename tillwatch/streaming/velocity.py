@@ -114,20 +114,21 @@ def deduped_velocity(messages: DataFrame, rule: VelocityRule = VelocityRule()) -
     window, slide, lateness = (
         f"{micros(span)} microseconds" for span in (rule.window, rule.slide, rule.allowed_lateness)
     )
-    transaction = "struct(unix_micros(transaction_timestamp), transaction_id)"
+    seen = "collect_list(struct(unix_micros(transaction_timestamp), transaction_id))"
+    ids = f"sort_array({seen}).transaction_id" if rule.evidence else "CAST(NULL AS array<string>)"
     return (
         sound_rows(decode_transactions(messages), *identity)
         .withWatermark("transaction_timestamp", lateness)
         .dropDuplicates(identity)
         .groupBy("user_id", F.window("transaction_timestamp", window, slide))
-        .agg(*named(seen=f"collect_list({transaction})"))
-        .where(f"size(seen) > {rule.max_transactions}")
+        .agg(*named(txn_count="int(count(*))", transaction_ids=ids))
+        .where(f"txn_count > {rule.max_transactions}")
         .selectExpr(
             "user_id",
             "window.start AS window_start",
             "window.end AS window_end",
-            "size(seen) AS txn_count",
-            "sort_array(seen).transaction_id AS transaction_ids",
+            "txn_count",
+            "transaction_ids",
             "'velocity' AS alert_type",
         )
     )
