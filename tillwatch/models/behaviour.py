@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.sql import derive
 from tillwatch.functions.time import elapsed
 from tillwatch.operators.features import IDENTITY, FeatureSettings, with_features
-from tillwatch.operators.timelines import Timeline
 
 LOG_AMOUNT = "log1p(IF(amount < 0, 0, double(amount)))"
 # What is known of a user's other transactions, whether from their timeline or a stored profile.
@@ -57,13 +56,13 @@ def behaviour(
     silver: DataFrame, cities: DataFrame, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
     """Each identified transaction with the inputs of all signals, from its past alone."""
-
-    def habits(timeline: Timeline) -> Timeline:
-        timeline = timeline.earlier_totals(log_amount_sum=LOG_AMOUNT)
-        timeline = timeline.earlier_totals(["location_city"], same_city_count="1")
-        return timeline.earlier_totals(["source"], same_source_count="1")
-
-    features = with_features(silver.where("transaction_id IS NOT NULL"), cities, settings, habits)
+    features = with_features(
+        silver.where("transaction_id IS NOT NULL"),
+        cities,
+        settings,
+        totals={"log_amount_sum": LOG_AMOUNT},
+        matches={"same_city_count": "location_city", "same_source_count": "source"},
+    )
     gap = elapsed("previous.transaction_timestamp", "transaction_timestamp")
     inputs = derive(features, gap_seconds=gap, **{name: f"coalesce({name}, 0)" for name in HABITS})
     recent = ("count_10m", "sources_1h", "zscore", "distance_km", "gap_seconds")

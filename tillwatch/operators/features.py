@@ -5,7 +5,7 @@ Rows without a user or an event time are left out; repeated rows stay and count
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -105,11 +105,14 @@ def geo_displacement(silver: DataFrame, cities: DataFrame) -> DataFrame:
 
 def hour_rarity(silver: DataFrame, zone: str = FeatureSettings.zone) -> DataFrame:
     """The share of the user's strictly earlier transactions made in the same hour of day."""
+
+    def compute(timeline: Timeline) -> Timeline:
+        counted = timeline.earlier_totals(prior_count="1")
+        return counted.earlier_totals(["local_hour"], same_hour_count="1")
+
     hour = local_hour("transaction_timestamp", zone)
     hours = derive(silver.selectExpr(*IDENTITY), local_hour=hour)
-    return _with_hour_share(per_user(hours, _with_hour_counts)).selectExpr(
-        *hours.columns, "prior_count", "same_hour_count", "hour_share"
-    )
+    return _with_hour_share(per_user(hours, compute))
 
 
 def cross_source_activity(silver: DataFrame, span: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -124,15 +127,22 @@ def with_features(
     silver: DataFrame,
     cities: DataFrame,
     settings: FeatureSettings = FeatureSettings(),
-    extend: Callable[[Timeline], Timeline] = lambda timeline: timeline,
+    totals: Mapping[str, str] | None = None,
+    matches: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """All five features, what they are made from and whatever ``extend`` adds, in one shuffle."""
+    """All five features and what they are made from, in one shuffle.
+
+    Two kinds of column over the user's earlier rows can ride along: ``totals`` sums expressions,
+    and ``matches`` counts the rows that agree with this one in a column.
+    """
 
     def compute(timeline: Timeline) -> Timeline:
         timeline = timeline.trailing_totals(micros(settings.velocity_span), count_10m="1")
         timeline = timeline.trailing_distinct(micros(settings.source_span), "source", "sources_1h")
-        timeline = _with_hour_counts(extend(timeline))
-        return with_previous(timeline).earlier_totals(**contributions())
+        for name, column in {"same_hour_count": "local_hour", **(matches or {})}.items():
+            timeline = timeline.earlier_totals([column], **{name: "1"})
+        sums = {"prior_count": "1", **contributions(), **(totals or {})}
+        return with_previous(timeline).earlier_totals(**sums)
 
     hour = local_hour("transaction_timestamp", settings.zone)
     rows = derive(silver.selectExpr(*ALERT_INPUTS), local_hour=hour)
@@ -148,11 +158,6 @@ def fraud_features(
     )
 
 
-def _with_hour_counts(timeline: Timeline) -> Timeline:
-    counted = timeline.earlier_totals(["local_hour"], same_hour_count="1")
-    return counted.earlier_totals(prior_count="1")
-
-
 def _with_hour_share(rows: DataFrame) -> DataFrame:
     return derive(
         rows,

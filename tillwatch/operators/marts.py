@@ -20,6 +20,7 @@ EVENT_DAY = utc_day("transaction_timestamp")
 EVENT_MONTH = utc_month("transaction_timestamp")
 SOURCE_CATEGORY = f"coalesce({lookup('source', SOURCE_CATEGORIES)}, 'Unknown')"
 CASHFLOW_GRAIN = {"month": EVENT_MONTH, "source": "source", "transaction_type": "transaction_type"}
+FACT_KEY = ("user_id", "trait", "value")
 # The time of day, in UTC, of the daily refresh.
 REFRESH_TIME = timedelta(hours=2)
 
@@ -44,43 +45,56 @@ def monthly_cashflow(staging: DataFrame) -> DataFrame:
 
 
 def user_summary(staging: DataFrame) -> DataFrame:
-    """Each user's volume, first and last activity, and variety of sources, cities and days.
+    """Each user's volume, first and last activity, and variety of sources, cities and days."""
+    return summarize_facts(merge_facts(user_facts(staging)))
 
-    Rows are first grouped by user and source, by user and city, and by user and stretch of 64
-    days, whose active days are the bits of one number. That spreads a busy user over many tasks
-    and shuffles less than three ``count(DISTINCT)`` would.
+
+def user_facts(staging: DataFrame) -> DataFrame:
+    """Each transaction as three facts about its user: its source, its city and its day.
+
+    Facts have a fixed size and merge in any order, so a busy user is combined before the shuffle
+    and a stream can keep them. The source fact carries the figures. A day is one bit in a
+    stretch of 64 days.
     """
     day = f"unix_date({EVENT_DAY})"
-    traits = ("source", "location_city", "stretch")
-    parts = (
-        derive(staging, stretch=f"shiftright({day}, 6)", day_bit=f"shiftleft(1L, {day} & 63)")
-        .groupingSets([["user_id", trait] for trait in traits], "user_id", *traits)
-        .agg(
-            *named(
-                by_stretch="grouping(stretch) = 0",
-                transactions="count(*)",
-                amounts="count(amount)",
-                volume="sum(amount)",
-                first="min(transaction_timestamp)",
-                last="max(transaction_timestamp)",
-                days="bit_count(bit_or(day_bit))",
-            )
+    figures = "1L, bigint(amount IS NOT NULL), amount, transaction_timestamp, transaction_timestamp"
+    no_figures = "NULL, NULL, NULL, NULL, NULL"
+    return staging.selectExpr(
+        "user_id",
+        f"""stack(3,
+            'source', source, 0L, {figures},
+            'city', location_city, 0L, {no_figures},
+            'stretch', string(shiftright({day}, 6)), shiftleft(1L, {day} & 63), {no_figures}
+        ) AS (trait, value, days, transactions, amounts, volume, first, last)""",
+    )
+
+
+def merge_facts(facts: DataFrame) -> DataFrame:
+    """One fact per ``FACT_KEY``."""
+    return facts.groupBy(*FACT_KEY).agg(
+        *named(
+            days="bit_or(days)",
+            transactions="sum(transactions)",
+            amounts="sum(amounts)",
+            volume=f"CAST(sum(volume) AS {TOTAL})",
+            first="min(first)",
+            last="max(last)",
         )
     )
 
-    def total(column: str) -> str:
-        return f"sum({column}) FILTER (WHERE by_stretch)"
 
-    return parts.groupBy("user_id").agg(
+def summarize_facts(merged: DataFrame) -> DataFrame:
+    """The user mart's row of each user, from all of that user's merged facts."""
+    return merged.groupBy("user_id").agg(
         *named(
-            total_transactions=total("transactions"),
-            source_count="count(source)",
-            total_amount=f"CAST({total('volume')} AS {TOTAL})",
-            avg_amount=f"try_divide(double({total('volume')}), {total('amounts')})",
+            total_transactions="sum(transactions)",
+            source_count="count(value) FILTER (WHERE trait = 'source')",
+            total_amount=f"CAST(sum(volume) AS {TOTAL})",
+            avg_amount="try_divide(double(sum(volume)), sum(amounts))",
             first_transaction_at="min(first)",
             last_transaction_at="max(last)",
-            unique_cities="count(location_city)",
-            active_days=f"coalesce({total('days')}, 0)",
+            unique_cities="count(value) FILTER (WHERE trait = 'city')",
+            active_days="sum(bit_count(days))",
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import mean
-from tillwatch.functions.sql import named
+from tillwatch.functions.sql import filter_by_keys, named
 from tillwatch.functions.time import utc_day
 from tillwatch.operators.marts import user_summary
 
@@ -45,9 +45,8 @@ def top_users(summary: DataFrame, users: int = 100) -> DataFrame:
 def top_users_without_mart(staging: DataFrame, users: int = 100) -> DataFrame:
     """:func:`top_users` straight from transactions, with distinct counts for the winners only."""
     volumes = staging.groupBy("user_id").agg(*named(total_amount="sum(amount)"))
-    winners = top_users(volumes, users).selectExpr("user_id AS winner").hint("broadcast")
-    theirs = staging.join(winners, F.expr("user_id <=> winner"), "left_semi")
-    return top_users(user_summary(theirs), users)
+    winners = top_users(volumes, users).hint("broadcast")
+    return top_users(user_summary(filter_by_keys(staging, winners, ["user_id"], "semi")), users)
 
 
 def users_by_source_count(summary: DataFrame) -> DataFrame:

@@ -12,9 +12,8 @@ from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.functions.sql import all_of, derive
+from tillwatch.functions.sql import derive, filter_by_keys
 from tillwatch.operators.ranking import first_per_key
 from tillwatch.schemas import Schema, ddl, empty
 from tillwatch.sources.files import Files, parent_of, publish, publish_partitions, value_of
@@ -113,16 +112,11 @@ class KeyedTable(VersionedTable):
         if not layers:
             return full
         changes = reduce(DataFrame.unionByName, layers)
-        unchanged = self.join(full, changes, "left_anti")
+        unchanged = filter_by_keys(full, changes, self.keys, "anti")
         if len(layers) > 1:
             changes = first_per_key(changes, self.keys, "_layer DESC")
         return unchanged.unionByName(changes.drop("_layer"))
 
-    def join(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """Semi or anti join on the table's keys, with nulls equal."""
-        same_key = F.expr(all_of(f"mine.{key} <=> theirs.{key}" for key in self.keys))
-        return rows.alias("mine").join(others.alias("theirs"), same_key, how)
-
     def _changes(self, spark: SparkSession, version: str, before: int | None) -> list[str]:
         folders = self._folders(spark, "changes", before)
         return [folder for folder in folders if _number(folder) > _number(version)]

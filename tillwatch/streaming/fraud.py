@@ -91,7 +91,7 @@ def start_travel_detector(
         .selectExpr("user_id", "ingested_at", *ties)
         .join(places(cities).selectExpr("city AS location_city"), "location_city", "left_semi")
     )
-    return start_with_profiles(located, ["user_id"], advance, alerts, schedule)
+    return start_with_profiles(located, ["user_id"], advance, alerts.append, schedule)
 
 
 def start_amount_scorer(silver: DataFrame, scores: Sink, schedule: Schedule) -> StreamingQuery:
@@ -113,4 +113,4 @@ def start_amount_scorer(silver: DataFrame, scores: Sink, schedule: Schedule) ->
 
     amounts = silver.where("user_id IS NOT NULL AND amount IS NOT NULL").selectExpr(*_SCORED)
     moments = derive(amounts, **contributions())
-    return start_with_profiles(moments, ["user_id"], advance, scores, schedule)
+    return start_with_profiles(moments, ["user_id"], advance, scores.append, schedule)

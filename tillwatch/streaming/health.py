@@ -56,4 +56,4 @@ def start_notifier(
         return changes.where("happened").selectExpr(*NOTIFICATIONS), last
 
     points = derive(rule_points(samples, rules), opened="ts")
-    return start_with_profiles(points, ["alert", "series"], advance, notifications, schedule)
+    return start_with_profiles(points, ["alert", "series"], advance, notifications.append, schedule)

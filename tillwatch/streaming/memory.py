@@ -13,9 +13,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.sql import filter_by_keys
 from tillwatch.session import cached, concurrently
 from tillwatch.sources.files import Files
-from tillwatch.sources.folders import Sink
 from tillwatch.sources.scratch import scratch_scope
 from tillwatch.sources.versions import KeyedTable, VersionedTable
 from tillwatch.streaming.runner import MicroBatch, Schedule, start
@@ -51,28 +51,30 @@ def start_with_profiles(
     stream: DataFrame,
     keys: Sequence[str],
     advance: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-    sink: Sink,
+    emit: Callable[[DataFrame, str], object],
     schedule: Schedule,
+    row_keys: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Run a stream that keeps one profile row per key.
+    """Run a stream that keeps a profile per key: one row, or one for each value of ``row_keys``.
 
     ``advance`` gets a batch's rows together with the profiles of their keys, told apart by
-    ``is_new``. It returns the rows to append and those keys' new profiles.
+    ``is_new``. It returns the batch's output, which goes to ``emit`` with the batch's key, and
+    those keys' new profiles.
     """
-    profiles = KeyedTable(f"{schedule.checkpoint}/profiles", keys)
+    profiles = KeyedTable(f"{schedule.checkpoint}/profiles", row_keys or keys)
     memory = Memory(profiles)
 
     def handle(batch: MicroBatch) -> None:
         rows = batch.rows.selectExpr("*", "true AS is_new")
         known, _ = memory.recall(batch)
         if known is not None:
-            touched = profiles.join(known, batch.rows.select(*keys).distinct(), "left_semi")
+            touched = filter_by_keys(known, batch.rows.select(*keys).distinct(), keys, "semi")
             earlier = touched.selectExpr("*", "false AS is_new")
             rows = rows.unionByName(earlier, allowMissingColumns=True)
         with cached(rows), scratch_scope(batch.spark):
             output, updated = advance(rows)
             writes = [
-                partial(sink.append, output, batch.key),
+                partial(emit, output, batch.key),
                 partial(profiles.upsert, updated, batch.number),
             ]
             concurrently(batch.spark, writes)

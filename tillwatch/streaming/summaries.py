@@ -5,45 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.money import mean
-from tillwatch.functions.sql import named
-from tillwatch.operators.marts import EVENT_DAY
+from tillwatch.operators.marts import FACT_KEY, merge_facts, summarize_facts, user_facts
 from tillwatch.sources.versions import KeyedTable
-from tillwatch.streaming.runner import Schedule, start
+from tillwatch.streaming.memory import start_with_profiles
+from tillwatch.streaming.runner import Schedule
 
 
-def running_user_summary(silver: DataFrame) -> DataFrame:
-    """``marts.user_summary`` as a stream in update mode.
+def start_user_summary(silver: DataFrame, mart: KeyedTable, schedule: Schedule) -> StreamingQuery:
+    """Upsert the users that each batch touches, from the same facts as ``marts.user_summary``.
 
-    Streams have no ``count(DISTINCT)``. Each user's sources, cities and days are deduplicated
-    and then counted, so every state entry has a fixed size, however varied the user.
+    Streams have no ``count(DISTINCT)``, and ``dropDuplicates`` would send all of a busy user's
+    rows from one source to a single task. Facts are combined before they are shuffled.
     """
-    traits = f"stack(3, 'source', source, 'city', location_city, 'day', string({EVENT_DAY}))"
-    first_sightings = (
-        silver.selectExpr("user_id", f"{traits} AS (trait, value)")
-        .where("value IS NOT NULL")
-        .dropDuplicates()
-    )
-    transactions = silver.select("user_id", "amount", "transaction_timestamp")
-    return (
-        transactions.unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(
-            *named(
-                total_transactions="count_if(trait IS NULL)",
-                source_count="count_if(trait = 'source')",
-                total_amount="sum(amount)",
-                avg_amount=mean("amount"),
-                first_transaction_at="min(transaction_timestamp)",
-                last_transaction_at="max(transaction_timestamp)",
-                unique_cities="count_if(trait = 'city')",
-                active_days="count_if(trait = 'day')",
-            )
-        )
-    )
-
-
-def start_user_summary(silver: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Upsert the users that each batch touches. Rows hold totals, so a retry changes nothing."""
-    summaries = running_user_summary(silver)
-    return start(summaries, lambda batch: table.upsert(batch.rows), schedule, "update")
+
+    def advance(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        merged = merge_facts(facts)
+        return summarize_facts(merged), merged
+
+    def upsert(summaries: DataFrame, _: str) -> None:
+        # The rows hold totals rather than increments, so a retry needs no key to be harmless.
+        mart.upsert(summaries)
+
+    return start_with_profiles(user_facts(silver), ["user_id"], advance, upsert, schedule, FACT_KEY)
