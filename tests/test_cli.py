@@ -41,6 +41,11 @@ def test_checks_report_and_then_set_the_exit_code(run, odd_dir, capsys):
     assert "skipped" in capsys.readouterr().out
 
 
+def test_a_mistyped_table_does_not_pass_the_gate(run):
+    with pytest.raises(SystemExit, match="no table"):
+        run("quality-gate --silver {}/sliver_transactions.parquet")
+
+
 def test_the_extra_rules_of_a_backfill_are_opt_in(run, spark, tmp_path):
     table = VersionedTable(f"{tmp_path}/lake/gold/backfill")
     backfill = "backfill --silver {}/silver_transactions.parquet"

@@ -27,6 +27,13 @@ def test_an_append_with_a_known_key_is_skipped(spark, tmp_path):
         assert tuples(table.read(spark, PAIRS)) == [(None, 2)] * 2 + [("a=b", 1)] * 2
 
 
+def test_appending_to_a_plain_parquet_folder_keeps_its_rows(spark, tmp_path):
+    table = Folder(f"{tmp_path}/table")
+    small_table(spark, PAIRS, [("old", 1)]).write.parquet(table.path)
+    table.append(small_table(spark, PAIRS, [("new", 2)]))
+    assert tuples(table.read(spark, PAIRS)) == [("new", 2), ("old", 1)]
+
+
 def test_a_failed_replacement_leaves_the_table_whole(spark, tmp_path):
     table = VersionedTable(str(tmp_path))
     with pytest.raises(FileNotFoundError):

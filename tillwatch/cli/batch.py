@@ -30,6 +30,8 @@ from tillwatch.plans.cashflow import merge_monthly_loads
 from tillwatch.plans.rotation import rotate_tables
 from tillwatch.sources import feeds
 from tillwatch.sources.catalog import CatalogTable
+from tillwatch.sources.files import Files
+from tillwatch.sources.folders import Folder, Table
 from tillwatch.sources.lake import GOLD_NAME, SILVER_NAME, Lake
 from tillwatch.sources.versions import VersionedTable
 from tillwatch.streaming.cutover import cut_over
@@ -40,12 +42,21 @@ _NEW_LAKE = ("--to", "--to-brokers", "--to-catalog")
 _NEW_KEY = "TILLWATCH_NEW_TOKEN"
 
 
+def _existing(spark: SparkSession, table: Table) -> Table:
+    """A folder that isn't there reads as empty, and a mistyped path must not pass every check."""
+    if isinstance(table, Folder) and not Files(spark, table.path).exists(table.path):
+        raise SystemExit(f"There is no table at {table.path}")
+    return table
+
+
 def _silver(spark: SparkSession, options: Options) -> DataFrame:
-    return lake_of(options).silver.read(spark, schemas.SILVER)
+    return _existing(spark, lake_of(options).silver).read(spark, schemas.SILVER)
 
 
 def _gold(spark: SparkSession, options: Options) -> DataFrame:
-    return lake_of(options).gold.read(spark, schemas.GOLD)
+    """A lake has no Gold until its first alert, but one named outright must exist."""
+    table = lake_of(options).gold
+    return (_existing(spark, table) if options.gold else table).read(spark, schemas.GOLD)
 
 
 def _output(options: Options, name: str) -> VersionedTable:

@@ -57,4 +57,5 @@ def all_of(conditions: Iterable[str]) -> str:
 def broken_rules(rules: Mapping[str, str]) -> str:
     """The array of codes, in order, whose condition is false or null."""
     codes = (f"IF({holds}, NULL, {literal(code)})" for code, holds in rules.items())
-    return f"array_compact(array({', '.join(codes)}))"
+    # Most rows break nothing, and ``array_compact`` is interpreted rather than compiled.
+    return f"IF({all_of(rules.values())}, array(), array_compact(array({', '.join(codes)})))"

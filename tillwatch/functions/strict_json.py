@@ -15,11 +15,6 @@ from pyspark.sql import DataFrame
 from tillwatch.functions.sql import derive, literal
 from tillwatch.functions.time import MINUTE, instant, micros
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 # Epoch numbers above this are milliseconds rather than seconds.
 MAX_EPOCH_SECONDS = 20_000_000_000
 # Options under which Spark's JSON writer and reader keep timestamps to the microsecond.
@@ -91,12 +86,13 @@ def with_object(rows: DataFrame, text: str, shape: str) -> DataFrame:
 
 
 def with_fields(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
-    """Parse the column ``text`` once and add what each named :class:`Field` reads."""
+    """Parse the column ``text`` once; add ``_is_object`` and what each :class:`Field` reads."""
     fields = [Field(name) for name in names]
     shape = f"struct<{', '.join(f'{field.name}: variant' for field in fields)}>"
     kinds = {field.kind: f"schema_of_variant(_object.{field.name})" for field in fields}
     texts = {field.text: f"string(_object.{field.name})" for field in fields}
-    return derive(with_object(rows, text, shape), **kinds, **texts)
+    parsed = with_object(rows, text, shape)
+    return derive(parsed, _is_object="_object IS NOT NULL", **kinds, **texts)
 
 
 def with_exact_digits(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
@@ -104,14 +100,14 @@ def with_exact_digits(rows: DataFrame, text: str, names: Iterable[str]) -> DataF
     restored = {}
     for field in map(Field, names):
         sent = rf"""regexp_extract({text}, r'"{field.name}"\s*:\s*([-+.\deE]+)')"""
-        agrees = f"{field.kind} = 'DOUBLE' AND try_cast({sent} AS double) = double({field.text})"
+        agrees = f"{field.kind} <=> 'DOUBLE' AND try_cast({sent} AS double) = double({field.text})"
         restored[field.text] = f"IF({agrees}, {sent}, {field.text})"
     return derive(rows, **restored)
 
 
 def stripped(text: str) -> str:
     """The text without Unicode white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return rf"regexp_replace({text}, r'(?U)\A\s+|(?<!\s)\s++\z', '')"
 
 
 def exact_decimal(text: str, precision: int, scale: int) -> str:
@@ -142,7 +138,8 @@ def iso_timestamp(text: str) -> str:
     moment = f"timestamp_micros(unix_micros(try_cast({wall_clock} || 'Z' AS timestamp)) - {offset})"
     in_calendar = f"moment >= {instant(datetime.min)} AND moment <= {instant(datetime.max)}"
     checked = f"get(filter(array({moment}), moment -> {in_calendar}), 0)"
-    return f"IF({text} RLIKE r'{_ISO_TIME}', {checked}, NULL)"
+    at_the_edge = f"left({text}, 4) IN ('0001', '9999')"
+    return f"IF({text} RLIKE r'{_ISO_TIME}', IF({at_the_edge}, {checked}, {moment}), NULL)"
 
 
 def epoch_timestamp(text: str) -> str:

@@ -113,6 +113,6 @@ def _envelope(messages: DataFrame) -> list[str]:
 
 
 def _reason(rules: Mapping[str, str]) -> str:
-    rules = {"not_text": "_json IS NOT NULL", "malformed_body": "_object IS NOT NULL", **rules}
+    rules = {"not_text": "_json IS NOT NULL", "malformed_body": "_is_object", **rules}
     cases = " ".join(f"WHEN ({holds}) IS NOT TRUE THEN '{code}'" for code, holds in rules.items())
     return f"CASE {cases} END AS reason"

@@ -11,7 +11,7 @@ re-aggregates a sliding frame for each row, which is quadratic in a dense timeli
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -110,34 +110,41 @@ class Timeline:
         direction: str = "ASC",
         ties: Sequence[str] = (),
     ) -> Timeline:
-        def over(partition: Sequence[str], order: Sequence[str], bounds: str) -> dict[str, str]:
-            window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {bounds}"
-            return {name: f"{function}({name}) OVER ({window})" for name in values}
-
+        """Apply ``sum``, ``min`` or ``max`` to each value over a frame that only grows."""
         group, order = [*self.keys, *by], [f"_at {direction}", *ties]
         if self.origin is None:
-            rows = derive(derive(self.rows, **values), **over(group, order, frame))
-            return replace(self, rows=rows)
+            windows = _windows(function, values, group, order, frame)
+            return replace(self, rows=derive(derive(self.rows, **values), **windows))
 
         if function == "sum":
             values = {name: f"({value}) * _copies" for name, value in values.items()}
         else:
             order.append("_part")
         inputs = {**values, "_slice": floor_div("_at", self.slice_width)}
-        per_slice = (
-            derive(self.origin, **inputs)
-            .groupBy(*group, "_slice")
-            .agg(*named(**{name: f"{function}({name})" for name in values}))
-        )
+        seeds = self._seeds(derive(self.origin, **inputs), function, values, group, direction)
+        seeded = derive(self.rows, **inputs).unionByName(seeds, allowMissingColumns=True)
+        rows = derive(seeded, **_windows(function, values, [*group, "_slice"], order, frame))
+        # Seeds are the only rows without a number of copies.
+        return replace(self, rows=rows.where("_copies IS NOT NULL").drop("_slice"))
+
+    def _seeds(
+        self, rows: DataFrame, function: str, names: Iterable[str], group: list[str], direction: str
+    ) -> DataFrame:
+        """For each slice, one row that sorts ahead of it and stands for all slices before it."""
+        summaries = named(**{name: f"{function}({name})" for name in names})
         just_outside = -1 if direction == "ASC" else self.slice_width
-        seeds = derive(
-            per_slice,
-            **over(group, [f"_slice {direction}"], _PRECEDING_ROWS),
+        return derive(
+            rows.groupBy(*group, "_slice").agg(*summaries),
+            **_windows(function, names, group, [f"_slice {direction}"], _PRECEDING_ROWS),
             _at=f"_slice * {self.slice_width} + {just_outside}",
         )
-        seeded = derive(self.rows, **inputs).unionByName(seeds, allowMissingColumns=True)
-        rows = derive(seeded, **over([*group, "_slice"], order, frame))
-        return replace(self, rows=rows.where("_copies IS NOT NULL").drop("_slice"))
+
+
+def _windows(
+    function: str, names: Iterable[str], partition: list[str], order: list[str], frame: str
+) -> dict[str, str]:
+    window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame}"
+    return {name: f"{function}({name}) OVER ({window})" for name in names}
 
 
 def over_timelines(

@@ -44,13 +44,14 @@ from tillwatch.functions.time import utc_day
 REQUIRED_STRINGS = ("transaction_id", "user_id", "location_city", "transaction_type")
 
 
-def with_payload(rows: DataFrame, text: str) -> DataFrame:
+def with_payload(rows: DataFrame, text: str, strip: bool = False) -> DataFrame:
     """Parse a transaction payload and add each field in its stored type, null if unreadable."""
     amounts = [name for name, kind in FIELD_TYPES.items() if kind == MONEY]
     parsed = with_exact_digits(with_fields(rows, text, PAYLOAD_FIELDS), text, amounts)
     time = Field("transaction_timestamp")
+    strings = {name: Field(name).string for name in PAYLOAD_FIELDS}
     values = {
-        **{name: Field(name).string for name in PAYLOAD_FIELDS},
+        **{name: stripped(string) if strip else string for name, string in strings.items()},
         **{name: _rounded_to_cents(Field(name)) for name in amounts},
         "amount": exact_decimal(Field("amount").text, precision=18, scale=2),
         "transaction_timestamp": f"""CASE {time.kind}
@@ -89,16 +90,15 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     """
     source = Field("source")
     parsed = derive(
-        with_payload(requests, "body"),
+        with_payload(requests, "body", strip=True),
         payload_contract=_contract_name(Field("schema_version").string),
     )
     well_formed = all_of(
         [f"{name} IS NOT NULL" for name in REQUIRED_STRINGS]
         + [f"{is_well_typed(name)} OR NOT {_in_contract(name)}" for name in OWN_FIELDS]
     )
-    cleaned = {name: name if name in FIELD_TYPES else stripped(name) for name in PAYLOAD_FIELDS}
-    own = {name: f"IF({_in_contract(name)}, {cleaned[name]}, NULL)" for name in OWN_FIELDS}
-    normalized = derive(parsed, _well_formed=well_formed, **{**cleaned, **own, "source": "route"})
+    own = {name: f"IF({_in_contract(name)}, {name}, NULL)" for name in OWN_FIELDS}
+    normalized = derive(parsed, _well_formed=well_formed, source="route", **own)
 
     content_rules = {
         "source_mismatch": f"{source.is_missing} OR {source.string} = route",
@@ -109,7 +109,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     }
     errors = f"""CASE
         WHEN ({is_one_of("route", SOURCES)}) IS NOT TRUE THEN array('unknown_route')
-        WHEN _object IS NULL THEN array('malformed_body')
+        WHEN NOT _is_object THEN array('malformed_body')
         WHEN payload_contract IS NULL THEN array('unknown_version')
         ELSE {broken_rules(content_rules)}
     END"""

@@ -116,7 +116,7 @@ def append_evolving(rows: DataFrame, table: Folder) -> None:
     Raises ``ValueError``, writing nothing, if the rows drop or retype a stored column.
     """
     spark = rows.sparkSession
-    if Files(spark, table.path).matching(f"{table.path}/batch=*"):
+    if Files(spark, table.path).has_match(f"{table.path}/[^_.]*"):
         reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
         lost = set(reader.parquet(table.path).dtypes) - set(rows.dtypes)
         if lost:

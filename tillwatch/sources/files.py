@@ -32,6 +32,9 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._system.globStatus(self._path(pattern)))
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

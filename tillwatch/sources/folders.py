@@ -59,11 +59,13 @@ class Folder:
         return True
 
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
-        if not Files(spark, self.path).exists(self.path):
+        files = Files(spark, self.path)
+        if not files.exists(self.path):
             return empty(spark, schema)
         listing = self.listing(spark)
         paths = _paths(listing.live()) if listing.runs else [self.path]
-        return spark.read.schema(ddl(schema)).parquet(*paths).selectExpr(*schema)
+        reader = spark.read.schema(ddl(schema)).options(**self._layout(files))
+        return reader.parquet(*paths).selectExpr(*schema)
 
     def read_stream(self, spark: SparkSession, schema: Schema) -> DataFrame:
         files = Files(spark, self.path)
@@ -76,13 +78,18 @@ class Folder:
         # Spark puts partition columns last once it finds them, which may be after the start.
         stored = {name: kind for name, kind in schema.items() if name != self.partition_by}
         stored = {**stored, **schema, "batch": "string"}
-        return spark.readStream.schema(ddl(stored)).parquet(source).selectExpr(*schema)
+        reader = spark.readStream.schema(ddl(stored)).options(**self._layout(files))
+        return reader.parquet(source).selectExpr(*schema)
 
     def listing(self, spark: SparkSession) -> Listing:
         """The table's files as they are now."""
         runs = Files(spark, self.path).matching(f"{self.path}/{COMPACTED}/run=*")
         return Listing(spark, self.path, runs)
 
+    def _layout(self, files: Files) -> dict[str, bool]:
+        """Partition discovery would skip files that another writer left beside the batches."""
+        return {"recursiveFileLookup": files.has_match(f"{self.path}/*.parquet")}
+
 
 @dataclass(frozen=True)
 class Listing:

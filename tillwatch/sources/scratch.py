@@ -32,7 +32,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, for jobs that never do."""
+    """Remove the scratch folders made inside the block as it ends; a stream may run for months."""
     made: list[str] = []
     token = _scoped_folders.set(made)
     try:

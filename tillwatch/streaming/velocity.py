@@ -106,29 +106,27 @@ def hand_over_watermark(spark: SparkSession, old_checkpoint: str, new_checkpoint
 def deduped_velocity(messages: DataFrame, rule: VelocityRule = VelocityRule()) -> DataFrame:
     """A stream of velocity alerts straight from the topics, counting resubmissions once.
 
-    Messages with the same id, user and event time are one transaction. Both the transactions seen
-    and the windows live in Spark's state store, which drops them as the watermark passes. A
-    message behind the watermark is dropped too, since it can no longer be told from a repeat.
+    Messages with the same id, user and event time are one transaction. Each window keeps the set
+    of its transactions in Spark's state store until the watermark passes. Unlike
+    ``dropDuplicates``, the sets absorb a flood of copies before the shuffle.
     """
-    identity = ["transaction_timestamp", "transaction_id", "user_id"]
     window, slide, lateness = (
         f"{micros(span)} microseconds" for span in (rule.window, rule.slide, rule.allowed_lateness)
     )
-    seen = "collect_list(struct(unix_micros(transaction_timestamp), transaction_id))"
-    ids = f"sort_array({seen}).transaction_id" if rule.evidence else "CAST(NULL AS array<string>)"
+    identity = ("user_id", "transaction_id", "transaction_timestamp")
+    ids = "sort_array(seen).transaction_id" if rule.evidence else "CAST(NULL AS array<string>)"
     return (
         sound_rows(decode_transactions(messages), *identity)
         .withWatermark("transaction_timestamp", lateness)
-        .dropDuplicates(identity)
         .groupBy("user_id", F.window("transaction_timestamp", window, slide))
-        .agg(*named(txn_count="int(count(*))", transaction_ids=ids))
-        .where(f"txn_count > {rule.max_transactions}")
+        .agg(*named(seen="collect_set(struct(unix_micros(transaction_timestamp), transaction_id))"))
+        .where(f"size(seen) > {rule.max_transactions}")
         .selectExpr(
             "user_id",
             "window.start AS window_start",
             "window.end AS window_end",
-            "txn_count",
-            "transaction_ids",
+            "size(seen) AS txn_count",
+            f"{ids} AS transaction_ids",
             "'velocity' AS alert_type",
         )
     )
