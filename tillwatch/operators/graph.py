@@ -25,19 +25,25 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``root``, its component's least node, for every node but the roots.
 
-    ``edges`` has two columns and no direction. The steps between tasks are the large-star and
-    small-star operations of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    which need a logarithmic number of passes however long the chains are.
+    ``edges`` has two columns and no direction. Each pass links nodes to lesser ones within tasks,
+    sets the leaves aside, and shortens what is left with the large-star and small-star steps of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The graph shrinks from
+    pass to pass, and their number grows only logarithmically with the length of a chain.
     """
-    links = edges.toDF("node", "root")
-    while True:
-        contracted = links.hint("rebalance", "root").mapInArrow(
-            lambda batches: _contract(batches, edges_per_task), "node string, root string"
-        )
-        links = materialize(contracted.distinct())
-        if _is_forest_of_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+    contracted = (
+        edges.toDF("node", "root")
+        .hint("rebalance", "root")
+        .mapInArrow(lambda batches: _contract(batches, edges_per_task), "node string, root string")
+    )
+    links = materialize(contracted.distinct())
+    inner = join_side(_inner_nodes(links))
+    if inner.isEmpty():
+        return links
+
+    core = materialize(links.join(inner, "node", "left_semi"))
+    solved = connected_components(_small_star(_large_star(core)), edges_per_task)
+    leaves = links.join(inner, "node", "left_anti").join(solved.toDF("root", "top"), "root", "left")
+    return materialize(solved.union(leaves.selectExpr("node", "coalesce(top, root)")))
 
 
 def nearest_seeds(
@@ -73,11 +79,11 @@ def nearest_seeds(
     return reached.unionByName(_search_by_hops(reachable.where(f"size > {edges_per_task}")))
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether no node has two roots, or both is a root and has one."""
+def _inner_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have two roots, or both are a root and have one."""
     ends = links.selectExpr("stack(2, node, 1, root, 0) AS (node, has_root)")
     roles = ends.groupBy("node").agg(*named(links="count(*)", roots="sum(has_root)"))
-    return roles.where("roots > 0 AND links > 1").isEmpty()
+    return roles.where("roots > 0 AND links > 1").select("node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
