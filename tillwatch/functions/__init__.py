@@ -1 +1 @@
-"""Spark SQL expressions: calendar, money, distance, strict JSON and tokens."""
+"""Building blocks without business rules: calendar, money, distance, strict JSON and tokens."""

@@ -23,12 +23,6 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
-def filter_by_keys(rows: DataFrame, others: DataFrame, keys: Iterable[str], how: str) -> DataFrame:
-    """A ``semi`` or ``anti`` join in which a null key equals a null key."""
-    same_key = F.expr(all_of(f"mine.{key} <=> theirs.{key}" for key in keys))
-    return rows.alias("mine").join(others.alias("theirs"), same_key, how)
-
-
 def literal(value: str | int | float | Decimal | None) -> str:
     """A Python value as a SQL literal."""
     if value is None:

@@ -11,11 +11,11 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from tillwatch.functions.keys import first_per_key
 from tillwatch.functions.sql import named
 from tillwatch.functions.time import instant
 from tillwatch.models.behaviour import CONTEXT, HABIT_SIGNALS, RECENT_SIGNALS, behaviour
 from tillwatch.operators.casework import final_verdicts
-from tillwatch.operators.ranking import first_per_key
 from tillwatch.schemas import small_table
 from tillwatch.sources.scratch import materialize
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillwatch.functions.keys import first_per_key
 from tillwatch.functions.sql import derive, named
-from tillwatch.operators.ranking import first_per_key
 from tillwatch.session import is_small
 from tillwatch.sources.scratch import materialize
 

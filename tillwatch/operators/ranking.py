@@ -1,4 +1,4 @@
-"""Picking and numbering rows by an order, without gathering a group or the table in one task."""
+"""Numbering all rows by an order, without gathering the table in one task."""
 
 from __future__ import annotations
 
@@ -10,15 +10,6 @@ from tillwatch.functions.sql import derive, named
 from tillwatch.sources.scratch import materialize
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of each key by a SQL ``ORDER BY`` list.
-
-    Spark applies the limit before the shuffle as well, so a hot key sends one row per task.
-    """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return derive(rows, _place=place).where("_place = 1").drop("_place")
-
-
 def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``rank``, from 1 without gaps by a total order, and ``ranked``, the number of rows.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.keys import filter_by_keys
 from tillwatch.functions.money import mean
-from tillwatch.functions.sql import filter_by_keys, named
+from tillwatch.functions.sql import named
 from tillwatch.functions.time import utc_day
 from tillwatch.operators.marts import user_summary
 

@@ -6,9 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from tillwatch.functions.keys import first_per_key
 from tillwatch.operators.fraud_rules import all_alerts, stamped
 from tillwatch.operators.messages import decode_alerts
-from tillwatch.operators.ranking import first_per_key
 from tillwatch.operators.velocity import VelocityRule
 from tillwatch.plans.ingestion import quarantine_new, split_decoded
 from tillwatch.schemas import ALERT_KEY, GOLD

@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillwatch.contracts import TRANSACTION_TOPICS
+from tillwatch.functions.keys import first_per_key
 from tillwatch.functions.sql import derive, is_one_of, named
 from tillwatch.functions.time import utc_day, utc_month
 from tillwatch.operators.duplicates import dedupe_transactions
 from tillwatch.operators.messages import decode_transactions
 from tillwatch.operators.quality import with_failed_checks
-from tillwatch.operators.ranking import first_per_key
 from tillwatch.plans.ingestion import quarantine_new, split_decoded
 from tillwatch.schemas import QUARANTINED_MESSAGES, SILVER
 from tillwatch.session import cached, concurrently, spread

@@ -13,8 +13,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.sql import derive, filter_by_keys
-from tillwatch.operators.ranking import first_per_key
+from tillwatch.functions.keys import filter_by_keys, first_per_key
+from tillwatch.functions.sql import derive
 from tillwatch.schemas import Schema, ddl, empty
 from tillwatch.sources.files import Files, parent_of, publish, publish_partitions, value_of
 

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.sql import filter_by_keys
+from tillwatch.functions.keys import filter_by_keys
 from tillwatch.session import cached, concurrently
 from tillwatch.sources.files import Files
 from tillwatch.sources.scratch import scratch_scope
