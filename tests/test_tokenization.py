@@ -104,7 +104,7 @@ def test_request_tokens_match_plain_python(spark, odd_dir):
             expected.append((request["request_id"], "tokenized", *tokens))
         elif user is not None:
             expected.append((request["request_id"], "refused", None, None))
-    assert tuples(tokenize_identifiers(spark, odd_dir)) == expected
+    assert tuples(tokenize_identifiers(spark, odd_dir)) == sorted(expected)
     assert {row[1] for row in expected} == {"tokenized", "refused"}
 
 
