@@ -5,10 +5,12 @@ from decimal import Decimal
 import pytest
 
 from tests.odd_tables import CITIES, payload, request, transaction
-from tests.support import at, tuples, write_tables
+from tests.support import at, frame, tuples, write_tables
 from tillwatch.cli import main
 from tillwatch.plans.silver import REPLAYED_SILVER
 from tillwatch.queries.ingestion import SAMPLE_KEY
+from tillwatch.schemas import GOLD, SILVER
+from tillwatch.sources.lake import Lake
 from tillwatch.sources.versions import PartitionedTable, VersionedTable
 
 
@@ -70,6 +72,26 @@ def test_requests_are_ingested_under_the_key_in_the_environment(run, spark, tmp_
     assert tuples(replayed.read(spark, REPLAYED_SILVER), "user_id") == [("t4oyjnhuin",)]
 
 
+def test_streams_and_upkeep_share_one_lake(run, spark, tmp_path):
+    lake = Lake(f"{tmp_path}/lake")
+    for minute in range(2):
+        lake.silver.append(frame(spark, SILVER, [transaction("a", minute)]))
+    for line in ("high-amount-detector --drain --amount-limit 99", "maintain") * 2:
+        assert run(line) == 0
+    run("gold-writer --drain")
+    run("features --cities {}/city_locations.parquet --velocity-span 0.5")
+    assert lake.silver.listing(spark).live().count() == 1
+    assert tuples(lake.gold.read(spark, GOLD), "transaction_ids") == [(["a-0"],), (["a-1"],)]
+    assert tuples(VersionedTable(lake.path("features")).read(spark), "count_10m") == [(1,), (1,)]
+
+
+def test_help_lists_the_jobs(capsys):
+    with pytest.raises(SystemExit) as stopped:
+        main(["--help"])
+    assert stopped.value.code == 0
+    assert "silver-writer" in capsys.readouterr().out
+
+
 def test_a_query_runs_by_name(spark, odd_dir, capsys):
     assert main(["query", "reporting.overview_stats", "--data", odd_dir], spark) == 0
     assert "unique_users" in capsys.readouterr().out

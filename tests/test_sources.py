@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -107,6 +109,12 @@ def test_feeds_merge_by_name_under_their_declared_schemas(spark, tmp_path):
         feed_schema("BCA")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
 def test_scratch_lives_in_the_shared_folder_until_its_scope_ends(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with scratch_scope(spark):

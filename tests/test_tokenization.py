@@ -87,8 +87,8 @@ def test_the_key_appears_in_no_plan_or_error(spark, capsys):
     tokenize_columns(frame(spark, SILVER, []), SAMPLE_KEY).explain("extended")
     with pytest.raises(ValueError) as error:
         TokenKey(SAMPLE_KEY.key + "0", SAMPLE_KEY.tweak)
-    assert "8888" not in capsys.readouterr().out.replace("#8888", "") + repr(SAMPLE_KEY)
-    assert "8888" not in str(error.value)
+    shown = capsys.readouterr().out + repr(SAMPLE_KEY) + str(error.value)
+    assert SAMPLE_KEY.key[:12] not in shown and SAMPLE_KEY.tweak not in shown
 
 
 def test_request_tokens_match_plain_python(spark, odd_dir):
