@@ -1,4 +1,4 @@
-"""Connected components and nearest-seed distances over a table of edges between strings.
+"""Connected components and nearest-seed distances over a table of edges.
 
 The graphs here are mostly small clusters and long thin chains. One Spark job per hop would spend
 its time on the chains, so each task first resolves a bounded piece of the graph in memory, and
@@ -25,15 +25,15 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``root``, its component's least node, for every node but the roots.
 
-    ``edges`` has two columns and no direction. Each pass links nodes to lesser ones within tasks,
-    sets the leaves aside, and shortens what is left with the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The graph shrinks from
-    pass to pass, and their number grows only logarithmically with the length of a chain.
+    ``edges`` has two columns, both strings or both integers, and no direction. Each pass links
+    nodes to lesser ones within tasks, sets the leaves aside, and shortens what is left with the
+    large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). The graph shrinks from pass to pass, and their number grows only
+    logarithmically with the length of a chain.
     """
-    contracted = (
-        edges.toDF("node", "root")
-        .hint("rebalance", "root")
-        .mapInArrow(lambda batches: _contract(batches, edges_per_task), "node string, root string")
+    edges = edges.toDF("node", "root")
+    contracted = edges.hint("rebalance", "root").mapInArrow(
+        lambda batches: _contract(batches, edges_per_task), edges.schema
     )
     links = materialize(contracted.distinct())
     inner = join_side(_inner_nodes(links))

@@ -24,6 +24,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, as programs other than Spark need it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
