@@ -7,6 +7,7 @@ Models learn from the documents outside a fold chosen by id, and mark that fold
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,95 @@ MIN_QUALITY_SCORE = 0.3
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+# What three of the queries return, stated plainly for DuckDB.
+_LOWER = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+CONTAMINATION_SQL = rf"""
+WITH texts AS (
+    SELECT id, is_item, regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS w
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)
+), windows AS (
+    SELECT DISTINCT id::VARCHAR AS item, least(len(w), 13) AS n, w[i:i + 12] AS phrase
+    FROM texts, generate_series(1, greatest(len(w) - 12, 1)) AS t(i) WHERE is_item AND len(w) > 0
+), phrases AS (
+    SELECT id, n, unnest(range(len(w))) AS i, unnest([w[j + 1:j + n] FOR j IN range(len(w))]) phrase
+    FROM texts, (SELECT DISTINCT n FROM windows) WHERE NOT is_item
+), hits AS (
+    SELECT id, list(DISTINCT word) AS hit, list_sort(list(DISTINCT item)) AS items
+    FROM (SELECT id, item, unnest(range(i, i + n)) word FROM phrases JOIN windows USING (n, phrase))
+    GROUP BY id
+)
+SELECT id AS doc_id, len(w) AS n_words, coalesce(len(hit), 0) AS n_hit,
+       coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated,
+       coalesce(len([i FOR i IN hit IF NOT list_contains(hit, i - 1)]), 0) AS n_spans
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
+
+DUPLICATE_GROUPS_SQL = rf"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct(
+        [array_to_string(w[i + 1:i + 3], ' ') FOR i IN range(greatest(len(w) - 2, sign(len(w))))]
+    ) AS shingles
+    FROM (SELECT doc_id, regexp_extract_all({_LOWER}, '[^\x20\x09-\x0D]+') AS w FROM documents)
+), members AS (
+    SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM members a JOIN members b USING (shingle)
+    GROUP BY one, other, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
+), reached(doc_id, target) AS (
+    SELECT doc_id, doc_id FROM sets
+    UNION SELECT doc_id, other FROM reached JOIN links ON target = one
+)
+SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sets JOIN (SELECT doc_id, min(target) AS component_id FROM reached GROUP BY 1) USING (doc_id)
+"""
+
+QUALITY_VERDICTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, lang, source, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS w,
+           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS ls
+    FROM documents
+), repeats AS (
+    SELECT doc_id, count(DISTINCT i + k) AS repeated FROM range(3) AS t(k), (
+        FROM (SELECT doc_id, unnest(range(len(w) - 2)) AS i,
+                     unnest([w[j + 1:j + 3] FOR j IN range(len(w) - 2)]) AS gram FROM split)
+        QUALIFY count(*) OVER (PARTITION BY doc_id, gram) > 1
+    ) GROUP BY doc_id
+), counts AS (
+    SELECT doc_id, lang, source, len(w) AS n_words,
+           length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(ls) AS n_lines,
+           len(ls) - list_unique(ls)::BIGINT AS n_dup_lines, coalesce(repeated, 0) AS n_repeat_words
+    FROM split LEFT JOIN repeats USING (doc_id)
+), signals AS (
+    SELECT doc_id, lang, source, s.*, 1.005::DOUBLE / 0.995 AS g,
+           IF(value > 0, 2 * pow(g, ceil(ln(nullif(value, 0)) / ln(g))) / (g + 1), 0) AS rounded
+    FROM counts, (VALUES (1, 'mean_word_length', word_chars / n_words, 0.5),
+                         (2, 'symbols_per_word', n_symbols / n_words, 0.05),
+                         (3, 'duplicate_line_share', n_dup_lines / n_lines, 0.2),
+                         (4, 'repeated_word_share', n_repeat_words / n_words, 0.1)
+    ) AS s(place, signal, value, spread) WHERE n_words > 0
+), quartiles AS (
+    SELECT *, CASE WHEN count(*) OVER own >= 50 THEN quantile_disc(rounded, [.25, .75]) OVER own
+                   WHEN count(*) OVER wide >= 50 THEN quantile_disc(rounded, [.25, .75]) OVER wide
+                   ELSE quantile_disc(rounded, [.25, .75]) OVER (PARTITION BY signal) END AS q,
+           3 * greatest(q[2] - q[1], spread) AS margin
+    FROM signals
+    WINDOW own AS (PARTITION BY signal, lang, source), wide AS (PARTITION BY signal, lang)
+), outside AS (
+    SELECT doc_id, string_agg(signal, ',' ORDER BY place) AS broken FROM quartiles
+    WHERE value > q[2] + margin OR place = 1 AND value < q[1] - margin GROUP BY doc_id
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+       NOT base_failed AND broken IS NULL AS kept, coalesce(broken, '') AS outliers
+FROM counts LEFT JOIN outside USING (doc_id)
+"""
+
 
 def load(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -49,7 +139,7 @@ def token_checksums(tokens: DataFrame) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is benchmark text, a digest of which items, and where it lies."""
+    """How much of each document is benchmark text, of which items, and in how many spans."""
     found = find_contamination(load(spark, data_dir), load(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",
@@ -58,7 +148,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
-        "to_json(spans) AS spans",
+        "bigint(size(spans)) AS n_spans",
     )
 
 
