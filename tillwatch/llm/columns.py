@@ -19,14 +19,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def let(name: str, value: str, body: str) -> str:
-    """SQL that computes ``value`` once per row and calls it ``name`` inside ``body``.
-
-    A working column would not do: Spark may inline it into a lambda and compute it per element.
-    """
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the row of ``facts`` with the same keys, nulls included, as the struct column ``name``.
 

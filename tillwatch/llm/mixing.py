@@ -12,8 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.sql import derive, literal, named
-from tillwatch.llm.columns import attach, let, unused_name
+from tillwatch.functions.sql import derive, let, literal, named
+from tillwatch.llm.columns import attach, unused_name
 from tillwatch.sources.scratch import materialize
 
 # More copies of one document than this are made by several tasks.

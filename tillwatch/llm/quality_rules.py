@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.sql import broken_rules, derive, literal, lookup, named
+from tillwatch.functions.sql import broken_rules, derive, let, literal, lookup, named
 from tillwatch.llm import quantile_sketch
-from tillwatch.llm.columns import attach, let, unused_name
+from tillwatch.llm.columns import attach, unused_name
 from tillwatch.sources.scratch import materialize
 
 _WORD = literal(r"[^\x20\x09-\x0D]+")
