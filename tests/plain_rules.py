@@ -28,17 +28,13 @@ def is_string(value: object) -> bool:
 
 
 def parse(text: str | None) -> dict | None:
-    def unique(pairs: list) -> dict:
-        if len(dict(pairs)) < len(pairs):
-            raise ValueError("repeated name")
-        return dict(pairs)
-
+    """The top-level members; a nested object stays a tuple of pairs, so its names may repeat."""
     try:
         hooks = {"parse_int": Number, "parse_float": Number, "parse_constant": int}
-        value = json.loads(text, object_pairs_hook=unique, **hooks)
+        pairs = json.loads(text, object_pairs_hook=tuple, **hooks)
     except (TypeError, ValueError):
         return None
-    return value if isinstance(value, dict) else None
+    return dict(pairs) if isinstance(pairs, tuple) and len(dict(pairs)) == len(pairs) else None
 
 
 def amount_of(value: object) -> Decimal | None:

@@ -28,9 +28,24 @@ TIMES = """2024-01-01T07:00:00+07:00 2024-02-29T23:59:59.999999-23:59 2023-02-29
     0001-01-01T00:00:00 0001-01-01T00:00:00+01:00 9999-12-31T23:59:59 9999-12-31T23:59:59-01:00
     1582-10-10T00:00:00 1969-12-31T23:59:59.5Z 2024-03-10T02:30:00""".split()
 EPOCHS = """
-    0 1704067200 20000000000 20000000001 9999999999999 10000000000000 -1 1704067200.0 1e9""".split()
+    0 1704067200 20000000000 20000000001 9999999999999 10000000000000 -1 -0 1704067200.0
+    1e9""".split()
 VALUES = ["null", "true", "7", '""', '"x"', "[]", "{}", '" abcd\\u00a0"', '"\\u001fabcd"', '"ABCD"']
 
+# Well-formed members that Spark's own parser refuses, and decoys for the real amount.
+UNKNOWN = [
+    f'"x":{"9" * 1200}',
+    f'"x":{"[" * 1100}{"]" * 1100}',
+    f'"{"n" * 60_000}":1',
+    '"x":{"a":1,"a":[2,{"b":"}"}]}',
+    '"x":{"amount":1,"total_amount":1}',
+    '"x":{"amount":100.000000000000000001}',
+]
+
+
+def with_member(member: str, body: str | None) -> str | None:
+    return body and body.replace("{", "{" + member + ",", 1)
+
 
 def with_raw(name: str, text: str, **changes: object) -> str:
     """A valid body with one field's JSON text replaced."""
@@ -55,6 +70,10 @@ def bodies() -> list[tuple[str, str | None]]:
     texts += [with_raw("merchant_category", value, schema_version="2.0") for value in VALUES]
     texts += [json.dumps(payload(location_city=f"{pad}A B{pad}")) for pad in plain_rules.SPACES]
     texts += [json.dumps(payload(source="ovo", amount="x", user_id="X", transaction_timestamp=""))]
+    exact = ("1234567890123456.78e0", "1.00000000000000001e0", "1e2", "1." + "0" * 1200, '"5"')
+    texts += [with_member(member, with_raw("amount", n)) for member in UNKNOWN for n in exact]
+    texts += [with_raw("amount", n).replace('"amount"', '"\\u0061mount"') for n in exact]
+    texts += [with_raw(name, '{"a":1,"a":2}') for name in PAYLOAD_FIELDS]
     dice = random.Random(3)
     for _ in range(300):
         place = dice.randrange(len(valid))
@@ -63,6 +82,8 @@ def bodies() -> list[tuple[str, str | None]]:
     cases = [("bca", text) for text in texts]
     cases += [("ovo", with_raw("cashback_amount", n, source="ovo")) for n in NUMBERS + VALUES]
     cases += [("gopay", json.dumps(payload(source="gopay", schema_version="2.0")))]
+    # The same again with a member in front that sends every body to the exact reader.
+    cases += [(route, with_member('"y":{"a":0,"a":0}', text)) for route, text in cases]
     return cases + [(route, valid) for route in ("BCA", "", "bca/1.0", "visa")]
 
 
@@ -124,6 +145,19 @@ def test_alert_messages_are_judged_by_form_only(spark):
     assert tuples(decoded, "offset_no", "reason") == list(enumerate(reason for _, reason in cases))
 
 
+def test_unknown_members_change_no_alert_and_count_as_drift(spark):
+    times = dict.fromkeys(("window_start", "window_end", "detected_at"), "2026-01-15T10:00:00Z")
+    alert = json.dumps({"user_id": "u", "alert_type": "t", "cities": ["é"], **times})
+    alert = with_member('"txn_count":6e0,"total_amount":1234567890123456.78e0', alert)
+    sent = frame(spark, MESSAGES, (message(0, with_member(member, alert)) for member in UNKNOWN))
+    decoded = tuples(messages.decode_alerts(sent), "reason", "txn_count", "total_amount", "cities")
+    assert decoded == [(None, 6, Decimal("1234567890123456.78"), ["é"])] * len(UNKNOWN)
+
+    requests = (request(0, with_member(member, json.dumps(payload()))) for member in UNKNOWN)
+    drift = validation.schema_drift(frame(spark, REQUESTS, requests))
+    assert tuples(drift, "field_name", "request_count") == [("n" * 60_000, 1), ("x", 5)]
+
+
 def test_alerts_survive_their_topic_to_the_microsecond(spark):
     times = dict.fromkeys(("window_start", "window_end", "detected_at"), at(microseconds=1))
     alert = {"user_id": "", "txn_count": 6, "cities": [], "sources": ["é"], "alert_type": "any"}

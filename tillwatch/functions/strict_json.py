@@ -2,6 +2,10 @@
 
 ``from_json`` reads ``"1.005"`` as 1.01 and ``"1,000"`` as 1000, and takes numbers for strings.
 Parsing to ``VARIANT`` instead keeps apart a missing field, a null and a value of the wrong type.
+
+That parser refuses very long numbers and names, deep nesting and names repeated in nested values,
+and it rounds numbers with an exponent. Only the rows it refuses or rounds are read a second time,
+by the exact reader in ``json_members``.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tillwatch.functions.json_members import members
 from tillwatch.functions.sql import derive, literal
 from tillwatch.functions.time import MINUTE, instant, micros
 
@@ -75,36 +80,45 @@ class Field:
         return f"IF({is_list} AND forall({items}, item -> item IS NOT NULL), {items}, NULL)"
 
 
-def with_object(rows: DataFrame, text: str, shape: str) -> DataFrame:
-    """Add ``_object``: ``text`` as ``shape``; null unless it is one object with no name twice."""
+def with_object(rows: DataFrame, text: str, shape: str, inexact: str = "false") -> DataFrame:
+    """Add ``_object``: ``text`` as ``shape``; null unless it is one object with no name twice.
+
+    Where the condition ``inexact`` holds of it, ``_members`` has each value as it was written.
+    """
     # The parser ignores whatever follows the first value. Placing the text in an array ahead of
     # its own hash exposes that: the hash comes second only if the text is exactly one value.
     wrapped = derive(rows, _pair=f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
     intact = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
-    parsed = f"IF({intact}, try_variant_get(_pair, '$[0]', '{shape}'), NULL)"
-    return derive(wrapped, _object=parsed).drop("_pair")
-
-
-def with_fields(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
-    """Parse the column ``text`` once; add ``_is_object`` and what each :class:`Field` reads."""
+    first = f"try_variant_get(_pair, '$[0]', '{shape}')"
+    parsed = derive(wrapped, _object=f"IF({intact}, {first}, NULL)")
+    reread = derive(parsed, _members=f"IF(_object IS NULL OR {inexact}, {members(text)}, NULL)")
+    # A value that is refused even on its own is replaced by a small one of the same kind.
+    stand_in = r"parse_json(IF(json RLIKE r'\A[-\d]', '0e0', '{}'))"
+    values = f"transform_values(_members, (name, json) -> nvl(try_parse_json(json), {stand_in}))"
+    rebuilt = f"try_variant_get(to_variant_object({values}), '$', '{shape}')"
+    return derive(reread, _object=f"coalesce(_object, {rebuilt})").drop("_pair")
+
+
+def with_fields(
+    rows: DataFrame, text: str, names: Iterable[str], numbers: Iterable[str] = ()
+) -> DataFrame:
+    """Parse the column ``text``; add ``_is_object`` and what each :class:`Field` reads.
+
+    The fields among them that are listed in ``numbers`` keep the exact value and sign as sent.
+    """
     fields = [Field(name) for name in names]
     shape = f"struct<{', '.join(f'{field.name}: variant' for field in fields)}>"
     kinds = {field.kind: f"schema_of_variant(_object.{field.name})" for field in fields}
     texts = {field.text: f"string(_object.{field.name})" for field in fields}
-    parsed = with_object(rows, text, shape)
+    inexact = ["false"]
+    for field in map(Field, numbers):
+        kind, digits = kinds[field.kind], texts[field.text]
+        inexact.append(f"({kind} = 'DOUBLE' OR {kind} = 'BIGINT' AND {digits} = '0')")
+        texts[field.text] = f"IF({inexact[-1]}, _members['{field.name}'], {digits})"
+    parsed = with_object(rows, text, shape, " OR ".join(inexact))
     return derive(parsed, _is_object="_object IS NOT NULL", **kinds, **texts)
 
 
-def with_exact_digits(rows: DataFrame, text: str, names: Iterable[str]) -> DataFrame:
-    """Restore the digits as sent for number fields that the parser turned into doubles."""
-    restored = {}
-    for field in map(Field, names):
-        sent = rf"""regexp_extract({text}, r'"{field.name}"\s*:\s*([-+.\deE]+)')"""
-        agrees = f"{field.kind} <=> 'DOUBLE' AND try_cast({sent} AS double) = double({field.text})"
-        restored[field.text] = f"IF({agrees}, {sent}, {field.text})"
-    return derive(rows, **restored)
-
-
 def stripped(text: str) -> str:
     """The text without Unicode white space at either end."""
     return rf"regexp_replace({text}, r'(?U)\A\s+|(?<!\s)\s++\z', '')"

@@ -12,13 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.contracts import ALERT_TOPIC, PAYLOAD_FIELDS, SHARED_FIELDS, TOPIC_PREFIX
 from tillwatch.functions.sql import all_of, derive
-from tillwatch.functions.strict_json import (
-    Field,
-    iso_timestamp,
-    json_options,
-    with_exact_digits,
-    with_fields,
-)
+from tillwatch.functions.strict_json import Field, iso_timestamp, json_options, with_fields
 from tillwatch.operators.validation import is_well_typed, with_payload
 from tillwatch.schemas import EVIDENCE, GOLD, ddl
 
@@ -64,9 +58,8 @@ def decode_transactions(messages: DataFrame) -> DataFrame:
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Replace key and value by ``reason`` and Gold's columns. Only the form is judged."""
-    fields = with_fields(_with_text(messages), "_json", GOLD)
     parsed = derive(
-        with_exact_digits(fields, "_json", ("txn_count", "total_amount")),
+        with_fields(_with_text(messages), "_json", GOLD, numbers=("txn_count", "total_amount")),
         **{name: Field(name).string for name in _ALERT_TEXTS},
         **{name: iso_timestamp(Field(name).text) for name in _ALERT_TIMES},
         **{name: Field(name).strings for name in EVIDENCE},

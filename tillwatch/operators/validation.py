@@ -3,7 +3,7 @@
 A request can break these rules, in this order. The first three end the checking.
 
 ``unknown_route``    the route is not exactly one of the sources
-``malformed_body``   the body is not one strict JSON object with unique names
+``malformed_body``   the body is not one strict JSON object with unique top-level names
 ``unknown_version``  the route has no contract of that ``schema_version``
 ``source_mismatch``  ``source`` is present and differs from the route
 ``bad_field``        a required string is absent, or a field has the wrong type
@@ -35,7 +35,6 @@ from tillwatch.functions.strict_json import (
     exact_decimal,
     iso_timestamp,
     stripped,
-    with_exact_digits,
     with_fields,
     with_object,
 )
@@ -47,8 +46,8 @@ REQUIRED_STRINGS = ("transaction_id", "user_id", "location_city", "transaction_t
 def with_payload(rows: DataFrame, text: str, strip: bool = False) -> DataFrame:
     """Parse a transaction payload and add each field in its stored type, null if unreadable."""
     amounts = [name for name, kind in FIELD_TYPES.items() if kind == MONEY]
-    parsed = with_exact_digits(with_fields(rows, text, PAYLOAD_FIELDS), text, amounts)
     time = Field("transaction_timestamp")
+    parsed = with_fields(rows, text, PAYLOAD_FIELDS, numbers=[*amounts, time.name])
     strings = {name: Field(name).string for name in PAYLOAD_FIELDS}
     values = {
         **{name: stripped(string) if strip else string for name, string in strings.items()},
