@@ -11,7 +11,7 @@ re-aggregates a sliding frame for each row, which is quadratic in a dense timeli
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import derive, is_one_of, named
 from tillwatch.functions.time import MINUTE, floor_div, micros
-from tillwatch.session import is_small
 from tillwatch.sources.scratch import materialize
 
 # A key with at most this many rows is never sliced.
@@ -37,29 +36,43 @@ _UP_TO_NOW = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _PRECEDING_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+@dataclass(frozen=True)
+class _Running:
+    """``sum``, ``min`` or ``max`` of some values, by name, over a frame that only grows."""
+
+    function: str
+    values: dict[str, str]
+    frame: str
+    by: Sequence[str] = ()
+    direction: str = "ASC"
+    ties: Sequence[str] = ()
+
+    def windows(self, partition: Sequence[str], time: str = "_at") -> dict[str, str]:
+        order = ", ".join([f"{time} {self.direction}", *self.ties])
+        window = f"PARTITION BY {', '.join([*partition, *self.by])} ORDER BY {order} {self.frame}"
+        return {name: f"{self.function}({name}) OVER ({window})" for name in self.values}
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows ordered by the bigint ``_at`` within each key. Each method adds the named columns.
 
-    ``origin`` is set for sliced keys and holds the rows from which seeds are summarized. An
-    expression may read a column added by an earlier method only after :meth:`settled`.
+    An expression may read a column added by an earlier method only after :meth:`settled`.
     """
 
     rows: DataFrame
     keys: Sequence[str]
-    origin: DataFrame | None = None
-    slice_width: int = micros(MINUTE)
 
     def earlier_totals(self, by: Sequence[str] = (), **measures: str) -> Timeline:
         """Sum each measure over strictly earlier rows that agree in ``by``; null if none."""
-        return self._running("sum", measures, _STRICTLY_EARLIER, by)
+        return self._add(_Running("sum", measures, _STRICTLY_EARLIER, by))
 
     def greatest_before(self, ties: Sequence[str] = (), **values: str) -> Timeline:
         """Each value's maximum over the preceding rows, ordered by time and then ``ties``.
 
         A struct of the time and ``ties`` therefore yields the previous row.
         """
-        return self._running("max", values, _PRECEDING_ROWS, ties=ties)
+        return self._add(_Running("max", values, _PRECEDING_ROWS, ties=ties))
 
     def trailing_totals(self, span: int, **measures: str) -> Timeline:
         """Sum each measure over the rows from ``span`` before up to now, both ends included."""
@@ -70,81 +83,81 @@ class Timeline:
 
         A row stands for its value until it leaves the span or the value comes again.
         """
-
-        def with_next(timeline: Timeline) -> Timeline:
-            return timeline._running("min", {"_next": "_at"}, _PRECEDING_ROWS, [column], "DESC")
-
-        marked = with_next(self)
-        if self.origin is not None:
-            marked = replace(marked, origin=with_next(replace(self, rows=self.origin)).rows)
+        marked = self._add(_Running("min", {"_next": "_at"}, _PRECEDING_ROWS, [column], "DESC"))
         until = f"least(_at + {span + 1}, _next)"
-        counted = marked._totals_until(until, {name: f"int({column} IS NOT NULL)"})
-        return replace(self, rows=counted.rows.drop("_next"))
+        counted = marked.settled()._totals_until(until, {name: f"int({column} IS NOT NULL)"})
+        return replace(counted, rows=counted.rows.drop("_next"))
 
     def settled(self) -> Timeline:
         """Make the columns added so far available to further methods."""
-        if self.origin is None:
-            return self
-        stored = materialize(self.rows)
-        return replace(self, rows=stored, origin=stored)
+        return self
+
+    def _add(self, step: _Running) -> Timeline:
+        rows = derive(derive(self.rows, **step.values), **step.windows(self.keys))
+        return replace(self, rows=rows)
 
     def _totals_until(self, until: str, measures: dict[str, str]) -> Timeline:
         """Running sums in which each row is added at its time and taken back at ``until``."""
-
-        def events(rows: DataFrame) -> DataFrame:
-            both = rows.selectExpr("*", "explode(array(1, -1)) AS _sign")
-            return derive(both, _at=f"IF(_sign = 1, _at, {until})")
-
-        origin = None if self.origin is None else events(self.origin)
+        both = self.rows.selectExpr("*", "explode(array(1, -1)) AS _sign")
+        events = replace(self, rows=derive(both, _at=f"IF(_sign = 1, _at, {until})"))
         signed = {name: f"({measure}) * _sign" for name, measure in measures.items()}
-        swept = replace(self, rows=events(self.rows), origin=origin)
-        totals = swept._running("sum", signed, _UP_TO_NOW).rows
+        totals = events._add(_Running("sum", signed, _UP_TO_NOW)).rows
         return replace(self, rows=totals.where("_sign = 1").drop("_sign"))
 
-    def _running(
-        self,
-        function: str,
-        values: dict[str, str],
-        frame: str,
-        by: Sequence[str] = (),
-        direction: str = "ASC",
-        ties: Sequence[str] = (),
-    ) -> Timeline:
-        """Apply ``sum``, ``min`` or ``max`` to each value over a frame that only grows."""
-        group, order = [*self.keys, *by], [f"_at {direction}", *ties]
-        if self.origin is None:
-            windows = _windows(function, values, group, order, frame)
-            return replace(self, rows=derive(derive(self.rows, **values), **windows))
-
-        if function == "sum":
-            values = {name: f"({value}) * _copies" for name, value in values.items()}
+
+@dataclass(frozen=True)
+class _SlicedTimeline(Timeline):
+    """The timeline of busy keys. Steps are put off, so that all of them share one shuffle.
+
+    Seeds and ``retractions`` travel as extra rows, which have a value only for their own step.
+    """
+
+    width: int
+    steps: tuple[_Running, ...] = ()
+    retractions: tuple[DataFrame, ...] = ()
+
+    def settled(self) -> Timeline:
+        return _SlicedTimeline(materialize(self.result()), self.keys, self.width)
+
+    def result(self) -> DataFrame:
+        events = derive(_stack(self.rows, *self.retractions), _slice=floor_div("_at", self.width))
+        kinds = dict.fromkeys((tuple(step.by), step.direction) for step in self.steps)
+        seeds = (self._seeds(events, *kind) for kind in kinds)
+        rows = _stack(events, *seeds).repartition(*self.keys, "_slice")
+        for step in self.steps:
+            rows = derive(rows, **step.windows([*self.keys, "_slice"]))
+        return rows.where("_copies IS NOT NULL").drop("_slice")
+
+    def _add(self, step: _Running) -> Timeline:
+        if step.function == "sum":
+            values = {name: f"({value}) * _copies" for name, value in step.values.items()}
         else:
-            order.append("_part")
-        inputs = {**values, "_slice": floor_div("_at", self.slice_width)}
-        seeds = self._seeds(derive(self.origin, **inputs), function, values, group, direction)
-        seeded = derive(self.rows, **inputs).unionByName(seeds, allowMissingColumns=True)
-        rows = derive(seeded, **_windows(function, values, [*group, "_slice"], order, frame))
-        # Seeds are the only rows without a number of copies.
-        return replace(self, rows=rows.where("_copies IS NOT NULL").drop("_slice"))
-
-    def _seeds(
-        self, rows: DataFrame, function: str, names: Iterable[str], group: list[str], direction: str
-    ) -> DataFrame:
+            values, step = step.values, replace(step, ties=[*step.ties, "_part"])
+        return replace(self, rows=derive(self.rows, **values), steps=(*self.steps, step))
+
+    def _totals_until(self, until: str, measures: dict[str, str]) -> Timeline:
+        negated = {name: f"({measure}) * -_copies" for name, measure in measures.items()}
+        taken_back = self.rows.select(*self.keys, *named(_at=until, **negated))
+        added = self._add(_Running("sum", measures, _UP_TO_NOW))
+        return replace(added, retractions=(*self.retractions, taken_back))
+
+    def _seeds(self, events: DataFrame, by: tuple[str, ...], direction: str) -> DataFrame:
         """For each slice, one row that sorts ahead of it and stands for all slices before it."""
-        summaries = named(**{name: f"{function}({name})" for name in names})
-        just_outside = -1 if direction == "ASC" else self.slice_width
-        return derive(
-            rows.groupBy(*group, "_slice").agg(*summaries),
-            **_windows(function, names, group, [f"_slice {direction}"], _PRECEDING_ROWS),
-            _at=f"_slice * {self.slice_width} + {just_outside}",
-        )
+        summaries, earlier = {}, {}
+        for step in self.steps:
+            if (tuple(step.by), step.direction) == (by, direction):
+                summaries |= {name: f"{step.function}({name})" for name in step.values}
+                across = replace(step, frame=_PRECEDING_ROWS, ties=())
+                earlier |= across.windows(self.keys, "_slice")
+        slices = events.groupBy(*self.keys, *by, "_slice").agg(*named(**summaries))
+        just_outside = -1 if direction == "ASC" else self.width
+        return derive(slices, **earlier, _at=f"_slice * {self.width} + {just_outside}")
 
 
-def _windows(
-    function: str, names: Iterable[str], partition: list[str], order: list[str], frame: str
-) -> dict[str, str]:
-    window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame}"
-    return {name: f"{function}({name}) OVER ({window})" for name in names}
+def _stack(rows: DataFrame, *more: DataFrame) -> DataFrame:
+    for others in more:
+        rows = rows.unionByName(others, allowMissingColumns=True)
+    return rows
 
 
 def over_timelines(
@@ -156,18 +169,18 @@ def over_timelines(
 ) -> DataFrame:
     """Add the columns that ``compute`` derives along each key's timeline.
 
-    ``at`` is a bigint expression that is never null. Unless the whole input is tiny, this counts
-    the rows of each key at once, to find the busy ones.
+    ``at`` is a bigint expression that is never null. This counts the rows of each key at once, to
+    find the busy ones.
     """
 
     def whole(calm: DataFrame) -> DataFrame:
         return compute(Timeline(derive(calm.repartition(*keys), _at=at), keys)).rows.drop("_at")
 
-    is_busy = None if is_small(rows, share=0.2) else _busy_condition(rows, keys)
+    is_busy = _busy_condition(rows, keys)
     if is_busy is None:
         return whole(rows)
     origin = derive(materialize(_fold_copies(rows.where(is_busy))), _at=at)
-    sliced = _unfold_copies(compute(Timeline(origin, keys, origin, slice_width)).rows)
+    sliced = _unfold_copies(compute(_SlicedTimeline(origin, keys, slice_width)).result())
     return whole(rows.where(f"NOT {is_busy}")).unionByName(sliced.drop("_at"))
 
 
@@ -177,11 +190,12 @@ def _busy_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
     floor = int(settings.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
     key_hash = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(*named(key=key_hash)).agg(*named(size="count(*)"))
-    largest = sizes.where(f"size > {floor}").orderBy(F.desc("size")).take(MAX_LISTED_KEYS + 1)
-    if not largest:
-        return None
-    fair_share = rows.count() // int(settings.get("spark.sql.shuffle.partitions"))
-    busy = [row.key for row in largest if row.size > min(fair_share, MAX_UNSLICED_ROWS)]
+    # The keys below the floor are lumped together, so the same job also gives the total.
+    lumped = sizes.groupBy(*named(key=f"IF(size > {floor}, key, NULL)")).sum("size")
+    largest = lumped.orderBy(F.desc("sum(size)")).take(MAX_LISTED_KEYS + 2)
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    limit = min(sum(size for _, size in largest) // tasks, MAX_UNSLICED_ROWS)
+    busy = [key for key, size in largest if key is not None and size > limit]
     if len(busy) > MAX_LISTED_KEYS:
         return "true"
     return f"({is_one_of(key_hash, busy)})" if busy else None
@@ -199,6 +213,6 @@ def _fold_copies(rows: DataFrame) -> DataFrame:
 
 
 def _unfold_copies(rows: DataFrame) -> DataFrame:
-    spread = rows.repartition("_at", "_part")
+    spread = rows.repartition(F.xxhash64(*rows.columns))
     copies = spread.selectExpr("*", "explode(array_repeat(0, _copies)) AS _copy")
     return copies.drop("_part", "_copies", "_copy")
