@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from tests.support import frame, tuples
+from tillwatch.operators import graph
 from tillwatch.operators.graph import connected_components, nearest_seeds
 
 EDGE = {"a": "string", "b": "string"}
@@ -47,3 +48,14 @@ def test_nearest_seeds_in_small_and_large_components(spark):
     seed_table = frame(spark, {"seed": "string"}, ({"seed": seed} for seed in seeds))
     found = nearest_seeds(edge_table(spark, pairs), seed_table, edges_per_task=6)
     assert tuples(found) == sorted((node, *nearest) for node, nearest in best.items())
+
+
+def test_a_long_chain_on_a_hub_takes_far_fewer_rounds_than_hops(spark, monkeypatch):
+    chain = ["hub", *(f"c{n}" for n in range(600))]
+    pairs = list(zip(chain, chain[1:])) + [("hub", f"spoke{n}") for n in range(1000)]
+    rounds, search = [], graph._search_pieces
+    monkeypatch.setattr(graph, "_search_pieces", lambda *args: rounds.append(1) or search(*args))
+    seeds = frame(spark, {"seed": "string"}, [{"seed": "spoke7"}])
+    found = dict(tuples(nearest_seeds(edge_table(spark, pairs), seeds, 500), "node", "distance"))
+    assert len(found) == 1601 and (found["spoke8"], found["c599"]) == (2, 601)
+    assert len(rounds) < 12

@@ -6,7 +6,6 @@ shuffles deal with what crosses the pieces.
 """
 
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +20,11 @@ from tillwatch.sources.scratch import join_side, materialize
 # How many edges a task may hold in memory at a time.
 EDGES_PER_TASK = 1_000_000
 
+_ENDS = ("node", "other")
+# A label packs a distance and the rank of a seed into one integer that orders by both.
+_HOP = 1 << 32
+_UNREACHED = 1 << 62
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``root``, its component's least node, for every node but the roots.
@@ -51,32 +55,36 @@ def nearest_seeds(
 ) -> DataFrame:
     """For each node of ``edges`` that a seed reaches: the ``distance`` and the least such ``seed``.
 
-    Components of up to ``edges_per_task`` edges are searched inside tasks, many to a task.
-    Larger ones are searched one hop per job across the cluster.
+    Components of up to ``edges_per_task`` edges are searched inside tasks, many to a task. Larger
+    ones are cut into connected pieces of that size. Tasks search their pieces to the end and then
+    exchange what they found, so a path costs one round for each cut it crosses, not for each hop.
     """
-    edges = materialize(edges.toDF("node", "other"))
+    edges = materialize(edges.toDF(*_ENDS))
     roots = connected_components(edges, edges_per_task)
-    for end in ("node", "other"):
-        flags = seeds.toDF(end).selectExpr(end, f"true AS {end}_is_seed")
-        edges = edges.join(flags, end, "left")
-    placed = materialize(derive(edges.join(roots, "node", "left"), root="coalesce(root, node)"))
+    start = seeds.toDF("node").selectExpr("node", "0 AS distance", "node AS seed")
+    labelled = _with_labels(edges, start).join(roots, "node", "left")
+    placed = materialize(derive(labelled, piece="coalesce(root, node)"))
 
     seeded = join_side(
-        placed.groupBy("root")
-        .agg(*named(size="count(*)", seeded="any(node_is_seed OR other_is_seed)"))
-        .where("seeded")
+        placed.groupBy("piece")
+        .agg(*named(size="count(*)", seeds="count(node_seed) + count(other_seed)"))
+        .where("seeds > 0")
     )
     total, largest = seeded.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-    reachable = placed.join(seeded, "root")
+    reachable = placed.join(seeded, "piece")
     tasks = max(total // edges_per_task, edges.sparkSession.sparkContext.defaultParallelism)
-    reached = (
-        derive(reachable.where(f"size <= {edges_per_task}"), task=f"pmod(xxhash64(root), {tasks})")
-        .groupBy("task")
-        .applyInArrow(_search, "node string, distance int, seed string")
-    )
+    reached = _search_pieces(reachable.where(f"size <= {edges_per_task}"), tasks).drop("is_news")
     if largest <= edges_per_task:
         return reached
-    return reached.unionByName(_search_by_hops(reachable.where(f"size > {edges_per_task}")))
+
+    large = materialize(reachable.where(f"size > {edges_per_task}").select(*_ENDS))
+    pieces, labels = materialize(_cut(large, edges_per_task, edges_per_task)), start
+    while True:
+        found = materialize(_search_pieces(_with_labels(pieces, labels), tasks))
+        best = found.groupBy("node").agg(*named(best="min(struct(distance, seed))"))
+        labels = materialize(best.select("node", "best.*"))
+        if found.where("is_news").isEmpty():
+            return reached.unionByName(labels)
 
 
 def _inner_nodes(links: DataFrame) -> DataFrame:
@@ -99,25 +107,39 @@ def _small_star(links: DataFrame) -> DataFrame:
     return links.join(least, "node").selectExpr(*moved)
 
 
-def _search_by_hops(edges: DataFrame) -> DataFrame:
-    """Breadth-first search in which only the frontier meets the edges."""
-    spark = edges.sparkSession
-    both_ways = "stack(2, node, other, node_is_seed, other, node, other_is_seed)"
-    arcs = materialize(edges.selectExpr(f"{both_ways} AS (node, other, is_seed)"))
-    start = arcs.where("is_seed").selectExpr("node", "0 AS distance", "node AS seed").distinct()
-    levels = [materialize(start)]
-    while not levels[-1].isEmpty():
-        level = (
-            arcs.join(levels[-1], "node")
-            .groupBy(*named(node="other"))
-            .agg(*named(distance=str(len(levels)), seed="min(seed)"))
-        )
-        # Without directions, a neighbour of the frontier can only be in the last two levels.
-        for known in levels[-2:]:
-            level = level.join(known, "node", "left_anti")
-        levels.append(materialize(level))
-    files = [path for level in levels for path in level.inputFiles()]
-    return spark.read.schema(start.schema).parquet(*files)
+def _with_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    for end in _ENDS:
+        edges = edges.join(labels.toDF(end, f"{end}_distance", f"{end}_seed"), end, "left")
+    return edges
+
+
+def _search_pieces(edges: DataFrame, tasks: int) -> DataFrame:
+    dealt = derive(edges, task=f"pmod(xxhash64(piece), {tasks})").groupBy("task")
+    return dealt.applyInArrow(_search, "node string, distance int, seed string, is_news boolean")
+
+
+def _cut(edges: DataFrame, limit: int, spacing: int) -> DataFrame:
+    """Add the ``piece`` of each edge: what stays connected when some nodes are taken out.
+
+    A node is taken out with the chance of its degree in ``spacing``, so hubs always are and chains
+    only here and there. Pieces above ``limit`` edges are cut again, more finely.
+    """
+    degrees = edges.selectExpr("explode(array(node, other)) AS node").groupBy("node").count()
+    cuts = join_side(degrees.where(f"pmod(xxhash64(node, {spacing}), {spacing}) < count - 1"))
+    for end in _ENDS:
+        edges = edges.join(cuts.selectExpr(f"node AS {end}", f"true AS {end}_is_cut"), end, "left")
+    edges = materialize(derive(edges, inner="IF(node_is_cut, other, node)"))
+    uncut = edges.where("node_is_cut IS NULL AND other_is_cut IS NULL").select(*_ENDS)
+    roots = connected_components(uncut, limit).toDF("inner", "root")
+    piece = "IF(node_is_cut AND other_is_cut, xxhash64(node, other), xxhash64(nvl(root, inner)))"
+    placed = materialize(edges.join(roots, "inner", "left").select(*_ENDS, *named(piece=piece)))
+
+    oversized = join_side(placed.groupBy("piece").count().where(f"count > {limit}"))
+    if spacing == 1 or oversized.isEmpty():
+        return placed
+    rest = placed.join(oversized, "piece", "left_semi").select(*_ENDS)
+    finer = _cut(rest, limit, max(spacing // 4, 1))
+    return placed.join(oversized, "piece", "left_anti").unionByName(finer)
 
 
 def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
@@ -147,24 +169,38 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
 
 
 def _search(edges: pa.Table) -> pa.Table:
-    neighbours, frontier = defaultdict(list), {}
-    for end, other in (("node", "other"), ("other", "node")):
-        for node, neighbour in zip(edges[end].to_pylist(), edges[other].to_pylist()):
-            neighbours[node].append(neighbour)
-        starts = edges[end].filter(edges[f"{end}_is_seed"]).to_pylist()
-        frontier.update((seed, seed) for seed in starts)
-
-    seeds, distances = {}, []
-    while frontier:
-        distances += [distances[-1] + 1 if distances else 0] * len(frontier)
-        seeds.update(frontier)
-        level, frontier = frontier, {}
-        for node, seed in level.items():
-            for neighbour in neighbours[node]:
-                if neighbour not in seeds:
-                    frontier[neighbour] = min(seed, frontier.get(neighbour, seed))
-    distance = pa.array(distances, pa.int32())
-    return pa.table({"node": list(seeds), "distance": distance, "seed": list(seeds.values())})
+    """Spread the labels that the edges' ends already have, until none improves."""
+
+    def of_ends(suffix: str) -> pa.ChunkedArray:
+        return pa.chunked_array([chunk for end in _ENDS for chunk in edges[end + suffix].chunks])
+
+    nodes, seeds = pc.unique(of_ends("")), pc.unique(of_ends("_seed")).drop_null().sort()
+    sources = pc.index_in(of_ends(""), nodes).to_numpy()
+    given = pc.add(pc.multiply(of_ends("_distance"), _HOP), pc.index_in(of_ends("_seed"), seeds))
+    before = np.empty(len(nodes), np.int64)
+    before[sources] = given.fill_null(_UNREACHED).to_numpy()
+
+    targets = np.roll(sources, len(edges))[np.argsort(sources, kind="stable")]
+    degrees, labels = np.bincount(sources), before.copy()
+    arc_ends, frontier = degrees.cumsum(), np.flatnonzero(labels < _UNREACHED)
+    while len(frontier):
+        counts = degrees[frontier]
+        arcs = np.repeat(arc_ends[frontier] - counts.cumsum(), counts) + np.arange(counts.sum())
+        offers = np.repeat(labels[frontier] + _HOP, counts)
+        better = offers < labels[targets[arcs]]
+        np.minimum.at(labels, targets[arcs[better]], offers[better])
+        frontier = np.unique(targets[arcs[better]])
+
+    reached = np.flatnonzero(labels < _UNREACHED)
+    distances, ranks = np.divmod(labels[reached], _HOP)
+    return pa.table(
+        {
+            "node": nodes.take(reached),
+            "distance": distances.astype(np.int32),
+            "seed": seeds.take(ranks),
+            "is_news": (labels < before)[reached],
+        }
+    )
 
 
 # Executors receive the helpers above with the task, so the library need not be installed there.
