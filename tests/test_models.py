@@ -10,7 +10,8 @@ import pytest
 
 from tests.support import read_table, records, sample_dir, tuples
 from tillwatch.functions.time import instant
-from tillwatch.models import classifier, retraining
+from tillwatch.models import classifier, retraining, segments
+from tillwatch.operators.marts import user_summary
 from tillwatch.queries import models
 from tillwatch.queries.models import SAMPLE_CUTOFF
 from tillwatch.sources.datasets import load, load_silver
@@ -121,3 +122,9 @@ def test_a_model_is_promoted_only_when_it_is_better(spark, odd_examples, tmp_pat
     labelled = odd_examples.join(labels, "transaction_id")
     scored = classifier.with_score(labelled, registry.serving(spark))
     assert classifier.area_under_roc(scored) > 0.9
+
+
+def test_segments_that_explain_too_little_are_refused(spark, data_dir):
+    figures = segments.user_figures(user_summary(load_silver(spark, data_dir)))
+    with pytest.raises(ValueError, match="99% of the variance"):
+        segments.fit_segments(figures, min_explained=0.99, attempts=1)

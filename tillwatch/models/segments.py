@@ -15,7 +15,6 @@ COORDINATES = {
     "spend": "log1p(avg_amount)",
     "reach": "log1p(unique_cities)",
 }
-_ATTEMPTS = 5
 
 
 def user_figures(summary: DataFrame) -> DataFrame:
@@ -29,26 +28,26 @@ def user_figures(summary: DataFrame) -> DataFrame:
     )
 
 
-def fit_segments(figures: DataFrame, segments: int = 5) -> PipelineModel:
+def fit_segments(
+    figures: DataFrame, segments: int = 5, min_explained: float = 0.5, attempts: int = 10
+) -> PipelineModel:
     """Learn the scaling and the centres from at least one user.
 
-    k-means is started afresh, a few times at most, while it leaves a centre without users or
-    explains less than half of the variance.
+    k-means is started afresh while it leaves a centre without users or explains less than the
+    share ``min_explained`` of the variance. Raises ``ValueError`` if all ``attempts`` do.
     """
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     scaling = Pipeline(stages=[*preparation(COORDINATES, "point"), scaler]).fit(figures)
     points = scaling.transform(figures)
     varying = sum(deviation > 0 for deviation in scaling.stages[-1].std)
 
-    attempts = []
-    for seed in range(_ATTEMPTS):
+    for seed in range(attempts):
         means = KMeans(k=segments, seed=seed, initSteps=3, maxIter=50, tol=0.01)
         fitted = means.setPredictionCol("segment").fit(points)
         sizes, cost = fitted.summary.clusterSizes, fitted.summary.trainingCost
-        attempts.append((sizes.count(0), cost, seed, fitted))
-        if cost < 1e-9 or (all(sizes) and cost <= varying * (sum(sizes) - 1) / 2):
-            break
-    return PipelineModel([*scaling.stages, min(attempts)[-1]])
+        if cost < 1e-9 or (all(sizes) and cost <= varying * (sum(sizes) - 1) * (1 - min_explained)):
+            return PipelineModel([*scaling.stages, fitted])
+    raise ValueError(f"No {segments} segments explained {min_explained:.0%} of the variance")
 
 
 def with_segment(figures: DataFrame, model: PipelineModel) -> DataFrame:
