@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tests import plain_rules
 from tests.odd_tables import transaction
@@ -71,11 +72,14 @@ def test_tokens_follow_the_standard_and_reverse(value):
     assert plain_rules.token(token, SAMPLE_KEY, forward=False) == value
 
 
-def test_columns_are_tokenized_or_blanked_but_never_left_clear(spark):
+def test_columns_are_tokenized_refused_or_blanked_but_never_left_clear(spark):
     fit = ["0042001700", "abcd", "z" * 36, "0" * 35, "", None]
     unfit = ["usr", "usr-abc", "ABCDEF", "a" * 37, "abcd\n", "１２３４"]
     rows = frame(spark, SILVER, ({"user_id": v, "source": v} for v in fit + unfit)).coalesce(1)
-    tokens = tokenize_columns(rows, SAMPLE_KEY)
+    with pytest.raises(PythonException, match="user_id holds a value") as error:
+        tokenize_columns(rows, SAMPLE_KEY).collect()
+    assert "usr-abc" not in str(error.value)
+    tokens = tokenize_columns(rows, SAMPLE_KEY, blank_unfit=True)
     expected = {value: plain_rules.token(value, SAMPLE_KEY) for value in fit} | dict.fromkeys(unfit)
     assert dict(tuples(tokens, "source", "user_id")) == expected
     assert expected["0042001700"] == "t4oyjnhuin"

@@ -13,10 +13,17 @@ from tillwatch.functions.strict_json import Field, stripped, with_fields
 
 
 def tokenize_columns(
-    rows: DataFrame, key: TokenKey, columns: Sequence[str] = IDENTIFIER_FIELDS
+    rows: DataFrame,
+    key: TokenKey,
+    columns: Sequence[str] = IDENTIFIER_FIELDS,
+    blank_unfit: bool = False,
 ) -> DataFrame:
-    """Replace the columns by their tokens. A value that can have none becomes null."""
-    return rows.withColumns({name: recode(name, encrypt=key) for name in columns})
+    """Replace the columns by their tokens.
+
+    A value that can have none fails the job, unless ``blank_unfit`` turns it into null.
+    """
+    tokens = {name: recode(name, encrypt=key, blank_unfit=blank_unfit) for name in columns}
+    return rows.withColumns(tokens)
 
 
 def detokenize_columns(

@@ -12,7 +12,7 @@ from tillwatch.operators.messages import decode_alerts
 from tillwatch.operators.velocity import VelocityRule
 from tillwatch.plans.ingestion import quarantine_new, split_decoded
 from tillwatch.schemas import ALERT_KEY, GOLD
-from tillwatch.session import cached, spread
+from tillwatch.session import spread
 from tillwatch.sources.folders import Table
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.versions import VersionedTable
@@ -42,10 +42,10 @@ def once_each(alerts: DataFrame) -> DataFrame:
 def merge_alerts(messages: DataFrame, gold: Table, quarantine: Table) -> DataFrame:
     """Append the alerts that Gold lacks and return them. A stored alert is never changed."""
     stored = gold.read(messages.sparkSession, GOLD)
-    with cached(decode_alerts(spread(messages))) as decoded:
-        alerts, unsound = split_decoded(decoded, GOLD)
-        unseen = once_each(alerts).join(stored, list(ALERT_KEY), "left_anti")
-        inserted = materialize(unseen.selectExpr(*GOLD))
-        quarantine_new(unsound, quarantine)
+    decoded = materialize(decode_alerts(spread(messages)))
+    alerts, unsound = split_decoded(decoded, GOLD)
+    unseen = once_each(alerts).join(stored, list(ALERT_KEY), "left_anti")
+    inserted = materialize(unseen.selectExpr(*GOLD))
+    quarantine_new(unsound, quarantine)
     gold.append(inserted)
     return inserted

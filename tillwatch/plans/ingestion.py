@@ -6,17 +6,23 @@ running a job again under the same key adds nothing; the streaming jobs pass the
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillwatch.contracts import PAYLOAD_FIELDS
 from tillwatch.functions.cipher import TokenKey
+from tillwatch.functions.sql import derive
 from tillwatch.operators.messages import decode_alerts, decode_transactions, encode_transactions
 from tillwatch.operators.tokenization import tokenize_columns
 from tillwatch.operators.validation import judge_requests
 from tillwatch.schemas import GOLD, QUARANTINED_MESSAGES, QUARANTINED_REQUESTS, SILVER, Schema
-from tillwatch.session import cached, concurrently, spread
+from tillwatch.session import concurrently, spread
 from tillwatch.sources.folders import Sink, Table
+from tillwatch.sources.scratch import stored
+
+logger = logging.getLogger(__name__)
 
 
 def ingest_requests(
@@ -24,9 +30,10 @@ def ingest_requests(
 ) -> None:
     """Publish valid requests, tokenized, to their topics; quarantine the rest without bodies.
 
-    Identifiers are tokenized in the task that reads them, before any cache or write.
+    The task that reads a request tokenizes it, or blanks it if it is rejected, before any write.
     """
-    with cached(tokenize_columns(judge_requests(requests), key)) as judged:
+    if_valid = {name: f"IF(size(errors) = 0, {name}, NULL)" for name in PAYLOAD_FIELDS}
+    with stored(tokenize_columns(derive(judge_requests(requests), **if_valid), key)) as judged:
         messages = encode_transactions(judged.where("size(errors) = 0"), headers=["request_id"])
         rejected = judged.where("size(errors) > 0").selectExpr(*QUARANTINED_REQUESTS)
         append_all(write_key, (topics, messages), (quarantine, rejected))
@@ -47,7 +54,7 @@ def write_gold(
 
 
 def split_decoded(decoded: DataFrame, schema: Schema) -> tuple[DataFrame, DataFrame]:
-    """Cached, decoded messages as table rows, and the position and reason of the unsound ones."""
+    """Stored, decoded messages as table rows, and the position and reason of the unsound ones."""
     unsound = decoded.where("reason IS NOT NULL").selectExpr(*QUARANTINED_MESSAGES)
     return decoded.where("reason IS NULL").selectExpr(*schema), unsound
 
@@ -67,6 +74,8 @@ def append_all(write_key: str | None, *writes: tuple[Sink, DataFrame]) -> None:
 def _store(
     decoded: DataFrame, schema: Schema, table: Sink, quarantine: Sink, write_key: str | None
 ) -> None:
-    with cached(decoded):
-        rows, unsound = split_decoded(decoded, schema)
-        append_all(write_key, (table, rows), (quarantine, unsound))
+    with stored(decoded) as once:
+        rows, unsound = split_decoded(once, schema)
+        writes = partial(append_all, write_key, (table, rows), (quarantine, unsound))
+        _, set_aside = concurrently(decoded.sparkSession, [writes, unsound.count])
+    logger.info("Write %s: %d messages quarantined", write_key, set_aside)

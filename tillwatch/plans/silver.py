@@ -16,7 +16,7 @@ from tillwatch.operators.messages import decode_transactions
 from tillwatch.operators.quality import with_failed_checks
 from tillwatch.plans.ingestion import quarantine_new, split_decoded
 from tillwatch.schemas import QUARANTINED_MESSAGES, SILVER
-from tillwatch.session import cached, concurrently, spread
+from tillwatch.session import concurrently, spread
 from tillwatch.sources.files import Files
 from tillwatch.sources.folders import Folder, Table
 from tillwatch.sources.scratch import materialize
@@ -44,16 +44,16 @@ def replay_bronze(
     """
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     records = bronze.where(f"arrival_date BETWEEN DATE '{first}' AND DATE '{last}'")
-    with cached(decode_transactions(derive(spread(records), ingested_at="broker_ts"))) as decoded:
-        outputs = {
-            silver_path: decoded.where("reason IS NULL").selectExpr(*REPLAYED_SILVER),
-            quarantine_path: decoded.where("reason IS NOT NULL").selectExpr(*REPLAYED_QUARANTINE),
-        }
-        writes = [
-            partial(PartitionedTable(path, "arrival_date").replace, rows, days)
-            for path, rows in outputs.items()
-        ]
-        concurrently(bronze.sparkSession, writes)
+    decoded = materialize(decode_transactions(derive(spread(records), ingested_at="broker_ts")))
+    outputs = {
+        silver_path: decoded.where("reason IS NULL").selectExpr(*REPLAYED_SILVER),
+        quarantine_path: decoded.where("reason IS NOT NULL").selectExpr(*REPLAYED_QUARANTINE),
+    }
+    writes = [
+        partial(PartitionedTable(path, "arrival_date").replace, rows, days)
+        for path, rows in outputs.items()
+    ]
+    concurrently(bronze.sparkSession, writes)
 
 
 def replay_summary(silver: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -84,15 +84,15 @@ def merge_messages(messages: DataFrame, table: KeyedTable, quarantine: Table) ->
     Only the changed rows are written. Returns them, with ``action`` inserted or updated.
     """
     stored = table.read(messages.sparkSession).selectExpr("transaction_id", "ingested_at AS known")
-    with cached(decode_transactions(derive(spread(messages), ingested_at="broker_ts"))) as decoded:
-        rows, unsound = split_decoded(decoded, SILVER)
-        offered = first_per_key(rows, ["transaction_id"], LATEST_VERSION)
-        newer = offered.join(stored, "transaction_id", "left").where(
-            "known IS NULL OR ingested_at > known"
-        )
-        action = "IF(known IS NULL, 'inserted', 'updated') AS action"
-        changes = materialize(newer.selectExpr(*SILVER, action))
-        quarantine_new(unsound, quarantine)
+    decoded = materialize(decode_transactions(derive(spread(messages), ingested_at="broker_ts")))
+    rows, unsound = split_decoded(decoded, SILVER)
+    offered = first_per_key(rows, ["transaction_id"], LATEST_VERSION)
+    newer = offered.join(stored, "transaction_id", "left").where(
+        "known IS NULL OR ingested_at > known"
+    )
+    action = "IF(known IS NULL, 'inserted', 'updated') AS action"
+    changes = materialize(newer.selectExpr(*SILVER, action))
+    quarantine_new(unsound, quarantine)
     table.upsert(changes.drop("action"))
     return changes
 

@@ -54,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for the writes inside the block, without caching them on executors."""
+    with scratch_scope(rows.sparkSession):
+        yield materialize(rows)
+
+
 def join_side(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join with rows that may have a hot key.
 

@@ -15,9 +15,10 @@ from tillwatch.operators.tokenization import rotate_columns
 from tillwatch.plans.ingestion import append_all
 from tillwatch.plans.rotation import rotate_tables
 from tillwatch.schemas import GOLD, POSITION, QUARANTINED_MESSAGES, SILVER
-from tillwatch.session import cached, concurrently
+from tillwatch.session import concurrently
 from tillwatch.sources.files import Files, staging_folder
 from tillwatch.sources.lake import Lake
+from tillwatch.sources.scratch import stored
 from tillwatch.streaming.runner import MicroBatch, Schedule, start
 from tillwatch.streaming.velocity import hand_over_watermark
 
@@ -50,7 +51,7 @@ def cut_over(
         """Resume a copy of the stage's checkpoint, which yields exactly the unread messages."""
 
         def handle(batch: MicroBatch) -> None:
-            with cached(decode(batch.rows)) as decoded:
+            with stored(decode(batch.rows)) as decoded:
                 rotated, set_aside = _rotate_messages(decoded, old_key, new_key)
                 writes = ((new.topics, encode(rotated)), (new.quarantine(stage), set_aside))
                 append_all(batch.key, *writes)
