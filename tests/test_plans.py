@@ -8,24 +8,16 @@ import pytest
 
 from tests.odd_tables import message, payload, transaction
 from tests.support import START, at, frame, tuples
-from tillwatch.operators.retention import FileSizes
 from tillwatch.plans import cashflow, gold, maintenance, reporting, silver
-from tillwatch.schemas import GOLD, MESSAGES, QUARANTINED_MESSAGES, SILVER, SNAPSHOTS
-from tillwatch.sources.catalog import CatalogTable
+from tillwatch.schemas import GOLD, MESSAGES, QUARANTINED_MESSAGES, SILVER
+from tillwatch.sources.catalog import IcebergTable
 from tillwatch.sources.datasets import load_silver
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.versions import PartitionedTable, VersionedTable
-from tillwatch.streaming.runner import Schedule, start_appending
 
 ROWS = {"id": "bigint", "noise": "string"}
 
 
-def noise(spark, start, count):
-    """Rows of about 65 bytes that hardly compress, in one file."""
-    ids = spark.range(start, start + count, numPartitions=1)
-    return ids.selectExpr("id", "sha2(string(id), 256) AS noise")
-
-
 def test_the_refresh_reaches_the_alert_checks_only_past_the_table_checks(spark, tmp_path):
     clean = frame(spark, SILVER, [transaction("a", 0), transaction("b", 1)])
     alert = {"user_id": "a", "alert_type": "unheard of", "txn_count": 0, "detected_at": at()}
@@ -108,62 +100,8 @@ def test_a_table_may_gain_columns_but_not_lose_or_retype_them(spark, tmp_path):
     assert all(path.stat().st_mtime_ns == written for path, written in old_files.items())
 
 
-def test_maintenance_rewrites_only_badly_sized_files(spark, tmp_path):
-    table, sizes = Folder(f"{tmp_path}/table"), FileSizes(50_000, 100_000, 200_000)
-    for batch, count in enumerate([10, 10, 10, 1500, 4000]):
-        table.append(noise(spark, batch * 10_000, count), f"of{count}-{batch}")
-    rows = tuples(table.read(spark, ROWS))
-    history = (
-        {"snapshot_id": days, "table_name": "site.silver", "committed_at": at(days=-days)}
-        for days in (8, 9, 10)
-    )
-    snapshots = frame(spark, SNAPSHOTS, history)
-    for files_before in (5, 4):
-        tables = {"silver": table}
-        report = maintenance.maintain_tables(tables, snapshots, str(tmp_path), at(), sizes)
-        assert tuples(report) == [("silver", files_before, 4, 2, 1)]
-
-    live = dict(tuples(table.listing(spark).live()))
-    assert all(sizes.smallest <= size <= sizes.largest for size in live.values())
-    assert sum("batch=of1500" in path for path in live) == 1
-    assert tuples(table.read(spark, ROWS)) == rows
-    assert tuples(VersionedTable(f"{tmp_path}/silver").read(spark), "snapshot_id") == [(8,)]
-    expired = [maintenance.expired_files(spark, table, at(days=days)).count() for days in (7, 8)]
-    assert expired == [0, 4]
-
-
-def test_compaction_disturbs_neither_writers_nor_streams(spark, tmp_path):
-    table, copy = Folder(f"{tmp_path}/table"), Folder(f"{tmp_path}/copy")
-
-    def follow():
-        schedule = Schedule(f"{tmp_path}/stream", drain=True)
-        start_appending(table.read_stream(spark, ROWS), copy, schedule).awaitTermination()
-
-    for batch in range(2):
-        table.append(noise(spark, batch, 1))
-    follow()
-    listing = table.listing(spark)
-    files = listing.live()
-    table.append(noise(spark, 2, 1))
-    listing.rewrite(files, 1, at())
-    with pytest.raises(FileExistsError):
-        listing.rewrite(files, 1, at())
-    follow()
-    assert table.listing(spark).live().count() == 2
-    for rows in (table, copy):
-        assert tuples(rows.read(spark, ROWS), "id") == [(0,), (1,), (2,)]
-
-
-def test_compaction_refuses_a_table_whose_folders_hold_values(spark, tmp_path):
-    table = Folder(f"{tmp_path}/site=a/table")
-    assert maintenance.compact(spark, table, at()) == (0, 0)
-    noise(spark, 0, 2).write.partitionBy("id").parquet(table.path)
-    with pytest.raises(ValueError, match="partitioned"):
-        maintenance.compact(spark, table, at())
-
-
 def test_catalog_tables_are_maintained_by_their_own_procedures(spark):
-    rewrite, expire = maintenance.catalog_statements(CatalogTable("main.gold.alerts"), at())
+    rewrite, expire = maintenance.catalog_statements(IcebergTable("main.gold.alerts"), at())
     assert rewrite.startswith("CALL main.system.rewrite_data_files(table => 'main.gold.alerts'")
     assert "'target-file-size-bytes', '536870912'" in rewrite
     assert "TIMESTAMP '2026-01-08T10:00:00+00:00'" in expire

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from tests.odd_tables import message
 from tests.support import frame, records, tuples
 from tillwatch.contracts import TRANSACTION_TOPICS
+from tillwatch.operators.audits import offset_gaps
 from tillwatch.schemas import MESSAGES, small_table
-from tillwatch.sources.catalog import CatalogTable
+from tillwatch.sources.catalog import IcebergTable
 from tillwatch.sources.feeds import feed_schema, merge_feeds
 from tillwatch.sources.files import Files
 from tillwatch.sources.folders import Folder
@@ -56,6 +57,53 @@ def test_upserts_overlay_by_key_and_are_folded(spark, tmp_path):
     assert tuples(table.read(spark)) == [(None, 1), ("a", 2), ("b", 0), ("c", 3)]
     assert tuples(table.read(spark, before=2)) == [(None, 1), ("a", 1), ("b", 0)]
     assert sorted(table.superseded(spark).values()) == [0, 1]
+    assert tuples(Folder(table.path).read(spark, PAIRS)) == tuples(table.read(spark))
+    with pytest.raises(ValueError, match="no stream"):
+        Folder(table.path).read_stream(spark, PAIRS)
+
+
+@pytest.fixture
+def namespace(spark, tmp_path):
+    yield Lake(str(tmp_path), catalog="spark_catalog", table_format="parquet").namespace("trial")
+    spark.sql("DROP NAMESPACE IF EXISTS trial CASCADE")
+
+
+def test_a_named_table_takes_each_append_once(spark, tmp_path, namespace):
+    table, copy = namespace.table("pairs"), Folder(f"{tmp_path}/copy")
+    assert table.read(spark, PAIRS).isEmpty()
+    # Made up for the test: the files of a writer that died before it told the catalog.
+    small_table(spark, PAIRS, [("b", 1)]).write.parquet(f"{table.location}/batch=b/lost")
+    assert table.append(small_table(spark, PAIRS, [("a", 1)]), "a")
+    assert tuples(spark.sql("SELECT name FROM trial.pairs")) == [("a",)]
+    assert not any(table.append(small_table(spark, PAIRS, [(key, 2)]), key) for key in "ab")
+    schedule = Schedule(f"{tmp_path}/stream", drain=True)
+    start_appending(table.read_stream(spark, PAIRS), copy, schedule).awaitTermination()
+    for rows in (table, copy):
+        assert tuples(rows.read(spark, PAIRS)) == [("a", 1), ("b", 1)]
+
+
+def test_a_named_table_is_replaced_whole_or_not_at_all(spark, namespace):
+    table = namespace.table("numbers")
+    table.replace(spark.range(2))
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(4).selectExpr("IF(id < 3, id, raise_error('lost')) AS id"))
+    with pytest.raises(ValueError, match="columns"):
+        table.replace(spark.range(4).toDF("other"))
+    assert tuples(spark.table("trial.numbers")) == [(0,), (1,)]
+    table.replace(spark.range(1))
+    assert tuples(spark.table("trial.numbers")) == [(0,)]
+
+
+def test_folder_topics_number_their_records_without_gaps(spark, tmp_path):
+    topics = FolderTopics(str(tmp_path))
+    sent = spark.range(100, numPartitions=4).selectExpr(
+        "'t' || id % 3 AS topic", "binary(NULL) AS msg_key", "binary(string(id)) AS msg_value"
+    )
+    for _ in range(2):
+        topics.append(sent)
+    received = topics.read(spark, ["t0", "t1", "t2"])
+    assert len(set(tuples(received, "topic", "partition_no", "offset_no"))) == 200
+    assert offset_gaps(received).isEmpty()
 
 
 def test_a_stream_may_start_before_its_topics_exist(spark, tmp_path):
@@ -89,7 +137,7 @@ def test_kafka_options_and_columns(spark):
 def test_a_lake_can_point_elsewhere():
     lake = Lake("/lake", brokers="broker.invalid:9092", catalog="main", gold_path="/gold")
     assert lake.topics == KafkaTopics("broker.invalid:9092")
-    assert lake.silver == CatalogTable("main.silver.transactions")
+    assert lake.silver == IcebergTable("main.silver.transactions")
     assert lake.gold == Folder("/gold")
 
 

@@ -19,13 +19,16 @@ def micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def aware(time: datetime) -> datetime:
+    """A time without a zone is UTC."""
+    return time.replace(tzinfo=time.tzinfo or timezone.utc)
+
+
 def instant(moment: datetime | date) -> str:
     """A timestamp literal. A date, or a time without a zone, is read as UTC."""
     if not isinstance(moment, datetime):
         moment = datetime(moment.year, moment.month, moment.day)
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
-    return f"timestamp_micros({micros(moment - EPOCH)})"
+    return f"timestamp_micros({micros(aware(moment) - EPOCH)})"
 
 
 def floor_div(value: str, divisor: int) -> str:

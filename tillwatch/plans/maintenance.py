@@ -3,45 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.sql import derive, literal
-from tillwatch.functions.time import instant
-from tillwatch.operators.retention import RETENTION, FileSizes, compaction_plan, with_expiry
-from tillwatch.sources.catalog import CatalogTable
+from tillwatch.functions.sql import literal
+from tillwatch.functions.time import aware
+from tillwatch.operators.retention import RETENTION, FileSizes, with_expiry
+from tillwatch.plans.compaction import compact, expired_parts
+from tillwatch.sources.catalog import IcebergTable
+from tillwatch.sources.files import Files, parent_of, value_of
 from tillwatch.sources.folders import Folder
+from tillwatch.sources.lake import GOLD_NAME, SILVER_NAME, Lake
 from tillwatch.sources.versions import VersionedTable
 
-# Merged files compress better than their parts, so a first pass can still leave small ones.
-_MAX_PASSES = 3
-
-
-def compact(
-    spark: SparkSession, table: Folder, now: datetime, sizes: FileSizes = FileSizes()
-) -> tuple[int, int]:
-    """Rewrite only the badly sized files; return the number of live files before and after.
-
-    Writers, streams and reports can carry on meanwhile, and an interruption changes nothing.
-    """
-    counts = []
-    while True:
-        listing = table.listing(spark)
-        files = listing.live()
-        plan = compaction_plan(derive(files, record_count="bigint(NULL)"), sizes=sizes).first()
-        counts.append(plan.live_files)
-        if not plan.needs_rewrite or len(counts) > _MAX_PASSES:
-            return counts[0], counts[-1]
-        listing.rewrite(files.where(sizes.is_candidate), plan.target_files, now)
-
-
-def expired_files(
-    spark: SparkSession, table: Folder, now: datetime, retention: timedelta = RETENTION
-) -> DataFrame:
-    """The files that compaction replaced longer ago than the retention, for storage to reclaim."""
-    return table.listing(spark).replaced().where(f"replaced_at < {instant(now - retention)}")
+# Loads and reports select by these times, so compacted files are ordered by them.
+TIME_ORDER = {SILVER_NAME: ["ingested_at"], GOLD_NAME: ["detected_at"]}
 
 
 def maintain_tables(
@@ -57,9 +35,9 @@ def maintain_tables(
     A table owns the snapshots whose ``table_name`` ends in its name. Those that remain are
     stored under ``history_root``. Returns one report row per table.
     """
-    reports = []
+    spark, reports = snapshots.sparkSession, []
     for name, table in tables.items():
-        before, after = compact(snapshots.sparkSession, table, now, sizes)
+        before, after = compact(spark, table, now, sizes, TIME_ORDER.get(name, ()))
         own = snapshots.where(f"endswith(table_name, {literal(name)})")
         judged = with_expiry(own, now, retention)
         store_history(judged, f"{history_root}/{name}")
@@ -80,8 +58,26 @@ def store_history(judged: DataFrame, path: str) -> DataFrame:
     return VersionedTable(path).replace(judged.where("action <> 'expire'").drop("action"))
 
 
+def reclaimable_folders(
+    spark: SparkSession, lake: Lake, now: datetime, retention: timedelta = RETENTION
+) -> list[str]:
+    """Compacted appends and old versions whose replacement is older than the retention."""
+    tables = (table for table in (lake.silver, lake.gold) if isinstance(table, Folder))
+    found = [path for table in tables for path in expired_parts(spark, table, now, retention)]
+    files, cutoff = Files(spark, lake.root), aware(now) - retention
+    for depth in range(1, 4):
+        folders = files.matching(f"{lake.root}/{'*/' * depth}{{version,changes}}=*")
+        settled = {
+            parent_of(folder): int(value_of(folder))
+            for folder in files.matching(f"{lake.root}/{'*/' * depth}version=*")
+            if files.modified_at(folder) < cutoff
+        }
+        found += (old for old in folders if int(value_of(old)) < settled.get(parent_of(old), -1))
+    return found
+
+
 def catalog_statements(
-    table: CatalogTable,
+    table: IcebergTable,
     now: datetime,
     sizes: FileSizes = FileSizes(),
     retention: timedelta = RETENTION,
@@ -94,7 +90,7 @@ def catalog_statements(
         "max-file-size-bytes": sizes.largest,
     }
     pairs = ", ".join(f"'{option}', '{size}'" for option, size in options.items())
-    cutoff = (now.replace(tzinfo=now.tzinfo or timezone.utc) - retention).isoformat()
+    cutoff = (aware(now) - retention).isoformat()
     return [
         f"CALL {catalog}.system.rewrite_data_files(table => {name}, options => map({pairs}))",
         f"CALL {catalog}.system.expire_snapshots({name}, TIMESTAMP '{cutoff}')",

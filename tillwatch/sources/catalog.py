@@ -1,43 +1,132 @@
-"""Iceberg tables in a Spark catalog. The caller's session supplies the runtime and credentials."""
+"""Tables that are reached by name. The caller's session supplies the catalog and credentials."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.sql import literal
-from tillwatch.schemas import Schema, ddl
+from tillwatch.schemas import Schema, ddl, empty
+from tillwatch.sources.files import Files, parent_of
+
+ICEBERG = "iceberg"
+FORMATS = (ICEBERG, "parquet", "orc")
 
 _WRITE_KEY = "tillwatch-write-key"
 
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """An append-only table named ``<catalog>.<namespace>.<table>``.
-
-    Each append records its key in the snapshot's summary, so a retry is skipped.
-    """
+    """A table named ``<catalog>.<namespace>.<table>``, which its first write creates."""
 
     name: str
 
+    def exists(self, spark: SparkSession) -> bool:
+        return spark.catalog.tableExists(self.name)
+
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        if not self.exists(spark):
+            return empty(spark, schema)
+        spark.catalog.refreshTable(self.name)
         return spark.table(self.name).selectExpr(*schema)
 
-    def read_stream(self, spark: SparkSession, schema: Schema) -> DataFrame:
-        self._create(spark, schema)
+    def _create(self, spark: SparkSession, schema: Schema, clauses: str) -> None:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name.rpartition('.')[0]}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(schema)}) {clauses}")
+
+
+@dataclass(frozen=True)
+class IcebergTable(CatalogTable):
+    """Each append records its key in the snapshot's summary, so a retry is skipped."""
+
+    def read_stream(
+        self, spark: SparkSession, schema: Schema, checkpoint: str | None = None
+    ) -> DataFrame:
+        self._create(spark, schema, f"USING {ICEBERG}")
         return spark.readStream.table(self.name).selectExpr(*schema)
 
     def append(self, rows: DataFrame, key: str | None = None) -> bool:
-        self._create(rows.sparkSession, dict(rows.dtypes))
-        if key and self._holds(rows.sparkSession, key):
+        self._create(rows.sparkSession, dict(rows.dtypes), f"USING {ICEBERG}")
+        snapshots = rows.sparkSession.table(f"{self.name}.snapshots")
+        if key and not snapshots.where(f"summary['{_WRITE_KEY}'] = {literal(key)}").isEmpty():
             return False
         rows.writeTo(self.name).option(f"snapshot-property.{_WRITE_KEY}", key or "").append()
         return True
 
-    def _holds(self, spark: SparkSession, key: str) -> bool:
-        snapshots = spark.table(f"{self.name}.snapshots")
-        return not snapshots.where(f"summary['{_WRITE_KEY}'] = {literal(key)}").isEmpty()
+    def replace(self, rows: DataFrame) -> DataFrame:
+        self._create(rows.sparkSession, dict(rows.dtypes), f"USING {ICEBERG}")
+        rows.writeTo(self.name).using(ICEBERG).replace()
+        return self.read(rows.sparkSession, dict(rows.dtypes))
+
+
+@dataclass(frozen=True)
+class FileTable(CatalogTable):
+    """Plain files under ``location``, listed in Spark's session catalog or a Hive metastore.
+
+    Every write goes to a new folder, and counts once the catalog points at it. Readers by name
+    therefore see whole writes even on an object store, where renaming is not atomic. A stream
+    follows the files instead, and can repeat rows of a writer that died while committing them.
+    """
+
+    file_format: str
+    location: str
+
+    def read_stream(
+        self, spark: SparkSession, schema: Schema, checkpoint: str | None = None
+    ) -> DataFrame:
+        Files(spark, self.location).make_folder(self.location)
+        reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
+        return reader.load(self.location, self.file_format)
+
+    def append(self, rows: DataFrame, key: str | None = None) -> bool:
+        """Add the rows as the partition ``batch = key``, unless the table has it."""
+        spark, key = rows.sparkSession, key or str(uuid.uuid4())
+        clauses = f"{self._storage(self.location)} PARTITIONED BY (batch)"
+        self._create(spark, {**dict(rows.dtypes), "batch": "string"}, clauses)
+        partition = f"PARTITION (batch = {literal(key)})"
+        if spark.sql(f"SHOW PARTITIONS {self.name} {partition}").collect():
+            return False
+        attempts = f"{self.location}/batch={key}"
+        finished = Files(spark, attempts).matching(f"{attempts}/*/_SUCCESS")
+        folder = parent_of(finished[0]) if finished else self._write(rows, attempts)
+        spark.sql(f"ALTER TABLE {self.name} ADD {partition} LOCATION {literal(folder)}")
+        return not finished
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Point the table at new rows with the same columns, and read it."""
+        spark, schema = rows.sparkSession, dict(rows.dtypes)
+        if self.exists(spark) and dict(spark.table(self.name).dtypes) != schema:
+            raise ValueError(f"The new rows do not have the columns of {self.name}")
+        folder = self._write(rows, self.location)
+        self._create(spark, schema, self._storage(folder))
+        spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(folder)}")
+        return self.read(spark, schema)
+
+    def _storage(self, folder: str) -> str:
+        return f"USING {self.file_format} LOCATION {literal(folder)}"
+
+    def _write(self, rows: DataFrame, parent: str) -> str:
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        rows.write.save(folder, self.file_format)
+        return folder
+
+
+@dataclass(frozen=True)
+class Namespace:
+    """A namespace whose tables share a format. Iceberg places its files itself."""
+
+    name: str
+    table_format: str
+    location: str
+
+    def table(self, name: str) -> IcebergTable | FileTable:
+        if self.table_format == ICEBERG:
+            return IcebergTable(f"{self.name}.{name}")
+        return FileTable(f"{self.name}.{name}", self.table_format, f"{self.location}/{name}")
 
-    def _create(self, spark: SparkSession, schema: Schema) -> None:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(schema)}) USING iceberg")
+    def publish_view(self, spark: SparkSession, name: str, query: str) -> DataFrame:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{name} AS {query}")
+        return spark.table(f"{self.name}.{name}")

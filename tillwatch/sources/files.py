@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,13 +32,34 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def modified_at(self, path: str) -> datetime:
+        millis = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted."""
         found = self._system.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def first_match(self, pattern: str) -> str | None:
+        found = self._system.globStatus(self._path(pattern))
+        return found[0].getPath().toString() if found else None
+
     def has_match(self, pattern: str) -> bool:
-        return bool(self._system.globStatus(self._path(pattern)))
+        return self.first_match(pattern) is not None
+
+    def sizes(self, path: str) -> dict[str, int]:
+        """The bytes of each data file at or under a path, by what follows that path in its own."""
+        found = {}
+        for status in self._system.listStatus(self._path(path)):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                found |= {f"/{name}{rest}": n for rest, n in self.sizes(f"{path}/{name}").items()}
+            else:
+                found["" if path.endswith(f"/{name}") else f"/{name}"] = status.getLen()
+        return found
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

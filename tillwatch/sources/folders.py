@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.sql import derive
-from tillwatch.functions.time import instant
+from tillwatch.functions.sql import is_one_of, literal
 from tillwatch.schemas import Schema, ddl, empty
-from tillwatch.sources.files import Files, publish, publish_partitions, staging_folder
-
-COMPACTED = "_compacted"
-_COLUMN_FOLDER = re.compile(r"/(?!batch|run=)[^/]+=")
-_REPLACED_LIST = "_replaced/files"
-_REPLACED = {"file_path": "string", "size_bytes": "bigint", "replaced_at": "timestamp"}
+from tillwatch.sources.files import Files, publish, publish_partitions, staging_folder, value_of
+from tillwatch.sources.generations import (
+    APPEND_PREFIX,
+    GENERATIONS,
+    Generation,
+    add_generation,
+    appends,
+    current,
+    generations,
+    replaced_by,
+)
+from tillwatch.sources.versions import current_version, is_versioned
 
 
 class Sink(Protocol):
@@ -35,8 +40,10 @@ class Table(Sink, Protocol):
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         """All rows."""
 
-    def read_stream(self, spark: SparkSession, schema: Schema) -> DataFrame:
-        """All rows from the first, then each append as it happens."""
+    def read_stream(
+        self, spark: SparkSession, schema: Schema, checkpoint: str | None = None
+    ) -> DataFrame:
+        """All rows from the first, then each append, for the stream with this ``checkpoint``."""
 
 
 @dataclass(frozen=True)
@@ -45,30 +52,67 @@ class Folder:
 
     An append appears all at once and is skipped if its key is already there, which turns a
     retried micro-batch into exactly one write. Unlike Spark's file sink, several streams and
-    batch jobs can share a folder. Any other Parquet file or folder can be read through it too.
+    batch jobs can share a folder. Compaction gathers appends into generations, which readers then
+    take in their place.
+
+    Any other Parquet file or folder can be read through it too, and so can the current version of
+    a table from ``versions``. ``stream_options`` go to Spark's file source.
     """
 
     path: str
     partition_by: str | None = None
+    stream_options: Mapping[str, object] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, key: str | None = None) -> bool:
-        name = f"batch={key or uuid.uuid4()}"
+        name = f"{APPEND_PREFIX}{key or uuid.uuid4()}"
         if not self.partition_by:
             return publish(rows, self.path, name)
         publish_partitions(rows, self.path, name, self.partition_by)
         return True
 
+    def replace(self, rows: DataFrame, now: datetime) -> None:
+        """Let the rows take the place of all that the table holds; later appends add to them."""
+        files, staging = Files(rows.sparkSession, self.path), staging_folder(self.path)
+        known = generations(files, self.path)
+        replaced = self.parts(files, known)
+        rows.write.parquet(staging, partitionBy=self.partition_by)
+        add_generation(files, self.path, staging, known, replaced, now)
+
     def read(self, spark: SparkSession, schema: Schema) -> DataFrame:
         files = Files(spark, self.path)
         if not files.exists(self.path):
             return empty(spark, schema)
-        listing = self.listing(spark)
-        paths = _paths(listing.live()) if listing.runs else [self.path]
+        if is_versioned(files, self.path):
+            return current_version(spark, self.path, schema)
+        if known := generations(files, self.path):
+            return self.read_parts(spark, schema, self.parts(files, known))
         reader = spark.read.schema(ddl(schema)).options(**self._layout(files))
-        return reader.parquet(*paths).selectExpr(*schema)
-
-    def read_stream(self, spark: SparkSession, schema: Schema) -> DataFrame:
+        return reader.parquet(self.path).selectExpr(*schema)
+
+    def parts(self, files: Files, known: Sequence[Generation]) -> list[str]:
+        """The names of the generations and later appends that together hold each row once."""
+        return current(known) + sorted(set(appends(files, self.path)) - replaced_by(known))
+
+    def read_parts(self, spark: SparkSession, schema: Schema, names: Sequence[str]) -> DataFrame:
+        """The rows of some of the :meth:`parts`."""
+        compacted = {"basePath": f"{self.path}/{GENERATIONS}"}
+        appended = {"basePath": self.path, **self._layout(Files(spark, self.path))}
+        rows = empty(spark, schema)
+        for is_generation, options in ((True, compacted), (False, appended)):
+            own = [name for name in names if name.startswith(GENERATIONS) == is_generation]
+            if own:
+                reader = spark.read.schema(ddl(schema)).options(**options)
+                stored = reader.parquet(*(f"{self.path}/{name}" for name in own))
+                rows = rows.union(stored.select(*(f"`{column}`" for column in schema)))
+        return rows
+
+    def read_stream(
+        self, spark: SparkSession, schema: Schema, checkpoint: str | None = None
+    ) -> DataFrame:
+        """A new stream starts from the generations there are, and from then on follows appends."""
         files = Files(spark, self.path)
+        if is_versioned(files, self.path):
+            raise ValueError(f"{self.path} is replaced rather than appended to; it has no stream")
         if files.is_file(self.path):
             # The file source takes a single file only when it is spelled as a glob.
             source = f"{self.path[:-1]}[{self.path[-1]}]"
@@ -77,67 +121,47 @@ class Folder:
             files.make_folder(source)
         # Spark puts partition columns last once it finds them, which may be after the start.
         stored = {name: kind for name, kind in schema.items() if name != self.partition_by}
-        stored = {**stored, **schema, "batch": "string"}
-        reader = spark.readStream.schema(ddl(stored)).options(**self._layout(files))
-        return reader.parquet(source).selectExpr(*schema)
 
-    def listing(self, spark: SparkSession) -> Listing:
-        """The table's files as they are now."""
-        runs = Files(spark, self.path).matching(f"{self.path}/{COMPACTED}/run=*")
-        return Listing(spark, self.path, runs)
+        def follow(pattern: str, columns: Schema, **options: object) -> DataFrame:
+            reader = spark.readStream.schema(ddl(columns))
+            return reader.options(**options, **self.stream_options).parquet(pattern)
+
+        appended = follow(source, {**stored, **schema, "batch": "string"}, **self._layout(files))
+        known = generations(files, self.path)
+        if not known or not (first := self._first_generation(spark, known[-1], checkpoint)):
+            return appended.selectExpr(*schema)
+        # Later generations hold rows that the stream has seen, or will see, as appends.
+        known = [generation for generation in known if generation.name <= first]
+        history = follow(
+            f"{self.path}/{{{','.join(sorted({*current(known), first}))}}}",
+            {**stored, "generation": "string", **schema},
+            basePath=f"{self.path}/{GENERATIONS}",
+        )
+        if replaced := replaced_by(known).intersection(appends(files, self.path)):
+            appended = appended.where(f"NOT {is_one_of(self._append_of_row(files), replaced)}")
+        return appended.selectExpr(*schema).union(history.selectExpr(*schema))
+
+    def _first_generation(
+        self, spark: SparkSession, newest: Generation, checkpoint: str | None
+    ) -> str | None:
+        """The generation that was the newest when the stream read its first batch, if any."""
+        if checkpoint is None:
+            raise ValueError(f"{self.path} has been compacted; name the stream's checkpoint")
+        progress = Files(spark, checkpoint)
+        if not progress.has_match(f"{checkpoint}/offsets/[0-9]*"):
+            progress.make_folder(f"{checkpoint}/started_at={value_of(newest.name)}")
+        starts = progress.matching(f"{checkpoint}/started_at=*")
+        return f"{GENERATIONS}/generation={value_of(starts[-1])}" if starts else None
+
+    def _append_of_row(self, files: Files) -> str:
+        root = urlsplit(files.uri(self.path)).path + "/"
+        path, root = (
+            f"url_decode(replace({uri}, '+', '%2B'))"
+            for uri in ("_metadata.file_path", literal(root))
+        )
+        relative = f"substring({path}, instr({path}, {root}) + length({root}))"
+        return f"regexp_replace({relative}, '((^|/){APPEND_PREFIX}[^/]*)/.*', '$1')"
 
     def _layout(self, files: Files) -> dict[str, bool]:
         """Partition discovery would skip files that another writer left beside the batches."""
         return {"recursiveFileLookup": files.has_match(f"{self.path}/*.parquet")}
-
-
-@dataclass(frozen=True)
-class Listing:
-    """A folder's data files, allowing for compaction.
-
-    Each of the ``runs`` is a hidden folder of rewritten files with a list of those they replace.
-    Batch reads prefer the rewritten files; streams keep following the appends, undisturbed.
-    """
-
-    spark: SparkSession
-    path: str
-    runs: Sequence[str]
-
-    def replaced(self) -> DataFrame:
-        """The files whose rows have been rewritten, and when that happened."""
-        if not self.runs:
-            return empty(self.spark, _REPLACED)
-        lists = (f"{run}/{_REPLACED_LIST}" for run in self.runs)
-        return self.spark.read.schema(ddl(_REPLACED)).parquet(*lists)
-
-    def live(self) -> DataFrame:
-        """The path and size of the files that together hold each row once."""
-        if not Files(self.spark, self.path).exists(self.path):
-            return self.replaced().drop("replaced_at")
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        stored = reader.load([self.path, *self.runs], format="binaryFile")
-        sizes = stored.selectExpr("path AS file_path", "length AS size_bytes")
-        return sizes.join(self.replaced(), "file_path", "left_anti")
-
-    def rewrite(self, files: DataFrame, count: int, now: datetime) -> None:
-        """Replace live files by ``count`` new ones. Fails if another run got there first."""
-        paths, staging = _paths(files), staging_folder(self.path)
-        self._require_own_layout(paths)
-        rows = self.spark.read.option("mergeSchema", True).parquet(*paths)
-        rows.repartition(count).write.parquet(staging)
-        derive(files, replaced_at=instant(now)).write.parquet(f"{staging}/{_REPLACED_LIST}")
-        run = f"{self.path}/{COMPACTED}/run={len(self.runs):09d}"
-        Files(self.spark, self.path).move(staging, run)
-
-    def _require_own_layout(self, paths: Sequence[str]) -> None:
-        """Refuse folders whose names hold column values, or whose rows a commit log selects."""
-        files = Files(self.spark, self.path)
-        (root,) = files.matching(self.path)
-        partitioned = any(_COLUMN_FOLDER.search(path, len(root)) for path in paths)
-        if partitioned or files.exists(f"{self.path}/_spark_metadata"):
-            raise ValueError(f"Cannot compact {self.path}: it is partitioned or a Spark file sink")
-
-
-def _paths(files: DataFrame) -> list[str]:
-    """File names only, which Spark holds for any scan as well."""
-    return [row.file_path for row in files.select("file_path").collect()]

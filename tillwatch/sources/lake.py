@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from tillwatch.sources.catalog import CatalogTable
+from tillwatch.sources.catalog import ICEBERG, Namespace
 from tillwatch.sources.folders import Folder, Table
 from tillwatch.sources.topics import FolderTopics, KafkaTopics, Topics
 
@@ -16,8 +17,10 @@ GOLD_NAME = "gold.fraud_alerts"
 class Lake:
     """Everything lives under ``root`` unless told otherwise.
 
-    ``brokers`` moves the topics to Kafka, ``catalog`` moves Silver and Gold to Iceberg, and the
-    paths point at Parquet data that already exists somewhere else.
+    ``brokers`` moves the topics to Kafka, and ``catalog`` makes Silver, Gold and the reporting
+    models named tables in ``table_format``. The paths point at Parquet data that already exists
+    somewhere else. ``batch_limits`` are the reader options that bound one batch from the topics,
+    such as ``maxBytesPerTrigger`` for folders and ``maxOffsetsPerTrigger`` for Kafka.
     """
 
     root: str
@@ -26,12 +29,14 @@ class Lake:
     topics_path: str | None = None
     silver_path: str | None = None
     gold_path: str | None = None
+    table_format: str = ICEBERG
+    batch_limits: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def topics(self) -> Topics:
         if self.brokers:
-            return KafkaTopics(self.brokers)
-        return FolderTopics(self.topics_path or self.path("topics"))
+            return KafkaTopics(self.brokers, self.batch_limits)
+        return FolderTopics(self.topics_path or self.path("topics"), self.batch_limits)
 
     @property
     def bronze(self) -> Folder:
@@ -45,6 +50,9 @@ class Lake:
     def gold(self) -> Table:
         return self._table(GOLD_NAME, self.gold_path)
 
+    def namespace(self, name: str) -> Namespace:
+        return Namespace(f"{self.catalog}.{name}", self.table_format, self.path(f"catalog/{name}"))
+
     def quarantine(self, job: str) -> Folder:
         return Folder(self.path(f"quarantine/{job}"))
 
@@ -56,5 +64,6 @@ class Lake:
 
     def _table(self, name: str, path: str | None) -> Table:
         if self.catalog and not path:
-            return CatalogTable(f"{self.catalog}.{name}")
+            namespace, table = name.split(".")
+            return self.namespace(namespace).table(table)
         return Folder(path or self.path(name.replace(".", "/")))

@@ -33,10 +33,11 @@ class FolderTopics:
     """Topics as ``topic=<name>`` Parquet folders, written exactly once."""
 
     path: str
+    stream_options: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def folder(self) -> Folder:
-        return Folder(self.path, partition_by="topic")
+        return Folder(self.path, "topic", self.stream_options)
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         return self.folder.read(spark, MESSAGES).where(is_one_of("topic", topics))
@@ -45,11 +46,12 @@ class FolderTopics:
         return self.folder.read_stream(spark, MESSAGES).where(is_one_of("topic", topics))
 
     def append(self, rows: DataFrame, key: str | None = None) -> bool:
-        # Each append is a partition of its own, so positions are unique without coordination.
+        # Each task of an append is a partition of its own, so positions are unique without
+        # coordination. Its rows are numbered topic by topic, which leaves no gaps within one.
         key = key or str(uuid.uuid4())
         records = derive(
-            rows,
-            partition_no=f"shiftrightunsigned(xxhash64({literal(key)}), 1)",
+            rows.sortWithinPartitions("topic"),
+            partition_no=f"shiftrightunsigned(xxhash64({literal(key)}, spark_partition_id()), 1)",
             offset_no="monotonically_increasing_id()",
             broker_ts="current_timestamp()",
         )

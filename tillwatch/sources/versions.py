@@ -50,6 +50,9 @@ class VersionedTable:
     def exists(self, spark: SparkSession, before: int | None = None) -> bool:
         return bool(self._folders(spark, "version", before))
 
+    def has_version(self, spark: SparkSession, version: int) -> bool:
+        return version in map(_number, self._folders(spark, "version"))
+
     def superseded(self, spark: SparkSession, before: int | None = None) -> dict[str, int]:
         """The folders, with their numbers, that reads as of ``before`` or later never need."""
         needed = _number(self._current(spark, before))
@@ -91,13 +94,13 @@ class KeyedTable(VersionedTable):
     keys: Sequence[str]
     fold_after: int = 24
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Insert or replace rows, one per key. Repeating a ``version`` writes nothing."""
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert or replace rows, one per key."""
         spark = changes.sparkSession
-        if not self.exists(spark, version):
-            self.replace(changes, version)
+        if not self.exists(spark):
+            self.replace(changes)
             return
-        self._store("changes", changes, version)
+        self._store("changes", changes, None, {"keys": list(self.keys)})
         pending = self._changes(spark, self._current(spark, None), None)
         if len(pending) >= self.fold_after:
             self.replace(self.read(spark), _number(pending[-1]))
@@ -146,3 +149,26 @@ class PartitionedTable:
 
     def _versions(self, spark: SparkSession) -> list[str]:
         return Files(spark, self.path).matching(f"{self.path}/{self.column}=*/version=*")
+
+
+def is_versioned(files: Files, path: str) -> bool:
+    """Whether the folder holds one of the kinds of table above."""
+    return files.has_match(f"{path}/version=*") or _partition_column(files, path) is not None
+
+
+def current_version(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The rows of whichever kind of versioned table the folder holds."""
+    files = Files(spark, path)
+    if column := _partition_column(files, path):
+        return PartitionedTable(path, column).read(spark, schema)
+    changes = files.matching(f"{path}/changes=*")
+    keys = files.read_notes(changes[-1])["keys"] if changes else ()
+    return KeyedTable(path, keys).read(spark).selectExpr(*schema)
+
+
+def _partition_column(files: Files, path: str) -> str | None:
+    """The column of a :class:`PartitionedTable`, judged by one of its folders."""
+    folder = files.first_match(f"{path}/*=*")
+    if folder and files.has_match(f"{folder}/version=*"):
+        return folder.rpartition("/")[2].partition("=")[0]
+    return None
