@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain_rules
-from tests.odd_tables import message, payload, request
+from tests.odd_tables import message, payload, request, transaction
 from tests.support import (
     CrashingOnce,
     assert_same_rows,
@@ -92,6 +92,28 @@ def test_a_crash_between_write_and_commit_loses_and_repeats_nothing(spark, tmp_p
     assert tuples(set_aside, "offset_no", "reason") == [(1, "malformed_body")]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    lake = Lake(str(tmp_path), batch_limits={"maxBytesPerTrigger": "1"})
+    for name in "abc":
+        sent = frame(spark, MESSAGES, [message(0, payload(transaction_id=name))])
+        lake.topics.folder.append(sent.coalesce(1))
+    Chain(spark, lake, drain=True).silver_writer().awaitTermination()
+    assert len(list((tmp_path / "silver" / "transactions").glob("batch=*"))) == 3
+    assert tuples(lake.silver.read(spark, SILVER), "transaction_id") == [("a",), ("b",), ("c",)]
+
+
+def test_alerts_without_a_total_are_quarantined_and_counted(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "tillwatch")
+    chain = Chain(spark, Lake(str(tmp_path)), drain=True)
+    rows = [transaction("a", 0, amount=None)] * 6 + [transaction("b", 60)]
+    chain.lake.silver.append(frame(spark, SILVER, rows))
+    chain.detector().awaitTermination()
+    chain.gold_writer().awaitTermination()
+    set_aside = chain.lake.quarantine("gold_writer").read(spark, QUARANTINED_MESSAGES)
+    assert tuples(set_aside, "reason") == [("bad_amount",)] * 10
+    assert "10 messages quarantined" in caplog.text
+
+
 def test_a_cutover_in_mid_burst_equals_a_run_under_the_new_key(spark, tmp_path):
     old, new = Lake(f"{tmp_path}/lakes/old"), Lake(f"{tmp_path}/lakes/new")
     inbox, sent = Folder(f"{tmp_path}/inbox"), []

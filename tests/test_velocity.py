@@ -16,7 +16,7 @@ from tillwatch.sources.datasets import load_silver
 from tillwatch.sources.folders import Folder
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.runner import Schedule, start_appending
-from tillwatch.streaming.velocity import LATE_REPORT, deduped_velocity, start_velocity_detector
+from tillwatch.streaming.velocity import LATE_REPORT, start_velocity_detector, topic_transactions
 
 
 def test_the_limit_and_the_window_edges(spark):
@@ -112,23 +112,24 @@ def test_a_running_detector_forgets_closed_windows(spark, tmp_path):
     finally:
         query.stop()
     kept = sorted((tmp_path / "stream" / "open_windows").glob("version=*"))
-    assert [int(folder.name[-1]) for folder in kept] == [0, 3, 4]
+    assert [int(folder.name[-1]) for folder in kept] == [3, 4]
     assert spark.read.parquet(str(kept[-1])).count() == 6
     assert alerts.read(spark, GOLD).count() == 40
 
 
-def test_repeats_are_recognized_after_a_crash(spark, tmp_path):
+@pytest.mark.parametrize("day", ["2026-01-15", "1969-06-15"])
+def test_repeats_are_recognized_after_a_crash(spark, tmp_path, day):
     topic, alerts = Folder(f"{tmp_path}/topic"), Folder(f"{tmp_path}/alerts")
     sink = CrashingOnce(alerts)
 
-    def arrive(*payloads):
-        topic.append(frame(spark, MESSAGES, (message(0, each) for each in payloads)).coalesce(1))
-        stream = deduped_velocity(topic.read_stream(spark, MESSAGES))
+    def arrive(**times):
+        sent = (payload(transaction_id=n, transaction_timestamp=day + t) for n, t in times.items())
+        topic.append(frame(spark, MESSAGES, (message(0, each) for each in sent)).coalesce(1))
+        stream = topic_transactions(topic.read_stream(spark, MESSAGES))
         schedule = Schedule(f"{tmp_path}/stream", drain=True)
-        start_appending(stream, sink, schedule).awaitTermination()
+        start_velocity_detector(stream, sink, schedule, once_each=True).awaitTermination()
 
     with pytest.raises(PySparkException, match="simulated crash"):
-        arrive(*(payload(transaction_id=name) for name in "abcdef"))
-    respelled = payload(transaction_id="a", transaction_timestamp="2026-01-15 17:00:00+07:00")
-    arrive(respelled, payload(transaction_timestamp="2026-01-15T11:00:00Z"))
+        arrive(**dict.fromkeys("abcdef", "T10:00:00Z"))
+    arrive(a=" 17:00:00+07:00", later="T11:00:00Z")
     assert tuples(alerts.read(spark, GOLD), "transaction_ids") == [(list("abcdef"),)] * 10

@@ -11,6 +11,7 @@ from tillwatch.functions.sql import derive, literal, named
 from tillwatch.functions.time import HOUR, elapsed
 from tillwatch.operators.features import TIE_ORDER, per_user, with_distance, with_previous
 from tillwatch.operators.velocity import ALERT_INPUTS, ATTRIBUTED, VelocityRule, velocity_alerts
+from tillwatch.schemas import EVIDENCE
 
 ALERT_TYPES = ("velocity", "high_amount", "geo_anomaly")
 HIGH_AMOUNT = Decimal(10_000_000)
@@ -46,10 +47,28 @@ def high_amount_alerts(silver: DataFrame, limit: Decimal = HIGH_AMOUNT) -> DataF
 
 
 def impossible_journeys(steps: DataFrame, cities: DataFrame, max_speed_kmh: float) -> DataFrame:
-    """The rows too far from their ``previous`` one for the time between, with ``JOURNEY``."""
-    journeys = derive(with_distance(steps, cities), **JOURNEY, alert_type="'geo_anomaly'")
+    """An alert for each row too far from its ``previous`` one for the time between.
+
+    Besides Gold's columns the result has the ``JOURNEY`` and its ``distance_km``.
+    """
+    listed = ("transaction_id", "source", "location_city")
+    ends = (
+        f"struct({', '.join(end + name for name in ('transaction_timestamp', *listed))})"
+        for end in ("previous.", "")
+    )
+    journeys = derive(with_distance(steps, cities), **JOURNEY)
     hours = elapsed("window_start", "window_end", HOUR)
-    return journeys.where(f"from_city <> to_city AND distance_km > {max_speed_kmh} * {hours}")
+    too_fast = journeys.where(f"from_city <> to_city AND distance_km > {max_speed_kmh} * {hours}")
+    total = narrowed("coalesce(previous.amount + amount, previous.amount, amount)")
+    return derive(too_fast, seen=f"sort_array(array({', '.join(ends)}))").selectExpr(
+        "user_id",
+        *JOURNEY,
+        "distance_km",
+        "2 AS txn_count",
+        f"{total} AS total_amount",
+        *(f"array_compact(seen.{column}) AS {name}" for name, column in zip(EVIDENCE, listed)),
+        "'geo_anomaly' AS alert_type",
+    )
 
 
 def geo_alerts(
@@ -57,25 +76,13 @@ def geo_alerts(
 ) -> DataFrame:
     """One alert per pair of a user's consecutive transactions that implies impossible travel.
 
-    A row in an unknown city breaks the chain. Besides Gold's columns the result has the
-    ``JOURNEY`` and its ``distance_km``.
+    A row in an unknown city breaks the chain.
     """
     steps = per_user(
         silver.selectExpr(*ALERT_INPUTS),
         lambda timeline: with_previous(timeline, (*TIE_ORDER, "source")),
     )
-    total = narrowed("coalesce(previous.amount + amount, previous.amount, amount)")
-    return impossible_journeys(steps, cities, max_speed_kmh).selectExpr(
-        "user_id",
-        *JOURNEY,
-        "distance_km",
-        "2 AS txn_count",
-        f"{total} AS total_amount",
-        "array_compact(array(from_id, to_id)) AS transaction_ids",
-        "array_compact(array(previous.source, source)) AS sources",
-        "array(from_city, to_city) AS cities",
-        "alert_type",
-    )
+    return impossible_journeys(steps, cities, max_speed_kmh)
 
 
 def all_alerts(

@@ -41,9 +41,15 @@ class HealthRule:
     breach: str
 
 
-def gauge(metric: str, label: str | None = None) -> Callable[[DataFrame], DataFrame]:
+@dataclass(frozen=True)
+class Gauge:
     """A measure: one metric's ``value``, optionally only for series with a label pair."""
-    return lambda samples: finite_samples(samples, metric).where(_labelled(label))
+
+    metric: str
+    label: str | None = None
+
+    def __call__(self, samples: DataFrame) -> DataFrame:
+        return finite_samples(samples, self.metric).where(_labelled(self.label))
 
 
 def gauges(label: str | None = None, **metrics: str) -> Callable[[DataFrame], DataFrame]:
@@ -82,14 +88,14 @@ WRITER_LAG = HealthRule(
     "SilverWriterLag",
     "critical",
     timedelta(minutes=15),
-    gauge("silver_writer_lag_seconds"),
+    Gauge("silver_writer_lag_seconds"),
     f"value > {MAX_WRITER_LAG_SECONDS}",
 )
 DETECTOR_DOWN = HealthRule(
     "FraudDetectionDown",
     "critical",
     timedelta(minutes=5),
-    gauge("up", "job=fraud-detection"),
+    Gauge("up", "job=fraud-detection"),
     "value = 0",
 )
 BROKER_DISK = HealthRule(
@@ -114,7 +120,7 @@ STALE_MAINTENANCE = HealthRule(
     "MaintenanceFailure",
     "critical",
     timedelta(hours=1),
-    gauge("maintenance_last_success_timestamp"),
+    Gauge("maintenance_last_success_timestamp"),
     f"value < (unix_micros(ts) - {micros(MAX_MAINTENANCE_AGE)}) / {micros(SECOND)}",
 )
 RULES = (
@@ -130,52 +136,55 @@ CRITICAL_RULES = tuple(rule for rule in RULES if rule.severity == "critical")
 
 
 def rule_points(samples: DataFrame, rules: Sequence[HealthRule]) -> DataFrame:
-    """Every rule's points, as ``alert``, ``series``, ``ts`` and ``breach``."""
-    points = (
-        rule.measure(samples).selectExpr(
-            f"{literal(rule.alert)} AS alert", "series", "ts", f"({rule.breach}) IS TRUE AS breach"
-        )
-        for rule in rules
-    )
-    return reduce(DataFrame.union, points)
+    """Every rule's points, as ``alert``, ``series``, ``ts`` and ``breach``.
+
+    The rules that test a single gauge share one scan.
+    """
 
+    def verdict(rule: HealthRule) -> str:
+        return f"struct({literal(rule.alert)} AS alert, ({rule.breach}) IS TRUE AS breach)"
 
-def with_runs(points: DataFrame, opened: str = "ts") -> DataFrame:
-    """Place each point in its run.
+    def if_watched(rule: HealthRule) -> str:
+        watched = f"metric = {literal(rule.measure.metric)} AND {_labelled(rule.measure.label)}"
+        return f"IF({watched}, {verdict(rule)}, NULL)"
 
-    Adds the ``previous`` point, whether this one ``continues`` its run, that run's start as
-    ``previous_since``, and this point's own ``pending_since``, null unless it breaches.
-    ``opened`` is the start of a run that no earlier point here belongs to.
-    """
+    simple = [rule for rule in rules if isinstance(rule.measure, Gauge)]
+    points = [
+        rule.measure(samples).selectExpr("series", "ts", f"{verdict(rule)} AS verdict")
+        for rule in rules
+        if rule not in simple
+    ]
+    if simple:
+        values = finite_samples(samples, *(rule.measure.metric for rule in simple))
+        verdicts = f"explode(array({', '.join(map(if_watched, simple))})) AS verdict"
+        points.append(values.selectExpr("series", "ts", verdicts).where("verdict IS NOT NULL"))
+    return reduce(DataFrame.union, points).select("verdict.alert", "series", "ts", "verdict.breach")
+
+
+def with_runs(points: DataFrame) -> DataFrame:
+    """Add ``pending_since``, the start of the point's run; null unless it breaches."""
     close = f"{micros_between('previous.ts', 'ts')} <= {micros(MAX_SCRAPE_GAP)}"
     continues = f"(breach AND previous.breach AND {close}) IS TRUE"
 
     def trace(timeline: Timeline) -> Timeline:
-        linked = timeline.greatest_before([opened], previous="struct(ts, breach)").settled()
-        start = f"IF(breach AND NOT ({continues}), {opened}, NULL)"
+        linked = timeline.greatest_before(previous="struct(ts, breach)").settled()
+        start = f"IF(breach AND NOT ({continues}), ts, NULL)"
         return linked.greatest_before(["previous.ts"], previous_since=start)
 
     runs = over_timelines(points, ["alert", "series"], "unix_micros(ts)", trace, micros(HOUR))
-    return derive(
-        derive(runs, continues=continues),
-        pending_since=f"CASE WHEN continues THEN previous_since WHEN breach THEN {opened} END",
-    )
-
-
-def has_held(rules: Sequence[HealthRule], since: str, until: str) -> str:
-    """Whether the time between two instants reaches the hold of the row's ``alert``."""
-    hold = lookup("alert", {rule.alert: micros(rule.hold) for rule in rules})
-    return f"({micros_between(since, until)} >= {hold}) IS TRUE"
+    since = f"CASE WHEN {continues} THEN previous_since WHEN breach THEN ts END"
+    return runs.selectExpr(*points.columns, f"{since} AS pending_since")
 
 
 def firing_periods(samples: DataFrame, rules: Sequence[HealthRule] = RULES) -> DataFrame:
     """One row per run that fired: when it began, when it fired and when it was last seen."""
     severity = lookup("alert", {rule.alert: rule.severity for rule in rules})
+    hold = lookup("alert", {rule.alert: micros(rule.hold) for rule in rules})
     points = rule_points(samples, rules)
     # Looking for busy series reads the points again, and some are costly to derive.
     return (
         with_runs(points if is_small(points) else materialize(points))
-        .where(has_held(rules, "pending_since", "ts"))
+        .where(f"{micros_between('pending_since', 'ts')} >= {hold}")
         .groupBy("alert", *named(severity=severity), "series", "pending_since")
         .agg(*named(fired_at="min(ts)", last_seen_at="max(ts)"))
     )

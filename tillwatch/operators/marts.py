@@ -52,9 +52,8 @@ def user_summary(staging: DataFrame) -> DataFrame:
 def user_facts(staging: DataFrame) -> DataFrame:
     """Each transaction as three facts about its user: its source, its city and its day.
 
-    Facts have a fixed size and merge in any order, so a busy user is combined before the shuffle
-    and a stream can keep them. The source fact carries the figures. A day is one bit in a
-    stretch of 64 days.
+    Facts have a fixed size and merge in any order, so a busy user is combined before the shuffle.
+    The source fact carries the figures. A day is one bit in a stretch of 64 days.
     """
     day = f"unix_date({EVENT_DAY})"
     figures = "1L, bigint(amount IS NOT NULL), amount, transaction_timestamp, transaction_timestamp"

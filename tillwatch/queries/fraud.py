@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.contracts import ALERT_TOPIC
 from tillwatch.functions.time import utc_month
-from tillwatch.operators import fraud_rules, velocity
+from tillwatch.operators import fraud_rules, marts, velocity
 from tillwatch.operators.casework import final_verdicts
 from tillwatch.operators.messages import read_back_alerts
 from tillwatch.plans.gold import backfill
@@ -19,7 +19,8 @@ from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.versions import VersionedTable
 from tillwatch.streaming import fraud
-from tillwatch.streaming.replay import in_parts, replay
+from tillwatch.streaming.chain import Chain
+from tillwatch.streaming.replay import deliveries, in_parts, replay
 from tillwatch.streaming.runner import Schedule
 from tillwatch.streaming.velocity import start_velocity_detector
 
@@ -59,12 +60,13 @@ def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _EVIDENCE_SQL = """coalesce(list({0} ORDER BY transaction_timestamp, transaction_id NULLS FIRST,
     source NULLS FIRST, location_city NULLS FIRST) FILTER ({0} IS NOT NULL), [])"""
+_ALERT_SQL = f"""user_id, window_start, window_end, CAST(count(*) AS INT) AS txn_count,
+    CAST(sum(amount) AS DECIMAL(18, 2)) AS total_amount,
+    {_EVIDENCE_SQL.format("transaction_id")} AS transaction_ids,
+    {_EVIDENCE_SQL.format("source")} AS sources,
+    {_EVIDENCE_SQL.format("location_city")} AS cities"""
 VELOCITY_ALERTS_SQL = f"""
-SELECT user_id, window_start, window_end, CAST(count(*) AS INT) AS txn_count,
-       CAST(sum(amount) AS DECIMAL(18, 2)) AS total_amount,
-       {_EVIDENCE_SQL.format("transaction_id")} AS transaction_ids,
-       {_EVIDENCE_SQL.format("source")} AS sources,
-       {_EVIDENCE_SQL.format("location_city")} AS cities, 'velocity' AS alert_type
+SELECT {_ALERT_SQL}, 'velocity' AS alert_type
 FROM {WINDOWED_SQL} GROUP BY user_id, window_start, window_end HAVING count(*) > 5
 """
 
@@ -99,7 +101,7 @@ def velocity_late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read(spark, GOLD).drop(*EVIDENCE, "detected_at")
 
 
-MONTHLY_BATCH_ALERTS_SQL = f"""
+_MONTHLY_BATCH_EVIDENCE_SQL = f"""
 WITH batched AS (
     SELECT *, date_trunc('month', ingested_at AT TIME ZONE 'UTC') AS batch FROM {WINDOWED_SQL}
 ),
@@ -109,12 +111,14 @@ marks AS (
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 15 MINUTE AS at_start
     FROM batched GROUP BY batch
 )
-SELECT user_id, window_start, window_end, CAST(count(*) AS INT) AS txn_count,
-       CAST(sum(amount) AS DECIMAL(18, 2)) AS total_amount, 'velocity' AS alert_type
+SELECT {_ALERT_SQL}, 'velocity' AS alert_type
 FROM batched JOIN marks USING (batch)
 WHERE (at_start IS NULL OR window_end > at_start) AND window_end <= at_end
 GROUP BY user_id, window_start, window_end HAVING count(*) > 5
 """
+MONTHLY_BATCH_ALERTS_SQL = f"""
+SELECT * EXCLUDE (transaction_ids, sources, cities) FROM ({_MONTHLY_BATCH_EVIDENCE_SQL})
+"""
 
 
 def velocity_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,15 +198,18 @@ def geo_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         silver,
         in_parts(silver, "ingested_at"),
-        lambda stream: fraud.start_travel_detector(stream, cities, alerts, schedule),
+        lambda stream: fraud.start_travel_detector(
+            stream, cities, alerts, schedule, columns=fraud.TRAVEL_ALERTS
+        ),
     )
     return alerts.read(spark, fraud.TRAVEL_ALERTS)
 
 
-TRAVEL_ALERTS_SQL = f"""
+_JOURNEYS_SQL = f"""
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY
-        ingested_at, transaction_timestamp, transaction_id NULLS FIRST, location_city) AS n
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ingested_at, transaction_timestamp,
+               transaction_id NULLS FIRST, location_city, amount NULLS FIRST, source NULLS FIRST) n,
+           struct_pack(transaction_timestamp, transaction_id, source, location_city, amount) AS own
     FROM {ATTRIBUTED_SQL}
     WHERE location_city IN (SELECT city FROM city_locations WHERE lat + lon IS NOT NULL)
 ),
@@ -210,7 +217,8 @@ accepted AS (SELECT * FROM numbered QUALIFY us = max(us) OVER (PARTITION BY user
 journeys AS (
     SELECT user_id, lag(transaction_timestamp) OVER w AS window_start,
            transaction_timestamp AS window_end, lag(transaction_id) OVER w AS from_id,
-           transaction_id AS to_id, lag(location_city) OVER w AS from_city, location_city AS to_city
+           transaction_id AS to_id, lag(location_city) OVER w AS from_city,
+           location_city AS to_city, [lag(own) OVER w, own] AS ends
     FROM accepted WINDOW w AS (PARTITION BY user_id ORDER BY n)
 )
 SELECT j.*, {DISTANCE_SQL} AS distance_km, 'geo_anomaly' AS alert_type
@@ -218,6 +226,28 @@ FROM journeys j
 JOIN city_locations a ON a.city = from_city JOIN city_locations b ON b.city = to_city
 WHERE distance_km > 900 * (epoch_us(window_end) - epoch_us(window_start)) / 3.6e9
 """
+TRAVEL_ALERTS_SQL = f"SELECT * EXCLUDE (ends) FROM ({_JOURNEYS_SQL})"
+
+
+def all_alerts_to_gold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream Silver month by month through all three rules and the alert topic; return Gold."""
+    lake, cities = Lake(scratch_folder(spark, "alerts")), load(spark, data_dir, "city_locations")
+    for _ in deliveries(_arrivals(spark, data_dir), utc_month("ingested_at"), lake.silver):
+        Chain(spark, lake, drain=True).run_detectors(cities)
+    gold = lake.gold.read(spark, GOLD)
+    VersionedTable(lake.path("models/alert_mart")).replace(marts.alert_mart(gold))
+    return gold.drop("detected_at")
+
+
+STREAMED_GOLD_SQL = f"""
+SELECT * FROM (
+    ({_MONTHLY_BATCH_EVIDENCE_SQL}) UNION ALL ({HIGH_AMOUNT_ALERTS_SQL}) UNION ALL
+    SELECT {_ALERT_SQL}, alert_type
+    FROM (SELECT *, unnest(ends, recursive := true)
+          FROM (SELECT *, row_number() OVER () AS journey FROM ({_JOURNEYS_SQL})))
+    GROUP BY journey, user_id, window_start, window_end, alert_type
+) WHERE total_amount IS NOT NULL
+"""
 
 
 def backfill_gold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

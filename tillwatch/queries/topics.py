@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.contracts import ALERT_TOPIC, PAYLOAD_FIELDS, TRANSACTION_TOPICS
-from tillwatch.functions.sql import is_one_of
+from tillwatch.functions.sql import derive, is_one_of
 from tillwatch.operators.audits import offset_gaps, unsound_messages
 from tillwatch.operators.messages import decode_alerts, decode_transactions
 from tillwatch.plans import gold, silver
@@ -16,8 +16,8 @@ from tillwatch.sources.lake import Lake
 from tillwatch.sources.scratch import scratch_folder
 from tillwatch.sources.versions import PartitionedTable
 from tillwatch.streaming import ingestion
-from tillwatch.streaming.runner import Schedule, start_appending
-from tillwatch.streaming.velocity import deduped_velocity
+from tillwatch.streaming.runner import Schedule
+from tillwatch.streaming.velocity import start_velocity_detector, topic_transactions
 
 _TRANSACTIONS = is_one_of("topic", TRANSACTION_TOPICS)
 _ALERTS = is_one_of("topic", [ALERT_TOPIC])
@@ -144,10 +144,11 @@ def deduped_velocity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the velocity rule on the topics with resubmissions dropped; return the stored alerts."""
     lake = Lake(scratch_folder(spark, "deduped"))
     messages = load_stream(spark, data_dir, "transaction_messages").where(_TRANSACTIONS)
-    alerts = deduped_velocity(messages)
+    # Copies may disagree on the amount, so these alerts state no total.
+    transactions = derive(topic_transactions(messages), amount=f"CAST(NULL AS {SILVER['amount']})")
     schedule = Schedule(lake.checkpoint("detector"), drain=True)
-    start_appending(alerts, lake.gold, schedule).awaitTermination()
-    return lake.gold.read(spark, dict(alerts.dtypes))
+    start_velocity_detector(transactions, lake.gold, schedule, once_each=True).awaitTermination()
+    return lake.gold.read(spark, GOLD).drop("total_amount", "sources", "cities", "detected_at")
 
 
 DEDUPED_VELOCITY_SQL = f"""

@@ -1,21 +1,27 @@
-"""The whole chain: requests, topics, Silver, the velocity rule, the alert topic and Gold."""
+"""The whole chain: requests, topics, Silver, the fraud rules, the alert topic and Gold."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.contracts import ALERT_TOPIC, TRANSACTION_TOPICS
 from tillwatch.functions.cipher import TokenKey
+from tillwatch.operators.fraud_rules import HIGH_AMOUNT, MAX_SPEED_KMH
 from tillwatch.operators.velocity import VelocityRule
 from tillwatch.schemas import SILVER
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.lake import Lake
-from tillwatch.streaming.fraud import AlertPublisher
+from tillwatch.streaming.fraud import (
+    AlertPublisher,
+    start_high_amount_detector,
+    start_travel_detector,
+)
 from tillwatch.streaming.ingestion import start_gateway, start_gold_writer, start_silver_writer
 from tillwatch.streaming.runner import Schedule
 from tillwatch.streaming.velocity import start_velocity_detector
@@ -23,7 +29,7 @@ from tillwatch.streaming.velocity import start_velocity_detector
 
 @dataclass(frozen=True)
 class Chain:
-    """The four stages on one lake. Each has its own checkpoint and can run or resume alone."""
+    """The stages on one lake. Each has its own checkpoint and can run or resume alone."""
 
     spark: SparkSession
     lake: Lake
@@ -45,30 +51,68 @@ class Chain:
     def detector(
         self, rule: VelocityRule = VelocityRule(), max_clock_skew: timedelta | None = None
     ) -> StreamingQuery:
-        silver = self.lake.silver.read_stream(self.spark, SILVER)
-        alerts, schedule = AlertPublisher(self.lake.topics), self.schedule("detector")
         late = Folder(self.lake.path("late_rows"))
-        return start_velocity_detector(silver, alerts, schedule, rule, late, max_clock_skew)
+        return start_velocity_detector(*self._detecting("detector"), rule, late, max_clock_skew)
+
+    def high_amount_detector(self, limit: Decimal = HIGH_AMOUNT) -> StreamingQuery:
+        return start_high_amount_detector(*self._detecting("high_amount_detector"), limit)
+
+    def travel_detector(
+        self, cities: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH
+    ) -> StreamingQuery:
+        silver, alerts, schedule = self._detecting("travel_detector")
+        return start_travel_detector(silver, cities, alerts, schedule, max_speed_kmh)
 
     def gold_writer(self) -> StreamingQuery:
         messages = self.lake.topics.read_stream(self.spark, [ALERT_TOPIC])
         quarantine, schedule = self.lake.quarantine("gold_writer"), self.schedule("gold_writer")
         return start_gold_writer(messages, self.lake.gold, quarantine, schedule)
 
-    def run(self, requests: DataFrame, key: TokenKey, rule: VelocityRule = VelocityRule()) -> None:
-        """Drain the stages one after another, or run them together until one stops or fails."""
-        stages = (
-            lambda: self.gateway(requests, key),
-            self.silver_writer,
-            lambda: self.detector(rule),
-            self.gold_writer,
+    def run(
+        self,
+        requests: DataFrame,
+        key: TokenKey,
+        rule: VelocityRule = VelocityRule(),
+        max_clock_skew: timedelta | None = None,
+    ) -> None:
+        """Take requests through Silver and the velocity rule to Gold."""
+        self._run(
+            [lambda: self.gateway(requests, key)],
+            [self.silver_writer],
+            [lambda: self.detector(rule, max_clock_skew)],
+            [self.gold_writer],
         )
+
+    def run_detectors(
+        self,
+        cities: DataFrame,
+        rule: VelocityRule = VelocityRule(),
+        max_clock_skew: timedelta | None = None,
+        amount_limit: Decimal = HIGH_AMOUNT,
+        max_speed_kmh: float = MAX_SPEED_KMH,
+    ) -> None:
+        """Take Silver's appends through all three rules and the alert topic to Gold."""
+        detectors = [
+            lambda: self.detector(rule, max_clock_skew),
+            lambda: self.high_amount_detector(amount_limit),
+            lambda: self.travel_detector(cities, max_speed_kmh),
+        ]
+        self._run(detectors, [self.gold_writer])
+
+    def _detecting(self, job: str) -> tuple[DataFrame, AlertPublisher, Schedule]:
+        schedule = self.schedule(job)
+        silver = self.lake.silver.read_stream(self.spark, SILVER, schedule.checkpoint)
+        return silver, AlertPublisher(self.lake.topics), schedule
+
+    def _run(self, *steps: Iterable[Callable[[], StreamingQuery]]) -> None:
+        """Drain the steps one after another, or run them together until one stops or fails."""
         running = []
         try:
-            for stage in stages:
-                running.append(stage())
-                if self.drain:
-                    running[-1].awaitTermination()
+            for stages in steps:
+                for stage in stages:
+                    running.append(stage())
+                for query in running if self.drain else ():
+                    query.awaitTermination()
             _await_any(running)
         finally:
             for query in running:

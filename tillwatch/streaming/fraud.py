@@ -1,11 +1,13 @@
 """Streams that assess each transaction as it arrives.
 
 The stateful ones expect batches in ``ingested_at`` order that never split one ``ingested_at``,
-which is how the Silver writer's appends arrive.
+which is how the Silver writer's appends arrive. All rows of one user and arrival share their
+history, so it is worked out once for them and joined back, and a busy user is no bottleneck.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -14,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.moments import MOMENTS, contributions, with_zscore
 from tillwatch.functions.sql import derive, named
-from tillwatch.operators.features import places
+from tillwatch.operators.features import per_user, places, with_previous
 from tillwatch.operators.fraud_rules import (
     HIGH_AMOUNT,
     JOURNEY,
@@ -24,12 +26,13 @@ from tillwatch.operators.fraud_rules import (
     stamped,
 )
 from tillwatch.operators.messages import encode_alerts
-from tillwatch.operators.timelines import over_timelines
+from tillwatch.operators.timelines import Timeline, over_timelines
 from tillwatch.operators.velocity import ATTRIBUTED
-from tillwatch.schemas import SILVER
+from tillwatch.schemas import GOLD, SILVER, Schema
 from tillwatch.sources.folders import Sink
-from tillwatch.streaming.memory import start_with_profiles
-from tillwatch.streaming.runner import Schedule, start_appending
+from tillwatch.sources.scratch import materialize, stored
+from tillwatch.streaming.positions import POSITION, earlier_positions
+from tillwatch.streaming.runner import MicroBatch, Schedule, start, start_appending
 
 _SCORED = ("transaction_id", "user_id", "ingested_at", "amount")
 AMOUNT_SCORES = {
@@ -43,7 +46,8 @@ TRAVEL_ALERTS = {
     "distance_km": "double",
     "alert_type": "string",
 }
-_ARRIVAL = "unix_micros(ingested_at)"
+_ARRIVAL = ["user_id", "ingested_at"]
+_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -69,48 +73,81 @@ def start_travel_detector(
     alerts: Sink,
     schedule: Schedule,
     max_speed_kmh: float = MAX_SPEED_KMH,
+    columns: Schema = GOLD,
 ) -> StreamingQuery:
-    """Append ``TRAVEL_ALERTS`` for rows too far from the user's last known position.
+    """Append an alert for each row too far from the user's last known position.
 
     The position is the located row with the newest event time so far. A row older than it is
-    skipped; any other is compared with it and then takes its place.
+    skipped; any other is compared with it and then takes its place. Alerts have Gold's
+    ``columns``, or those of ``TRAVEL_ALERTS`` to show the journey instead.
     """
-    ties = ("transaction_timestamp", "transaction_id", "location_city")
-    position = "struct(transaction_timestamp, ingested_at, transaction_id, location_city)"
 
-    def advance(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        steps = over_timelines(
-            rows, ["user_id"], _ARRIVAL, lambda line: line.greatest_before(ties, previous=position)
-        ).where("is_new AND transaction_timestamp >= previous.transaction_timestamp")
-        positions = rows.groupBy("user_id").agg(*named(position=f"max({position})"))
-        journeys = impossible_journeys(steps, cities, max_speed_kmh)
-        return journeys.selectExpr(*TRAVEL_ALERTS), positions.select("user_id", "position.*")
+    def handle(batch: MicroBatch) -> None:
+        with stored(batch.rows) as rows:
+            journeys = impossible_journeys(arrival_steps(rows), cities, max_speed_kmh)
+            alerts.append(stamped(journeys).selectExpr(*columns), batch.key)
 
     located = (
         silver.where(ATTRIBUTED)
-        .selectExpr("user_id", "ingested_at", *ties)
+        .select("user_id", *POSITION)
         .join(places(cities).selectExpr("city AS location_city"), "location_city", "left_semi")
     )
-    return start_with_profiles(located, ["user_id"], advance, alerts.append, schedule)
+    return start(located.unionByName(earlier_positions(located)), handle, schedule)
+
+
+def arrival_steps(rows: DataFrame) -> DataFrame:
+    """The rows that no earlier arrival overtook in event time, each with the ``previous`` one."""
+    known = _with_arrival_history(
+        rows,
+        {"newest": "max(transaction_timestamp)"},
+        "unix_micros(ingested_at)",
+        lambda timeline: timeline.greatest_before(known_until="newest"),
+    )
+    in_order = known.where("known_until IS NULL OR transaction_timestamp >= known_until")
+    steps = materialize(in_order.select(rows.columns))
+    return per_user(steps, lambda timeline: with_previous(timeline, POSITION[1:]))
 
 
 def start_amount_scorer(silver: DataFrame, scores: Sink, schedule: Schedule) -> StreamingQuery:
     """Append ``AMOUNT_SCORES``: each amount against those that arrived strictly before it.
 
-    A user's profile is four exact sums, so scores don't depend on where batches are cut.
+    A user's profile is four exact sums in Spark's state store, so scores don't depend on where
+    batches are cut. Each batch holds its rows and, without an arrival time, their users' profiles.
     """
 
-    def advance(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        own = {name: name for name in MOMENTS}
-        history = over_timelines(
-            rows, ["user_id"], _ARRIVAL, lambda timeline: timeline.earlier_totals(**own)
-        )
-        scored = with_zscore(history.where("is_new")).selectExpr(
-            *_SCORED, "coalesce(amount_count, 0) AS prior_count", "zscore"
-        )
-        sums = {name: f"sum({name})" for name in MOMENTS}
-        return scored, rows.groupBy("user_id").agg(*named(ingested_at="max(ingested_at)", **sums))
+    def handle(batch: MicroBatch) -> None:
+        with stored(batch.rows) as rows:
+            scores.append(arrival_scores(rows), batch.key)
 
     amounts = silver.where("user_id IS NOT NULL AND amount IS NOT NULL").selectExpr(*_SCORED)
     moments = derive(amounts, **contributions())
-    return start_with_profiles(moments, ["user_id"], advance, scores.append, schedule)
+    profiles = moments.groupBy("user_id").agg(*named(**{name: f"sum({name})" for name in MOMENTS}))
+    both = moments.unionByName(profiles, allowMissingColumns=True)
+    return start(both, handle, schedule, "update")
+
+
+def arrival_scores(rows: DataFrame) -> DataFrame:
+    """Score a batch's rows by taking its arrivals back out of the profiles, the latest first."""
+    later = _with_arrival_history(
+        rows,
+        {f"own_{name}": f"sum(IF(amount IS NULL, {name}, -{name}))" for name in MOMENTS},
+        f"coalesce(-unix_micros(ingested_at), {-(2**62)})",
+        lambda line: line.earlier_totals(**{f"later_{name}": f"own_{name}" for name in MOMENTS}),
+    )
+    history = derive(later, **{name: f"later_{name} + own_{name}" for name in MOMENTS})
+    scored = with_zscore(history.where("amount IS NOT NULL"))
+    return scored.selectExpr(*_SCORED, "amount_count AS prior_count", "zscore")
+
+
+def _with_arrival_history(
+    rows: DataFrame, summary: Mapping[str, str], at: str, compute: Callable[[Timeline], Timeline]
+) -> DataFrame:
+    """Summarize each user's arrivals, run along those, and add the results to the rows.
+
+    The rows of one arrival are salted, and its result is copied once for each salt they use.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = derive(rows, salt=f"pmod(xxhash64(*), {_SALTS_PER_TASK * tasks})")
+    arrivals = salted.groupBy(*_ARRIVAL).agg(*named(**summary, salts="collect_set(salt)"))
+    history = over_timelines(materialize(arrivals), ["user_id"], at, compute)
+    return salted.join(derive(history, salt="explode(salts)").drop("salts"), [*_ARRIVAL, "salt"])

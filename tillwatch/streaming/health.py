@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillwatch.functions.sql import derive, named
-from tillwatch.operators.health import CRITICAL_RULES, HealthRule, has_held, rule_points, with_runs
+from tillwatch.functions.sql import derive
+from tillwatch.functions.time import micros
+from tillwatch.operators.health import CRITICAL_RULES, MAX_SCRAPE_GAP, HealthRule, rule_points
+from tillwatch.schemas import ddl
 from tillwatch.sources.folders import Sink
-from tillwatch.streaming.memory import start_with_profiles
-from tillwatch.streaming.runner import Schedule
+from tillwatch.streaming.runner import Schedule, start_appending
 
 NOTIFICATIONS = {
     "alert": "string",
@@ -30,30 +33,40 @@ def start_notifier(
 ) -> StreamingQuery:
     """Append ``firing`` when a run reaches its hold and ``resolved`` at the next point outside it.
 
-    Batches must come in ``ts`` order, and each rule must test single samples. All that is kept
-    of a series is its last point and the start of that point's run.
+    Batches must come in ``ts`` order, and each rule must test single samples. Spark's state store
+    keeps each series' last point and the start of that point's run. A task holds one entry per
+    scrape of one series, however often a sample is repeated.
     """
+    holds, max_gap = {rule.alert: micros(rule.hold) for rule in rules}, micros(MAX_SCRAPE_GAP)
 
-    def advance(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-        runs = with_runs(points, opened="opened")
-        judged = derive(
-            runs.where("is_new"),
-            was_firing=f"previous.breach AND {has_held(rules, 'previous_since', 'previous.ts')}",
-            is_firing=has_held(rules, "pending_since", "ts"),
-        )
-        changes = judged.selectExpr(
-            "alert",
-            "series",
-            "ts AS changed_at",
-            """stack(2,
-                'firing', pending_since, is_firing AND NOT (continues AND was_firing),
-                'resolved', previous_since, was_firing AND NOT continues
-            ) AS (state, pending_since, happened)""",
-        )
-        last = runs.groupBy("alert", "series").agg(
-            *named(ts="max(ts)", breach="max_by(breach, ts)", opened="max_by(pending_since, ts)")
-        )
-        return changes.where("happened").selectExpr(*NOTIFICATIONS), last
+    def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        points = {at: breach for chunk in chunks for at, breach in zip(chunk.us, chunk.breach)}
+        (last, since), hold, changes = state.getOption or (None, None), holds[key[0]], []
+        for at, breach in sorted(points.items()):
+            was_firing = since is not None and last - since >= hold
+            if not (breach and since is not None and at - last <= max_gap):
+                if was_firing:
+                    changes.append((*key, since, "resolved", at))
+                since, was_firing = at if breach else None, False
+            if breach and not was_firing and at - since >= hold:
+                changes.append((*key, since, "firing", at))
+            last = at
+        state.update((last, since))
+        if changes:
+            yield pd.DataFrame(changes, columns=list(NOTIFICATIONS))
 
-    points = derive(rule_points(samples, rules), opened="ts")
-    return start_with_profiles(points, ["alert", "series"], advance, notifications.append, schedule)
+    times = ("pending_since", "changed_at")
+    changes = (
+        rule_points(samples, rules)
+        .selectExpr("alert", "series", "unix_micros(ts) AS us", "breach")
+        .groupBy("alert", "series")
+        .applyInPandasWithState(
+            track,
+            ddl({**NOTIFICATIONS, **dict.fromkeys(times, "bigint")}),
+            "last bigint, since bigint",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    timed = derive(changes, **{name: f"timestamp_micros({name})" for name in times})
+    return start_appending(timed, notifications, schedule)

@@ -5,25 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.marts import FACT_KEY, merge_facts, summarize_facts, user_facts
+from tillwatch.functions.money import TOTAL, mean
+from tillwatch.functions.sql import named
+from tillwatch.operators.marts import EVENT_DAY
 from tillwatch.sources.versions import KeyedTable
-from tillwatch.streaming.memory import start_with_profiles
-from tillwatch.streaming.runner import Schedule
+from tillwatch.streaming.runner import Schedule, start
 
 
 def start_user_summary(silver: DataFrame, mart: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Upsert the users that each batch touches, from the same facts as ``marts.user_summary``.
+    """Upsert the rows of ``marts.user_summary`` for the users that each batch touches.
 
-    Streams have no ``count(DISTINCT)``, and ``dropDuplicates`` would send all of a busy user's
-    rows from one source to a single task. Facts are combined before they are shuffled.
+    The figures live in Spark's state store, and a busy user's rows are combined before the
+    shuffle. Streams have no ``count(DISTINCT)``, so sources, cities and days are kept as sets.
     """
-
-    def advance(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        merged = merge_facts(facts)
-        return summarize_facts(merged), merged
-
-    def upsert(summaries: DataFrame, _: str) -> None:
-        # The rows hold totals rather than increments, so a retry needs no key to be harmless.
-        mart.upsert(summaries)
-
-    return start_with_profiles(user_facts(silver), ["user_id"], advance, upsert, schedule, FACT_KEY)
+    summaries = silver.groupBy("user_id").agg(
+        *named(
+            total_transactions="count(*)",
+            source_count="bigint(size(collect_set(source)))",
+            total_amount=f"CAST(sum(amount) AS {TOTAL})",
+            avg_amount=mean("amount"),
+            first_transaction_at="min(transaction_timestamp)",
+            last_transaction_at="max(transaction_timestamp)",
+            unique_cities="bigint(size(collect_set(location_city)))",
+            active_days=f"bigint(size(collect_set({EVENT_DAY})))",
+        )
+    )
+    # The rows hold totals rather than increments, so a retry needs no key to be harmless.
+    return start(summaries, lambda batch: mart.upsert(batch.rows), schedule, "update")

@@ -8,23 +8,25 @@ are open.
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.sql import named
+from tillwatch.functions.keys import first_per_key
 from tillwatch.functions.time import micros, micros_between
 from tillwatch.operators.fraud_rules import stamped
 from tillwatch.operators.messages import decode_transactions, sound_rows
 from tillwatch.operators.velocity import ALERT_INPUTS, ATTRIBUTED, VelocityRule, velocity_alerts
 from tillwatch.schemas import SILVER, empty, small_table
 from tillwatch.session import concurrently
+from tillwatch.sources.files import Files
 from tillwatch.sources.folders import Sink
+from tillwatch.sources.scratch import stored
 from tillwatch.sources.versions import VersionedTable
-from tillwatch.streaming.memory import Memory
 from tillwatch.streaming.runner import MicroBatch, Schedule, start
 
 logger = logging.getLogger(__name__)
@@ -36,6 +38,7 @@ LATE_REPORT = {
     "late_rows": "bigint",
     "dropped_rows": "bigint",
 }
+_IDENTITY = ("user_id", "transaction_id", "transaction_timestamp")
 _NO_WATERMARK = -(2**62)
 
 
@@ -46,6 +49,7 @@ def start_velocity_detector(
     rule: VelocityRule = VelocityRule(),
     late_report: Sink | None = None,
     max_clock_skew: timedelta | None = None,
+    once_each: bool = False,
 ) -> StreamingQuery:
     """Append an alert with Gold's columns for each closed window that is over the limit.
 
@@ -54,17 +58,19 @@ def start_velocity_detector(
 
     One wrong clock can close everyone's windows. With ``max_clock_skew``, a row further than that
     ahead of its ``ingested_at`` still counts but does not move the watermark.
+
+    With ``once_each``, rows with the same id, user and event time are one transaction, so that
+    resubmissions raise no alerts. The copy with the least amount stands for them.
     """
-    memory = Memory(_open_windows(schedule.checkpoint))
+    open_rows = _OpenRows(schedule.checkpoint)
     trusted = "true"
     if max_clock_skew is not None:
         ahead = micros_between("ingested_at", "transaction_timestamp")
         trusted = f"{ahead} <= {micros(max_clock_skew)}"
     first_end, last_end = (f"({rule.step} + {n}) * {micros(rule.slide)}" for n in (1, rule.steps))
 
-    def handle(batch: MicroBatch) -> None:
-        held, notes = memory.recall(batch)
-        closed = notes.get("watermark", _NO_WATERMARK)
+    def detect(batch: MicroBatch) -> None:
+        held, closed = open_rows.before(batch)
         newest = "max(unix_micros(transaction_timestamp)) FILTER (WHERE trusted)"
         watermark, *counts = batch.rows.selectExpr(
             f"greatest({closed}, {newest} - {micros(rule.allowed_lateness)})",
@@ -74,20 +80,25 @@ def start_velocity_detector(
         ).first()
         logger.info("Batch %d: %d rows, %d late, %d dropped", batch.number, *counts)
 
-        rows = batch.rows.drop("trusted").where(f"{last_end} > {closed}")
-        if held is not None:
-            rows = rows.unionByName(held)
+        rows = batch.rows.drop("trusted").where(f"{last_end} > {closed}").unionByName(held)
+        if once_each:
+            rows = first_per_key(rows, _IDENTITY, "amount NULLS LAST, source, location_city")
         closing = f"unix_micros(window_end) BETWEEN {closed + 1} AND {watermark}"
         still_open = rows.where(f"{last_end} > {watermark}")
         writes = [
             partial(alerts.append, stamped(velocity_alerts(rows, rule).where(closing)), batch.key),
-            partial(memory.table.replace, still_open, batch.number, {"watermark": watermark}),
+            partial(open_rows.keep, batch, still_open, watermark),
         ]
         if late_report is not None:
             report = small_table(batch.spark, LATE_REPORT, [(batch.number, *counts)])
             writes.append(partial(late_report.append, report, batch.key))
         concurrently(batch.spark, writes)
 
+    def handle(batch: MicroBatch) -> None:
+        # The batch is read three times, which is costly if its rows are parsed from messages.
+        with stored(batch.rows) if once_each else nullcontext(batch.rows) as rows:
+            detect(replace(batch, rows=rows))
+
     inputs = silver.where(ATTRIBUTED).selectExpr(*ALERT_INPUTS, f"{trusted} AS trusted")
     return start(inputs, handle, schedule)
 
@@ -97,40 +108,42 @@ def hand_over_watermark(spark: SparkSession, old_checkpoint: str, new_checkpoint
 
     It drops the rows of closed windows as late and recounts the open windows from Silver.
     """
-    old = _open_windows(old_checkpoint)
+    old, new = _OpenRows(old_checkpoint).table, _OpenRows(new_checkpoint).table
     if old.exists(spark):
-        nothing_held = empty(spark, SILVER).selectExpr(*ALERT_INPUTS)
-        _open_windows(new_checkpoint).replace(nothing_held, version=-1, notes=old.notes(spark))
+        new.replace(_no_rows(spark), version=-1, notes=old.notes(spark))
+
+
+def topic_transactions(messages: DataFrame) -> DataFrame:
+    """The sound messages as rows for the detector, which then need not wait for Silver."""
+    return sound_rows(decode_transactions(messages), *ALERT_INPUTS, "broker_ts AS ingested_at")
 
 
-def deduped_velocity(messages: DataFrame, rule: VelocityRule = VelocityRule()) -> DataFrame:
-    """A stream of velocity alerts straight from the topics, counting resubmissions once.
+class _OpenRows:
+    """The rows of open windows and the watermark, by batch, so a retry sees what it saw before.
 
-    Messages with the same id, user and event time are one transaction. Each window keeps the set
-    of its transactions in Spark's state store until the watermark passes. Unlike
-    ``dropDuplicates``, the sets absorb a flood of copies before the shuffle.
+    A run removes the versions it has written once no retry can need them. The last two of a run
+    outlive it, and ``table.superseded`` lists them for whoever reclaims storage.
     """
-    window, slide, lateness = (
-        f"{micros(span)} microseconds" for span in (rule.window, rule.slide, rule.allowed_lateness)
-    )
-    identity = ("user_id", "transaction_id", "transaction_timestamp")
-    ids = "sort_array(seen).transaction_id" if rule.evidence else "CAST(NULL AS array<string>)"
-    return (
-        sound_rows(decode_transactions(messages), *identity)
-        .withWatermark("transaction_timestamp", lateness)
-        .groupBy("user_id", F.window("transaction_timestamp", window, slide))
-        .agg(*named(seen="collect_set(struct(unix_micros(transaction_timestamp), transaction_id))"))
-        .where(f"size(seen) > {rule.max_transactions}")
-        .selectExpr(
-            "user_id",
-            "window.start AS window_start",
-            "window.end AS window_end",
-            "size(seen) AS txn_count",
-            f"{ids} AS transaction_ids",
-            "'velocity' AS alert_type",
-        )
-    )
-
-
-def _open_windows(checkpoint: str) -> VersionedTable:
-    return VersionedTable(f"{checkpoint}/open_windows")
+
+    def __init__(self, checkpoint: str) -> None:
+        self.table = VersionedTable(f"{checkpoint}/open_windows")
+        self._written: set[int] = set()
+
+    def before(self, batch: MicroBatch) -> tuple[DataFrame, int]:
+        as_of = (batch.spark, batch.number)
+        if not self.table.exists(*as_of):
+            return _no_rows(batch.spark), _NO_WATERMARK
+        for folder, number in self.table.superseded(*as_of).items():
+            if number in self._written:
+                Files(batch.spark, folder).remove(folder)
+                self._written.remove(number)
+        return self.table.read(*as_of), self.table.notes(*as_of)["watermark"]
+
+    def keep(self, batch: MicroBatch, rows: DataFrame, watermark: int) -> None:
+        if not self.table.has_version(batch.spark, batch.number):
+            self.table.replace(rows, batch.number, {"watermark": watermark})
+            self._written.add(batch.number)
+
+
+def _no_rows(spark: SparkSession) -> DataFrame:
+    return empty(spark, SILVER).selectExpr(*ALERT_INPUTS)
