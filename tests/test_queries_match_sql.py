@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_matches_sql, sample_dir, write_tables
 from tillwatch.queries import (
     casework,
+    catalog,
     features,
     fraud,
     health,
@@ -51,6 +52,7 @@ STATEMENTS = {
     reporting.daily_alerts: reporting.DAILY_ALERTS_SQL,
     reporting.recent_alerts: reporting.RECENT_ALERTS_SQL,
     reporting.publish_dashboard_reports: reporting.CONTROL_TOTALS_SQL,
+    catalog.topics_to_named_tables: catalog.TABLE_TOTALS_SQL,
     quality.quality_gate: quality.CHECK_FAILURES_SQL,
     quality.refresh_reporting: quality.REFRESH_OUTCOME_SQL,
     quality.validate_alert_mart: quality.ALERT_SUITE_SQL,
@@ -68,6 +70,7 @@ STATEMENTS = {
     fraud.high_amount_alerts_stream: fraud.HIGH_AMOUNT_ALERTS_SQL,
     fraud.geo_alerts: fraud.GEO_ALERTS_SQL,
     fraud.geo_alerts_stream: fraud.TRAVEL_ALERTS_SQL,
+    fraud.all_alerts_to_gold_stream: fraud.STREAMED_GOLD_SQL,
     fraud.backfill_gold_alerts: fraud.ALL_ALERTS_SQL,
     features.rolling_velocity: features.ROLLING_VELOCITY_SQL,
     features.amount_zscore: features.AMOUNT_ZSCORE_SQL,

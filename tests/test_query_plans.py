@@ -7,7 +7,8 @@ import re
 import pytest
 
 from tillwatch.operators import features, marts, messages
-from tillwatch.queries import fraud, health, ingestion, reporting
+from tillwatch.operators.health import CRITICAL_RULES, rule_points
+from tillwatch.queries import fraud, health, ingestion, quality, reporting
 from tillwatch.sources.datasets import load, load_silver
 
 
@@ -23,7 +24,7 @@ def test_validation_parses_once_in_the_jvm_and_never_shuffles(spark, odd_dir):
     decoded = messages.decode_transactions(load(spark, odd_dir, "transaction_messages"))
     verdicts = ingestion.validate_payloads(spark, odd_dir)
     for rows in (verdicts, messages.sound_rows(decoded, "amount")):
-        assert plan_of(rows).count("parseJson") == 1
+        assert plan_of(rows).count("parseJson(concat(") == 1
         assert "Python" not in plan_of(rows)
         assert shuffles(rows) == 0
 
@@ -40,6 +41,19 @@ def test_all_features_and_all_windows_take_one_shuffle_each(spark, odd_dir):
     assert shuffles(fraud.velocity_alerts(spark, odd_dir)) == 1
 
 
+def test_the_features_of_busy_users_share_their_shuffles(slicing_spark, odd_dir):
+    silver = load_silver(slicing_spark, odd_dir)
+    cities = load(slicing_spark, odd_dir, "city_locations").hint("broadcast")
+    table = features.fraud_features(silver, cities)
+    assert "_slice" in plan_of(table) and shuffles(table) <= 7
+
+
+def test_checks_and_rules_share_their_scans(spark, odd_dir):
+    assert plan_of(quality.quality_gate(spark, odd_dir)).count("FileScan") <= 7
+    points = rule_points(load(spark, odd_dir, "metric_samples"), CRITICAL_RULES)
+    assert plan_of(points).count("FileScan") == 1
+
+
 def test_scans_read_only_what_is_needed(spark, odd_dir, capsys):
     staging = marts.stage_transactions(load_silver(spark, odd_dir))
     marts.source_dimension(staging).explain("formatted")

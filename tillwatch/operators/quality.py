@@ -73,19 +73,24 @@ SUITES = {"tables": TABLE_CHECKS, "alerts": ALERT_CHECKS}
 
 
 def run_checks(tables: Mapping[str, DataFrame], suites: Suites) -> DataFrame:
-    """One row per check, with its failures. All row checks of a table share one scan."""
-    results, row_checks = [], {}
+    """One row per check, with its failures.
+
+    All row checks of a DataFrame share one scan, even if it is listed under several names.
+    """
+    scans: dict[tuple[DataFrame, str | None], list[str]] = {}
     for suite, checks in suites.items():
         for check in checks:
             if check.offends:
                 counts = ("count(*)", f"count_if({check.column} IS NULL)", check.offends)
-                row_checks.setdefault(check.table, []).append(_outcome(suite, check, *counts))
             else:
-                values = tables[check.table].groupBy(check.column).agg(*named(_n="count(*)"))
                 nulls = f"sum(_n) FILTER (WHERE {check.column} IS NULL)"
                 counts = ("sum(_n)", nulls, f"_n > 1 AND {check.column} IS NOT NULL")
-                results.append(_report(values, [_outcome(suite, check, *counts)]))
-    results += [_report(tables[table], outcomes) for table, outcomes in row_checks.items()]
+            scan = (tables[check.table], None if check.offends else check.column)
+            scans.setdefault(scan, []).append(_outcome(suite, check, *counts))
+    results = (
+        _report(rows.groupBy(column).agg(*named(_n="count(*)")) if column else rows, outcomes)
+        for (rows, column), outcomes in scans.items()
+    )
     return derive(reduce(DataFrame.union, results), passed="failures = 0")
 
 

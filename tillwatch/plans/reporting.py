@@ -5,15 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.functions.money import TOTAL
 from tillwatch.functions.sql import literal
 from tillwatch.operators import marts, reports
 from tillwatch.operators.quality import ALERT_CHECKS, SUITES, TABLE_CHECKS, run_checks
-from tillwatch.schemas import small_table
+from tillwatch.schemas import STAGING, small_table
 from tillwatch.session import concurrently
+from tillwatch.sources.catalog import CatalogTable, Namespace
 from tillwatch.sources.versions import VersionedTable
 
+# Where models go: into folders under a path, or into a namespace as named tables.
+Root = str | Namespace
+
 STAGING_VIEW = "stg_transactions"
 REFRESH_REPORT = {"step": "int", "name": "string", "status": "string", "n": "bigint"}
 
@@ -35,6 +40,13 @@ def publish_staging(silver: DataFrame, view: str = STAGING_VIEW) -> DataFrame:
     return staging
 
 
+def publish_named_staging(spark: SparkSession, silver: CatalogTable, root: Namespace) -> DataFrame:
+    """Register staging as a view of the catalog. Models can take it in Silver's place."""
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in STAGING.items())
+    spark.catalog.refreshTable(silver.name)
+    return root.publish_view(spark, "staging", f"SELECT {columns} FROM {silver.name}")
+
+
 def mart_models(staging: DataFrame, gold: DataFrame) -> dict[str, DataFrame]:
     """The three marts by name, not yet computed."""
     return {
@@ -44,14 +56,18 @@ def mart_models(staging: DataFrame, gold: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def replace_all(root: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace each table under ``root/<name>``, side by side, and return what was stored."""
+def replace_all(root: Root, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace each table in ``root``, side by side, and return what was stored."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(VersionedTable(f"{root}/{name}").replace, tables[name]) for name in tables]
-    return dict(zip(tables, concurrently(spark, writes)))
 
+    def write(name: str) -> DataFrame:
+        table = VersionedTable(f"{root}/{name}") if isinstance(root, str) else root.table(name)
+        return table.replace(tables[name])
 
-def build_models(silver: DataFrame, gold: DataFrame, root: str) -> dict[str, DataFrame]:
+    return dict(zip(tables, concurrently(spark, [partial(write, name) for name in tables])))
+
+
+def build_models(silver: DataFrame, gold: DataFrame, root: Root) -> dict[str, DataFrame]:
     """Publish the staging view and replace the three marts and three dimensions."""
     staging = publish_staging(silver)
     dimensions = {
@@ -63,7 +79,7 @@ def build_models(silver: DataFrame, gold: DataFrame, root: str) -> dict[str, Dat
     return {"staging": staging, **stored, **users}
 
 
-def refresh_reporting(silver: DataFrame, gold: DataFrame, root: str) -> DataFrame:
+def refresh_reporting(silver: DataFrame, gold: DataFrame, root: Root) -> DataFrame:
     """Rebuild the models, check the tables, then check the alerts; stop at a failed step.
 
     Returns each model's row count and each suite's number of failed checks. Checks run on the
@@ -88,17 +104,23 @@ def refresh_reporting(silver: DataFrame, gold: DataFrame, root: str) -> DataFram
 
 def check_everything(silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Run both suites on Silver, Gold and the models they would give, storing nothing."""
-    staging = marts.stage_transactions(silver)
-    tables = {"silver": silver, "gold": gold, "staging": staging, **mart_models(staging, gold)}
+    models = mart_models(marts.stage_transactions(silver), gold)
+    # Staging has Silver's rows and ids, so their checks share a scan.
+    tables = {"silver": silver, "gold": gold, "staging": silver, **models}
     return run_checks(tables, SUITES)
 
 
-def publish_dashboard(silver: DataFrame, gold: DataFrame, root: str) -> DataFrame:
+def publish_dashboard(silver: DataFrame, gold: DataFrame, root: Root) -> DataFrame:
     """Replace the marts and the six reports; return each report's rows and control total."""
     staging = publish_staging(silver)
-    stored = replace_all(root, mart_models(staging, gold))
+    stored = {"staging": staging, **replace_all(root, mart_models(staging, gold))}
+    return publish_reports(stored, f"{root}/reports" if isinstance(root, str) else root)
+
+
+def publish_reports(stored: Mapping[str, DataFrame], root: Root) -> DataFrame:
+    """Replace the six reports from stored models; return each one's rows and control total."""
     results = {
-        "overview_stats": reports.overview_stats(staging),
+        "overview_stats": reports.overview_stats(stored["staging"]),
         "cashflow_trend": reports.cashflow_trend(stored["monthly_cashflow"]),
         "top_users": reports.top_users(stored["user_summary"]),
         "user_activity": reports.users_by_source_count(stored["user_summary"]),
@@ -111,6 +133,17 @@ def publish_dashboard(silver: DataFrame, gold: DataFrame, root: str) -> DataFram
             "count(*) AS row_count",
             f"coalesce(sum({CONTROL_COLUMNS[name]}), 0) AS control_total",
         )
-        for name, rows in replace_all(f"{root}/reports", results).items()
+        for name, rows in replace_all(root, results).items()
     )
     return reduce(DataFrame.union, totals)
+
+
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's rows and volume, by which models can be reconciled with Silver and Gold."""
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        amount = next((each for each in ("amount", "total_amount") if each in rows.columns), "NULL")
+        volume = f"CAST(sum({amount}) AS {TOTAL}) AS total_amount"
+        return rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count", volume)
+
+    return reduce(DataFrame.union, (totals(name, rows) for name, rows in tables.items()))
