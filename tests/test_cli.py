@@ -7,6 +7,7 @@ import pytest
 from tests.odd_tables import CITIES, payload, request, transaction
 from tests.support import at, frame, tuples, write_tables
 from tillwatch.cli import main
+from tillwatch.plans.compaction import file_count
 from tillwatch.plans.silver import REPLAYED_SILVER
 from tillwatch.queries.ingestion import SAMPLE_KEY
 from tillwatch.schemas import GOLD, SILVER
@@ -34,6 +35,11 @@ def run(spark, tmp_path):
     return run
 
 
+def report(spark, tmp_path, name, column):
+    table = VersionedTable(f"{tmp_path}/lake/dashboard/reports/{name}")
+    return table.read(spark).selectExpr(f"sum({column})").first()[0]
+
+
 def test_checks_report_and_then_set_the_exit_code(run, odd_dir, capsys):
     clean = "--silver {}/silver_transactions.parquet --gold {}/gold_alerts.parquet"
     assert run(f"quality-gate {clean}") == 0
@@ -56,6 +62,23 @@ def test_the_extra_rules_of_a_backfill_are_opt_in(run, spark, tmp_path):
     run(f"{backfill} --max-transactions 1 --window 2")
     assert tuples(table.read(spark), "alert_type") == [("velocity",)]
 
+    run("dashboard --silver {}/silver_transactions.parquet --gold {}/lake/gold/backfill")
+    assert report(spark, tmp_path, "fraud_summary", "alert_count") == 1
+
+
+def test_a_rebuilt_table_can_become_the_lakes_own(run, spark, tmp_path, capsys):
+    lake = Lake(f"{tmp_path}/lake")
+    lake.gold.append(frame(spark, GOLD, [{"alert_type": "stale"}]), "old")
+    for _ in range(2):
+        run("backfill --silver {}/silver_transactions.parquet --with-high-amount")
+    run("adopt --table gold --rebuilt {}/lake/gold/backfill")
+    lake.gold.append(frame(spark, GOLD, [{"alert_type": "later"}]))
+    assert tuples(lake.gold.read(spark, GOLD), "alert_type") == [("high_amount",), ("later",)]
+
+    for clock, names in (("", []), ("--now 2999-01-01", ["batch=old", "version=000000000"])):
+        run(f"reclaimable {clock}")
+        assert [line.rpartition("/")[2] for line in capsys.readouterr().out.split()] == names
+
 
 def test_requests_are_ingested_under_the_key_in_the_environment(run, spark, tmp_path, monkeypatch):
     monkeypatch.delenv("TILLWATCH_TOKEN_KEY", raising=False)
@@ -67,7 +90,10 @@ def test_requests_are_ingested_under_the_key_in_the_environment(run, spark, tmp_
     run("ingest --requests {}/gateway_requests.parquet")
     run("bronze-writer --drain")
     (day,) = (path.name[-10:] for path in (tmp_path / "lake" / "bronze").glob("arrival_date=*"))
-    run(f"replay --first {day} --last {day}")
+    for _ in range(2):
+        run(f"replay --first {day} --last {day}")
+    run("dashboard --silver {}/lake/silver/replayed")
+    assert report(spark, tmp_path, "overview_stats", "total_transactions") == 1
     replayed = PartitionedTable(f"{tmp_path}/lake/silver/replayed", "arrival_date")
     assert tuples(replayed.read(spark, REPLAYED_SILVER), "user_id") == [("t4oyjnhuin",)]
 
@@ -80,11 +106,26 @@ def test_streams_and_upkeep_share_one_lake(run, spark, tmp_path):
         assert run(line) == 0
     run("gold-writer --drain")
     run("features --cities {}/city_locations.parquet --velocity-span 0.5")
-    assert lake.silver.listing(spark).live().count() == 1
+    assert file_count(spark, lake.silver) == 1
     assert tuples(lake.gold.read(spark, GOLD), "transaction_ids") == [(["a-0"],), (["a-1"],)]
     assert tuples(VersionedTable(lake.path("features")).read(spark), "count_10m") == [(1,), (1,)]
 
 
+def test_all_alerts_reach_models_that_are_selected_by_name(run, spark, tmp_path):
+    lake = Lake(f"{tmp_path}/lake", catalog="spark_catalog", table_format="parquet")
+    named = "--catalog spark_catalog --format parquet"
+    try:
+        lake.silver.append(spark.read.parquet(f"{tmp_path}/silver_transactions.parquet"))
+        run(f"all-detectors --drain --cities {{}}/city_locations.parquet {named}")
+        assert run(f"refresh {named}") == 0
+        assert spark.table("models.staging").count() == 2
+        alerts = tuples(spark.table("models.alert_mart"), "alert_type", "total_amount")
+        assert alerts == [("geo_anomaly", 20_000_100), ("high_amount", 20_000_000)]
+    finally:
+        for namespace in ("models", "silver", "gold"):
+            spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
+
+
 def test_help_lists_the_jobs(capsys):
     with pytest.raises(SystemExit) as stopped:
         main(["--help"])
@@ -95,3 +136,9 @@ def test_help_lists_the_jobs(capsys):
 def test_a_query_runs_by_name(spark, odd_dir, capsys):
     assert main(["query", "reporting.overview_stats", "--data", odd_dir], spark) == 0
     assert "unique_users" in capsys.readouterr().out
+
+
+def test_a_query_never_falls_back_on_the_sample_key(spark, odd_dir, monkeypatch):
+    monkeypatch.delenv("TILLWATCH_TOKEN_KEY", raising=False)
+    with pytest.raises(SystemExit, match="TILLWATCH_TOKEN_KEY"):
+        main(["query", "ingestion.tokenize_identifiers", "--data", odd_dir], spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ from tillwatch.plans import gold, ingestion, maintenance, reporting, silver
 from tillwatch.plans.cashflow import merge_monthly_loads
 from tillwatch.plans.rotation import rotate_tables
 from tillwatch.sources import feeds
-from tillwatch.sources.catalog import CatalogTable
+from tillwatch.sources.catalog import CatalogTable, IcebergTable
 from tillwatch.sources.files import Files
 from tillwatch.sources.folders import Folder, Table
 from tillwatch.sources.lake import GOLD_NAME, SILVER_NAME, Lake
@@ -40,10 +41,13 @@ jobs = Jobs()
 
 _NEW_LAKE = ("--to", "--to-brokers", "--to-catalog")
 _NEW_KEY = "TILLWATCH_NEW_TOKEN"
+_QUERY_KEYS = {"key": (), "old": (), "new": (_NEW_KEY,)}
 
 
 def _existing(spark: SparkSession, table: Table) -> Table:
-    """A folder that isn't there reads as empty, and a mistyped path must not pass every check."""
+    """A table that isn't there reads as empty, and a mistyped name must not pass every check."""
+    if isinstance(table, CatalogTable) and not table.exists(spark):
+        raise SystemExit(f"There is no table named {table.name}")
     if isinstance(table, Folder) and not Files(spark, table.path).exists(table.path):
         raise SystemExit(f"There is no table at {table.path}")
     return table
@@ -64,7 +68,18 @@ def _output(options: Options, name: str) -> VersionedTable:
 
 
 def _new_lake(options: Options) -> Lake:
-    return Lake(options.to, options.to_brokers, options.to_catalog)
+    return Lake(options.to, options.to_brokers, options.to_catalog, table_format=options.format)
+
+
+def _for_models(
+    spark: SparkSession, options: Options, name: str
+) -> tuple[DataFrame, DataFrame, reporting.Root]:
+    """Silver, Gold and where their models go: a folder, or a namespace if there is a catalog."""
+    lake, transactions = lake_of(options), _silver(spark, options)
+    root = lake.namespace(name) if lake.catalog else lake.path(name)
+    if isinstance(lake.silver, CatalogTable):
+        transactions = reporting.publish_named_staging(spark, lake.silver, root)
+    return transactions, _gold(spark, options), root
 
 
 def _show(report: DataFrame, failure: str = "false") -> bool:
@@ -84,8 +99,7 @@ def ingest(spark: SparkSession, options: Options) -> None:
 @jobs.taking(*LAKE)
 def refresh(spark: SparkSession, options: Options) -> bool:
     """Rebuild the reporting models and check them; fail if a check fails."""
-    root = lake_of(options).path("models")
-    report = reporting.refresh_reporting(_silver(spark, options), _gold(spark, options), root)
+    report = reporting.refresh_reporting(*_for_models(spark, options, "models"))
     return _show(report, "status = 'failed'")
 
 
@@ -107,8 +121,7 @@ def check_alerts(spark: SparkSession, options: Options) -> bool:
 @jobs.taking(*LAKE)
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Rebuild the marts and the six dashboard reports."""
-    root = lake_of(options).path("dashboard")
-    _show(reporting.publish_dashboard(_silver(spark, options), _gold(spark, options), root))
+    _show(reporting.publish_dashboard(*_for_models(spark, options, "dashboard")))
 
 
 @jobs.taking(*LAKE, "--now")
@@ -147,6 +160,16 @@ def replay(spark: SparkSession, options: Options) -> None:
     silver.replay_bronze(bronze, *outputs, options.first, options.last)
 
 
+@jobs.taking(*LAKE, "--table", "--rebuilt", "--now")
+def adopt(spark: SparkSession, options: Options) -> None:
+    """Make a rebuilt table the whole of the lake's Silver or Gold; stop its writers first."""
+    table = getattr(lake_of(options), options.table)
+    if not isinstance(table, Folder):
+        raise SystemExit("Only a table that is kept as a folder can adopt a rebuilt one")
+    schema = schemas.SILVER if options.table == "silver" else schemas.GOLD
+    table.replace(_existing(spark, Folder(options.rebuilt)).read(spark, schema), clock_of(options))
+
+
 @jobs.taking(*LAKE)
 def merge_silver(spark: SparkSession, options: Options) -> None:
     """Upsert the topics into a Silver table that holds each id once."""
@@ -203,11 +226,13 @@ def maintain(spark: SparkSession, options: Options) -> None:
     """Compact Silver and Gold, then expire week-old snapshots."""
     lake, now, folders = lake_of(options), clock_of(options), {}
     for name, table in ((SILVER_NAME, lake.silver), (GOLD_NAME, lake.gold)):
-        if isinstance(table, CatalogTable):
+        if isinstance(table, IcebergTable):
             for statement in maintenance.catalog_statements(table, now):
                 _show(spark.sql(statement))
-        else:
+        elif isinstance(table, Folder):
             folders[name] = table
+        else:
+            raise SystemExit("Only folders and Iceberg tables can be compacted")
     if folders:
         snapshots = schemas.empty(spark, schemas.SNAPSHOTS)
         if options.snapshots:
@@ -215,6 +240,13 @@ def maintain(spark: SparkSession, options: Options) -> None:
         _show(maintenance.maintain_tables(folders, snapshots, lake.path("history"), now))
 
 
+@jobs.taking(*LAKE, "--now")
+def reclaimable(spark: SparkSession, options: Options) -> None:
+    """Print the folders that were replaced over a week ago and can be deleted."""
+    for path in maintenance.reclaimable_folders(spark, lake_of(options), clock_of(options)):
+        print(path)
+
+
 @jobs.taking(*LAKE, "--samples")
 def health(spark: SparkSession, options: Options) -> None:
     """Store the firing periods of all health rules."""
@@ -244,7 +276,10 @@ def query(spark: SparkSession, options: Options) -> None:
     """Run one of the ready-made queries on a data folder."""
     module, _, name = options.query.rpartition(".")
     function = getattr(importlib.import_module(f"tillwatch.queries.{module}"), name)
-    result = function(spark, options.data)
+    # The queries' own default keys are public, so they are never used from here.
+    wanted = inspect.signature(function).parameters
+    keys = {name: token_key(*prefix) for name, prefix in _QUERY_KEYS.items() if name in wanted}
+    result = function(spark, options.data, **keys)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -15,6 +15,7 @@ from tillwatch.operators.features import FeatureSettings
 from tillwatch.operators.fraud_rules import HIGH_AMOUNT, MAX_SPEED_KMH
 from tillwatch.operators.velocity import VelocityRule
 from tillwatch.schemas import Schema, ddl
+from tillwatch.sources.catalog import FORMATS
 from tillwatch.sources.lake import Lake
 from tillwatch.streaming.runner import Schedule
 
@@ -37,12 +38,15 @@ def _minutes(default: timedelta | None, description: str) -> dict:
 OPTIONS = {
     "--lake": _required("root folder of the tables, quarantines and checkpoints"),
     "--brokers": {"help": "Kafka bootstrap servers; without them, topics are folders"},
-    "--catalog": {"help": "Iceberg catalog of Silver and Gold; without it, they are folders"},
+    "--catalog": {"help": "catalog of Silver, Gold and the models; without it, they are folders"},
+    "--format": {"choices": FORMATS, "default": Lake.table_format, "help": "of the catalog tables"},
     "--topics": {"help": "folder of the topics, if not under the lake"},
     "--silver": {"help": "folder of Silver, if not under the lake"},
     "--gold": {"help": "folder of Gold, if not under the lake"},
     "--drain": {"action": "store_true", "help": "process the backlog and stop"},
     "--interval": {"default": Schedule.interval, "help": "time between batches"},
+    "--batch-bytes": {"type": int, "help": "most bytes of files in one batch; the rest wait"},
+    "--batch-records": {"type": int, "help": "most Kafka records in one batch; the rest wait"},
     "--window": _minutes(VelocityRule.window, "length of a velocity window"),
     "--slide": _minutes(VelocityRule.slide, "time between window starts"),
     "--lateness": _minutes(VelocityRule.allowed_lateness, "how long a window waits for late rows"),
@@ -69,15 +73,20 @@ OPTIONS = {
     "--now": {"type": datetime.fromisoformat, "help": "the run's clock; UTC unless it has a zone"},
     "--to": _required("root folder of the new lake"),
     "--to-brokers": {"help": "Kafka bootstrap servers of the new lake"},
-    "--to-catalog": {"help": "Iceberg catalog of the new lake"},
+    "--to-catalog": {"help": "catalog of the new lake"},
+    "--table": _required("the table to replace", choices=("silver", "gold")),
+    "--rebuilt": _required("folder of the rebuilt table"),
     "--data": _required("folder of <table>.parquet inputs"),
     "--output": {"help": "new folder for the whole result; without it, the first rows are shown"},
     "query": {"help": "a function of tillwatch.queries, such as reporting.top_users"},
 }
-LAKE = ("--lake", "--brokers", "--catalog", "--topics", "--silver", "--gold")
+LAKE = ("--lake", "--brokers", "--catalog", "--format", "--topics", "--silver", "--gold")
 STREAM = (*LAKE, "--drain", "--interval")
+LIMITED_STREAM = (*STREAM, "--batch-bytes", "--batch-records")
 RULE = ("--window", "--slide", "--lateness", "--max-transactions", "--no-evidence")
 
+_BATCH_LIMITS = {"batch_bytes": "maxBytesPerTrigger", "batch_records": "maxOffsetsPerTrigger"}
+
 
 class Jobs:
     """A group of subcommands, each named after its function and described by its docstring."""
@@ -103,7 +112,12 @@ class Jobs:
 
 def lake_of(options: Options) -> Lake:
     paths = (options.topics, options.silver, options.gold)
-    return Lake(options.lake, options.brokers, options.catalog, *paths)
+    limits = {
+        name: str(limit)
+        for flag, name in _BATCH_LIMITS.items()
+        if (limit := getattr(options, flag, None))
+    }
+    return Lake(options.lake, options.brokers, options.catalog, *paths, options.format, limits)
 
 
 def rule_of(options: Options) -> VelocityRule:

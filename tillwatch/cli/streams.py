@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.cli.options import (
+    LIMITED_STREAM,
     RULE,
     STREAM,
     Jobs,
@@ -22,10 +23,10 @@ from tillwatch.streaming import fraud
 from tillwatch.streaming.chain import Chain
 from tillwatch.streaming.health import start_notifier
 from tillwatch.streaming.ingestion import start_bronze_writer
-from tillwatch.streaming.runner import Schedule, start_appending
+from tillwatch.streaming.runner import Schedule
 from tillwatch.streaming.scoring import start_fraud_scorer
 from tillwatch.streaming.summaries import start_user_summary
-from tillwatch.streaming.velocity import deduped_velocity
+from tillwatch.streaming.velocity import start_velocity_detector, topic_transactions
 
 jobs = Jobs()
 
@@ -40,7 +41,13 @@ def _schedule(options: Options) -> Schedule:
 
 
 def _silver(spark: SparkSession, options: Options) -> DataFrame:
-    return lake_of(options).silver.read_stream(spark, SILVER)
+    return lake_of(options).silver.read_stream(spark, SILVER, _schedule(options).checkpoint)
+
+
+def _requests(spark: SparkSession, options: Options) -> DataFrame:
+    lake = lake_of(options)
+    inbox = Folder(options.requests, stream_options=lake.batch_limits)
+    return inbox.read_stream(spark, REQUESTS, lake.checkpoint("gateway"))
 
 
 def _messages(spark: SparkSession, options: Options) -> DataFrame:
@@ -51,28 +58,27 @@ def _output(options: Options, name: str) -> Folder:
     return Folder(lake_of(options).path(name))
 
 
-@jobs.taking(*STREAM, *RULE, "--requests")
+@jobs.taking(*LIMITED_STREAM, *RULE, "--max-clock-skew", "--requests")
 def chain(spark: SparkSession, options: Options) -> None:
     """Run the gateway, the Silver writer, the detector and the Gold writer together."""
-    requests = Folder(options.requests).read_stream(spark, REQUESTS)
-    _chain(spark, options).run(requests, token_key(), rule_of(options))
+    requests = _requests(spark, options)
+    _chain(spark, options).run(requests, token_key(), rule_of(options), options.max_clock_skew)
 
 
-@jobs.taking(*STREAM, "--requests")
+@jobs.taking(*LIMITED_STREAM, "--requests")
 def gateway(spark: SparkSession, options: Options) -> None:
     """Validate and tokenize arriving requests, and publish them to their topics."""
-    requests = Folder(options.requests).read_stream(spark, REQUESTS)
-    _chain(spark, options).gateway(requests, token_key()).awaitTermination()
+    _chain(spark, options).gateway(_requests(spark, options), token_key()).awaitTermination()
 
 
-@jobs.taking(*STREAM)
+@jobs.taking(*LIMITED_STREAM)
 def bronze_writer(spark: SparkSession, options: Options) -> None:
     """Keep the transaction topics' records unparsed in Bronze."""
     bronze = lake_of(options).bronze
     start_bronze_writer(_messages(spark, options), bronze, _schedule(options)).awaitTermination()
 
 
-@jobs.taking(*STREAM)
+@jobs.taking(*LIMITED_STREAM)
 def silver_writer(spark: SparkSession, options: Options) -> None:
     """Normalize the transaction topics into Silver."""
     _chain(spark, options).silver_writer().awaitTermination()
@@ -84,36 +90,44 @@ def detector(spark: SparkSession, options: Options) -> None:
     _chain(spark, options).detector(rule_of(options), options.max_clock_skew).awaitTermination()
 
 
-@jobs.taking(*STREAM)
+@jobs.taking(*LIMITED_STREAM)
 def gold_writer(spark: SparkSession, options: Options) -> None:
     """Store the alert topic in Gold."""
     _chain(spark, options).gold_writer().awaitTermination()
 
 
-@jobs.taking(*STREAM, *RULE)
+@jobs.taking(*STREAM, *RULE, "--max-clock-skew")
 def deduped_detector(spark: SparkSession, options: Options) -> None:
-    """Store velocity alerts straight from the topics, counting resubmissions once."""
-    alerts = deduped_velocity(_messages(spark, options), rule_of(options))
-    table = _output(options, "deduped_alerts")
-    start_appending(alerts, table, _schedule(options)).awaitTermination()
+    """In place of the detector: read the topics directly and count resubmissions once."""
+    start_velocity_detector(
+        topic_transactions(_messages(spark, options)),
+        fraud.AlertPublisher(lake_of(options).topics),
+        _schedule(options),
+        rule_of(options),
+        max_clock_skew=options.max_clock_skew,
+        once_each=True,
+    ).awaitTermination()
 
 
 @jobs.taking(*STREAM, "--amount-limit")
 def high_amount_detector(spark: SparkSession, options: Options) -> None:
     """Publish an alert for every transaction above the limit."""
-    alerts = fraud.AlertPublisher(lake_of(options).topics)
-    fraud.start_high_amount_detector(
-        _silver(spark, options), alerts, _schedule(options), options.amount_limit
-    ).awaitTermination()
+    _chain(spark, options).high_amount_detector(options.amount_limit).awaitTermination()
 
 
 @jobs.taking(*STREAM, "--cities", "--max-speed")
 def travel_detector(spark: SparkSession, options: Options) -> None:
-    """Store an alert whenever a user moves impossibly fast."""
-    cities, alerts = read_input(spark, options.cities, CITIES), _output(options, "travel_alerts")
-    fraud.start_travel_detector(
-        _silver(spark, options), cities, alerts, _schedule(options), options.max_speed
-    ).awaitTermination()
+    """Publish an alert whenever a user moves impossibly fast."""
+    cities = read_input(spark, options.cities, CITIES)
+    _chain(spark, options).travel_detector(cities, options.max_speed).awaitTermination()
+
+
+@jobs.taking(*STREAM, *RULE, "--max-clock-skew", "--amount-limit", "--cities", "--max-speed")
+def all_detectors(spark: SparkSession, options: Options) -> None:
+    """Run the velocity, high-amount and travel detectors and the Gold writer together."""
+    cities = read_input(spark, options.cities, CITIES)
+    limits = (options.max_clock_skew, options.amount_limit, options.max_speed)
+    _chain(spark, options).run_detectors(cities, rule_of(options), *limits)
 
 
 @jobs.taking(*STREAM)
