@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tillwatch.functions.sql import derive, literal, lookup, named
+from tillwatch.functions.sql import literal, lookup, named
 from tillwatch.functions.time import DAY, HOUR, SECOND, micros, micros_between
 from tillwatch.operators.metrics import error_shares, finite_samples, has_label, latency_quantiles
 from tillwatch.operators.timelines import Timeline, over_timelines

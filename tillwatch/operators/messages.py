@@ -84,7 +84,7 @@ def read_back_alerts(messages: DataFrame) -> DataFrame:
 
 
 def sound_rows(decoded: DataFrame, *columns: str) -> DataFrame:
-    """Chosen columns of the sound messages, for decoded rows that are not cached.
+    """Chosen columns of the sound messages, for decoded rows that are not stored.
 
     Spark would push a filter on ``reason`` below the parse and repeat the parse for every field
     the filter reads. A generator that yields one row or none stays where it is.

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,16 +52,6 @@ def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= share * limit
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several writes share, and release them afterwards."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Give costly per-row work to every core when the input has fewer splits than that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
