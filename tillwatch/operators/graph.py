@@ -35,10 +35,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Beyond" (2014). The graph shrinks from pass to pass, and their number grows only
     logarithmically with the length of a chain.
     """
-    edges = edges.toDF("node", "root")
-    contracted = edges.hint("rebalance", "root").mapInArrow(
-        lambda batches: _contract(batches, edges_per_task), edges.schema
-    )
+    edges = materialize(edges.toDF("node", "root"))
+    # The fuller the tasks, the less is left for the next pass.
+    dealt = edges.hint("rebalance", "root").coalesce(edges.count() // edges_per_task + 1)
+    contracted = dealt.mapInArrow(lambda batches: _contract(batches, edges_per_task), edges.schema)
     links = materialize(contracted.distinct())
     inner = join_side(_inner_nodes(links))
     if inner.isEmpty():
