@@ -17,7 +17,7 @@ from tillwatch.llm.columns import attach, unused_name
 from tillwatch.sources.scratch import materialize
 
 # More copies of one document than this are made by several tasks.
-COPIES_PER_TASK = 256
+COPIES_PER_TASK = 16
 
 
 def repetition_rates(
@@ -109,7 +109,8 @@ def _replicate(rows: DataFrame, copies: str, most: float, seed: int) -> DataFram
     bundles = derive(rows, **{first: f"explode({firsts})"})
     if most > COPIES_PER_TASK:
         tasks = rows.sparkSession.sparkContext.defaultParallelism
-        bundles = bundles.repartition(tasks, "doc_id", first)
+        heavy = bundles.where(f"{copies} > {COPIES_PER_TASK}").repartition(tasks, "doc_id", first)
+        bundles = bundles.where(f"{copies} <= {COPIES_PER_TASK}").union(heavy)
     last = f"least({first} + {COPIES_PER_TASK}, {copies}) - 1"
     numbered = derive(bundles, copy=f"explode(sequence({first}, {last}))").drop(first, copies)
     return derive(numbered, shuffle_key=f"xxhash64({seed}L, 'order', copy, doc_id, text)")
