@@ -30,9 +30,8 @@ from tillwatch.llm.word_classes import cluster_units
 from tillwatch.llm.words import scramble, split_words, utf8_bytes
 from tillwatch.sources.scratch import materialize
 
-_CHUNK_BYTES = 4 << 20
 # Bigrams are counted over this many chunks before they leave Python.
-_CHUNKS_PER_COUNT = 8
+_CHUNKS_PER_COUNT = 12
 _ENDING_BYTES = 4
 
 
@@ -135,7 +134,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     scanned = docs.select(
         "doc_id",
         F.xxhash64("text").alias("version"),
-        per_text(lambda texts: _scan(texts, shared), fields, limit=_CHUNK_BYTES).alias("scan"),
+        per_text(lambda texts: _scan(texts, shared), fields).alias("scan"),
     )
     scanned = materialize(scanned.select("doc_id", "version", "scan.*"))
 
@@ -173,7 +172,7 @@ def step_scores(model: ClassModel) -> np.ndarray:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for chunk in chunks(batches, _CHUNK_BYTES):
+    for chunk in chunks(batches):
         counted = pc.value_counts(split_words(chunk["text"]).values)
         yield pa.record_batch(counted.flatten(), ["word", "n"])
 
@@ -192,7 +191,7 @@ def _count_bigrams(shared: Broadcast, n_units: int, batches: Batches) -> Batches
         sequence = _with_boundaries(units, words.counts).astype(np.min_scalar_type(n_units**2))
         return sequence[:-1] * n_units + sequence[1:]
 
-    found = map(pairs_of, chunks(batches, _CHUNK_BYTES))
+    found = map(pairs_of, chunks(batches))
     while held := list(islice(found, _CHUNKS_PER_COUNT)):
         pairs, counts = np.unique(np.concatenate(held), return_counts=True)
         yield pa.record_batch({"pair": pairs.astype(np.int64), "n": counts})

@@ -9,6 +9,7 @@ Words are numbered here, and called units. Unit 0 is the text boundary and stays
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from functools import partial
 
@@ -20,7 +21,7 @@ from tillwatch.llm.batches import Batches
 from tillwatch.sources.scratch import materialize
 
 # A block holds at most two counts for each of its units and every other unit.
-UNITS_PER_BLOCK = 256
+UNITS_PER_BLOCK = 64
 
 
 def cluster_units(
@@ -52,7 +53,10 @@ def log_likelihood(transitions: np.ndarray) -> float:
 
 
 def _neighbour_blocks(bigrams: DataFrame, n_units: int) -> DataFrame:
-    """One row per block, with the counts of all that follows or precedes its units."""
+    """One row per block, with the counts of all that follows or precedes its units.
+
+    They stay compressed until a task turns to that block, since one batch holds many blocks.
+    """
     n_blocks = 2 * -(-n_units // (2 * UNITS_PER_BLOCK))
     both_ways = "stack(2, first, 0, second, second, 1, first) AS (unit, precedes, other)"
     cells = bigrams.selectExpr(both_ways, "n").selectExpr(
@@ -61,11 +65,11 @@ def _neighbour_blocks(bigrams: DataFrame, n_units: int) -> DataFrame:
 
     def pack(block: pa.Table) -> pa.Table:
         block = block.sort_by("cell")
-        packed = {name: [block[name].to_numpy().tobytes()] for name in ("cell", "n")}
-        return pa.table({"block": block["block"][:1], **packed})
+        steps, counts = np.diff(block["cell"], prepend=0), block["n"].to_numpy()
+        packed = zlib.compress(np.stack([steps, counts]), level=1)
+        return pa.table({"block": block["block"][:1], "counts": [packed]})
 
-    blocks = cells.groupBy("block").applyInArrow(pack, "block int, cell binary, n binary")
-    return materialize(blocks)
+    return materialize(cells.groupBy("block").applyInArrow(pack, "block int, counts binary"))
 
 
 def _sum_over(blocks: DataFrame, n_units: int, compute: Callable[..., np.ndarray]) -> np.ndarray:
@@ -73,9 +77,9 @@ def _sum_over(blocks: DataFrame, n_units: int, compute: Callable[..., np.ndarray
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
-            for row in zip(batch["cell"], batch["n"]):
-                cells, counts = (np.frombuffer(value.as_buffer(), np.int64) for value in row)
-                result = compute(*np.unravel_index(cells, (n_units, 2, n_units)), counts)
+            for packed in batch["counts"].to_pylist():
+                steps, counts = np.frombuffer(zlib.decompress(packed), np.int64).reshape(2, -1)
+                result = compute(*np.unravel_index(steps.cumsum(), (n_units, 2, n_units)), counts)
                 yield pa.record_batch({"result": [result.astype(np.int64).tobytes()]})
 
     results = blocks.mapInArrow(apply, "result binary").collect()
