@@ -37,10 +37,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     edges = materialize(edges.toDF("node", "root"))
     # The fuller the tasks, the less is left for the next pass.
-    dealt = edges.hint("rebalance", "root").coalesce(edges.count() // edges_per_task + 1)
+    tasks = edges.count() // edges_per_task + 1
+    dealt = edges.hint("rebalance", "root").coalesce(tasks)
     contracted = dealt.mapInArrow(lambda batches: _contract(batches, edges_per_task), edges.schema)
-    links = materialize(contracted.distinct())
-    inner = join_side(_inner_nodes(links))
+    links = materialize(contracted.distinct().coalesce(tasks))
+    inner = join_side(_inner_nodes(links).coalesce(tasks))
     if inner.isEmpty():
         return links
 
