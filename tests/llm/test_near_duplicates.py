@@ -67,6 +67,23 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, similarity):
     assert 20 < sum(kept for *_, kept in expected) < len(texts) - 100
 
 
+def test_a_passage_in_every_document_does_not_make_the_work_quadratic(spark, monkeypatch):
+    def text(number: int) -> str:
+        return " ".join([prose("passage", 120), *(f"own{number}x{n}" for n in range(30))])
+
+    texts = [*map(text, range(600)), *(edited(text(number), number, 3) for number in range(20))]
+    seated, screen = [], near_duplicates._shortlisted
+
+    def counting(seats, *more):
+        seated.append(seats.count())
+        return screen(seats, *more)
+
+    monkeypatch.setattr(near_duplicates, "_shortlisted", counting)
+    found = near_duplicate_groups(documents(spark, texts), STRICT._replace(block_size=8))
+    assert tuples(found) == plain_groups(texts, STRICT)
+    assert seated[0] < len(texts)
+
+
 @pytest.mark.parametrize("union", [20, 200, 20_000])
 def test_pairs_on_the_threshold_share_a_band_and_pass_the_estimate(union):
     chance, estimates, rows = np.random.default_rng(0), [], STRICT.band_rows

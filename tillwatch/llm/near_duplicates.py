@@ -5,7 +5,9 @@
 3. Every member of a bucket is compared with its first one. This settles a group of near copies,
    however large, in time proportional to its size.
 4. Where a bucket still holds several components, its remaining pairs are compared, except those
-   inside one component. No bucket is capped.
+   inside one component.
+5. A passage that many documents share makes *crowded* buckets, with too many such pairs. Their
+   members are regrouped by their rarest shingles, which loses no link. No bucket is capped.
 
 A comparison is an estimate from the sketches and then, if that is high, a check of the full sets.
 It happens in *tiles*, each a pair of bounded blocks of a bucket, so a large bucket is spread over
@@ -30,9 +32,11 @@ from tillwatch.sources.scratch import materialize
 
 # Up to this many ids are broadcast to select texts; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 1_000_000
-# In a block, a document takes one place for each so many of its shingles.
-SHINGLES_PER_PLACE = 4096
 
+# A long document takes several places in a block, which bounds the block's memory.
+_PLACES = "ceil(n_shingles / 4096)"
+_BUCKET = ["bucket", "band"]
+_MEMBER = [*_BUCKET, "doc_id", "places", "component", "team"]
 _TYPES = {
     "n_shingles": "long",
     "fingerprint": "binary",
@@ -60,13 +64,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         .select("doc_id", "original")
     )
 
-    members = materialize(_shared_buckets(originals, similarity))
+    members = _store_ids(_shared_buckets(originals, similarity))
     texts = _select(docs.select("doc_id", "text"), members.select("doc_id").distinct(), "semi")
-    sets = materialize(
-        _described(texts.distinct(), similarity, ["n_shingles", "registers", "shingles"])
-    )
-    settled = connected_components(_links(_around_firsts(members), sets, similarity))
-    rest = _links(_unsettled(members, settled), sets, similarity)
+    described = _described(texts, similarity, list(_TYPES))
+    sets = materialize(first_per_key(described, ["doc_id", "fingerprint"], "doc_id"))
+
+    around_firsts = _seats(_with_teams(_around_firsts(members), similarity))
+    settled = connected_components(_confirmed(around_firsts, sets, similarity))
+    unsettled = _remaining_seats(_after_firsts(members, settled), sets, similarity)
+    rest = _confirmed(_shortlisted(unsettled, sets, similarity), sets, similarity)
 
     roots = connected_components(copies.union(settled).union(rest))
     return sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
@@ -95,9 +101,14 @@ def _described(docs: DataFrame, similarity: Similarity, fields: Sequence[str]) -
     return rows.select("doc_id", "described.*")
 
 
+def _store_ids(rows: DataFrame) -> DataFrame:
+    """Store one file per core: shuffles are sized for texts, and would leave many tiny ones."""
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def _select(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """A ``semi`` or ``anti`` join on ``doc_id`` that leaves the texts in place if it can."""
-    ids = materialize(ids)
+    ids = _store_ids(ids)
     side = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
     return docs.join(side, docs["doc_id"] == ids["doc_id"], how)
 
@@ -111,10 +122,10 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
         f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket",
         "band",
         "doc_id",
-        f"ceil(n_shingles / {SHINGLES_PER_PLACE}) AS places",
+        f"{_PLACES} AS places",
     )
     spans = bands.groupBy("bucket", "band").agg(*named(first="min(doc_id)", last="max(doc_id)"))
-    return bands.join(materialize(spans.where("first < last").drop("last")), ["bucket", "band"])
+    return bands.join(_store_ids(spans.where("first < last").drop("last")), ["bucket", "band"])
 
 
 def _around_firsts(members: DataFrame) -> DataFrame:
@@ -125,46 +136,43 @@ def _around_firsts(members: DataFrame) -> DataFrame:
         "doc_id",
         "places",
         "doc_id AS component",
-        "doc_id = first AS probes",
+        "bigint(doc_id != first) AS team",
     ).distinct()
 
 
-def _unsettled(members: DataFrame, settled: DataFrame) -> DataFrame:
-    """The buckets in which the members after the first still form several components."""
-    labelled = materialize(
-        members.where("doc_id != first")
-        .join(settled.toDF("doc_id", "root"), "doc_id", "left")
-        .selectExpr("bucket", "band", "doc_id", "places", "coalesce(root, doc_id) AS component")
-    )
-    mixed = (
-        labelled.groupBy("bucket", "band", "component")
-        .count()
-        .groupBy("bucket", "band")
-        .agg(*named(components="count(*)", largest="max(struct(count, component)).component"))
-        .where("components > 1")
-    )
-    rows = labelled.join(materialize(mixed), ["bucket", "band"])
-    return rows.selectExpr(*labelled.columns, "component != largest AS probes")
+def _after_firsts(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """The buckets without their first members, with each component as a team."""
+    rows = members.where("doc_id != first").join(settled.toDF("doc_id", "root"), "doc_id", "left")
+    return derive(rows, component="nvl(root, doc_id)", team="nvl(root, doc_id)").select(*_MEMBER)
 
 
-def _seats(members: DataFrame, block_size: int) -> DataFrame:
-    """Seat members in tiles so that each one that ``probes`` meets all others of its bucket once.
+def _with_teams(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the buckets with several teams, and count their ``probing`` and ``resting`` blocks.
 
-    ``side`` is -1 for a tile's left block, 1 for its right, and 0 if the tile has one block.
+    Team mates need not be compared, so a bucket's largest team rests, and each other member
+    ``probes`` all the rest.
     """
-    members = materialize(members)
-    blocks = members.groupBy("bucket", "band").agg(
+    members = _store_ids(members)
+    teams = members.groupBy(*_BUCKET, "team").agg(*named(places="sum(places)"))
+    buckets = teams.groupBy(*_BUCKET).agg(
         *named(
-            probing=f"ceil(sum(IF(probes, places, 0)) / {block_size})",
-            resting=f"ceil(sum(IF(probes, 0, places)) / {block_size})",
+            largest="max(struct(places, team)).team",
+            probing=f"ceil((sum(places) - max(places)) / {similarity.block_size})",
+            resting=f"ceil(max(places) / {similarity.block_size})",
         )
     )
-    placed = derive(
-        members.join(materialize(blocks), ["bucket", "band"]),
-        block="IF(probes, pmod(hash(doc_id), probing), probing + pmod(hash(doc_id), resting))",
-    )
-    partners = "sequence(0L, probing + IF(probes, resting, 0) - 1)"
-    return derive(placed, other=f"explode({partners})").selectExpr(
+    mixed = members.join(_store_ids(buckets.where("probing > 0")), _BUCKET)
+    return derive(mixed, probes="team != largest")
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    """Seat members in tiles so that each one that probes meets all others of its bucket once.
+
+    ``side`` is -1 for a tile's left block, 1 for its right, and 0 if the tile has one block.
+    """
+    block = "IF(probes, pmod(hash(doc_id), probing), probing + pmod(hash(doc_id), resting))"
+    others = "explode(sequence(0L, probing + IF(probes, resting, 0) - 1))"
+    return derive(members, block=block, other=others).selectExpr(
         "xxhash64(bucket, band, least(block, other), greatest(block, other)) AS tile",
         "band",
         "doc_id",
@@ -173,23 +181,70 @@ def _seats(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare in two passes, so that full sets travel only to tiles where they are needed."""
-    seats = _seats(members, similarity.block_size)
-    columns = seats.columns
+def _remaining_seats(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seats for all pairs of different teams that may be linked, however crowded their bucket.
 
-    def in_tiles(rows: DataFrame, details: DataFrame) -> DataFrame:
-        return rows.join(details, "doc_id").repartition("tile").sortWithinPartitions("tile")
+    The holders of one rare shingle get a tile of their own. Only documents that have frequent
+    shingles even among their rarest, and so are nearly all common text, stay in a crowded bucket.
+    """
+    members = _with_teams(members, similarity)
+    crowded, calm = _store_ids(members.where("probing > 1")), _seats(members.where("probing = 1"))
+    if crowded.isEmpty():
+        return calm
+    rarest = _store_ids(_rarest_shingles(crowded, sets, similarity))
+    holders = (
+        rarest.where(f"load <= {similarity.block_size}")
+        .groupBy("shingle")
+        .agg(*named(holders="sort_array(collect_set(struct(doc_id, component)))"))
+        .where("size(holders) > 1")
+        .select("holders")
+        .distinct()
+        .selectExpr("xxhash64(holders) AS tile", "0 AS band", "inline(holders)", "0 AS side")
+    )
+    common = rarest.where(f"load > {similarity.block_size}").select("doc_id")
+    staying = crowded.join(common, "doc_id", "semi").select(*_MEMBER)
+    return calm.unionByName(holders).unionByName(_seats(_with_teams(staying, similarity)))
+
+
+def _rarest_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """So many of each member's rarest shingles that any linked member has one among its own.
+
+    This is the prefix filter of Chaudhuri et al. (2006). Shingles that occur in just one component
+    count as rarest of all, and are left out because they cannot link it to another.
+    """
+    held = (
+        sets.join(members.select("doc_id", "component").distinct(), "doc_id")
+        .selectExpr("*", f"{_PLACES} AS places", "explode(shingles) AS shingle")
+        .select("doc_id", "component", "n_shingles", "places", "shingle")
+    )
+    loads = held.groupBy("shingle").agg(
+        *named(load="sum(places)", is_shared="min(component) < max(component)")
+    )
+    shared = held.join(_store_ids(loads.where("is_shared").drop("is_shared")), "shingle")
+    rank = "dense_rank() OVER (PARTITION BY doc_id ORDER BY load DESC, shingle)"
+    return derive(shared, rank=rank).where(f"100 * rank >= {similarity.min_percent} * n_shingles")
+
+
+def _in_tiles(seats: DataFrame, sets: DataFrame) -> DataFrame:
+    return seats.join(sets, "doc_id").repartition("tile").sortWithinPartitions("tile")
+
+
+def _shortlisted(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats with a partner by the sketches, so that full sets travel only where needed."""
+    columns = seats.columns
 
     def screen(batches: Batches) -> Batches:
         for tile in groups(batches, "tile"):
             if (listed := shortlist(tile, similarity)).any():
                 yield tile.select(columns).filter(listed)
 
+    return _in_tiles(seats, sets.drop("shingles")).mapInArrow(screen, seats.schema)
+
+
+def _confirmed(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def link(batches: Batches) -> Batches:
         for tile in groups(batches, "tile"):
             if links := list(confirm(tile, similarity)):
                 yield pa.record_batch([list(map(max, links)), list(map(min, links))], ["a", "b"])
 
-    shortlisted = in_tiles(seats, sets.drop("shingles")).mapInArrow(screen, seats.schema)
-    return in_tiles(shortlisted, sets).mapInArrow(link, "a long, b long")
+    return _in_tiles(seats, sets).mapInArrow(link, "a long, b long")
