@@ -8,16 +8,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tillwatch.llm.ragged import offsets_of
 from tillwatch.llm.words import distinct_words, split_words, utf8_bytes
 
-# A task remembers the ids of words until they take about this much memory, then starts afresh.
+# A worker remembers the ids of words until they take about this much memory.
 _MEMORY_BYTES = 128 << 20
 _ENTRY_BYTES = 128
-_WORDS_PER_CALL = 2000
-_PROBE = " It's  one\ttext,\n\nof 12 WORDS -- or\r\nso. "
+_WORDS_PER_CALL = 256
+_PROBE = b" It's  one\ttext,\n\nof 12 WORDS -- or\r\nso. "
 
 
 class Vocabulary(NamedTuple):
@@ -32,7 +32,7 @@ class Vocabulary(NamedTuple):
 def load_vocabulary(path: str, end_id: int, by_word: bool = False) -> Vocabulary:
     """Read a tokenizer's JSON file; executors get its content and need not have the file.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. A task then
+    Set ``by_word`` for a tokenizer that drops white space and never looks across it. A worker then
     encodes each distinct word once, which gives the same ids several times faster. A tokenizer
     that fails this on a probe is refused.
     """
@@ -40,19 +40,22 @@ def load_vocabulary(path: str, end_id: int, by_word: bool = False) -> Vocabulary
     tokenizer = _tokenizer(definition)
     largest = max(end_id, *tokenizer.get_vocab().values())
     if by_word:
-        whole, *words = _encode(tokenizer, [_PROBE.encode(), *_PROBE.encode().split()], "<u4")
-        if whole != b"".join(words):
+        words = [_encode(tokenizer, word) for word in _PROBE.split()]
+        if _encode(tokenizer, _PROBE) != sum(words, []):
             raise ValueError(f"{path} does not encode words independently of white space")
     return Vocabulary(definition, end_id, "<u2" if largest < 1 << 16 else "<u4", by_word)
 
 
 class Encoder:
-    """One task's tokenizer."""
+    """One worker's tokenizer, and the words it has seen."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary, self._tokenizer = vocabulary, _tokenizer(vocabulary.definition)
         self._known: dict[bytes, bytes] = {}
         self._memory = 0
+        if vocabulary.by_word:
+            # No word holds a line break, so it can mark their ends when many go into one call.
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
@@ -63,22 +66,35 @@ class Encoder:
 
     def _by_text(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
         data, bounds = utf8_bytes(texts)
-        whole = [data[start:stop] for start, stop in pairwise(bounds)]
-        return utf8_bytes(pa.array(_encode(self._tokenizer, whole, self._vocabulary.dtype)))
+        ids = (_encode(self._tokenizer, data[start:stop]) for start, stop in pairwise(bounds))
+        packed = [np.array(own, self._vocabulary.dtype).tobytes() for own in ids]
+        return utf8_bytes(pa.array(packed))
 
     def _by_word(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
-        if self._memory > _MEMORY_BYTES:
-            self._known, self._memory = {}, 0
         words = split_words(texts, lower=False)
         distinct, places = distinct_words(words)
+        self._make_room()
         new = [word for word in distinct if word not in self._known]
-        ids = _encode(self._tokenizer, new, self._vocabulary.dtype)
-        self._known.update(zip(new, ids))
-        self._memory += _ENTRY_BYTES * len(new) + sum(map(len, new + ids))
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            self._learn(new[start : start + _WORDS_PER_CALL])
         encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
         data, bounds = utf8_bytes(encoded.take(places))
         return data, bounds[offsets_of(words.counts)]
 
+    def _learn(self, words: list[bytes]) -> None:
+        marked = np.array(_encode(self._tokenizer, b"\n".join([*words, b""])))
+        is_end = marked == self._tokenizer.token_to_id("\n")
+        ids = marked[~is_end].astype(self._vocabulary.dtype)
+        data, ends = ids.tobytes(), (np.flatnonzero(is_end) - np.arange(len(words))) * ids.itemsize
+        self._known.update(zip(words, (data[a:b] for a, b in pairwise([0, *ends.tolist()]))))
+        self._memory += _ENTRY_BYTES * len(words) + sum(map(len, words)) + len(data)
+
+    def _make_room(self) -> None:
+        """Forget the words that came last; the frequent ones came early."""
+        if self._memory > _MEMORY_BYTES:
+            while self._memory > 0.75 * _MEMORY_BYTES:
+                self._memory -= _ENTRY_BYTES + sum(map(len, self._known.popitem()))
+
 
 def _tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
@@ -87,10 +103,6 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts: list[bytes], dtype: str) -> list[bytes]:
-    ids, kind = [], np.dtype(dtype)
-    for start in range(0, len(texts), _WORDS_PER_CALL):
-        some = [text.decode(errors="replace") for text in texts[start : start + _WORDS_PER_CALL]]
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ids += [np.array(encoding.ids, kind).tobytes() for encoding in encodings]
-    return ids
+def _encode(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    texts = [text.decode(errors="replace")]
+    return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids

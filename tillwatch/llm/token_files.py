@@ -48,7 +48,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     target = new_shared_folder(spark, folder)
-    shared = spark.sparkContext.broadcast(tuple(vocabulary))
+    shared = spark.sparkContext.broadcast({"vocabulary": tuple(vocabulary)})
     order = [*map(F.col, order_by), F.xxhash64("doc_id", "text")]
     keys = [f"key_{number}" for number in range(len(order))]
     parts = (
@@ -58,7 +58,7 @@ def write_token_files(
         .sortWithinPartitions(*keys)
         .select("doc_id", "text")
         .mapInArrow(
-            lambda batches: _write_part(batches, target, Vocabulary(*shared.value)),
+            lambda batches: _write_part(batches, target, shared.value),
             "part long, name string, dtype string, n_docs long, n_tokens long",
         )
         .toArrow()
@@ -83,13 +83,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_manifest(spark, folder).mapInArrow(read, schema)
 
 
-def _write_part(batches: Batches, folder: SharedFolder, vocabulary: Vocabulary) -> Batches:
+def _write_part(batches: Batches, folder: SharedFolder, worker: dict) -> Batches:
+    """``worker`` is a broadcast value, which lasts from one of a worker's tasks to the next."""
     pieces = chunks(batches)
     if (first := next(pieces, None)) is None:
         return
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    part, encoder = TaskContext.get().partitionId(), Encoder(vocabulary)
+    part, vocabulary = TaskContext.get().partitionId(), Vocabulary(*worker["vocabulary"])
+    encoder = worker["encoder"] = worker.get("encoder") or Encoder(vocabulary)
     name, n_docs, n_tokens = attempt_name(part), 0, 0
     with (
         folder.create(f"{name}.ids") as id_file,
