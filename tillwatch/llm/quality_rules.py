@@ -123,9 +123,15 @@ def judge(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The documents that :func:`judge` keeps, unchanged."""
-    packed = docs.selectExpr("struct(*) AS doc", "text", *_GROUP)
-    return judge(measure(packed).drop("text"), rules).where("kept").select("doc.*")
+    """The documents that :func:`judge` keeps, unchanged.
+
+    Only the counts are stored, never the texts; the rejections are then joined back to them.
+    """
+    version, rejection = unused_name(docs, "version"), unused_name(docs, "rejection")
+    keyed, key = derive(docs, **{version: "xxhash64(text)"}), ["doc_id", *_GROUP, version]
+    verdicts = judge(measure(keyed.select(*key, "text")).drop("text"), rules)
+    rows = attach(keyed, verdicts.where("NOT kept").select(key).distinct(), key, rejection)
+    return rows.where(f"{rejection} IS NULL").drop(version, rejection)
 
 
 def _ratio(signal: Signal) -> str:
