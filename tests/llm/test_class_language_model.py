@@ -95,6 +95,14 @@ def test_scores_equal_a_plain_sum_over_tokens(spark, model):
     assert_same_rows(records(score_texts(docs, model)), map(plain, rows))
 
 
+@pytest.mark.parametrize(("size", "listed"), [(2, "d"), (3, "dbc"), (5, "dbc"), (6, "dbcaef")])
+def test_words_of_the_same_count_are_listed_together_or_not_at_all(spark, size, listed):
+    settings = SMALL._replace(rounds=1, solo_words=2, min_count=1, broadcast_words=size)
+    lexicon = train_class_model(documents(spark, ["d c b f", "d c b e", "d a"]), settings).lexicon
+    assert lexicon.words.to_pylist() == list(listed)
+    assert lexicon.n_solo == 1
+
+
 def test_empty_tables(spark, model):
     untrained = train_class_model(documents(spark, []), SMALL)
     (row,) = records(score_texts(documents(spark, ["two words"]), untrained))

@@ -43,7 +43,8 @@ class Settings(NamedTuple):
     unseen ones too, fall into ``pools`` by their endings, and move with their pool.
 
     The counts of ``broadcast_words`` words are looked up in memory and all others by a join,
-    which changes the cost of scoring but not the scores.
+    which changes the cost of scoring but not the scores. Where either limit would part words of
+    the same count, they all fall outside it.
     """
 
     classes: int = 32
@@ -93,7 +94,8 @@ def train_class_model(docs: DataFrame, settings: Settings = Settings()) -> Class
     word_counts = materialize(counted.groupBy("word").agg(*named(n="sum(n)")))
     size = max(settings.solo_words, settings.broadcast_words)
     words, counts = _most_frequent(word_counts, size)
-    n_solo = min(settings.solo_words, int((counts >= settings.min_count).sum()))
+    most_in_pools = counts[settings.solo_words :].max(initial=settings.min_count - 1)
+    n_solo = int((counts > most_in_pools).sum())
     n_units = 1 + settings.pools + n_solo
     # Copies, because a slice would be sent with all that it was cut from.
     solo = Lexicon(pa.concat_arrays([words[:n_solo]]), counts[:n_solo], n_solo, settings.pools)
@@ -178,7 +180,16 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _most_frequent(word_counts: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
-    top = word_counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
+    """Up to ``size`` words, all more frequent than the rest, in descending order.
+
+    A plain top-k would send ``size`` words from every partition to one task. So the border is
+    found first among the distinct counts, of which ``N`` tokens allow at most ``sqrt(2 * N)``.
+    """
+    levels = word_counts.groupBy("n").count().orderBy(F.desc("n")).limit(size + 1).toArrow()
+    is_beyond = np.cumsum(levels["count"].to_numpy()) > size
+    border = levels["n"].to_numpy()[is_beyond].max(initial=0)
+    top = word_counts.where(f"n > {border}").toArrow()
+    top = top.sort_by([("n", "descending"), ("word", "ascending")])
     return top["word"].combine_chunks().cast(pa.string()), top["n"].to_numpy()
 
 
