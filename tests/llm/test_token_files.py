@@ -37,8 +37,9 @@ def in_many_parts(spark):
 def test_encoding_by_word_gives_the_ids_of_whole_texts(vocabulary, monkeypatch):
     monkeypatch.setattr(encoding, "_MEMORY_BYTES", 2000)
     encoder, tokenizer = Encoder(vocabulary), Tokenizer.from_str(vocabulary.definition)
-    awkward = [" ", "\n", "'s", "Σ", "́", "<|endoftext|>"]
-    pieces = st.text(max_size=3) | st.sampled_from(awkward)
+    awkward = [" ", "\n", "'s", "Σ", "́", "<|endoftext|>", "<|ENDOFTEXT|>", "J\u030c", "'S", "<|"]
+    plain = st.text("abeJSTÄßÿµİЖё .,'_<|$", max_size=8)
+    pieces = st.text(max_size=3) | st.sampled_from(awkward) | plain
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(pieces).map("".join), min_size=1))
@@ -50,6 +51,13 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(vocabulary, monkeypatch):
     agrees()
 
 
+def test_every_european_character_is_encoded_as_in_a_whole_text(vocabulary):
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    texts = [f"{c} {c}{c}. A{c}e, Я{c}! b{c} b.{c}" for c in map(chr, range(0x530))]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+    assert Encoder(vocabulary).encode(pa.array(texts))[0].tolist() == sum(expected, [])
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_encode_by_word():
     with pytest.raises(ValueError, match="white space"):
         load_vocabulary(tokenizer_path("byte_bpe_50k"), end_id=1, by_word=True)

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from tillwatch.llm.ragged import offsets_of
-from tillwatch.llm.words import distinct_words, split_words, utf8_bytes
+from tillwatch.llm.words import split_words, utf8_bytes
 
 # A worker remembers the ids of words until they take about this much memory.
 _MEMORY_BYTES = 128 << 20
 _ENTRY_BYTES = 128
 _WORDS_PER_CALL = 256
-_PROBE = b" It's  one\ttext,\n\nof 12 WORDS -- or\r\nso. "
+# Latin and Cyrillic letters, none of which combines with its neighbours when a text is normalized.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]"
+_PLAIN_WORD = f"^(?P<letters>{_LETTER}+)(?P<marks>[[:punct:]]*)$"
+_PROBE = " It's  one\tText,\n\nof 12 WORDS -- or\r\nso. Übermäßig?! Слово ".encode()
 
 
 class Vocabulary(NamedTuple):
@@ -32,18 +38,19 @@ class Vocabulary(NamedTuple):
 def load_vocabulary(path: str, end_id: int, by_word: bool = False) -> Vocabulary:
     """Read a tokenizer's JSON file; executors get its content and need not have the file.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. A worker then
-    encodes each distinct word once, which gives the same ids several times faster. A tokenizer
-    that fails this on a probe is refused.
+    Set ``by_word`` for an uncased tokenizer that drops white space, never looks across it, and
+    parts letters from the punctuation after them. A worker then encodes each distinct word once,
+    which gives the same ids several times faster. A tokenizer that fails a probe is refused.
     """
     definition = Path(path).read_text(encoding="utf-8")
     tokenizer = _tokenizer(definition)
     largest = max(end_id, *tokenizer.get_vocab().values())
+    vocabulary = Vocabulary(definition, end_id, "<u2" if largest < 1 << 16 else "<u4", by_word)
     if by_word:
-        words = [_encode(tokenizer, word) for word in _PROBE.split()]
-        if _encode(tokenizer, _PROBE) != sum(words, []):
-            raise ValueError(f"{path} does not encode words independently of white space")
-    return Vocabulary(definition, end_id, "<u2" if largest < 1 << 16 else "<u4", by_word)
+        ids, _ = Encoder(vocabulary).encode(pa.array([_PROBE]))
+        if ids.tolist() != [*_encode(tokenizer, _PROBE), end_id]:
+            raise ValueError(f"{path} does not encode words independently of white space and case")
+    return vocabulary
 
 
 class Encoder:
@@ -56,6 +63,7 @@ class Encoder:
         if vocabulary.by_word:
             # No word holds a line break, so it can mark their ends when many go into one call.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            self._spellings = _spellings(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
@@ -71,22 +79,46 @@ class Encoder:
         return utf8_bytes(pa.array(packed))
 
     def _by_word(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
+        """A plain word such as ``Word,`` is put together from ``word`` and ``,``."""
         words = split_words(texts, lower=False)
-        distinct, places = distinct_words(words)
+        encoded = words.values.dictionary_encode()
+        letters, marks = pc.extract_regex(encoded.dictionary, _PLAIN_WORD).flatten()
         self._make_room()
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        data, bounds = utf8_bytes(encoded.take(places))
+        ids = pc.binary_join_element_wise(
+            self._look_up(pc.ascii_lower(letters), self._learn_letters).fill_null(b""),
+            self._look_up(pc.coalesce(marks, encoded.dictionary), self._learn_others),
+            b"",
+        )
+        data, bounds = utf8_bytes(ids.cast(pa.large_binary()).take(encoded.indices))
         return data, bounds[offsets_of(words.counts)]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _look_up(self, words: pa.StringArray, learn: Callable[[list[bytes]], None]) -> pa.Array:
+        encoded = words.view(pa.binary()).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        found = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        is_new = found.is_null()
+        new = distinct[is_new.to_numpy(zero_copy_only=False)].tolist()
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            learn(new[start : start + _WORDS_PER_CALL])
+        learned = pa.array(list(map(self._known.get, new)), pa.binary())
+        return pc.replace_with_mask(found, is_new, learned).take(encoded.indices)
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """A run of letters needs no splitting, so it goes straight to the tokenizer's model."""
+        spelled = b" ".join(words).decode().translate(self._spellings).split(" ")
+        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        ids = [token.id for word in tokens for token in word]
+        self._remember(words, np.array(ids), np.cumsum(list(map(len, tokens))))
+
+    def _learn_others(self, words: list[bytes]) -> None:
         marked = np.array(_encode(self._tokenizer, b"\n".join([*words, b""])))
         is_end = marked == self._tokenizer.token_to_id("\n")
-        ids = marked[~is_end].astype(self._vocabulary.dtype)
-        data, ends = ids.tobytes(), (np.flatnonzero(is_end) - np.arange(len(words))) * ids.itemsize
-        self._known.update(zip(words, (data[a:b] for a, b in pairwise([0, *ends.tolist()]))))
+        self._remember(words, marked[~is_end], np.flatnonzero(is_end) - np.arange(len(words)))
+
+    def _remember(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        ids = ids.astype(self._vocabulary.dtype)
+        data, bounds = ids.tobytes(), [0, *(ends * ids.itemsize).tolist()]
+        self._known.update(zip(words, [data[start:stop] for start, stop in pairwise(bounds)]))
         self._memory += _ENTRY_BYTES * len(words) + sum(map(len, words)) + len(data)
 
     def _make_room(self) -> None:
@@ -103,6 +135,20 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter reaches the model, after the tokenizer's normalizer and pre-tokenizer."""
+
+    def spell(letter: str) -> str:
+        if tokenizer.normalizer is not None:
+            letter = tokenizer.normalizer.normalize_str(letter)
+        if tokenizer.pre_tokenizer is None:
+            return letter
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(letter))
+
+    letters = re.findall(_LETTER, "".join(map(chr, range(0x500))))
+    return str.maketrans({" ": " ", **{letter: spell(letter) for letter in letters}})
+
+
 def _encode(tokenizer: Tokenizer, text: bytes) -> list[int]:
     texts = [text.decode(errors="replace")]
     return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
