@@ -3,14 +3,17 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.llm.corpus import documents, odd_rows, with_extras, words_of
 from tests.support import assert_same_rows, records, tuples
+from tillwatch.llm import word_classes
 from tillwatch.llm.class_language_model import (
     ClassModel,
     Settings,
@@ -25,7 +28,7 @@ PARTS_OF_SPEECH = [
     "sees likes follows finds".split(),
     "here there today".split(),
 ]
-SMALL = Settings(classes=6, rounds=2, solo_words=20, min_count=3, pools=16, broadcast_words=30)
+SMALL = Settings(classes=6, rounds=2, min_count=3, pools=16, broadcast_words=30)
 
 
 def sentences(seed: int) -> str:
@@ -33,9 +36,15 @@ def sentences(seed: int) -> str:
     return " ".join(chance.choice(words) for words in PARTS_OF_SPEECH * 10)
 
 
+@cache
+def stored_classes(table: DataFrame) -> dict[str, int]:
+    return dict(tuples(table, "word", "word_class"))
+
+
 def classes_of(model: ClassModel, words: list[str]) -> list[int]:
     values = pa.array(words, pa.string())
-    return model.classes[model.lexicon.units(values, model.lexicon.ranks(values))].tolist()
+    pooled = model.classes[model.lexicon.units(values, model.lexicon.ranks(values))].tolist()
+    return list(map(stored_classes(model.word_classes).get, words, pooled))
 
 
 ROWS = [{"doc_id": seed, "text": sentences(seed)} for seed in range(40)] + odd_rows()
@@ -58,6 +67,51 @@ def test_exchange_finds_the_parts_of_speech_and_prefers_grammatical_text(spark):
     assert jumbled < base < fluent and base == pytest.approx(same_base)
 
 
+def test_thousands_of_words_with_one_ending_are_classed_by_their_own_neighbours(spark):
+    nouns, verbs = ([f"{kind}{number}ling" for number in range(2500)] for kind in "nv")
+    texts = [" ".join(f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs))] * 10
+    settings = Settings(classes=8, rounds=4, broadcast_words=2)
+    model = train_class_model(documents(spark, texts), settings)
+    probes = [f"the {nouns[-1]} will {verbs[-1]}", f"the {verbs[-1]} will {nouns[-1]}"]
+    scores = score_texts(documents(spark, probes), model)
+    (_, fluent), (_, swapped) = tuples(scores, "doc_id", "score")
+    assert fluent > swapped + 3
+    assert set(classes_of(model, nouns)).isdisjoint(classes_of(model, verbs))
+
+
+@pytest.mark.parametrize("size", [0, 100_000])
+def test_classes_and_scores_do_not_depend_on_how_many_words_are_broadcast(spark, model, size):
+    docs = documents(spark, ROWS)
+    other = train_class_model(docs.repartition(3), SMALL._replace(broadcast_words=size))
+    assert tuples(other.word_classes) == tuples(model.word_classes)
+    assert_same_rows(records(score_texts(docs, other)), records(score_texts(docs, model)))
+
+
+def test_a_wave_takes_the_likeliest_classes_and_keeps_the_transitions_exact():
+    chance, n_units = np.random.default_rng(0), 2000
+    n_blocks = word_classes._n_blocks(n_units)
+    bigrams = chance.poisson(0.01, (n_units, n_units)) + np.diag(chance.poisson(1, n_units))
+    bigrams += 3 * np.roll(np.eye(n_units, dtype=int), n_blocks, axis=1)
+    start = np.append(0, chance.integers(1, 5, n_units - 1))
+    firsts, seconds = np.nonzero(bigrams)
+
+    def recount(classes: np.ndarray) -> np.ndarray:
+        cells = classes[firsts] * 5 + classes[seconds]
+        return np.bincount(cells, bigrams[firsts, seconds], 25).reshape(5, 5)
+
+    def likeliest(unit: int) -> int:
+        moved = (np.where(np.arange(n_units) == unit, new, start) for new in range(1, 5))
+        return 1 + np.argmax([word_classes.log_likelihood(recount(each)) for each in moved])
+
+    for block in range(1, n_blocks):
+        own = bigrams[block::n_blocks], bigrams.T[block::n_blocks]
+        sides = [(np.flatnonzero(side), side[side > 0]) for side in own]
+        classes, transitions = start.copy(), recount(start)
+        new = word_classes._exchange(classes, transitions, block, *sides)
+        assert new[:2].tolist() == [likeliest(block), likeliest(block + n_blocks)]
+        assert (transitions == recount(classes)).all()
+
+
 def test_the_counts_cover_every_word_and_bigram(model):
     texts = [words_of(row["text"]) for row in ROWS]
     assert dict(tuples(model.word_counts)) == Counter(word for words in texts for word in words)
@@ -97,10 +151,10 @@ def test_scores_equal_a_plain_sum_over_tokens(spark, model):
 
 @pytest.mark.parametrize(("size", "listed"), [(2, "d"), (3, "dbc"), (5, "dbc"), (6, "dbcaef")])
 def test_words_of_the_same_count_are_listed_together_or_not_at_all(spark, size, listed):
-    settings = SMALL._replace(rounds=1, solo_words=2, min_count=1, broadcast_words=size)
+    settings = SMALL._replace(rounds=1, min_count=1, broadcast_words=size)
     lexicon = train_class_model(documents(spark, ["d c b f", "d c b e", "d a"]), settings).lexicon
     assert lexicon.words.to_pylist() == list(listed)
-    assert lexicon.n_solo == 1
+    assert lexicon.n_solo == 6
 
 
 def test_empty_tables(spark, model):

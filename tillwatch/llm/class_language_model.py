@@ -3,12 +3,13 @@
 The probability of a word is that of its class after the class before it, times that of the word
 within its class. A text's tokens are its words, with A-Z lower-cased, and then one end.
 
-Every training word is counted exactly, in a table that stays distributed. What is broadcast is
-bounded by the settings: the most frequent words, the classes and the class transitions.
+Every training word has its exact count and its class in a table that stays distributed. What is
+broadcast is the most frequent words, the class transitions and a class number per clustered word.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -23,65 +24,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sql import derive, literal, named
-from tillwatch.llm.batches import Batches, chunks, per_text, struct_of, summed
+from tillwatch.llm.batches import Batches, chunks, per_text, struct_of
 from tillwatch.llm.columns import attach
 from tillwatch.llm.ragged import offsets_of, owners_of, to_lists
-from tillwatch.llm.word_classes import cluster_units
-from tillwatch.llm.words import scramble, split_words, utf8_bytes
-from tillwatch.sources.scratch import materialize
+from tillwatch.llm.word_classes import NEIGHBOURS, cluster_units, count_neighbours
+from tillwatch.llm.words import Words, scramble, split_words, utf8_bytes
+from tillwatch.sources.scratch import materialize, scratch_scope
 
-# Bigrams are counted over this many chunks before they leave Python.
+# Words and bigrams are counted over this many chunks before they leave Python.
 _CHUNKS_PER_COUNT = 12
 _ENDING_BYTES = 4
+# A token that the lexicon lacks; see :func:`_unlisted`.
+_UNLISTED = "word string, own int, before int, after int, next_word string"
 
 
 class Settings(NamedTuple):
     """The size of the model.
 
-    Clustering takes ``rounds`` rounds and forms ``classes`` classes. It moves each of the
-    ``solo_words`` most frequent words by itself, if seen ``min_count`` times. All other words,
-    unseen ones too, fall into ``pools`` by their endings, and move with their pool.
+    Clustering takes ``rounds`` rounds and forms ``classes`` classes. It moves every word that was
+    seen ``min_count`` times by itself. Rarer words, unseen ones too, fall into ``pools`` by their
+    endings, and move with their pool.
 
-    The counts of ``broadcast_words`` words are looked up in memory and all others by a join,
-    which changes the cost of scoring but not the scores. Where either limit would part words of
-    the same count, they all fall outside it.
+    Up to ``broadcast_words`` words are looked up in memory and all others by a join, which changes
+    the cost but neither the classes nor the scores. Where that limit would part words of the same
+    count, they all fall outside it.
     """
 
     classes: int = 32
     rounds: int = 8
-    solo_words: int = 4096
     min_count: int = 10
     pools: int = 2048
     broadcast_words: int = 200_000
 
 
 class Lexicon(NamedTuple):
-    """The most frequent words in descending order, of which the first ``n_solo`` move alone."""
+    """The most frequent words in descending order.
+
+    In that order the first ``n_solo`` training words move alone, which may be more than are listed.
+    """
 
     words: pa.Array
     counts: np.ndarray
     n_solo: int
     n_pools: int
 
+    @property
+    def n_units(self) -> int:
+        return 1 + self.n_pools + self.n_solo
+
     def ranks(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the lexicon, or the lexicon's length if it has none."""
         return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
 
     def units(self, words: pa.Array, ranks: np.ndarray) -> np.ndarray:
-        """What each word is clustered as: 0 is the boundary, then come pools, then solo words."""
-        pools = (scramble(_endings(words)) % self.n_pools).astype(np.int32)
-        return 1 + np.where(ranks < self.n_solo, self.n_pools + ranks, pools)
+        """What each word is clustered as: 0 is the boundary, then come pools, then solo words.
+
+        An unlisted word gets its pool, which holds unless a join finds it a unit of its own.
+        """
+        units, pooled = 1 + self.n_pools + ranks, ranks >= min(self.n_solo, len(self.words))
+        units[pooled] = _pools(words.filter(pooled), self.n_pools)
+        return units
 
 
 class ClassModel(NamedTuple):
-    """``class_types`` counts the distinct training words of each class; class 0 is the end."""
+    """``word_classes`` has every training ``word``, its count ``n`` and its ``word_class``.
 
-    word_counts: DataFrame
+    ``class_types`` counts the distinct training words of each class; class 0 is the end.
+    """
+
+    word_classes: DataFrame
     lexicon: Lexicon
     classes: np.ndarray
     transitions: np.ndarray
     class_types: np.ndarray
 
+    @property
+    def word_counts(self) -> DataFrame:
+        return self.word_classes.select("word", "n")
+
 
 def train_class_model(docs: DataFrame, settings: Settings = Settings()) -> ClassModel:
     """Count all words and bigrams of all texts, and cluster the words.
@@ -89,31 +109,31 @@ def train_class_model(docs: DataFrame, settings: Settings = Settings()) -> Class
     A null text is an empty one, and repeated rows count each time. Without rows, every token is
     unknown to the model.
     """
-    texts = docs.select("text")
+    spark, texts = docs.sparkSession, docs.select("text")
     counted = texts.mapInArrow(_count_words, "word string, n long")
     word_counts = materialize(counted.groupBy("word").agg(*named(n="sum(n)")))
-    size = max(settings.solo_words, settings.broadcast_words)
-    words, counts = _most_frequent(word_counts, size)
-    most_in_pools = counts[settings.solo_words :].max(initial=settings.min_count - 1)
-    n_solo = int((counts > most_in_pools).sum())
-    n_units = 1 + settings.pools + n_solo
-    # Copies, because a slice would be sent with all that it was cut from.
-    solo = Lexicon(pa.concat_arrays([words[:n_solo]]), counts[:n_solo], n_solo, settings.pools)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(solo))
-
-    pairs = texts.mapInArrow(partial(_count_bigrams, shared, n_units), "pair long, n long")
-    bigrams = pairs.groupBy("pair").agg(*named(n="sum(n)"))
-    bigrams = derive(bigrams, first=f"int(pair div {n_units})", second=f"int(pair % {n_units})")
-    classes, transitions = cluster_units(bigrams, n_units, settings.classes, settings.rounds)
-
-    def classes_of_words(batches: Batches) -> Iterator[np.ndarray]:
-        lexicon = Lexicon(*shared.value)
-        for batch in batches:
-            yield classes[lexicon.units(batch["word"], lexicon.ranks(batch["word"]))]
-
-    class_types = summed(word_counts.select("word"), classes_of_words, len(transitions))
+    is_solo = F.expr(f"n >= {settings.min_count}")
+    word_units, n_solo = _number_words(word_counts.where(is_solo), 1 + settings.pools)
+    words, counts = _most_frequent(word_counts, settings.broadcast_words)
     lexicon = Lexicon(words, counts, n_solo, settings.pools)
-    return ClassModel(word_counts, lexicon, classes, transitions, class_types)
+
+    with scratch_scope(spark):
+        classes, transitions = cluster_units(
+            _neighbours(texts, lexicon, word_units),
+            lexicon.n_units,
+            settings.classes,
+            settings.rounds,
+        )
+
+    classify = partial(_classify, spark.sparkContext.broadcast(classes), settings.pools)
+    vocabulary = word_units.unionByName(word_counts.where(~is_solo), allowMissingColumns=True)
+    word_classes = materialize(
+        vocabulary.mapInArrow(classify, "word string, n long, word_class int")
+    )
+    class_types = np.zeros(len(transitions), np.int64)
+    for word_class, n_types in word_classes.groupBy("word_class").count().collect():
+        class_types[word_class] = n_types
+    return ClassModel(word_classes, lexicon, classes, transitions, class_types)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -129,10 +149,10 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     n_texts, n_tokens = int(model.transitions[0].sum()), int(model.transitions.sum())
     n_types = int(model.class_types.sum()) + (n_texts > 0)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (tuple(model.lexicon), model.classes, step_scores(model))
-    )
-    fields = "n_words long, n_known long, log_counts double, steps double, rare array<string>"
+    steps = step_scores(model)
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(model.lexicon), model.classes, steps))
+    fields = "n_words long, n_known long, log_counts double, steps double"
+    fields += f", rare array<struct<{_UNLISTED}>>"
     scanned = docs.select(
         "doc_id",
         F.xxhash64("text").alias("version"),
@@ -141,15 +161,21 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     scanned = materialize(scanned.select("doc_id", "version", "scan.*"))
 
     key = ["doc_id", "version"]
-    rare_words = scanned.selectExpr(*key, "explode(rare) AS word")
+    rare_words = scanned.selectExpr(*key, "inline(rare)")
+    rare_words = _resolve(rare_words, model.word_classes, "word_class")
+    table = f"from_json('{json.dumps(steps.tolist())}', 'array<array<double>>')"
     # Means rather than sums, so that repeated rows do not add up.
-    means = (
-        rare_words.join(model.word_counts, "word", "left")
-        .groupBy(*key)
-        .agg(*named(known="count(n) / count(*)", log_count="avg(log10(coalesce(n, 0) + 1))"))
+    means = named(
+        known="count(n) / count(*)",
+        log_count="avg(log10(coalesce(n, 0) + 1))",
+        step=f"avg(coalesce({table}[before][own], 0) + {table}[own][after])",
+    )
+    means = rare_words.groupBy(*key).agg(*means)
+    rows = derive(
+        attach(derive(scanned, rare="size(rare)"), means, key, "mean"),
+        log_counts="log_counts + coalesce(rare * mean.log_count, 0)",
+        steps="steps + coalesce(rare * mean.step, 0)",
     )
-    rows = attach(derive(scanned, rare="size(rare)"), means, key, "mean")
-    rows = derive(rows, log_counts="log_counts + coalesce(rare * mean.log_count, 0)")
     log_end, log_total = math.log10(n_texts + 1), math.log10(n_tokens + n_types + 1)
     scores = named(
         n_tokens="n_words + 1",
@@ -174,9 +200,24 @@ def step_scores(model: ClassModel) -> np.ndarray:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for chunk in chunks(batches):
-        counted = pc.value_counts(split_words(chunk["text"]).values)
-        yield pa.record_batch(counted.flatten(), ["word", "n"])
+    found = (split_words(chunk["text"]).values for chunk in chunks(batches))
+    while held := list(islice(found, _CHUNKS_PER_COUNT)):
+        yield pa.record_batch(pc.value_counts(pa.chunked_array(held)).flatten(), ["word", "n"])
+
+
+def _number_words(word_counts: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """The words with a ``unit`` that counts up in the lexicon's order, and how many they are."""
+    ordered = word_counts.orderBy(F.desc("n"), "word")
+    placed = materialize(
+        derive(ordered, part="spark_partition_id()", place="monotonically_increasing_id()")
+    )
+    parts = placed.groupBy("part").agg(F.min("place"), F.count("*")).collect()
+    shifts, total = [0] * (max((part for part, _, _ in parts), default=0) + 1), 0
+    for part, start, size in sorted(parts):
+        shifts[part] = first + total - start
+        total += size
+    shift = f"array({', '.join(f'{shift}L' for shift in shifts)})[part]"
+    return placed.selectExpr("word", "n", f"int(place + {shift}) AS unit"), total
 
 
 def _most_frequent(word_counts: DataFrame, size: int) -> tuple[pa.Array, np.ndarray]:
@@ -193,19 +234,83 @@ def _most_frequent(word_counts: DataFrame, size: int) -> tuple[pa.Array, np.ndar
     return top["word"].combine_chunks().cast(pa.string()), top["n"].to_numpy()
 
 
-def _count_bigrams(shared: Broadcast, n_units: int, batches: Batches) -> Batches:
+def _neighbours(texts: DataFrame, lexicon: Lexicon, word_units: DataFrame) -> DataFrame:
+    """The counts of all bigrams: of listed words straight from the texts, of others by a join."""
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(lexicon))
+    fields = f"listed struct<{NEIGHBOURS}>, unlisted struct<{_UNLISTED}>"
+    found = materialize(texts.mapInArrow(partial(_count_bigrams, shared), fields))
+    listed = found.where("listed IS NOT NULL").select("listed.*")
+    unlisted = found.where("unlisted IS NOT NULL").select("unlisted.*")
+    joined = _resolve(unlisted, word_units, "unit").select("before", "own", "after")
+    return listed.union(joined.mapInArrow(partial(_count_joined, lexicon.n_units), NEIGHBOURS))
+
+
+def _count_bigrams(shared: Broadcast, batches: Batches) -> Batches:
+    """Rows that hold either counts of ``listed`` words' bigrams, or one ``unlisted`` word."""
     lexicon = Lexicon(*shared.value)
 
-    def pairs_of(chunk: pa.RecordBatch) -> np.ndarray:
+    def parts_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.StructArray]:
         words = split_words(chunk["text"])
-        units = lexicon.units(words.values, lexicon.ranks(words.values))
-        sequence = _with_boundaries(units, words.counts).astype(np.min_scalar_type(n_units**2))
-        return sequence[:-1] * n_units + sequence[1:]
+        ranks = lexicon.ranks(words.values)
+        tokens = words, lexicon.units(words.values, ranks), ranks == len(lexicon.words)
+        return _listed_bigrams(*tokens), _unlisted(*tokens)
 
-    found = map(pairs_of, chunks(batches))
+    found = map(parts_of, chunks(batches))
     while held := list(islice(found, _CHUNKS_PER_COUNT)):
-        pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-        yield pa.record_batch({"pair": pairs.astype(np.int64), "n": counts})
+        bigrams, unlisted = zip(*held)
+        counted = [batch.to_struct_array() for batch in count_neighbours(bigrams, lexicon.n_units)]
+        kinds = {"listed": counted, "unlisted": unlisted}
+        tables = [pa.table({kind: pa.chunked_array(parts)}) for kind, parts in kinds.items()]
+        yield from pa.concat_tables(tables, promote_options="default").to_batches()
+
+
+def _count_joined(n_units: int, batches: Batches) -> Batches:
+    def pairs_of(batch: pa.RecordBatch) -> np.ndarray:
+        units = np.stack([column.fill_null(-1).to_numpy() for column in batch.columns])
+        return np.hstack([units[:2, units[0] >= 0], units[1:]])
+
+    return count_neighbours(map(pairs_of, batches), n_units)
+
+
+def _listed_bigrams(words: Words, labels: np.ndarray, unlisted: np.ndarray) -> np.ndarray:
+    """The first and the second labels, units or classes, of the bigrams that need no join."""
+    sequence, is_open = (_with_boundaries(each, words.counts) for each in (labels, unlisted))
+    places = np.flatnonzero(~(is_open[:-1] | is_open[1:]))
+    return np.stack([sequence[places], sequence[places + 1]])
+
+
+def _unlisted(words: Words, labels: np.ndarray, unlisted: np.ndarray) -> pa.StructArray:
+    """Each unlisted word with its ``own`` label and those ``before`` and ``after`` it.
+
+    A bigram of two such words belongs to the first, which names the second as its ``next_word``.
+    The second then has nothing ``before`` it.
+    """
+    sequence, is_open = (_with_boundaries(each, words.counts) for each in (labels, unlisted))
+    sequence, places = sequence.astype(np.int32), np.flatnonzero(is_open)
+    values = words.values.filter(unlisted)
+    return struct_of(
+        word=values,
+        own=sequence[places],
+        before=pa.array(sequence[places - 1], mask=is_open[places - 1]),
+        after=sequence[places + 1],
+        next_word=values.take(pa.array(np.arange(len(values)) + 1, mask=~is_open[places + 1])),
+    )
+
+
+def _resolve(unlisted: DataFrame, table: DataFrame, label: str) -> DataFrame:
+    """Join :func:`_unlisted` words to a table, whose ``label`` then stands in for their pool's."""
+    following = table.selectExpr("word AS next_word", label)
+    chained = unlisted.where("next_word IS NOT NULL").join(following, "next_word", "left")
+    chained = derive(chained, after=f"coalesce({label}, after)").drop(label)
+    rows = unlisted.where("next_word IS NULL").unionByName(chained).drop("next_word")
+    return derive(rows.join(table, "word", "left"), own=f"coalesce({label}, own)")
+
+
+def _classify(shared: Broadcast, n_pools: int, batches: Batches) -> Batches:
+    for batch in batches:
+        units = pc.coalesce(batch["unit"], pa.array(_pools(batch["word"], n_pools)))
+        classes = shared.value[units.to_numpy()].astype(np.int32)
+        yield pa.record_batch({"word": batch["word"], "n": batch["n"], "word_class": classes})
 
 
 def _scan(texts: pa.Array, shared: Broadcast) -> pa.StructArray:
@@ -213,15 +318,16 @@ def _scan(texts: pa.Array, shared: Broadcast) -> pa.StructArray:
     lexicon, classes, steps = Lexicon(*shared.value[0]), *shared.value[1:]
     words = split_words(texts)
     ranks, owners = lexicon.ranks(words.values), owners_of(words.counts)
-    sequence = classes[_with_boundaries(lexicon.units(words.values, ranks), words.counts)]
-    listed = ranks < len(lexicon.words)
+    labels, listed = classes[lexicon.units(words.values, ranks)], ranks < len(lexicon.words)
+    sequence, is_open = (_with_boundaries(each, words.counts) for each in (labels, ~listed))
+    settled = np.where(is_open[:-1] | is_open[1:], 0, steps[sequence[:-1], sequence[1:]])
     log_counts = np.log10(lexicon.counts[ranks[listed]] + 1)
     return struct_of(
         n_words=words.counts,
         n_known=np.bincount(owners[listed], minlength=len(texts)),
         log_counts=np.bincount(owners[listed], log_counts, len(texts)).astype(np.float64),
-        steps=np.bincount(owners_of(words.counts + 1), steps[sequence[:-1], sequence[1:]]),
-        rare=to_lists(words.values.filter(~listed), owners[~listed], len(texts)),
+        steps=np.bincount(owners_of(words.counts + 1), settled),
+        rare=to_lists(_unlisted(words, labels, ~listed), owners[~listed], len(texts)),
     )
 
 
@@ -230,6 +336,10 @@ def _with_boundaries(units: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.insert(units, offsets_of(counts), 0)
 
 
+def _pools(words: pa.Array, n_pools: int) -> np.ndarray:
+    return 1 + (scramble(_endings(words)) % n_pools).astype(np.int32)
+
+
 def _endings(words: pa.Array) -> np.ndarray:
     """The last bytes of each word as a number; a short word repeats its first byte."""
     data, bounds = utf8_bytes(words)

@@ -5,46 +5,80 @@ and Ney, 1993). Words are dealt into blocks that tasks work on side by side, hal
 round, with exact recounts in between (Uszkoreit and Brants, 2008).
 
 Words are numbered here, and called units. Unit 0 is the text boundary and stays alone in class 0.
+The bigram counts stay distributed; tasks share only the class number of each unit.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable
+import math
+import struct
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tillwatch.llm.batches import Batches
 from tillwatch.sources.scratch import materialize
 
-# A block holds at most two counts for each of its units and every other unit.
-UNITS_PER_BLOCK = 64
+# How often each unit comes after, and before, each unit of a block.
+NEIGHBOURS = "block int, after binary, before binary"
+
+# A block's units move in this many waves, each of which sees the moves of those before it.
+_WAVES = 64
+# How many bigrams a task gathers before it adds up the equal ones.
+_HELD_BIGRAMS = 1 << 21
+_HEADER = "<QB"
+
+# The cells of a sparse matrix with a row per unit of a block, ascending, and their counts.
+Counts = tuple[np.ndarray, np.ndarray]
+
+
+def count_neighbours(bigrams: Iterable[np.ndarray], n_units: int) -> Batches:
+    """Rows of ``NEIGHBOURS`` for arrays that hold a row of first units and one of second units."""
+    held, size = [], 0
+    for pairs in bigrams:
+        held.append(pairs)
+        size += pairs.shape[1]
+        if size >= _HELD_BIGRAMS:
+            yield _by_block(*np.hstack(held), n_units)
+            held, size = [], 0
+    if held:
+        yield _by_block(*np.hstack(held), n_units)
 
 
 def cluster_units(
-    bigrams: DataFrame, n_units: int, n_classes: int, rounds: int
+    neighbours: DataFrame, n_units: int, n_classes: int, rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, from 1 to ``n_classes``, and how often each class follows each.
 
-    ``bigrams`` has one count ``n`` per pair of units ``first`` and ``second``. Blocks do not see
-    each other's moves within a round, so the likeliest of the rounds' results is returned.
+    ``neighbours`` has the rows of :func:`count_neighbours` from all tasks. Blocks do not see each
+    other's moves within a round, so the likeliest of the rounds' results is returned.
     """
-    blocks = _neighbour_blocks(bigrams, n_units)
-
-    def recount(classes: np.ndarray) -> np.ndarray:
-        counts = _sum_over(blocks, n_units, partial(_transitions, classes, n_classes + 1))
-        return (np.zeros((n_classes + 1) ** 2) + counts).reshape(n_classes + 1, -1)
+    together = neighbours.repartition("block").sortWithinPartitions("block")
+    blocks = materialize(together.mapInArrow(_merge_blocks, NEIGHBOURS))
+    n_blocks, size = _n_blocks(n_units), n_classes + 1
 
     classes = np.append(0, np.arange(n_units - 1) % n_classes + 1)
-    results = [(classes, recount(classes))]
-    for turn in range(rounds):
-        active = blocks.where(f"block % 2 = {turn % 2}")
-        classes = classes + _sum_over(active, n_units, partial(_moves, *results[-1]))
-        results.append((classes, recount(classes)))
-    return max(results, key=lambda result: log_likelihood(result[1]))
+    classes, best = classes.astype(np.min_scalar_type(n_classes)), None
+    for turn in range(rounds + 1):
+        shared = blocks.sparkSession.sparkContext.broadcast(classes)
+        recount = partial(_transitions, shared, size)
+        counted = blocks.select("block", "after").mapInArrow(recount, "counts binary").collect()
+        counts = sum((np.frombuffer(part) for (part,) in counted), np.zeros(size**2))
+        transitions = counts.reshape(size, size)
+        if best is None or log_likelihood(transitions) > log_likelihood(best[1]):
+            best = classes.copy(), transitions
+        if turn < rounds:
+            active = blocks.where(f"block % 2 = {turn % 2}")
+            moves = active.mapInArrow(partial(_moves, shared, transitions), "block int, new binary")
+            for block, new in moves.collect():
+                classes[block::n_blocks] = np.frombuffer(new, classes.dtype)
+        shared.destroy()
+    return best
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -52,94 +86,154 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return float(_xlogx(transitions).sum() - 2 * _xlogx(transitions.sum(axis=1)).sum())
 
 
-def _neighbour_blocks(bigrams: DataFrame, n_units: int) -> DataFrame:
-    """One row per block, with the counts of all that follows or precedes its units.
+def _n_blocks(n_units: int) -> int:
+    """An even number. Blocks grow in size too, as each task sends a row to every one of them."""
+    return 2 * math.ceil(n_units / (2 * max(_WAVES, 2 * math.isqrt(n_units))))
 
-    They stay compressed until a task turns to that block, since one batch holds many blocks.
-    """
-    n_blocks = 2 * -(-n_units // (2 * UNITS_PER_BLOCK))
-    both_ways = "stack(2, first, 0, second, second, 1, first) AS (unit, precedes, other)"
-    cells = bigrams.selectExpr(both_ways, "n").selectExpr(
-        f"unit % {n_blocks} AS block", f"(2L * unit + precedes) * {n_units} + other AS cell", "n"
-    )
-
-    def pack(block: pa.Table) -> pa.Table:
-        block = block.sort_by("cell")
-        steps, counts = np.diff(block["cell"], prepend=0), block["n"].to_numpy()
-        packed = zlib.compress(np.stack([steps, counts]), level=1)
-        return pa.table({"block": block["block"][:1], "counts": [packed]})
-
-    return materialize(cells.groupBy("block").applyInArrow(pack, "block int, counts binary"))
-
-
-def _sum_over(blocks: DataFrame, n_units: int, compute: Callable[..., np.ndarray]) -> np.ndarray:
-    """The sum of ``compute(units, precedes, others, counts)`` over the blocks; 0 without any."""
-
-    def apply(batches: Batches) -> Batches:
-        for batch in batches:
-            for packed in batch["counts"].to_pylist():
-                steps, counts = np.frombuffer(zlib.decompress(packed), np.int64).reshape(2, -1)
-                result = compute(*np.unravel_index(steps.cumsum(), (n_units, 2, n_units)), counts)
-                yield pa.record_batch({"result": [result.astype(np.int64).tobytes()]})
-
-    results = blocks.mapInArrow(apply, "result binary").collect()
-    return sum(np.frombuffer(result, np.int64) for (result,) in results)
-
-
-def _transitions(
-    classes: np.ndarray,
-    size: int,
-    units: np.ndarray,
-    precedes: np.ndarray,
-    others: np.ndarray,
-    counts: np.ndarray,
-) -> np.ndarray:
-    return np.bincount(classes[units] * size + classes[others], counts * (1 - precedes), size**2)
 
+def _by_block(firsts: np.ndarray, seconds: np.ndarray, n_units: int) -> pa.RecordBatch:
+    n_blocks = _n_blocks(n_units)
+    span = math.ceil(n_units / n_blocks) * n_units
 
-def _moves(
-    start: np.ndarray,
-    transitions: np.ndarray,
-    units: np.ndarray,
-    precedes: np.ndarray,
-    others: np.ndarray,
-    counts: np.ndarray,
+    def packed(units: np.ndarray, others: np.ndarray) -> list[bytes]:
+        rows, blocks = np.divmod(units.astype(np.int64), n_blocks)
+        cells, counts = np.unique(blocks * span + rows * n_units + others, return_counts=True)
+        bounds = np.searchsorted(cells, np.arange(n_blocks + 1) * span)
+        return [_pack(cells[a:b] % span, counts[a:b]) for a, b in pairwise(bounds)]
+
+    sides = {"after": packed(firsts, seconds), "before": packed(seconds, firsts)}
+    return pa.record_batch({"block": np.arange(n_blocks, dtype=np.int32), **sides})
+
+
+def _pack(cells: np.ndarray, counts: np.ndarray) -> bytes:
+    """Counts stay compressed until a task turns to their block, since a batch holds many."""
+    values = np.concatenate([cells[:1], cells[1:] - cells[:-1], counts])
+    values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    # Bytes of the same significance compress better side by side.
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    header = struct.pack(_HEADER, len(values), values.itemsize)
+    return header + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> Counts:
+    length, width = struct.unpack_from(_HEADER, packed)
+    planes = pa.decompress(packed[struct.calcsize(_HEADER) :], length * width, "zstd")
+    values = np.stack(np.frombuffer(planes, np.uint8).reshape(width, length), axis=1)
+    steps, counts = values.ravel().view(f"u{width}").reshape(2, length // 2).astype(np.int64)
+    return steps.cumsum(), counts
+
+
+def _rows(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*((value.as_py() for value in column) for column in batch.columns))
+
+
+def _merge_blocks(batches: Batches) -> Batches:
+    """One row for each run of rows of the same block."""
+    for block, rows in groupby(_rows(batches), lambda row: row[0]):
+        sides, size = [[], []], 0
+        for _, *packed in rows:
+            for side, part in zip(sides, map(_unpack, packed)):
+                side.append(part)
+                size += len(part[0])
+            if size >= _HELD_BIGRAMS:
+                sides, size = [[_total(side)] for side in sides], 0
+        after, before = ([_pack(*_total(side))] for side in sides)
+        yield pa.record_batch({"block": np.int32([block]), "after": after, "before": before})
+
+
+def _total(parts: list[Counts]) -> Counts:
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
+    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _transitions(shared: Broadcast, size: int, batches: Batches) -> Batches:
+    classes, total = shared.value, np.zeros(size**2)
+    for block, after in _rows(batches):
+        cells, counts = _unpack(after)
+        rows, others = np.divmod(cells, len(classes))
+        starts = classes[block :: _n_blocks(len(classes))].astype(np.int64) * size
+        total += np.bincount(starts[rows] + classes[others], counts, size**2)
+    yield pa.record_batch({"counts": [total.tobytes()]})
+
+
+def _moves(shared: Broadcast, transitions: np.ndarray, batches: Batches) -> Batches:
+    for block, *packed in _rows(batches):
+        new = _exchange(shared.value.copy(), transitions.copy(), block, *map(_unpack, packed))
+        yield pa.record_batch({"block": np.int32([block]), "new": [new.tobytes()]})
+
+
+def _exchange(
+    classes: np.ndarray, transitions: np.ndarray, block: int, following: Counts, preceding: Counts
 ) -> np.ndarray:
-    """Exchange a block's units one after the other; return new class minus old for all units."""
-    classes, transitions, size = start.copy(), transitions.copy(), len(transitions)
-    firsts = np.flatnonzero(np.diff(units, prepend=-1))
-    for unit, own in zip(units[firsts], map(slice, firsts, [*firsts[1:], len(units)])):
-        if unit == 0:
-            continue
-        # A unit's bigrams with itself move along with it, so they are counted apart.
-        seen_as = np.where(others[own] == unit, size, classes[others[own]])
-        by_class = np.bincount(precedes[own] * (size + 1) + seen_as, counts[own], 2 * size + 2)
-        after, repeats, before = by_class[:size], by_class[size], by_class[size + 1 : -1]
-        _add(transitions, classes[unit], -after, -before, -repeats)
-        classes[unit] = 1 + np.argmax(_gains(transitions, after, before, repeats)[1:])
-        _add(transitions, classes[unit], after, before, repeats)
-    return classes - start
+    """The new classes of a block's units; ``classes`` and ``transitions`` follow the moves."""
+    n_units, size = len(classes), len(transitions)
+    units = np.arange(block, n_units, _n_blocks(n_units))
+    is_moving = np.zeros(n_units, bool)
+
+    def bigrams(side: Counts, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        own = slice(*np.searchsorted(side[0], [rows[0] * n_units, (rows[-1] + 1) * n_units]))
+        return *np.divmod(side[0][own] - rows[0] * n_units, n_units), side[1][own]
+
+    def by_class(places: np.ndarray, others: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+        return np.bincount(places * size + classes[others], counts, n * size).reshape(n, size)
+
+    movable = np.flatnonzero(units)
+    for rows in filter(len, np.array_split(movable, _WAVES)):
+        wave = units[rows]
+        old = classes[wave]
+        places, others, counts = bigrams(following, rows)
+        after = by_class(places, others, counts, len(wave))
+        before = by_class(*bigrams(preceding, rows), len(wave))
+        is_moving[wave] = True
+        inside = is_moving[others]
+        is_moving[wave] = False
+        firsts, seconds, inner = places[inside], wave.searchsorted(others[inside]), counts[inside]
 
+        # A unit's bigrams with itself move along with it, so they are counted apart.
+        repeats = np.bincount(firsts, inner * (firsts == seconds), len(wave))
+        own = np.eye(size)[old] * repeats[:, None]
+        new = 1 + _gains(transitions, old, after - own, before - own, repeats)[:, 1:].argmax(axis=1)
 
-def _add(
-    transitions: np.ndarray, target: int, after: np.ndarray, before: np.ndarray, repeats: float
-) -> None:
-    transitions[target] += after
-    transitions[:, target] += before
-    transitions[target, target] += repeats
+        change = np.eye(size)[new] - np.eye(size)[old]
+        transitions += change.T @ after + before.T @ change
+        # Both ends of a bigram within the wave may have moved.
+        transitions += (change[firsts].T * inner) @ change[seconds]
+        classes[wave] = new
+    return classes[units]
 
 
 def _gains(
-    transitions: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: float
+    transitions: np.ndarray,
+    old: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    repeats: np.ndarray,
 ) -> np.ndarray:
-    """How :func:`log_likelihood` changes if a unit with these neighbours joins each class."""
-    present, inner, sizes = _xlogx(transitions), transitions.diagonal(), transitions.sum(axis=1)
-    sizes = sizes + before
-    rows = (_xlogx(transitions + after) - present).sum(axis=1)
-    columns = (_xlogx(transitions + before[:, None]) - present).sum(axis=0)
+    """How :func:`log_likelihood` changes if each unit, once out of its class, joins each class."""
+    left = np.eye(len(transitions))[old]
+
+    def along(lines: np.ndarray, ahead: np.ndarray, behind: np.ndarray) -> np.ndarray:
+        """Only the classes that a unit has been seen beside add anything."""
+        units, beside = np.nonzero(ahead)
+        counts, present = ahead[units, beside], lines[beside]
+        is_own = beside == old[units]
+        present[np.arange(len(units)), old[units]] -= counts + is_own * repeats[units]
+        present[is_own] -= behind[units[is_own]]
+        firsts, gains = np.flatnonzero(np.diff(units, prepend=-1)), np.zeros(ahead.shape)
+        terms = _xlogx(present + counts[:, None]) - _xlogx(present)
+        gains[units[firsts]] = np.add.reduceat(terms, firsts)
+        return gains
+
+    rows, columns = along(transitions.T, after, before), along(transitions, before, after)
+    within, seen = after + before + repeats[:, None], (after.sum(axis=1) + repeats)[:, None]
+    inner, sizes = transitions.diagonal() - left * within, transitions.sum(axis=1) - left * seen
     counted = _xlogx(inner + after) + _xlogx(inner + before) - _xlogx(inner)
-    crossing = _xlogx(inner + after + before + repeats) - counted
-    return rows + columns + crossing - 2 * (_xlogx(sizes + after.sum() + repeats) - _xlogx(sizes))
+    crossing = _xlogx(inner + within) - counted
+    return rows + columns + crossing - 2 * (_xlogx(sizes + seen) - _xlogx(sizes))
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
