@@ -50,18 +50,30 @@ def test_a_failed_replacement_leaves_the_table_whole(spark, tmp_path):
     assert tuples(table.read(spark, before=1)) == [(0,), (1,)]
 
 
-def test_upserts_overlay_by_key_and_are_folded(spark, tmp_path):
-    table = KeyedTable(str(tmp_path), ["name"], fold_after=2)
+def test_upserts_replace_rows_by_key(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), ["name"])
     for changes in ([("a", 0), ("b", 0), (None, 0)], [("a", 1), (None, 1)], [("a", 2)], [("c", 3)]):
         table.upsert(small_table(spark, PAIRS, changes))
     assert tuples(table.read(spark)) == [(None, 1), ("a", 2), ("b", 0), ("c", 3)]
     assert tuples(table.read(spark, before=2)) == [(None, 1), ("a", 1), ("b", 0)]
-    assert sorted(table.superseded(spark).values()) == [0, 1]
+    assert sorted(table.superseded(spark).values()) == [0, 1, 2]
     assert tuples(Folder(table.path).read(spark, PAIRS)) == tuples(table.read(spark))
     with pytest.raises(ValueError, match="no stream"):
         Folder(table.path).read_stream(spark, PAIRS)
 
 
+def test_the_newest_folder_of_an_upserted_table_is_the_whole_table(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), ["name"])
+    for changes in ([("a", 0), ("b", 0)], [("a", 1), ("c", 1)], []):
+        table.upsert(small_table(spark, PAIRS, changes))
+    _, newest = sorted(tmp_path.glob("version=*"))
+    assert tuples(spark.read.parquet(str(newest))) == [("a", 1), ("b", 0), ("c", 1)]
+
+    (tmp_path / "changes=000000002").mkdir()
+    with pytest.raises(ValueError, match="no version includes"):
+        table.read(spark)
+
+
 @pytest.fixture
 def namespace(spark, tmp_path):
     yield Lake(str(tmp_path), catalog="spark_catalog", table_format="parquet").namespace("trial")

@@ -81,7 +81,7 @@ def start_keyed_silver(silver: DataFrame, path: str) -> KeyedTable:
 def merge_messages(messages: DataFrame, table: KeyedTable, quarantine: Table) -> DataFrame:
     """Insert new ids and replace rows that have a strictly later message; delete nothing.
 
-    Only the changed rows are written. Returns them, with ``action`` inserted or updated.
+    Returns the changed rows, with ``action`` inserted or updated.
     """
     stored = table.read(messages.sparkSession).selectExpr("transaction_id", "ingested_at AS known")
     decoded = materialize(decode_transactions(derive(spread(messages), ingested_at="broker_ts")))

@@ -8,15 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.keys import filter_by_keys, first_per_key
-from tillwatch.functions.sql import derive
+from tillwatch.functions.keys import filter_by_keys
 from tillwatch.schemas import Schema, ddl, empty
 from tillwatch.sources.files import Files, parent_of, publish, publish_partitions, value_of
+from tillwatch.sources.scratch import stored
 
 
 def _number(folder: str) -> int:
@@ -62,6 +61,8 @@ class VersionedTable:
         versions = self._folders(spark, "version", before)
         if not versions:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
+        if _next_number(self._folders(spark, "changes", before)) > _next_number(versions):
+            raise ValueError(f"{self.path} has changes=<n> folders that no version includes yet")
         return versions[-1]
 
     def _folders(self, spark: SparkSession, kind: str, before: int | None = None) -> list[str]:
@@ -85,44 +86,24 @@ class VersionedTable:
 
 @dataclass(frozen=True)
 class KeyedTable(VersionedTable):
-    """A table with one row per key: its last full version, overlaid with later changes.
-
-    An upsert writes only the changed rows. After ``fold_after`` of them the overlay is written
-    out as a new full version, which bounds the work of a read.
-    """
+    """A table with one row per key. Each version is plain Parquet that holds all of its rows."""
 
     keys: Sequence[str]
-    fold_after: int = 24
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows, one per key."""
+        """Insert or replace rows, one per key, by writing the next version if there are any."""
         spark = changes.sparkSession
-        if not self.exists(spark):
-            self.replace(changes)
-            return
-        self._store("changes", changes, None, {"keys": list(self.keys)})
-        pending = self._changes(spark, self._current(spark, None), None)
-        if len(pending) >= self.fold_after:
-            self.replace(self.read(spark), _number(pending[-1]))
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        version = self._current(spark, before)
-        full = self._load(spark, version)
-        layers = [
-            derive(self._load(spark, folder), _layer=str(_number(folder)))
-            for folder in self._changes(spark, version, before)
-        ]
-        if not layers:
-            return full
-        changes = reduce(DataFrame.unionByName, layers)
-        unchanged = filter_by_keys(full, changes, self.keys, "anti")
-        if len(layers) > 1:
-            changes = first_per_key(changes, self.keys, "_layer DESC")
-        return unchanged.unionByName(changes.drop("_layer"))
-
-    def _changes(self, spark: SparkSession, version: str, before: int | None) -> list[str]:
-        folders = self._folders(spark, "changes", before)
-        return [folder for folder in folders if _number(folder) > _number(version)]
+        with stored(changes) as rows:
+            # Numbered before it is read, so that another job's version is never passed over.
+            number = _next_number(self._folders(spark, "*"))
+            if self.exists(spark, number):
+                if rows.isEmpty():
+                    return
+                unchanged = filter_by_keys(self.read(spark, number), rows, self.keys, "anti")
+                rows = unchanged.unionByName(rows)
+            notes = {"schema": ddl(dict(rows.dtypes))}
+            if not publish(rows, self.path, f"version={number:09d}", notes):
+                raise FileExistsError(f"Another job is writing {self.path}")
 
 
 @dataclass(frozen=True)
@@ -161,9 +142,7 @@ def current_version(spark: SparkSession, path: str, schema: Schema) -> DataFrame
     files = Files(spark, path)
     if column := _partition_column(files, path):
         return PartitionedTable(path, column).read(spark, schema)
-    changes = files.matching(f"{path}/changes=*")
-    keys = files.read_notes(changes[-1])["keys"] if changes else ()
-    return KeyedTable(path, keys).read(spark).selectExpr(*schema)
+    return VersionedTable(path).read(spark).selectExpr(*schema)
 
 
 def _partition_column(files: Files, path: str) -> str | None:
