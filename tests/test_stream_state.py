@@ -79,3 +79,23 @@ def test_a_user_with_a_third_of_one_arrival_is_shared_among_the_tasks(spark):
     for result in (fraud.arrival_steps(rows), fraud.arrival_scores(batch)):
         loads = dict(tuples(result.groupBy(*named(task="spark_partition_id()")).count()))
         assert sum(loads.values()) == 9000 and max(loads.values()) <= 2 * 9000 / 8
+
+
+def test_many_users_share_state_entries_and_keep_their_own_positions(spark, tmp_path):
+    silver, alerts = Folder(f"{tmp_path}/silver"), Folder(f"{tmp_path}/alerts")
+    cities, schedule = frame(spark, schemas.CITIES, CITIES), Schedule(f"{tmp_path}/s", drain=True)
+    # No double holds these amounts in cents, and nulls lie between them.
+    amounts = {str(n): Decimal("9000000000000000.01") + n if n % 2 else None for n in range(3000)}
+    batches = [[transaction(user, 0, amount=amount) for user, amount in amounts.items()]]
+    away = {"location_city": "Eastedge", "amount": Decimal(1)}
+    for minute in (1, 2):
+        batches.append([transaction(user, minute, **away) for user in list(amounts)[minute::3]])
+    for batch in batches:
+        silver.append(frame(spark, schemas.SILVER, batch))
+        stream = silver.read_stream(spark, schemas.SILVER)
+        query = fraud.start_travel_detector(stream, cities, alerts, schedule)
+        query.awaitTermination()
+
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 1024
+    expected = [(user, (amount or 0) + 1) for user, amount in amounts.items() if int(user) % 3]
+    assert tuples(alerts.read(spark, schemas.GOLD), "user_id", "total_amount") == sorted(expected)

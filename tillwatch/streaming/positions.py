@@ -3,13 +3,16 @@
 Tasks first reduce their rows to one per user, so a pooled account reaches the stateful step as a
 handful of rows. That step only hands back the old position and keeps the new one. The rows
 themselves never pass through it, and are compared by batch operators that split busy users.
+
+Spark calls Python once per state key and batch, at a cost far above that of a position. Users are
+therefore hashed into groups, and each call exchanges the positions of a whole group.
 """
 
 from __future__ import annotations
 
-import json
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,48 +35,62 @@ POSITION = (
     "amount",
     "source",
 )
+# Part of a checkpoint's layout: under another number, a resumed stream would not find its users.
+_GROUPS = 1024
+
+_TIMES = POSITION[:2]
+_COLUMNS = ("user_id", *POSITION)
+_PLAIN = pa.schema(
+    (name, pa.int64() if name in (*_TIMES, "amount") else pa.string()) for name in _COLUMNS
+)
+# Numbers cross pandas as text, because it would round a column of integers that has a null.
+_TEXT = pa.schema((name, pa.string()) for name in _COLUMNS)
 
 
 def earlier_positions(rows: DataFrame) -> DataFrame:
     """A stream of the position that each user of a micro-batch had before it, if any."""
-    times = POSITION[:2]
-    as_numbers = {**{name: f"unix_micros({name})" for name in times}, "amount": cents("amount")}
-    plain = derive(rows, **as_numbers).select("user_id", *POSITION)
-    position = f"to_json(struct({', '.join(POSITION)}), map('ignoreNullFields', 'false'))"
+    as_numbers = {**{name: f"unix_micros({name})" for name in _TIMES}, "amount": cents("amount")}
+    plain = derive(rows, **as_numbers).select(*_COLUMNS)
+    texts = (f"string({name}) AS {name}" for name in _COLUMNS)
     earlier = (
-        plain.mapInArrow(_newest_per_user, plain.schema)
-        .selectExpr("user_id", f"{position} AS position")
-        .groupBy("user_id")
+        plain.mapInArrow(lambda batches: map(_newest_per_user, batches), plain.schema)
+        .selectExpr(f"pmod(xxhash64(user_id), {_GROUPS}) AS user_group", *texts)
+        .groupBy("user_group")
         .applyInPandasWithState(
             _exchange,
-            "user_id string, position string",
-            "position string",
+            ddl(dict.fromkeys(_COLUMNS, "string")),
+            "positions binary",
             "append",
             GroupStateTimeout.NoTimeout,
         )
-        .selectExpr("user_id", f"from_json(position, '{ddl(dict(plain.dtypes[1:]))}') AS position")
-        .select("user_id", "position.*")
     )
-    as_stored = {name: f"timestamp_micros({name})" for name in times}
-    return derive(earlier, **as_stored, amount=from_cents("amount"))
+    as_stored = {name: f"timestamp_micros(bigint({name}))" for name in _TIMES}
+    return derive(earlier, **as_stored, amount=from_cents("bigint(amount)"))
 
 
-def _newest_per_user(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = batch.sort_by([(name, "descending") for name in POSITION])
-        users = pc.dictionary_encode(rows["user_id"]).indices
-        yield rows.take(np.unique(users, return_index=True)[1])
+def _newest_per_user(rows: pa.RecordBatch) -> pa.RecordBatch:
+    order = pc.sort_indices(rows, [(name, "descending") for name in POSITION])
+    users = pc.dictionary_encode(rows["user_id"]).indices.take(order)
+    return rows.take(order.take(np.unique(users, return_index=True)[1]))
+
+
+def _newest_of(*parts: pa.RecordBatch) -> pa.RecordBatch:
+    (rows,) = pa.Table.from_batches(parts).combine_chunks().to_batches()
+    return _newest_per_user(rows)
 
 
 def _exchange(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-    def order(position: str) -> list[tuple]:
-        return [(value is not None, value) for value in json.loads(position).values()]
-
-    known = list(state.getOption or ())
-    newest = [max(chunk["position"], key=order) for chunk in chunks]
-    state.update((max(known + newest, key=order),))
-    if known:
-        yield pd.DataFrame({"user_id": key, "position": known})
+    def newest_in(chunk: pd.DataFrame) -> pa.RecordBatch:
+        columns = [pa.array(chunk[field.name], pa.string()).cast(field.type) for field in _PLAIN]
+        return _newest_per_user(pa.record_batch(columns, schema=_PLAIN))
+
+    positions = reduce(_newest_of, map(newest_in, chunks))
+    if state.exists:
+        known = pa.ipc.read_record_batch(pa.py_buffer(state.get[0]), _PLAIN)
+        earlier = known.filter(pc.is_in(known["user_id"], positions["user_id"]))
+        positions = _newest_of(known, positions)
+        yield pa.table(earlier).cast(_TEXT).to_pandas(use_threads=False)
+    state.update((positions.serialize().to_pybytes(),))
 
 
 # Executors receive the helpers above with the task, so the library need not be installed there.
