@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import tuples
+from tests.support import at, tuples
 from tillwatch.operators import velocity
+from tillwatch.operators.retention import FileSizes
+from tillwatch.plans.compaction import compact
 from tillwatch.session import TASK_ROWS_SETTING
+from tillwatch.sources.folders import Folder
 
 ROWS, TASKS = 2000, 20
 
@@ -56,3 +60,22 @@ def in_many_tasks(spark, action):
 def test_window_activity_takes_tasks_by_its_rows(spark, frugal):
     found = in_many_tasks(frugal, lambda: tuples(velocity.window_activity(silver(frugal))))
     assert found == tuples(velocity.window_activity(silver(spark)))
+
+
+@pytest.mark.parametrize("partition_by", [None, "site"])
+def test_compaction_sorts_short_runs_and_joins_them_in_order(frugal, tmp_path, partition_by):
+    schema = {"id": "bigint", "noise": "string", "site": "string"}
+    rows = frugal.range(ROWS).selectExpr(
+        "id", "sha2(string(id), 256) AS noise", "IF(id % 3 = 0, NULL, 'a b*') AS site"
+    )
+    table, sizes = Folder(str(tmp_path), partition_by), FileSizes(30_000, 100_000, 200_000)
+    table.append(rows.repartition(8))
+    _, after = in_many_tasks(frugal, lambda: compact(frugal, table, at(), sizes, ["id"]))
+
+    assert tuples(table.read(frugal, schema)) == tuples(rows)
+    written = list((tmp_path / "_generations").rglob("*.parquet"))
+    assert after == len(written) == (3 if partition_by else 2)
+    for path in written:
+        ids = pq.ParquetFile(path).read()["id"].to_pylist()
+        assert ids == sorted(ids)
+    assert not list((tmp_path / "_staging").rglob("*.parquet"))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.time import aware
 from tillwatch.operators.retention import RETENTION, FileSizes
+from tillwatch.session import concurrently, tasks_for
 from tillwatch.sources.files import Files, parent_of, staging_folder
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.generations import (
@@ -118,9 +121,7 @@ def _write_evenly(
     count = max(math.ceil(expected_bytes / sizes.target), 1)
     while count not in tried:
         tried.add(count)
-        staging = staging_folder(root)
-        ordered = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
-        ordered.write.parquet(staging, partitionBy=partition_by)
+        staging = _write_sorted(rows, root, partition_by, order, count)
         written = files.sizes(staging)
         if _is_compact(written, sizes):
             return staging
@@ -129,3 +130,44 @@ def _write_evenly(
         too_few = max(written.values()) > sizes.largest
         count = max(count + 1, fitting) if too_few else max(min(count - 1, fitting), 1)
     raise RuntimeError(f"No split of {root} into {sorted(tried)} files meets {sizes}")
+
+
+def _write_sorted(
+    rows: DataFrame, root: str, partition_by: list[str], order: Sequence[Column | str], count: int
+) -> str:
+    """Write ``count`` consecutive ranges of the rows to a new staging folder.
+
+    A file's rows take about ten times its size in memory, too much for one task to sort. Many
+    tasks each sort and store a short run instead, and a file's runs are then copied end to end.
+    """
+    spark = rows.sparkSession
+    files, sorted_runs = Files(spark, root), staging_folder(root)
+    runs_per_file = math.ceil(tasks_for(spark, rows.count()) / count)
+    ordered = rows.repartitionByRange(count * runs_per_file, *order).sortWithinPartitions(*order)
+    ordered.write.parquet(sorted_runs, partitionBy=partition_by)
+    if runs_per_file == 1:
+        return sorted_runs
+
+    staging, schema = staging_folder(root), rows.drop(*partition_by).schema
+    runs_of_file = defaultdict(list)
+    for run in sorted(files.sizes(sorted_runs), key=_task_of):
+        runs_of_file[parent_of(run), _task_of(run) // runs_per_file].append(run)
+
+    def join_up(runs: list[str]) -> None:
+        whole = f"{sorted_runs}{runs[0]}"
+        if len(runs) > 1:
+            joined = staging_folder(sorted_runs)
+            # One scan of all the runs would read them in the order of their sizes.
+            scans = (spark.read.schema(schema).parquet(f"{sorted_runs}{run}") for run in runs)
+            reduce(DataFrame.union, scans).coalesce(1).write.parquet(joined)
+            (whole,) = (f"{joined}{name}" for name in files.sizes(joined))
+        files.move(whole, f"{staging}{runs[0]}")
+
+    concurrently(spark, [partial(join_up, runs) for runs in runs_of_file.values()])
+    files.remove(sorted_runs)
+    return staging
+
+
+def _task_of(path: str) -> int:
+    """The number of the task that wrote a ``part-<number>-...`` file."""
+    return int(path.rpartition("/")[2].split("-")[1])
