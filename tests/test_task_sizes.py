@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, tuples
+from tillwatch import schemas
 from tillwatch.operators import velocity
 from tillwatch.operators.retention import FileSizes
 from tillwatch.plans.compaction import compact
 from tillwatch.session import TASK_ROWS_SETTING
 from tillwatch.sources.folders import Folder
+from tillwatch.streaming.runner import Schedule
+from tillwatch.streaming.velocity import start_velocity_detector
 
 ROWS, TASKS = 2000, 20
 
@@ -79,3 +82,17 @@ def test_compaction_sorts_short_runs_and_joins_them_in_order(frugal, tmp_path, p
         ids = pq.ParquetFile(path).read()["id"].to_pylist()
         assert ids == sorted(ids)
     assert not list((tmp_path / "_staging").rglob("*.parquet"))
+
+
+def test_the_detector_takes_tasks_by_the_rows_of_its_batch(frugal, tmp_path):
+    rows = silver(frugal, user="string(id % 50)")
+    inbox, alerts = Folder(f"{tmp_path}/silver"), Folder(f"{tmp_path}/alerts")
+    inbox.append(rows)
+    schedule = Schedule(f"{tmp_path}/stream", drain=True)
+    query = start_velocity_detector(inbox.read_stream(frugal, dict(rows.dtypes)), alerts, schedule)
+    query.awaitTermination()
+
+    assert most_tasks(frugal, query.runId) >= TASKS
+    closed = f"unix_seconds(window_end) <= {2 * (ROWS - 1) - 15 * 60}"
+    expected = velocity.velocity_alerts(rows).where(closed)
+    assert tuples(alerts.read(frugal, schemas.GOLD), *expected.columns) == tuples(expected) != []

@@ -85,8 +85,9 @@ def start_velocity_detector(
             rows = first_per_key(rows, _IDENTITY, "amount NULLS LAST, source, location_city")
         closing = f"unix_micros(window_end) BETWEEN {closed + 1} AND {watermark}"
         still_open = rows.where(f"{last_end} > {watermark}")
+        raised = velocity_alerts(rows, rule, size=counts[0]).where(closing)
         writes = [
-            partial(alerts.append, stamped(velocity_alerts(rows, rule).where(closing)), batch.key),
+            partial(alerts.append, stamped(raised), batch.key),
             partial(open_rows.keep, batch, still_open, watermark),
         ]
         if late_report is not None:
