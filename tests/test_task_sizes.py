@@ -7,8 +7,10 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, tuples
+from tests.odd_tables import CITIES
+from tests.support import at, frame, tuples
 from tillwatch import schemas
+from tillwatch.models.behaviour import behaviour
 from tillwatch.operators import velocity
 from tillwatch.operators.retention import FileSizes
 from tillwatch.plans.compaction import compact
@@ -96,3 +98,12 @@ def test_the_detector_takes_tasks_by_the_rows_of_its_batch(frugal, tmp_path):
     closed = f"unix_seconds(window_end) <= {2 * (ROWS - 1) - 15 * 60}"
     expected = velocity.velocity_alerts(rows).where(closed)
     assert tuples(alerts.read(frugal, schemas.GOLD), *expected.columns) == tuples(expected) != []
+
+
+def cities(spark):
+    return frame(spark, schemas.CITIES, CITIES)
+
+
+def test_model_signals_take_tasks_by_their_rows(spark, frugal):
+    found = in_many_tasks(frugal, lambda: tuples(behaviour(silver(frugal), cities(frugal))))
+    assert found == tuples(behaviour(silver(spark), cities(spark)))
