@@ -10,6 +10,7 @@ import pytest
 from tests.odd_tables import CITIES
 from tests.support import at, frame, tuples
 from tillwatch import schemas
+from tillwatch.models import classifier
 from tillwatch.models.behaviour import behaviour
 from tillwatch.operators import velocity
 from tillwatch.operators.retention import FileSizes
@@ -107,3 +108,8 @@ def cities(spark):
 def test_model_signals_take_tasks_by_their_rows(spark, frugal):
     found = in_many_tasks(frugal, lambda: tuples(behaviour(silver(frugal), cities(frugal))))
     assert found == tuples(behaviour(silver(spark), cities(spark)))
+
+
+def test_training_examples_take_tasks_by_their_rows(frugal):
+    examples = in_many_tasks(frugal, lambda: classifier.examples(silver(frugal), cities(frugal)))
+    assert tuples(examples, "transaction_id") == tuples(silver(frugal), "transaction_id")
