@@ -11,6 +11,7 @@ from tests.odd_tables import CITIES
 from tests.support import at, frame, tuples
 from tillwatch import schemas
 from tillwatch.models import classifier
+from tillwatch.models.anomaly import anomaly_scores
 from tillwatch.models.behaviour import behaviour
 from tillwatch.operators import velocity
 from tillwatch.operators.retention import FileSizes
@@ -113,3 +114,8 @@ def test_model_signals_take_tasks_by_their_rows(spark, frugal):
 def test_training_examples_take_tasks_by_their_rows(frugal):
     examples = in_many_tasks(frugal, lambda: classifier.examples(silver(frugal), cities(frugal)))
     assert tuples(examples, "transaction_id") == tuples(silver(frugal), "transaction_id")
+
+
+def test_anomaly_scores_take_tasks_by_their_rows(spark, frugal):
+    found = in_many_tasks(frugal, lambda: tuples(anomaly_scores(silver(frugal), cities(frugal))))
+    assert found == tuples(anomaly_scores(silver(spark), cities(spark)))
