@@ -99,3 +99,26 @@ def test_many_users_share_state_entries_and_keep_their_own_positions(spark, tmp_
     assert query.lastProgress.stateOperators[0].numRowsTotal <= 1024
     expected = [(user, (amount or 0) + 1) for user, amount in amounts.items() if int(user) % 3]
     assert tuples(alerts.read(spark, schemas.GOLD), "user_id", "total_amount") == sorted(expected)
+
+
+def arrivals(spark):
+    """Five users' rows, with late ones, ties, nulls and repeats."""
+    rows = spark.range(300).selectExpr(
+        "string(id % 5) AS user_id",
+        "timestamp_seconds(id div 10 - id % 7) AS transaction_timestamp",
+        "timestamp_seconds(id div 30) AS ingested_at",
+        "CAST(nullif(id % 11, 0) AS decimal(18, 2)) AS amount",
+        "string(nullif(id % 4, 0)) AS transaction_id",
+        *(f"string(id % 3) AS {name}" for name in ("location_city", "source")),
+    )
+    return rows.union(rows.where("amount = 1"))
+
+
+def shuffles(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_ordinary_users_take_one_shuffle_for_the_same_steps_as_busy_ones(spark, slicing_spark):
+    calm, busy = (fraud.arrival_steps(arrivals(session)) for session in (spark, slicing_spark))
+    assert shuffles(calm) == 1 < shuffles(busy)
+    assert tuples(calm, "to_json(struct(*))") == tuples(busy, "to_json(struct(*))")

@@ -1,8 +1,9 @@
 """Streams that assess each transaction as it arrives.
 
 The stateful ones expect batches in ``ingested_at`` order that never split one ``ingested_at``,
-which is how the Silver writer's appends arrive. All rows of one user and arrival share their
-history, so it is worked out once for them and joined back, and a busy user is no bottleneck.
+which is how the Silver writer's appends arrive. An ordinary user's rows are shuffled once, to one
+task. For a busy user, the history that all rows of one arrival share is worked out once and joined
+back, so that user is no bottleneck.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tillwatch.operators.fraud_rules import (
     stamped,
 )
 from tillwatch.operators.messages import encode_alerts
-from tillwatch.operators.timelines import Timeline, over_timelines
+from tillwatch.operators.timelines import Timeline, by_load, over_timelines
 from tillwatch.operators.velocity import ATTRIBUTED
 from tillwatch.schemas import GOLD, SILVER, Schema
 from tillwatch.sources.folders import Sink
@@ -47,6 +48,7 @@ TRAVEL_ALERTS = {
     "alert_type": "string",
 }
 _ARRIVAL = ["user_id", "ingested_at"]
+_IN_ORDER = "known_until IS NULL OR transaction_timestamp >= known_until"
 _SALTS_PER_TASK = 8
 
 
@@ -97,14 +99,26 @@ def start_travel_detector(
 
 def arrival_steps(rows: DataFrame) -> DataFrame:
     """The rows that no earlier arrival overtook in event time, each with the ``previous`` one."""
+    return by_load(rows, ["user_id"], _calm_steps, lambda busy, _: _busy_steps(busy))
+
+
+def _calm_steps(rows: DataFrame) -> DataFrame:
+    earlier = "ORDER BY unix_micros(ingested_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    newest = f"max(transaction_timestamp) OVER (PARTITION BY user_id {earlier})"
+    steps = derive(rows, known_until=newest).where(_IN_ORDER).select(rows.columns)
+    position = ", ".join(POSITION)
+    previous = f"lag(struct({position})) OVER (PARTITION BY user_id ORDER BY {position})"
+    return derive(steps.where("ingested_at IS NOT NULL"), previous=previous)
+
+
+def _busy_steps(rows: DataFrame) -> DataFrame:
     known = _with_arrival_history(
         rows,
         {"newest": "max(transaction_timestamp)"},
         "unix_micros(ingested_at)",
         lambda timeline: timeline.greatest_before(known_until="newest"),
     )
-    in_order = known.where("known_until IS NULL OR transaction_timestamp >= known_until")
-    steps = materialize(in_order.select(rows.columns))
+    steps = materialize(known.where(_IN_ORDER).select(rows.columns))
     return per_user(steps, lambda timeline: with_previous(timeline, POSITION[1:]))
 
 
