@@ -14,7 +14,9 @@ from tillwatch.models import classifier
 from tillwatch.models.anomaly import anomaly_scores
 from tillwatch.models.behaviour import behaviour
 from tillwatch.operators import velocity
+from tillwatch.operators.features import fraud_features
 from tillwatch.operators.retention import FileSizes
+from tillwatch.operators.timelines import BUSY_ROWS_SETTING
 from tillwatch.plans.compaction import compact
 from tillwatch.session import TASK_ROWS_SETTING
 from tillwatch.sources.folders import Folder
@@ -119,3 +121,11 @@ def test_training_examples_take_tasks_by_their_rows(frugal):
 def test_anomaly_scores_take_tasks_by_their_rows(spark, frugal):
     found = in_many_tasks(frugal, lambda: tuples(anomaly_scores(silver(frugal), cities(frugal))))
     assert found == tuples(anomaly_scores(silver(spark), cities(spark)))
+
+
+def test_the_features_of_a_pooled_account_take_tasks_by_its_rows(spark, frugal):
+    def table(session):
+        return tuples(fraud_features(silver(session, user="'pool'"), cities(session)))
+
+    frugal.conf.set(BUSY_ROWS_SETTING, "100")
+    assert in_many_tasks(frugal, lambda: table(frugal)) == table(spark)
