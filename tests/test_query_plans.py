@@ -66,3 +66,10 @@ def test_scans_read_only_what_is_needed(spark, odd_dir, capsys):
 def test_top_rows_need_no_full_sort(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_evidence_lists_are_read_in_one_pass(spark, odd_dir):
+    plan = plan_of(messages.decode_alerts(load(spark, odd_dir, "alert_messages")))
+    assert plan.count("from_json(") == 1
+    # Each list has one cast left, for the messages that only the exact reader accepts.
+    assert plan.count("as array<string>)") == 3

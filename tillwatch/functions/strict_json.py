@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.json_members import members
-from tillwatch.functions.sql import derive, literal
+from tillwatch.functions.sql import derive, let, literal
 from tillwatch.functions.time import MINUTE, instant, micros
 
 # Epoch numbers above this are milliseconds rather than seconds.
@@ -74,10 +74,11 @@ class Field:
 
     @property
     def strings(self) -> str:
-        """The value if it is an array of nothing but strings, else null."""
-        items = f"try_cast(_object.{self.name} AS array<string>)"
+        """The value of one of the ``lists`` if it is an array of nothing but strings, else null."""
+        items = f"coalesce(_lists.{self.name}, try_cast(_object.{self.name} AS array<string>))"
         is_list = f"{self.kind} IN ('ARRAY<STRING>', 'ARRAY<VOID>')"
-        return f"IF({is_list} AND forall({items}, item -> item IS NOT NULL), {items}, NULL)"
+        if_complete = "IF(forall(items, item -> item IS NOT NULL), items, NULL)"
+        return f"IF({is_list}, {let('items', items, if_complete)}, NULL)"
 
 
 def with_object(rows: DataFrame, text: str, shape: str, inexact: str = "false") -> DataFrame:
@@ -100,11 +101,16 @@ def with_object(rows: DataFrame, text: str, shape: str, inexact: str = "false")
 
 
 def with_fields(
-    rows: DataFrame, text: str, names: Iterable[str], numbers: Iterable[str] = ()
+    rows: DataFrame,
+    text: str,
+    names: Iterable[str],
+    numbers: Iterable[str] = (),
+    lists: Iterable[str] = (),
 ) -> DataFrame:
     """Parse the column ``text``; add ``_is_object`` and what each :class:`Field` reads.
 
     The fields among them that are listed in ``numbers`` keep the exact value and sign as sent.
+    Those in ``lists`` can be read as :attr:`Field.strings`.
     """
     fields = [Field(name) for name in names]
     shape = f"struct<{', '.join(f'{field.name}: variant' for field in fields)}>"
@@ -116,6 +122,10 @@ def with_fields(
         inexact.append(f"({kind} = 'DOUBLE' OR {kind} = 'BIGINT' AND {digits} = '0')")
         texts[field.text] = f"IF({inexact[-1]}, _members['{field.name}'], {digits})"
     parsed = with_object(rows, text, shape, " OR ".join(inexact))
+    if arrays := ", ".join(f"{name} array<string>" for name in lists):
+        # Casting a variant's items one by one costs several times more than parsing the text again.
+        is_plain = "_object IS NOT NULL AND _members IS NULL"
+        parsed = derive(parsed, _lists=f"IF({is_plain}, from_json({text}, '{arrays}'), NULL)")
     return derive(parsed, _is_object="_object IS NOT NULL", **kinds, **texts)
 
 

@@ -58,8 +58,9 @@ def decode_transactions(messages: DataFrame) -> DataFrame:
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Replace key and value by ``reason`` and Gold's columns. Only the form is judged."""
+    numbers = ("txn_count", "total_amount")
     parsed = derive(
-        with_fields(_with_text(messages), "_json", GOLD, numbers=("txn_count", "total_amount")),
+        with_fields(_with_text(messages), "_json", GOLD, numbers, lists=EVIDENCE),
         **{name: Field(name).string for name in _ALERT_TEXTS},
         **{name: iso_timestamp(Field(name).text) for name in _ALERT_TIMES},
         **{name: Field(name).strings for name in EVIDENCE},
