@@ -122,3 +122,15 @@ def test_ordinary_users_take_one_shuffle_for_the_same_steps_as_busy_ones(spark,
     calm, busy = (fraud.arrival_steps(arrivals(session)) for session in (spark, slicing_spark))
     assert shuffles(calm) == 1 < shuffles(busy)
     assert tuples(calm, "to_json(struct(*))") == tuples(busy, "to_json(struct(*))")
+
+
+def test_ordinary_users_take_one_shuffle_for_the_same_scores_as_busy_ones(spark, slicing_spark):
+    def scores(session):
+        moments = derive(arrivals(session).where("amount IS NOT NULL"), **contributions())
+        sums = moments.groupBy("user_id").agg(*named(**{name: f"sum({name})" for name in MOMENTS}))
+        batch = moments.unionByName(sums, allowMissingColumns=True)
+        return fraud.arrival_scores(batch.localCheckpoint())
+
+    calm, busy = scores(spark), scores(slicing_spark)
+    assert shuffles(calm) == 1 < shuffles(busy)
+    assert tuples(calm) == tuples(busy)

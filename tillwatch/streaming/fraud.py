@@ -136,20 +136,33 @@ def start_amount_scorer(silver: DataFrame, scores: Sink, schedule: Schedule) ->
     amounts = silver.where("user_id IS NOT NULL AND amount IS NOT NULL").selectExpr(*_SCORED)
     moments = derive(amounts, **contributions())
     profiles = moments.groupBy("user_id").agg(*named(**{name: f"sum({name})" for name in MOMENTS}))
-    both = moments.unionByName(profiles, allowMissingColumns=True)
+    both = amounts.unionByName(profiles, allowMissingColumns=True)
     return start(both, handle, schedule, "update")
 
 
 def arrival_scores(rows: DataFrame) -> DataFrame:
     """Score a batch's rows by taking its arrivals back out of the profiles, the latest first."""
-    later = _with_arrival_history(
-        rows,
-        {f"own_{name}": f"sum(IF(amount IS NULL, {name}, -{name}))" for name in MOMENTS},
-        f"coalesce(-unix_micros(ingested_at), {-(2**62)})",
-        lambda line: line.earlier_totals(**{f"later_{name}": f"own_{name}" for name in MOMENTS}),
-    )
-    history = derive(later, **{name: f"later_{name} + own_{name}" for name in MOMENTS})
-    scored = with_zscore(history.where("amount IS NOT NULL"))
+    changes = {
+        name: f"IF(amount IS NULL, {name}, -{own})" for name, own in contributions().items()
+    }
+    latest_first = f"coalesce(-unix_micros(ingested_at), {-(2**62)})"
+
+    def calm(own: DataFrame) -> DataFrame:
+        since = "PARTITION BY user_id ORDER BY _at RANGE UNBOUNDED PRECEDING"
+        totals = {name: f"sum({name}) OVER ({since})" for name in MOMENTS}
+        return derive(derive(own, **changes, _at=latest_first), **totals).select(*_SCORED, *MOMENTS)
+
+    def busy(own: DataFrame, _: int) -> DataFrame:
+        sums = {f"own_{name}": f"sum({change})" for name, change in changes.items()}
+        running = {f"later_{name}": f"own_{name}" for name in MOMENTS}
+        later = _with_arrival_history(
+            own, sums, latest_first, lambda timeline: timeline.earlier_totals(**running)
+        )
+        totals = {name: f"later_{name} + own_{name}" for name in MOMENTS}
+        return derive(later, **totals).select(*_SCORED, *MOMENTS)
+
+    history = by_load(rows, ["user_id"], calm, busy)
+    scored = with_zscore(history.where("amount IS NOT NULL AND ingested_at IS NOT NULL"))
     return scored.selectExpr(*_SCORED, "amount_count AS prior_count", "zscore")
 
 
