@@ -128,3 +128,16 @@ def test_segments_that_explain_too_little_are_refused(spark, data_dir):
     figures = segments.user_figures(user_summary(load_silver(spark, data_dir)))
     with pytest.raises(ValueError, match="99% of the variance"):
         segments.fit_segments(figures, min_explained=0.99, attempts=1)
+
+
+def test_training_computes_its_examples_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100, numPartitions=2).selectExpr("id", "id % 3 = 0 AS is_fraud")
+    classifier.train(rows.mapInArrow(counted, rows.schema), {"level": "id"})
+    assert computed.value == 100

@@ -17,7 +17,7 @@ from tillwatch.functions.time import instant
 from tillwatch.models.behaviour import CONTEXT, HABIT_SIGNALS, RECENT_SIGNALS, behaviour
 from tillwatch.operators.casework import final_verdicts
 from tillwatch.schemas import small_table
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, stored
 
 SIGNALS = {**HABIT_SIGNALS, **RECENT_SIGNALS, **CONTEXT}
 PENALTY = 0.01
@@ -55,7 +55,9 @@ def train(
     neutral = [[0] * len(signals) + [label] for label in (0, 1)]
     rows = rows.union(small_table(rows.sparkSession, dict(rows.dtypes), neutral))
     regression = LogisticRegression(regParam=penalty, maxIter=40, tol=1e-4)
-    fitted = Pipeline(stages=[assemble, regression]).fit(rows.hint("rebalance"))
+    # A fit plans its input three times, and would repeat all the shuffles behind it each time.
+    with stored(rows.hint("rebalance")) as once:
+        fitted = Pipeline(stages=[assemble, regression]).fit(once)
     return PipelineModel([compute, *fitted.stages])
 
 
