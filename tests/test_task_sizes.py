@@ -15,6 +15,7 @@ from tillwatch.models.anomaly import anomaly_scores
 from tillwatch.models.behaviour import behaviour
 from tillwatch.operators import velocity
 from tillwatch.operators.features import fraud_features
+from tillwatch.operators.metrics import REQUESTS, counter_rates
 from tillwatch.operators.retention import FileSizes
 from tillwatch.operators.timelines import BUSY_ROWS_SETTING
 from tillwatch.plans.compaction import compact
@@ -129,3 +130,16 @@ def test_the_features_of_a_pooled_account_take_tasks_by_its_rows(spark, frugal):
 
     frugal.conf.set(BUSY_ROWS_SETTING, "100")
     assert in_many_tasks(frugal, lambda: table(frugal)) == table(spark)
+
+
+def test_counter_rates_take_tasks_by_their_samples(spark, frugal):
+    def rates(session):
+        samples = session.range(ROWS // 2, numPartitions=2).selectExpr(
+            f"'{REQUESTS}' AS metric",
+            "'source=' || id % 5 AS labels",
+            "timestamp_seconds(id * 12) AS ts",
+            "double(id % 400) AS sample_value",
+        )
+        return tuples(counter_rates(samples))
+
+    assert in_many_tasks(frugal, lambda: rates(frugal)) == rates(spark) != []

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.functions.sql import derive, is_one_of, literal, named
 from tillwatch.functions.time import SECOND, floor_div, micros
+from tillwatch.session import partitioned
 
 REQUESTS = "ingestion_requests_total"
 ERRORS = "ingestion_errors_total"
@@ -41,15 +42,17 @@ def with_increase(points: DataFrame, counter: str, span: timedelta = RATE_SPAN)
 
     Time is cut into slices one span long, so a sample's span is the head of its own slice and the
     tail of the one before. Both are running totals, which keeps a dense series linear without
-    subtracting doubles. The result stays partitioned by ``series`` and ``slice``.
+    subtracting doubles. The result stays partitioned by ``series`` and ``slice``. A task sorts its
+    samples several times, so they are counted at once to size the tasks.
     """
     width = micros(span)
     samples = points.selectExpr("series", counter, "ts", "unix_micros(ts) AS at", "value")
-    sliced = derive(
+    copies = derive(
         samples.distinct().selectExpr("*", "explode(array(false, true)) AS carried"),
         slice=f"{floor_div('at', width)} + int(carried)",
         offset=f"pmod(at, {width})",
-    ).repartition("series", "slice")
+    )
+    sliced = partitioned(copies, 2 * points.count(), "series", "slice")
 
     # Each sample holds the step to its successor, so the frames stop short of the current one.
     group = f"PARTITION BY series, slice, {counter}"
