@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -143,3 +144,14 @@ def test_counter_rates_take_tasks_by_their_samples(spark, frugal):
         return tuples(counter_rates(samples))
 
     assert in_many_tasks(frugal, lambda: rates(frugal)) == rates(spark) != []
+
+
+def largest_file(stored):
+    """The most rows that one task wrote of a stored result."""
+    return max(Counter(tuples(stored, "input_file_name()")).values())
+
+
+def test_no_task_picks_more_than_its_share_of_training_examples(frugal):
+    examples = classifier.examples(silver(frugal), cities(frugal))
+    assert examples.count() == ROWS
+    assert largest_file(examples) < 2 * ROWS // TASKS

@@ -17,6 +17,7 @@ from tillwatch.functions.time import instant
 from tillwatch.models.behaviour import CONTEXT, HABIT_SIGNALS, RECENT_SIGNALS, behaviour
 from tillwatch.operators.casework import final_verdicts
 from tillwatch.schemas import small_table
+from tillwatch.session import sized_shuffles
 from tillwatch.sources.scratch import materialize, stored
 
 SIGNALS = {**HABIT_SIGNALS, **RECENT_SIGNALS, **CONTEXT}
@@ -25,9 +26,10 @@ PENALTY = 0.01
 
 def examples(silver: DataFrame, cities: DataFrame) -> DataFrame:
     """The behaviour of each transaction id at its first row, stored for repeated use."""
-    rows = behaviour(silver, cities)
-    order = ["transaction_timestamp", *rows.drop("transaction_timestamp").columns]
-    return materialize(first_per_key(rows, ["transaction_id"], ", ".join(order)))
+    with sized_shuffles(silver.sparkSession, silver.count()):
+        rows = behaviour(silver, cities)
+        order = ["transaction_timestamp", *rows.drop("transaction_timestamp").columns]
+        return materialize(first_per_key(rows, ["transaction_id"], ", ".join(order)))
 
 
 def with_verdicts(rows: DataFrame, labels: DataFrame, known_before: datetime) -> DataFrame:

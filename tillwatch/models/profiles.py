@@ -13,6 +13,7 @@ from tillwatch.models.behaviour import CONTEXT, HABIT_SIGNALS, LOG_AMOUNT
 from tillwatch.models.classifier import train, with_verdicts
 from tillwatch.operators.features import FeatureSettings
 from tillwatch.operators.velocity import ATTRIBUTED
+from tillwatch.session import sized_shuffles
 from tillwatch.sources.versions import VersionedTable
 
 IDENTIFIED = f"transaction_id IS NOT NULL AND {ATTRIBUTED}"
@@ -66,8 +67,9 @@ def train_scorer(silver: DataFrame, labels: DataFrame, cutoff: datetime, path: s
     """Learn profiles and a model from what was known before the cutoff; save both to a new path."""
     history = silver.where(f"{IDENTIFIED} AND ingested_at < {instant(cutoff)}")
     profiles = VersionedTable(f"{path}/profiles").replace(user_profiles(history))
-    labelled = with_habits(with_verdicts(history, labels, cutoff), profiles, in_profile=True)
-    train(labelled, {**HABIT_SIGNALS, **CONTEXT}).save(f"{path}/model")
+    with sized_shuffles(silver.sparkSession, max(history.count(), labels.count())):
+        labelled = with_habits(with_verdicts(history, labels, cutoff), profiles, in_profile=True)
+        train(labelled, {**HABIT_SIGNALS, **CONTEXT}).save(f"{path}/model")
 
 
 def load_scorer(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame]:

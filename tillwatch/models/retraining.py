@@ -15,7 +15,7 @@ from tillwatch.functions.sql import derive
 from tillwatch.functions.time import instant
 from tillwatch.models.classifier import area_under_roc, train, with_score, with_verdicts
 from tillwatch.schemas import small_table
-from tillwatch.session import concurrently
+from tillwatch.session import concurrently, sized_shuffles
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.versions import VersionedTable
 
@@ -79,7 +79,8 @@ def retrain(
     """
     spark = examples.sparkSession
     past = examples.where(f"transaction_timestamp < {instant(now)}")
-    known = materialize(with_verdicts(past, labels, now))
+    with sized_shuffles(spark, max(past.count(), labels.count())):
+        known = materialize(with_verdicts(past, labels, now))
     split = max(_start_of_newest(known, holdout_share), registry.trained_through(spark))
     is_recent = f"{_EVENT_TIME} > {split}"
     training, held_out = known.where(f"NOT {is_recent}"), known.where(is_recent)

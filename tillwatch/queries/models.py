@@ -16,6 +16,7 @@ from tillwatch.operators.casework import final_verdicts
 from tillwatch.operators.marts import user_summary
 from tillwatch.operators.velocity import ALERT_INPUTS
 from tillwatch.schemas import small_table
+from tillwatch.session import sized_shuffles
 from tillwatch.sources.datasets import load, load_silver
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.scratch import materialize, scratch_folder
@@ -42,16 +43,17 @@ def fraud_classifier(
     root = scratch_folder(spark, "classifier")
     examples, labels = _examples(spark, data_dir), load(spark, data_dir, "fraud_labels")
     is_past = f"transaction_timestamp < {instant(cutoff)}"
-    labelled = classifier.with_verdicts(examples.where(is_past), labels, cutoff)
-    classifier.train(labelled).save(f"{root}/model")
-
-    model = PipelineModel.load(f"{root}/model")
-    scored = (
-        classifier.with_score(examples.where(f"NOT {is_past}"), model)
-        .select("transaction_id", "score")
-        .join(final_verdicts(labels), "transaction_id", "left")
-    )
-    scores = VersionedTable(f"{root}/scores").replace(scored)
+    with sized_shuffles(spark, max(examples.count(), labels.count())):
+        labelled = classifier.with_verdicts(examples.where(is_past), labels, cutoff)
+        classifier.train(labelled).save(f"{root}/model")
+
+        model = PipelineModel.load(f"{root}/model")
+        scored = (
+            classifier.with_score(examples.where(f"NOT {is_past}"), model)
+            .select("transaction_id", "score")
+            .join(final_verdicts(labels), "transaction_id", "left")
+        )
+        scores = VersionedTable(f"{root}/scores").replace(scored)
     quality = classifier.area_under_roc(scores)
     logger.info("Area under the ROC curve from %s on: %s", cutoff, quality)
     VersionedTable(f"{root}/quality").replace(small_table(spark, {"auc": "double"}, [(quality,)]))
