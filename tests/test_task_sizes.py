@@ -155,3 +155,9 @@ def test_no_task_picks_more_than_its_share_of_training_examples(frugal):
     examples = classifier.examples(silver(frugal), cities(frugal))
     assert examples.count() == ROWS
     assert largest_file(examples) < 2 * ROWS // TASKS
+
+
+def test_no_task_ranks_more_than_its_share_of_anomaly_scores(frugal):
+    scores = anomaly_scores(silver(frugal), cities(frugal))
+    assert tuples(scores, "count(*)", "count_if(is_outlier)") == [(ROWS, ROWS // 100)]
+    assert largest_file(scores) < 2 * ROWS // TASKS

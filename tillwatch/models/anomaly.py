@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.sql import literal, named
 from tillwatch.models.behaviour import HABIT_SIGNALS, RECENT_SIGNALS, behaviour
 from tillwatch.operators.ranking import with_rank
+from tillwatch.session import sized_shuffles
 from tillwatch.sources.scratch import materialize
 
 _LEVELS = 64
@@ -27,15 +28,17 @@ _TAILS = {
 def anomaly_scores(silver: DataFrame, cities: DataFrame, one_in: int = 100) -> DataFrame:
     """Each id's highest score, with ``is_outlier`` for the top one in ``one_in``, rounded up."""
     levels = {name: f"least(int(4 * ({sql})), {_LEVELS - 1})" for name, sql in _TAILS.items()}
-    rows = materialize(
-        behaviour(silver, cities).select("transaction_id", "local_hour", *named(**levels))
-    )
-    score = " + ".join(
-        f"array({', '.join(map(literal, surprises))})[{name}]"
-        for name, surprises in _learn_surprises(rows.drop("transaction_id")).items()
-    )
-    scores = rows.groupBy("transaction_id").agg(*named(score=f"max({score})"))
-    return with_rank(scores, [F.desc("score"), "transaction_id"]).selectExpr(
+    with sized_shuffles(silver.sparkSession, silver.count()):
+        rows = materialize(
+            behaviour(silver, cities).select("transaction_id", "local_hour", *named(**levels))
+        )
+        score = " + ".join(
+            f"array({', '.join(map(literal, surprises))})[{name}]"
+            for name, surprises in _learn_surprises(rows.drop("transaction_id")).items()
+        )
+        scores = rows.groupBy("transaction_id").agg(*named(score=f"max({score})"))
+        ranked = with_rank(scores, [F.desc("score"), "transaction_id"])
+    return ranked.selectExpr(
         "transaction_id", "score", f"(rank - 1) * {one_in} < ranked AS is_outlier"
     )
 

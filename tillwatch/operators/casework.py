@@ -14,6 +14,7 @@ from tillwatch.operators.ranking import with_rank
 from tillwatch.operators.timelines import Timeline, over_timelines
 from tillwatch.operators.velocity import ATTRIBUTED
 from tillwatch.schemas import ALERT_KEY
+from tillwatch.session import sized_shuffles
 from tillwatch.sources.scratch import join_side
 
 
@@ -113,7 +114,8 @@ def alerted_user_profiles(gold: DataFrame, silver: DataFrame) -> DataFrame:
         total_amount=or_zero("total_amount"),
         source_count="coalesce(source_count, 0)",
     )
-    ranked = with_rank(profiles, [F.desc("alert_count"), F.desc("total_amount"), "user_id"])
+    with sized_shuffles(gold.sparkSession, gold.count()):
+        ranked = with_rank(profiles, [F.desc("alert_count"), F.desc("total_amount"), "user_id"])
     return ranked.selectExpr(*profiles.columns, "rank AS review_rank")
 
 
