@@ -22,6 +22,7 @@ from tillwatch.operators.timelines import BUSY_ROWS_SETTING
 from tillwatch.plans.compaction import compact
 from tillwatch.session import TASK_ROWS_SETTING
 from tillwatch.sources.folders import Folder
+from tillwatch.sources.scratch import materialize
 from tillwatch.streaming.runner import Schedule
 from tillwatch.streaming.velocity import start_velocity_detector
 
@@ -161,3 +162,23 @@ def test_no_task_ranks_more_than_its_share_of_anomaly_scores(frugal):
     scores = anomaly_scores(silver(frugal), cities(frugal))
     assert tuples(scores, "count(*)", "count_if(is_outlier)") == [(ROWS, ROWS // 100)]
     assert largest_file(scores) < 2 * ROWS // TASKS
+
+
+def test_a_user_too_large_for_a_task_is_sliced_however_large_the_table(spark, frugal):
+    def table(session):
+        rows = silver(session, user="IF(id % 9 = 0, 'pool', string(id))")
+        return fraud_features(rows, cities(session))
+
+    frugal.conf.set(BUSY_ROWS_SETTING, "50")
+    stored = materialize(table(frugal))
+    assert largest_file(stored) < 2 * ROWS // TASKS
+    assert tuples(stored) == tuples(table(spark))
+
+
+def test_users_beyond_the_listed_ones_still_count_towards_the_tasks(frugal, monkeypatch):
+    monkeypatch.setattr("tillwatch.operators.timelines.MAX_LISTED_KEYS", 3)
+    frugal.conf.set(BUSY_ROWS_SETTING, "1")
+    frugal.conf.set("spark.sql.shuffle.partitions", "2")
+    stored = materialize(fraud_features(silver(frugal, user="string(id div 2)"), cities(frugal)))
+    assert stored.count() == ROWS
+    assert largest_file(stored) < 2 * ROWS // TASKS
